@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from crankwatch.analysis.metrics import HEALTH_METRIC, SENSOR_METRICS, usable_points
+from crankwatch.analysis.metrics import HEALTH_METRIC, POINT_ORDER, SENSOR_METRICS, usable_points
 from crankwatch.functions.clock import HOUR, MINUTE, SECOND, elapsed, period_start, shifted
 from crankwatch.functions.health import comparable, mean_score
 from crankwatch.operators.frames import aggregate
 from crankwatch.operators.lookup import Lookup
-from crankwatch.operators.slices import with_daily_slices, with_slices
+from crankwatch.operators.slices import with_daily_slices, with_slices, without_copies
 from crankwatch.operators.spells import FIRST_READING, Measure, spells
 from crankwatch.settings import ENGINE, READING_ORDER, RUN
 from crankwatch.sources.tables import timed
@@ -33,9 +33,9 @@ def alarm_state(mean: str) -> str:
 
 def low_health_windows(scored: DataFrame) -> DataFrame:
     """Every window in which an engine's readings raise the alarm."""
-    rows = timed(scored).selectExpr("reading_id", "engine_id", WINDOW_START, "health_score").distinct()
+    rows = without_copies(timed(scored).selectExpr("engine_id", *READING_ORDER, "health_score"))
     return aggregate(
-        rows,
+        rows.selectExpr("*", WINDOW_START),
         WINDOW_KEY,
         f"{WINDOW_END} AS window_end",
         "count(*) AS readings",
@@ -69,7 +69,7 @@ def _low_spells(points: DataFrame) -> DataFrame:
     """Stretches of low windows in published scores, timed by the windows' ends."""
     scores = usable_points(points).where(f"metric_name = '{HEALTH_METRIC}'")
     windows = aggregate(
-        scores.selectExpr("point_id", "engine_id", WINDOW_START, "metric_value").distinct(),
+        without_copies(scores.drop("metric_name", "received_at"), order=POINT_ORDER).selectExpr("*", WINDOW_START),
         ["engine_id", f"{WINDOW_END} AS window_end"],
         "avg(metric_value) AS mean",
     )

@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from crankwatch.functions.clock import HOUR, period_index
+from crankwatch.functions.moments import sample_std
 from crankwatch.functions.numeric import double, round_even
 from crankwatch.functions.zscores import is_static_critical, reaches, zscore
 from crankwatch.operators.frames import aggregate, each_sensor, first_rows, over, sensors_in, stack, stack_sensors
@@ -26,7 +27,7 @@ def _statistics(rows: DataFrame, condition: str) -> list[str]:
     return each_sensor(
         f"count({value}) AS <s>_count",
         f"avg({value}) AS <s>_mean",
-        f"stddev_samp({value}) AS <s>_std",
+        f"{sample_std(value)} AS <s>_std",
         sensors=sensors_in(rows),
     )
 

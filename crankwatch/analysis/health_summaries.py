@@ -18,7 +18,7 @@ from crankwatch.functions.health import (
     status_counts,
 )
 from crankwatch.functions.numeric import exact_ratio
-from crankwatch.operators.frames import aggregate, first_rows, over, stack
+from crankwatch.operators.frames import aggregate, filter_computed, first_rows, over, stack
 from crankwatch.session import materialize
 from crankwatch.settings import ENGINE
 from crankwatch.sources.tables import timed
@@ -61,7 +61,7 @@ def score_figures() -> list[str]:
 def recent_alerts(scored: DataFrame, count: int = 15) -> DataFrame:
     """Each engine's last ``count`` readings in CAUTION or worse, numbered from the oldest."""
     shown = ["reading_id", "ts", "health_score", "health_status", "temperature_exhaust", "pressure_lube", "vibration_rms"]
-    alerts = timed(scored).where(IS_ALERT).selectExpr("engine_id", *shown)
+    alerts = filter_computed(timed(scored), IS_ALERT).selectExpr("engine_id", *shown)
     return first_rows(alerts, ENGINE, ["ts DESC", "reading_id DESC"], count).selectExpr(
         "engine_id", f"row_number() {over(ENGINE, ['place DESC'])} AS alert_no", *shown
     )

@@ -18,6 +18,8 @@ SENSOR_METRICS = {
 }
 ENGINE_DIMENSION = "EngineId"
 
+POINT_ORDER = ("ts", "point_id")
+
 _NO_UNIT = "'None'"
 _POINT_COLUMNS = ("metric_name", "metric_value", "unit")
 

@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 
 from crankwatch.analysis.baselines import IS_NORMAL
 from crankwatch.functions.clock import HOUR, elapsed, instant
+from crankwatch.functions.moments import sample_std
 from crankwatch.functions.numeric import double, exact_ratio, round_even
+from crankwatch.operators.correlation import pairwise_correlations
 from crankwatch.operators.frames import aggregate, each_sensor, sensors_in, stack, stack_sensors
 from crankwatch.operators.quantiles import exact_quantiles
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
@@ -18,7 +19,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _STATISTICS = {
     "value_count": "count(<s>)",
     "mean_value": "avg(<s>)",
-    "std_value": "stddev_samp(<s>)",
+    "std_value": sample_std("<s>"),
     "min_value": "min(<s>)",
     "max_value": "max(<s>)",
 }
@@ -118,23 +119,12 @@ def range_violations(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataF
 
 def sensor_correlations(readings: DataFrame) -> DataFrame:
     """Per engine and pair of sensors: Pearson's coefficient over the distinct fault-free readings with both."""
-    sensors = sensors_in(readings)
-    pairs = list(combinations(sorted(sensors), 2))
+    sensors = sorted(sensors_in(readings))
     normal = readings.where(IS_NORMAL).selectExpr("reading_id", "engine_id", *sensors).distinct()
-    sums = aggregate(
-        normal,
-        ENGINE,
-        *(f"regr_count({a}, {b}) AS {a}_{b}_count" for a, b in pairs),
-        # Spark's corr fails on a constant sensor in ANSI mode.
-        *(
-            f"try_divide(regr_sxy({a}, {b}), sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))) AS {a}_{b}"
-            for a, b in pairs
-        ),
-    )
-    by_pair = stack(
-        [[repr(a), repr(b), f"{a}_{b}_count", f"{a}_{b}"] for a, b in pairs],
-        ["sensor_a", "sensor_b", "pair_count", "pearson"],
-    )
-    return sums.selectExpr("engine_id", by_pair).selectExpr(
-        "* EXCEPT (pearson)", f"if(pair_count >= 3, {round_even('pearson', 6)}, NULL) AS correlation"
+    return pairwise_correlations(normal, ENGINE, sensors).selectExpr(
+        "engine_id",
+        "a AS sensor_a",
+        "b AS sensor_b",
+        "pair_count",
+        f"if(pair_count >= 3, {round_even('pearson', 6)}, NULL) AS correlation",
     )

@@ -9,7 +9,7 @@ from crankwatch.functions.moments import Moments
 from crankwatch.functions.numeric import round_even_steady
 from crankwatch.operators.frames import aggregate, each_sensor, sensors_in
 from crankwatch.operators.running import with_earlier_max
-from crankwatch.operators.slices import with_slices
+from crankwatch.operators.slices import with_slices, without_copies
 from crankwatch.operators.spells import FIRST_READING, sensor_spells, spells
 from crankwatch.operators.trailing import with_trailing_moments
 from crankwatch.settings import ENGINE, READING_ORDER, RUN
@@ -42,9 +42,9 @@ def resample(readings: DataFrame, step: timedelta = timedelta(minutes=5)) -> Dat
     """Each run on a regular grid of sensor means, empty slots included. Repeated rows count once."""
     sensors = sensors_in(readings)
     length = micros(step)
-    rows = timed(readings).selectExpr("reading_id", *RUN, f"{period_index('ts', length)} AS slot", *sensors)
+    rows = timed(readings).selectExpr(*RUN, *READING_ORDER, f"{period_index('ts', length)} AS slot", *sensors)
     means = each_sensor("avg(<s>) AS <s>_mean", sensors=sensors)
-    filled = aggregate(rows.distinct(), [*RUN, "slot"], "count(*) AS readings", *means)
+    filled = aggregate(without_copies(rows, RUN), [*RUN, "slot"], "count(*) AS readings", *means)
 
     # The grid grows a day at a time and is spread in between, as a wrong clock can stretch a run over decades.
     slots_per_day = max(1, DAY // length)

@@ -3,6 +3,19 @@
 from typing import NamedTuple, Self
 
 
+def unless_constant(spread: str, value: str) -> str:
+    """The aggregate ``spread``, but exactly 0 where it is defined and all of ``value`` is equal.
+
+    Spark's variance of equal values is about 1e-28, not 0, once the parts from several tasks are merged.
+    """
+    return f"({spread} * if(min({value}) = max({value}), 0D, 1D))"
+
+
+def sample_std(value: str) -> str:
+    """Aggregate: the sample standard deviation; null below two values and exactly 0 if all are equal."""
+    return unless_constant(f"stddev_samp({value})", value)
+
+
 class Moments(NamedTuple):
     """Expressions for the count, mean and population variance of some values.
 
@@ -17,11 +30,12 @@ class Moments(NamedTuple):
     @classmethod
     def of(cls, value: str) -> Self:
         """Aggregates over ``value``."""
-        return cls.from_parts(f"count({value})", f"avg({value})", f"var_pop({value})", f"max({value})")
+        variance = unless_constant(f"var_pop({value})", value)
+        return cls.from_parts(f"count({value})", f"avg({value})", variance, f"max({value})")
 
     @classmethod
     def from_parts(cls, size: str, average: str, variance: str, any_value: str) -> Self:
-        """From Spark's own aggregates, whose average of equal values can be off in the last bit."""
+        """From a variance that is exactly 0 for equal values, and an average that may be off in the last bit."""
         return cls(size, f"if({variance} = 0, {any_value}, {average})", variance)
 
     @classmethod

@@ -61,9 +61,12 @@ class ProcessedFiles:
         self.lines = Table(spark, f"{folder}/lines", _LINE_FIELDS, "csv", sort_by=["upload_id", "line_no"])
         self.manifest = Table(spark, f"{folder}/manifest", _MANIFEST_FIELDS)
 
-    def add(self, uploads: DataFrame) -> None:
-        """Process the uploads that no newer version outdates. A bad file is recorded and stops no other."""
-        enriched = materialize(self._addressed(enrich_files(self._newest(uploads), self.specs)))
+    def add(self, uploads: DataFrame, only: DataFrame | None = None) -> None:
+        """Process the uploads that no newer version outdates. A bad file is recorded and stops no other.
+
+        ``only`` narrows them down to the bucket names and object keys that it holds.
+        """
+        enriched = materialize(self._addressed(enrich_files(self._newest(uploads, only), self.specs)))
         summaries = self._addressed(file_summaries(enriched)).selectExpr("*", f"{quoted(self.source)} AS source")
         files = enriched.selectExpr(*OBJECT_KEY).distinct()
         lines = enriched.where("line_no IS NOT NULL").selectExpr(*self.lines.columns)
@@ -92,9 +95,11 @@ class ProcessedFiles:
         key = output_key(self.output_prefix)
         return objects.selectExpr("*", f"{key} AS output_key", f"{_key_day(key)} AS key_day")
 
-    def _newest(self, uploads: DataFrame) -> DataFrame:
+    def _newest(self, uploads: DataFrame, only: DataFrame | None) -> DataFrame:
         """Versions are compared without their text. The stored one passes too, so an interrupted add is redone."""
         versions = uploads.selectExpr(*OBJECT_KEY, "uploaded_at", "upload_id")
+        if only is not None:
+            versions = versions.join(only, list(OBJECT_KEY), "left_semi")
         known = versions.unionByName(self.manifest_for(versions).selectExpr(*versions.columns))
         winners = aggregate(known, OBJECT_KEY, "max(struct(uploaded_at, upload_id)).upload_id AS upload_id")
         return Lookup(winners.select("upload_id"), ["upload_id"]).join(uploads, "left_semi")
@@ -113,10 +118,10 @@ def process_notices(
     """
     store = ProcessedFiles(events.sparkSession, output, output_prefix, specs)
     records = materialize(parse_notices(events))
-    named = Lookup(records.selectExpr(*OBJECT_KEY).dropna().distinct(), OBJECT_KEY)
-    store.add(named.join(uploads, "left_semi"))
+    named = records.selectExpr(*OBJECT_KEY).dropna().distinct()
+    store.add(uploads, only=named)
 
-    outcomes = records.join(store.manifest_for(named.table), list(OBJECT_KEY), "left").selectExpr(
+    outcomes = records.join(store.manifest_for(named), list(OBJECT_KEY), "left").selectExpr(
         "event_id",
         "record_no",
         "object_key AS input_key",

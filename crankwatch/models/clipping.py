@@ -8,6 +8,7 @@ from crankwatch.functions.numeric import double
 from crankwatch.models.kernels import clip
 from crankwatch.operators.frames import aggregate, sensors_in
 from crankwatch.operators.lookup import Lookup, split_by_size
+from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_THRESHOLDS, ENGINE
 
@@ -33,7 +34,7 @@ def clipped_baselines(
     """
     if threshold <= 1:
         raise ValueError("a threshold of 1 or less could drop every value")
-    distinct = readings.selectExpr("reading_id", "engine_id", *sensors_in(readings)).distinct()
+    distinct = without_copies(readings.selectExpr("reading_id", "engine_id", "ts", *sensors_in(readings)))
     counts = materialize(aggregate(sensor_values(distinct, ENGINE), [*_SERIES, "value"], "count(*) AS copies"))
     small, large = split_by_size(counts, _SERIES)
     result = _clip_in_tasks(small, threshold, max_passes)

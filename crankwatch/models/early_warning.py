@@ -16,10 +16,12 @@ from crankwatch.functions.clock import HOUR, MINUTE, instant, period_index, shif
 from crankwatch.functions.numeric import double
 from crankwatch.functions.zscores import standardized
 from crankwatch.models.faults import static_peak
-from crankwatch.models.logistic import LogisticModel, band, ranking_quality
+from crankwatch.models.logistic import Scorecard, band
+from crankwatch.models.quality import ranking_quality
 from crankwatch.models.regression import LOAD_SENSOR
 from crankwatch.operators.frames import aggregate, each_sensor, over, small_table
 from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.slices import without_copies
 from crankwatch.operators.trailing import with_trailing_moments
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs
@@ -68,7 +70,7 @@ def warning_cases(readings: DataFrame, lines: list[LoadLine], specs: Specs = DEF
 
     A fault is ahead if at least a quarter of the engine's readings within ``HORIZON`` are labelled as faults.
     """
-    rows = materialize(_symptoms(readings, lines, specs).distinct())
+    rows = materialize(without_copies(_symptoms(readings, lines, specs)))
     calm = each_sensor("<s>_calm", sensors=SYMPTOMS)
     recent = with_trailing_moments(_against_own_level(rows), ENGINE, [*calm, "critical"], _RECENT, sized_on=rows)
     features = recent.selectExpr(
@@ -133,19 +135,18 @@ class WarningModel:
     """The load lines that make the features, and the scorecard that turns them into a risk."""
 
     lines: list[LoadLine]
-    scorecard: LogisticModel
+    scorecard: Scorecard
 
     @classmethod
     def fit(cls, cases: DataFrame, lines: list[LoadLine]) -> Self:
         """Learn from ``warning_cases`` that were made with ``lines``."""
-        rows = cases.selectExpr("fault_ahead AS label", *(f"{name}_band" for name in _EDGES))
-        terms = [f"{name}_band > {step}" for name, edges in _EDGES.items() for step in range(len(edges))]
-        return cls(lines, LogisticModel.fit(rows, terms, ridge=1e-4))
+        bands = {f"{name}_band": range(len(edges) + 1) for name, edges in _EDGES.items()}
+        return cls(lines, Scorecard.fit(cases.withColumnRenamed("fault_ahead", "label"), bands, ridge=1e-4))
 
     @classmethod
     def from_tables(cls, lines: DataFrame, scorecard: DataFrame) -> Self:
         """The inverse of ``lines_table`` and ``scorecard.table``."""
-        return cls([LoadLine(*row) for row in lines.collect()], LogisticModel.from_table(scorecard))
+        return cls([LoadLine(*row) for row in lines.collect()], Scorecard.from_table(scorecard))
 
     def lines_table(self, spark: SparkSession) -> DataFrame:
         """The load lines, for storing."""

@@ -1,10 +1,13 @@
 """Learning from recorded faults: recognising them, and weighing the sensors by what they reveal."""
 
+import math
+
 from pyspark.sql import DataFrame
 
 from crankwatch.functions.numeric import double
 from crankwatch.functions.zscores import largest_size, standardized
-from crankwatch.models.logistic import LogisticModel, band, classification_quality
+from crankwatch.models.logistic import Scorecard, band, fit_logistic
+from crankwatch.models.quality import classification_quality
 from crankwatch.operators.frames import each_sensor, small_table
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, SENSORS, Specs
 
@@ -23,16 +26,15 @@ def _with_bands(readings: DataFrame, specs: Specs) -> DataFrame:
     return zscores.selectExpr("*", *each_sensor(f"int(sign(<s>_z)) * {band('abs(<s>_z)', _Z_EDGES)} AS <s>_band"))
 
 
-def train_classifier(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> LogisticModel:
+def train_classifier(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> Scorecard:
     """A scorecard for ``fault_injected``: points for each band of z-score that a sensor has reached."""
     labelled = _with_bands(readings.where("fault_injected IS NOT NULL"), specs)
     rows = labelled.selectExpr("reading_id", "fault_injected AS label", *each_sensor("<s>_band")).distinct()
-    steps = range(1, len(_Z_EDGES) + 1)
-    terms = each_sensor(*(f"<s>_band >= {step}" for step in steps), *(f"<s>_band <= -{step}" for step in steps))
-    return LogisticModel.fit(rows.drop("reading_id"), terms, ridge=1e-5)
+    bands = dict.fromkeys(each_sensor("<s>_band"), range(-len(_Z_EDGES), len(_Z_EDGES) + 1))
+    return Scorecard.fit(rows, bands, ridge=1e-5)
 
 
-def classify(readings: DataFrame, model: LogisticModel, specs: Specs = DEFAULT_SPECS) -> DataFrame:
+def classify(readings: DataFrame, model: Scorecard, specs: Specs = DEFAULT_SPECS) -> DataFrame:
     """Add ``fault_probability`` and ``predicted_fault``."""
     return (
         _with_bands(readings, specs)
@@ -60,12 +62,11 @@ def learn_sensor_weights(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> D
 
     complete = readings.dropna(subset=["fault_injected", *SENSORS])
     rows = complete.selectExpr("reading_id", "fault_injected AS label", *map(lost_share, SENSORS)).distinct()
-    model = LogisticModel.fit(rows.drop("reading_id"), SENSORS, ridge=0.001, tolerance=1e-7)
-    terms = [(sensor, value, specs[sensor].weight) for sensor, value in model.coefficients.items()]
-    if terms:
-        terms.append(("intercept", model.intercept, None))
+    fitted = fit_logistic(rows.drop("reading_id"), SENSORS, ridge=0.001, tolerance=1e-7)
+    terms = [(sensor, value, specs[sensor].weight) for sensor, value in zip(SENSORS, fitted.coefficients)]
+    terms.append(("intercept", fitted.intercept, None))
     return small_table(
         readings.sparkSession,
-        [(*term, model.training_rows) for term in terms],
+        [(*term, fitted.training_rows) for term in terms] if math.isfinite(fitted.intercept) else [],
         "term string, coefficient double, current_weight double, training_rows bigint",
     )

@@ -1,8 +1,8 @@
-"""Logistic models fitted on counts of identical rows, and measures of their quality."""
+"""Logistic models, fitted on counts of identical rows."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -10,106 +10,84 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.functions.numeric import double
-from crankwatch.operators.frames import aggregate, over, small_table, stack
+from crankwatch.operators.frames import aggregate, small_table
 from crankwatch.session import materialize
 
-_SCORE_STEPS = 10_000
+
+class LogisticFit(NamedTuple):
+    """If training saw only one label, the intercept is infinite and the coefficients are 0."""
+
+    intercept: float
+    coefficients: list[float]
+    training_rows: int
+
+
+def fit_logistic(rows: DataFrame, terms: Sequence[str], ridge: float, tolerance: float) -> LogisticFit:
+    """Minimise the mean log loss of the boolean ``label`` plus ``ridge / 2`` times the squared coefficients.
+
+    ``rows`` should hold only the label and what the ``terms`` expressions use: equal rows are counted in one
+    pass, and the optimiser works on the counts.
+    """
+    cells = materialize(aggregate(rows, rows.columns, "count(*) AS copies"))
+    total, positives = cells.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(copies * int(label)), 0)").first()
+    if positives in (0, total):
+        return LogisticFit(float("inf" if positives else "-inf"), [0.0] * len(terms), total)
+    features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
+    training = cells.select(features.alias("features"), F.expr("double(label) AS label"), "copies")
+    model = LogisticRegression(
+        family="binomial", weightCol="copies", regParam=ridge, standardization=False, tol=tolerance, maxIter=200
+    ).fit(training)
+    return LogisticFit(model.intercept, model.coefficients.toArray().tolist(), total)
+
+
+def band(value: str, edges: Sequence[float]) -> str:
+    """How many of the rising ``edges`` the value has reached; 0 for null."""
+    return f"coalesce({' + '.join(f'int({value} >= {double(edge)})' for edge in edges)}, 0)"
 
 
 @dataclass(frozen=True)
-class LogisticModel:
-    """Log-odds as an intercept plus a coefficient for each term; a term is an SQL expression over a row.
+class Scorecard:
+    """Log-odds as a base plus, for each feature, the points of the band that it is in. Band 0 has none.
 
-    If training saw only one label, the intercept is infinite and the model always answers that label.
+    Features are columns of small whole numbers, so the rows to train on fall into a bounded number of cells
+    however many they are, and an engineer can read the model.
     """
 
-    intercept: float
-    coefficients: Mapping[str, float]
-    training_rows: int
+    base: float
+    points: Mapping[str, Mapping[int, float]]
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, terms: Sequence[str], ridge: float, tolerance: float = 1e-4, max_steps: int = 200
-    ) -> Self:
-        """Minimise the mean log loss of the boolean ``label`` plus ``ridge / 2`` times the squared coefficients.
-
-        ``rows`` should hold only the label and what the terms use: equal rows are counted in one pass, and
-        the optimiser works on the counts.
-        """
-        cells = materialize(aggregate(rows, rows.columns, "count(*) AS copies"))
-        total, positives = cells.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(copies * int(label)), 0)").first()
-        if positives in (0, total):
-            return cls(float("inf" if positives else "-inf"), {}, total)
-        features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
-        training = cells.select(features.alias("features"), F.expr("double(label) AS label"), "copies")
-        model = LogisticRegression(
-            family="binomial",
-            weightCol="copies",
-            regParam=ridge,
-            standardization=False,
-            tol=tolerance,
-            maxIter=max_steps,
-        ).fit(training)
-        return cls(model.intercept, dict(zip(terms, model.coefficients.toArray().tolist())), total)
+    def fit(cls, rows: DataFrame, bands: Mapping[str, range], ridge: float) -> Self:
+        """Learn the steps between neighbouring bands, so that a rare band scores like the one before it."""
+        steps = [(feature, step) for feature, numbers in bands.items() for step in numbers if step]
+        terms = [f"{feature} {'>=' if step > 0 else '<='} {step}" for feature, step in steps]
+        fitted = fit_logistic(rows.selectExpr("label", *bands), terms, ridge, tolerance=1e-4)
+        points = {feature: dict.fromkeys(numbers, 0.0) for feature, numbers in bands.items()}
+        for (feature, step), coefficient in zip(steps, fitted.coefficients):
+            for number in bands[feature]:
+                if number / step >= 1:
+                    points[feature][number] += coefficient
+        return cls(fitted.intercept, points)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """The inverse of ``table``."""
-        rows = table.collect()
-        coefficients = {row.term: row.coefficient for row in rows}
-        return cls(coefficients.pop("intercept"), coefficients, rows[0].training_rows)
+        points: dict[str, dict[int, float]] = {}
+        for row in table.collect():
+            points.setdefault(row.feature, {})[row.band] = row.points
+        return cls(points.pop("base")[0], points)
 
     def table(self, spark: SparkSession) -> DataFrame:
-        """One row for the intercept and one per term, for storing and reading."""
-        terms = {"intercept": self.intercept, **self.coefficients}
-        rows = [(term, coefficient, self.training_rows) for term, coefficient in terms.items()]
-        return small_table(spark, rows, "term string, coefficient double, training_rows bigint")
+        """One row for the base and one per feature and band, for storing and reading."""
+        features = {"base": {0: self.base}, **self.points}
+        rows = [(feature, *entry) for feature, by_band in features.items() for entry in by_band.items()]
+        return small_table(spark, rows, "feature string, band int, points double")
 
     @property
     def probability(self) -> str:
         """An expression for the probability that a row's label is true."""
-        parts = [double(self.intercept)]
-        parts += [f"{double(weight)} * double({term})" for term, weight in sorted(self.coefficients.items())]
+        parts = [double(self.base)]
+        for feature, by_band in sorted(self.points.items()):
+            listed = ", ".join(double(by_band[number]) for number in sorted(by_band))
+            parts.append(f"get(array({listed}), {feature} - ({min(by_band)}))")
         return f"(1 / (1 + exp(-({' + '.join(parts)}))))"
-
-
-def band(value: str, edges: Sequence[float]) -> str:
-    """How many of the rising ``edges`` the value has reached; 0 for null."""
-    steps = " ".join(f"WHEN {value} >= {double(edges[i])} THEN {i + 1}" for i in reversed(range(len(edges))))
-    return f"CASE {steps} ELSE 0 END"
-
-
-def classification_quality(rows: DataFrame, label: str, predictions: Mapping[str, str]) -> DataFrame:
-    """Precision, recall and F1 of each named yes-or-no prediction, over the labelled rows."""
-    counts = rows.where(f"{label} IS NOT NULL").selectExpr(
-        f"count_if({label}) AS positives",
-        *(f"count_if({prediction}) AS {name}_flagged" for name, prediction in predictions.items()),
-        *(f"count_if({label} AND {prediction}) AS {name}_caught" for name, prediction in predictions.items()),
-    )
-    by_method = stack(
-        [[repr(name), f"{name}_flagged", f"{name}_caught"] for name in predictions], ["method", "flagged", "caught"]
-    )
-    return counts.selectExpr("positives", by_method).selectExpr(
-        "method",
-        "try_divide(caught, flagged) AS precision_rate",
-        "try_divide(caught, positives) AS recall_rate",
-        "try_divide(2 * caught, flagged + positives) AS f1",
-    )
-
-
-def ranking_quality(rows: DataFrame, label: str, scores: Mapping[str, str]) -> DataFrame:
-    """ROC AUC and mean squared error of each named score between 0 and 1, ranked at four decimals."""
-    by_method = stack([[repr(name), f"double({score})"] for name, score in scores.items()], ["method", "score"])
-    steps = aggregate(
-        rows.selectExpr(f"{label} AS label", by_method),
-        ["method", f"floor(score * {_SCORE_STEPS}) AS step"],
-        "double(count_if(label)) AS positives",
-        "double(count_if(NOT label)) AS negatives",
-        "sum(pow(score - int(label), 2)) AS squared_error",
-    ).selectExpr("*", f"sum(negatives) {over(['method'], ['step'])} - negatives / 2 AS outranked")
-    return aggregate(
-        steps,
-        ["method"],
-        "try_divide(sum(positives * outranked), sum(positives) * sum(negatives)) AS roc_auc",
-        "sum(squared_error) / sum(positives + negatives) AS mean_squared_error",
-    )

@@ -6,9 +6,10 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis.baselines import IS_NORMAL
+from crankwatch.functions.moments import sample_std
 from crankwatch.functions.numeric import clamp, double, round_even
 from crankwatch.functions.zscores import largest_size, standardized
-from crankwatch.operators.frames import aggregate, each_sensor, small_table, with_columns
+from crankwatch.operators.frames import aggregate, each_sensor, filter_computed, small_table, with_columns
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.running import with_position
 from crankwatch.operators.slices import with_slices
@@ -61,9 +62,8 @@ def multivariate_outliers(
     normal = complete.where(IS_NORMAL).selectExpr("reading_id", "engine_id", *SENSORS).distinct()
     models = _fit_gaussian(normal.selectExpr("engine_id", *axes), ENGINE).where(f"size >= {min_rows}")
     measured = _with_squared_distance(Lookup(models, ENGINE).join(complete).selectExpr("*", *axes))
-    # A plain filter would be pushed below the substitution, repeating its steps exponentially often.
-    beyond_limit = f"explode(if(squared_distance > {double(limit)}, array(squared_distance), NULL))"
-    return measured.selectExpr("reading_id", "engine_id", "ts", f"{beyond_limit} AS squared_distance").distinct()
+    distances = measured.selectExpr("reading_id", "engine_id", "ts", "squared_distance")
+    return filter_computed(distances, f"squared_distance > {double(limit)}").distinct()
 
 
 class OutlierModel:
@@ -79,11 +79,12 @@ class OutlierModel:
     def fit(cls, readings: DataFrame) -> Self:
         """Learn from readings without copies, in two passes."""
         moments = each_sensor(
-            "coalesce(avg(<s>), 0D) AS <s>_mean", "coalesce(nullif(stddev_samp(<s>), 0D), 1D) AS <s>_std"
+            "coalesce(avg(<s>), 0D) AS <s>_mean", f"coalesce(nullif({sample_std('<s>')}, 0D), 1D) AS <s>_std"
         )
         scaling = _steady(readings.selectExpr(*moments))
         axes = [f"x{i}" for i in _AXES]
-        core = cls(scaling)._points(readings).where(f"{largest_size(axes)} < {double(DEFAULT_THRESHOLDS.critical)}")
+        is_core = f"{largest_size(axes)} < {double(DEFAULT_THRESHOLDS.critical)}"
+        core = filter_computed(cls(scaling)._points(readings), is_core)
         return cls({**scaling, **_steady(_fit_gaussian(core.fillna(0.0, axes), []))})
 
     @classmethod
@@ -117,10 +118,10 @@ def _steady(single_row: DataFrame) -> dict[str, float]:
 
 
 def flag_highest(scored: DataFrame, percent: int = 3) -> DataFrame:
-    """The distinct readings, with ``is_outlier`` for the highest ``percent`` of scores; ties go to the lower id."""
+    """Mark the highest ``percent`` of scores among readings without copies; ties go to the lower id."""
     rows = materialize(scored.selectExpr("reading_id", "engine_id", "-outlier_score AS rank_key"))
     order = ["rank_key", "reading_id"]
-    sliced = with_slices(rows, [], order, period="floor(-64 * log1p(-rank_key))")
+    sliced = with_slices(rows, [], order, period="floor(-64 * log1p(-rank_key))", has_copies=False)
     return with_position(sliced, [], order).selectExpr(
         "reading_id", "engine_id", "abs(rank_key) AS outlier_score", f"100 * position < {percent} * total AS is_outlier"
     )

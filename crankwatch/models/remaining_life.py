@@ -7,10 +7,12 @@ that are faults. They are followed along operating time, as an engine at rest do
 from pyspark.sql import DataFrame
 
 from crankwatch.functions.clock import HOUR, MINUTE, period_index
+from crankwatch.functions.moments import unless_constant
 from crankwatch.functions.numeric import double
 from crankwatch.functions.zscores import standardized
 from crankwatch.models.regression import LOAD_SENSOR
 from crankwatch.operators.frames import aggregate, each_sensor, over, stack
+from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, SENSORS, Specs
 from crankwatch.sources.tables import timed
@@ -25,7 +27,8 @@ def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max
     """Per engine: the sign that reaches its limit first, the hours until then, and a pessimistic bound.
 
     An engine's own wear rate is blended with the fleet's according to how well each is known, so that engines
-    with little history get an estimate too. ``remaining_hours`` is null if nothing is wearing.
+    with little history get an estimate too. It moves by one standard error at most, so that a sound fleet
+    cannot hide one engine that clearly wears. ``remaining_hours`` is null if nothing is wearing.
     """
     trends = materialize(_sign_trends(_operating_hours(readings, specs), specs, max_fault_rate))
     # Quartiles rather than moments: the rates of engines with short histories are mostly noise.
@@ -37,9 +40,10 @@ def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max
         f"pow(({quartiles}[2] - {quartiles}[0]) / {double(_STDS_BETWEEN_QUARTILES)}, 2) AS fleet_variance",
     )
     trust = "coalesce(try_divide(fleet_variance, fleet_variance + rate_variance), double(rate IS NOT NULL))"
+    blend = f"fleet_rate + {trust} * coalesce(rate - fleet_rate, 0D)"
     blended = trends.join(fleet, "sign").selectExpr(
         "*",
-        f"fleet_rate + {trust} * coalesce(rate - fleet_rate, 0D) AS wear_rate",
+        f"least(greatest({blend}, rate - sqrt(rate_variance)), rate + sqrt(rate_variance)) AS wear_rate",
         f"{_STANDARD_ERRORS} * sqrt((1 - {trust}) * fleet_variance) AS margin",
     )
     level = "(mean_level + coalesce(wear_rate, 0D) * (operating_hours - mean_clock))"
@@ -79,9 +83,8 @@ def _operating_hours(readings: DataFrame, specs: Specs) -> DataFrame:
         f"if(fault_injected IS NOT TRUE AND abs({standardized(specs[s])}) < {double(_GLITCH_Z)}, {s}, NULL) AS {s}"
         for s in SENSORS
     ]
-    distinct = timed(readings).selectExpr("reading_id", "engine_id", "ts", "fault_injected", *plausible).distinct()
     return aggregate(
-        distinct,
+        without_copies(timed(readings).selectExpr("reading_id", "engine_id", "ts", "fault_injected", *plausible)),
         ["engine_id", f"{period_index('ts', HOUR)} AS hour"],
         f"bit_count(bit_or(shiftleft(1L, int(pmod(unix_micros(ts), {HOUR}L) DIV {MINUTE})))) AS minutes",
         "avg(int(fault_injected)) AS fault_rate",
@@ -105,7 +108,8 @@ def _sign_trends(hours: DataFrame, specs: Specs, max_fault_rate: float) -> DataF
     )
 
     def apart_from_load(a: str, b: str) -> str:
-        explained = f"try_divide(covar_pop({a}, load) * covar_pop({b}, load), var_pop(load))"
+        load_variance = unless_constant("var_pop(load)", "round(load, 6)")
+        explained = f"try_divide(covar_pop({a}, load) * covar_pop({b}, load), {load_variance})"
         return f"covar_pop({a}, {b}) - coalesce({explained}, 0D)"
 
     rate_variance = "try_divide(abs(syy * sxx - sxy * sxy), sxx * sxx * (size - 3))"

@@ -16,6 +16,7 @@ from crankwatch.functions.clock import HOUR, MINUTE, period_start
 from crankwatch.functions.numeric import clamp, double
 from crankwatch.functions.zscores import largest_size
 from crankwatch.operators.frames import aggregate, each_sensor
+from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_THRESHOLDS, SENSORS
 from crankwatch.sources.tables import timed
@@ -24,6 +25,7 @@ _SLOT = 5 * MINUTE
 _SLOTS = HOUR // _SLOT
 _MIN_SLOTS = 10
 _GLITCH_Z = 6.0
+_LEAST_VARIANCE = 0.01
 
 # The floor keeps the logarithm finite for a frozen sensor; the usual movement stands in for an absent one.
 _MOVEMENT_FLOOR = 0.05
@@ -36,7 +38,7 @@ _IS_TRAINING = f"faults = 0 AND {_IS_ORDINARY}"
 def hourly_patterns(readings: DataFrame) -> DataFrame:
     """One row per engine and nearly complete hour: ``pattern``, its readings, faults and greatest z."""
     columns = ["reading_id", "engine_id", "ts", "fault_injected", *SENSORS]
-    distinct = materialize(timed(readings).selectExpr(*columns).distinct())
+    distinct = materialize(without_copies(timed(readings).selectExpr(*columns)))
     zscored = Baselines.fit(distinct, normal="fault_injected IS NOT TRUE").with_zscores(distinct)
     z = clamp("<s>_z", -_GLITCH_Z, _GLITCH_Z)
     slot = f"pmod(unix_micros(ts), {HOUR}L) DIV {_SLOT}"
@@ -75,6 +77,21 @@ def fit_patterns(patterns: DataFrame, components: int = _SLOTS - 1) -> PipelineM
     return Pipeline(stages=[scaler, PCA(k=components, inputCol="scaled", outputCol="code")]).fit(training)
 
 
+def _surprise(model: PipelineModel) -> str:
+    """The squared code and remainder, each against its usual variance; about 1 for a typical hour.
+
+    The code counts too because an odd hour among the training hours can win a component of its own.
+    """
+    scaler, pca = model.stages
+    dimensions = max(1, scaler.std.numNonzeros())
+    variances = pca.explainedVariance.toArray() * dimensions
+    noise = max(_LEAST_VARIANCE, (dimensions - variances.sum()) / (len(scaler.std) - len(variances)))
+    energy = "aggregate({}, 0D, (total, x) -> total + x * x)"
+    remainder = f"abs({energy.format('scaled')} - {energy.format('code')}) / {double(noise)}"
+    code = (f"pow(code[{i}], 2) / {double(max(noise, variance))}" for i, variance in enumerate(variances))
+    return f"({' + '.join([remainder, *code])}) / {dimensions}"
+
+
 def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: float = 3.0) -> DataFrame:
     """Every hour with its ``pattern_score``, and ``is_unusual`` where that is high but no value is critical.
 
@@ -84,9 +101,7 @@ def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: floa
         scored = patterns.selectExpr("*", "double(NULL) AS pattern_score")
     else:
         encoded = model.transform(patterns).withColumns({name: vector_to_array(name) for name in ("scaled", "code")})
-        energy = "aggregate({}, 0D, (total, x) -> total + x * x)"
-        error = f"abs({energy.format('scaled')} - {energy.format('code')}) / size(scaled)"
-        scored = encoded.selectExpr(*patterns.columns, f"{error} AS pattern_score")
+        scored = encoded.selectExpr(*patterns.columns, f"{_surprise(model)} AS pattern_score")
     scored = materialize(scored.drop("pattern"))
     quartiles = "percentile_approx(pattern_score, array(0.25, 0.75))"
     limit = scored.where(_IS_TRAINING).selectExpr(

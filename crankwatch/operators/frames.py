@@ -31,6 +31,15 @@ def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
 
 
+def filter_computed(rows: DataFrame, condition: str) -> DataFrame:
+    """``where`` for a condition on a costly computed column, such as the health score.
+
+    Spark moves a plain filter below the projections that it depends on, pasting in their formulas once for
+    every use. That computes them several times over, in a method too long for the JVM to compile.
+    """
+    return rows.selectExpr("*", f"explode(if({condition}, array(true), NULL)) AS is_kept").drop("is_kept")
+
+
 def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """An ``OVER`` clause."""
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""

@@ -18,7 +18,9 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     ``percentile`` would hold all distinct values of a group in the memory of one task.
     """
     histogram = materialize(aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], "count(*) AS copies"))
-    ranked = with_position(with_slices(histogram, keys, [value], period="0L"), keys, [value], "copies")
+    magnitude = f"floor(signum({value}) * log2(1 + abs({value})))"
+    sliced = with_slices(histogram, keys, [value], period=magnitude, has_copies=False)
+    ranked = with_position(sliced, keys, [value], "copies")
 
     def interpolated(share: float) -> str:
         rank = f"({double(share)} * (total - 1))"

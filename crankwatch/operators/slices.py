@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from crankwatch.functions.clock import DAY, period_index
 from crankwatch.operators.frames import aggregate, over, with_columns
 from crankwatch.session import materialize
-from crankwatch.settings import READING_ORDER, rows_per_task
+from crankwatch.settings import ENGINE, READING_ORDER, rows_per_task
 
 SLICE = "slice_no"
 
@@ -27,12 +27,16 @@ _SAMPLES_PER_SLICE = 16
 
 @dataclass(frozen=True)
 class Cuts:
-    """For every crowded cell, the sorted positions at which a new piece begins."""
+    """For every crowded cell, the sorted positions at which a new piece begins.
+
+    ``has_crowded_position`` tells whether some single position, which no cut can divide, fills half a task.
+    """
 
     table: DataFrame
     cell: Sequence[str]
     order: Sequence[str]
     most_per_cell: int
+    has_crowded_position: bool
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``piece``, the number of cuts at or before the row, and ``on_cut``.
@@ -54,40 +58,55 @@ def find_cuts(rows: DataFrame, cell: Sequence[str], order: Sequence[str]) -> Cut
     """
     limit = rows_per_task(rows.sparkSession)
     spacing = min(_SAMPLES_PER_SLICE, limit)
-    candidates = (
-        rows.selectExpr(*cell, f"struct({', '.join(order)}) AS cut")
-        .sample(fraction=spacing / limit, seed=1)
-        .selectExpr("*", f"row_number() {over(cell, ['cut'])} AS place")
-        .where(f"place % {spacing} = 0")
-    )
-    if candidates.isEmpty():
+    sample = rows.selectExpr(*cell, f"struct({', '.join(order)}) AS cut").sample(fraction=spacing / limit, seed=1)
+    if aggregate(sample, cell, "count(*) AS size").where(f"size >= {spacing}").isEmpty():
         return None
-    candidates = materialize(candidates)
-    found, last_place = candidates.selectExpr("count(*)", "coalesce(max(place), 0)").first()
-    spacing *= max(1, math.ceil(found / MAX_CUTS))
-    table = aggregate(candidates.where(f"place % {spacing} = 0"), cell, "sort_array(collect_set(cut)) AS cuts")
-    return Cuts(table, cell, order, last_place // spacing)
+
+    in_order = over(cell, ["cut"])
+    numbered = sample.selectExpr("*", f"row_number() {in_order} AS place", f"rank() {in_order} AS first_place")
+    numbered = materialize(numbered)
+    candidates, last_place, most_ties = numbered.selectExpr(
+        f"count_if(place % {spacing} = 0)", "coalesce(max(place), 0)", "coalesce(max(place - first_place + 1), 0)"
+    ).first()
+    spacing *= max(1, math.ceil(candidates / MAX_CUTS))
+    table = aggregate(numbered.where(f"place % {spacing} = 0"), cell, "sort_array(collect_set(cut)) AS cuts")
+    return Cuts(table, cell, order, last_place // spacing, 2 * most_ties >= spacing)
 
 
 def with_slices(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str] = READING_ORDER,
+    *,
     period: str | None = None,
+    has_copies: bool = True,
 ) -> DataFrame:
-    """The distinct ``rows`` with a ``slice_no`` that never falls along ``order`` within a key.
+    """The distinct ``rows``, shuffled by key and by a ``slice_no`` that never falls along ``order`` within a key.
 
-    ``order`` names non-null columns that tell a key's distinct rows apart. ``period`` is a whole number that
-    never falls along it and makes the first, free division; by default the day of the first order column.
+    ``order`` names columns that tell a key's distinct rows apart. ``period`` is a whole number that never
+    falls along it and makes the first, free division; by default it is the day of the first order column.
+    One shuffle serves both to drop copies and for windows over slices.
     """
-    dated = rows.selectExpr("*", f"coalesce({period or period_index(order[0], DAY)}, 0L) AS {SLICE}")
-    cuts = find_cuts(dated, [*keys, SLICE], order)
-    if cuts is None:
-        # No period is crowded even with its copies, so one shuffle serves both to drop them and for windows.
-        return dated.repartition(*keys, SLICE).distinct()
-    return cuts.locate(dated).selectExpr(*rows.columns, f"{SLICE} * {MAX_CUTS + 1} + piece AS {SLICE}").distinct()
+    part = [*keys, SLICE]
+    sliced = rows.selectExpr("*", f"coalesce({period or period_index(order[0], DAY)}, 0L) AS {SLICE}")
+    cuts = find_cuts(sliced, part, order)
+    if cuts is not None:
+        sliced = cuts.locate(sliced).selectExpr(*rows.columns, f"{SLICE} * {MAX_CUTS + 1} + piece AS {SLICE}")
+        if cuts.has_crowded_position:
+            # Copies of one row could swamp a task, so they are combined where they were read.
+            return sliced.distinct().repartition(*part)
+    return sliced.repartition(*part).distinct() if has_copies else sliced.repartition(*part)
 
 
 def with_daily_slices(rows: DataFrame, ts: str) -> DataFrame:
     """Slices for rows on a time grid, whose days cannot be crowded."""
     return rows.selectExpr("*", f"{period_index(ts, DAY)} AS {SLICE}")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str] = ENGINE, order: Sequence[str] = READING_ORDER) -> DataFrame:
+    """``distinct`` that keeps rows which are close in time together.
+
+    A plain ``distinct`` scatters them, and an aggregation by window or hour after it would then find nothing
+    to combine before its own shuffle.
+    """
+    return with_slices(rows, keys, order).drop(SLICE)

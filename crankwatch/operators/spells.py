@@ -14,6 +14,8 @@ from crankwatch.operators.frames import EARLIER_ROWS, aggregate, each_sensor, ov
 from crankwatch.operators.slices import SLICE
 from crankwatch.settings import READING_ORDER
 
+_AT_SLICE_EDGE = "(place = 1 OR next_ts IS NULL)"
+
 
 class Measure(NamedTuple):
     """A further output column: ``value`` combined over the rows of a spell."""
@@ -67,26 +69,20 @@ def sensor_spells(
 ) -> DataFrame:
     """``spells`` for each sensor, from one shuffle. ``<s>`` names the sensor in the state and the measures."""
     within_slice = over([*keys, SLICE], READING_ORDER)
+    columns = {"state": state, "next_state": f"lead({state}) {within_slice}"}
+    columns |= {measure.name: measure.value for measure in measures}
+    may_count = "true"
+    if min_length > 1:
+        columns["previous_state"] = f"lag({state}) {within_slice}"
+        may_count = f"{_AT_SLICE_EDGE} OR state = previous_state OR state = next_state"
     wide = sliced.selectExpr(
         *_one_row_spell(keys, READING_ORDER),
-        *each_sensor(
-            f"{state} AS <s>_state",
-            f"lag({state}) {within_slice} AS <s>_previous_state",
-            f"lead({state}) {within_slice} AS <s>_next_state",
-            *(f"{measure.value} AS <s>_{measure.name}" for measure in measures),
-            sensors=sensors,
-        ),
+        *each_sensor(*(f"{sql} AS <s>_{name}" for name, sql in columns.items()), sensors=sensors),
     )
-    names = ["state", "previous_state", "next_state", *(measure.name for measure in measures)]
-    rows = wide.selectExpr("*", stack_sensors({name: f"<s>_{name}" for name in names}, sensors))
-    if min_length > 1:
-        rows = rows.where(f"{_AT_SLICE_EDGE} OR state = previous_state OR state = next_state")
+    rows = wide.selectExpr("*", stack_sensors({name: f"<s>_{name}" for name in columns}, sensors)).where(may_count)
     return _assemble(rows, [*keys, "sensor"], READING_ORDER, measures, max_gap, min_length)
 
 
-_AT_SLICE_EDGE = "(place = 1 OR next_ts IS NULL)"
-
-
 def _one_row_spell(keys: Sequence[str], order: Sequence[str]) -> list[str]:
     within_slice = over([*keys, SLICE], order)
     return [

@@ -38,7 +38,7 @@ upload_cells AS (
     SELECT upload_id, line_no, sensor_specs.*, list_contains(header, sensor) AS fitted,
            nullif(nullif(parts[list_position(header, sensor)], ''), 'NaN') AS cell,
            NOT regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AS is_junk,
-           try_cast(cell AS DOUBLE) AS value,
+           if(is_junk, NULL, try_cast(cell AS DOUBLE)) AS value,
            round((value - static_mean) / static_std, 3) AS static_z
     FROM upload_lines, sensor_specs
 ),

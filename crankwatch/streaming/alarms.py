@@ -1,6 +1,7 @@
 """The low-health alarm on live feeds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crankwatch.analysis.alarms import ALARM_WINDOW, WINDOW_END, WINDOW_KEY, WINDOW_START, alarm_state, is_low
 from crankwatch.analysis.metrics import HEALTH_METRIC, checked_points
@@ -45,18 +46,18 @@ class HealthAlarm(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_health(timed(stream), self.specs).selectExpr(
-            "reading_id", "engine_id", WINDOW_START, f"{SCORE_HUNDREDTHS} AS hundredths", f"{ROW_DAY} AS day"
+            "reading_id", "engine_id", "ts", f"{SCORE_HUNDREDTHS} AS hundredths", f"{ROW_DAY} AS day"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def update(fresh: DataFrame) -> None:
-            delta = aggregate(fresh, [*WINDOW_KEY, "day"], "count(*) AS readings", "sum(hundredths) AS hundredths")
+        with self.seen.first_deliveries(batch, batch_id) as fresh:
+            delta = aggregate(
+                fresh, ["engine_id", WINDOW_START, "day"], "count(*) AS readings", "sum(hundredths) AS hundredths"
+            )
             accumulate(self.windows, delta, batch_id, sums(["readings", "hundredths"]))
             self._close_days(self.windows.partitions_of(fresh), batch_id)
             self._notify(batch_id)
 
-        self.seen.deliver_once(batch, batch_id, update)
-
     def result(self) -> DataFrame:
         return self.notifications.read().drop("day")
 
@@ -135,7 +136,7 @@ class MetricAlarm(StreamJob):
         merges = sums(["timely_points", "late_points", "score_sum"])
         merges["alarm_state"] = alarm_state(f"try_divide({merges['score_sum']}, {merges['timely_points']})")
 
-        def update(fresh: DataFrame) -> None:
+        with self.seen.first_deliveries(batch, batch_id) as fresh:
             delta = aggregate(
                 fresh.where("reason IS NULL OR reason = 'late'"),
                 [*WINDOW_KEY, "day"],
@@ -149,8 +150,6 @@ class MetricAlarm(StreamJob):
                 lambda: self.set_aside.append(fresh.where("reason IS NOT NULL"), batch_id),
             )
 
-        self.seen.deliver_once(batch, batch_id, update)
-
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(
             *WINDOW_KEY,
@@ -164,8 +163,8 @@ class MetricAlarm(StreamJob):
 class LiveAlarm(StreamJob):
     """The quick form of the alarm, for paging: ``low_windows`` gets each low window once, when it closes.
 
-    All state is Spark's own and bounded by a watermark, so a micro-batch reads no table. The price is that a
-    reading more than ``wait`` behind the feed is left out; ``HealthAlarm`` keeps the corrected record.
+    All state is Spark's own and bounded by a watermark, so a micro-batch reads no table. A window closes
+    when the feed is ``wait`` past its end, and later readings miss it; ``HealthAlarm`` keeps the corrected record.
     """
 
     def __init__(self, spark: SparkSession, output: str, specs: Specs = DEFAULT_SPECS, wait: str = "10 minutes"):
@@ -181,20 +180,20 @@ class LiveAlarm(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         scores = (
             with_health(timed(stream), self.specs)
-            .selectExpr("reading_id", "engine_id", "ts", "health_score")
             .withWatermark("ts", self.wait)
-            .dropDuplicates(["reading_id", "ts"])
+            .select("reading_id", "engine_id", "health_score", F.window("ts", f"{ALARM_WINDOW} microseconds"))
+            .dropDuplicates(["reading_id", "window"])
         )
         return aggregate(
             scores,
-            ["engine_id", f"window(ts, '{ALARM_WINDOW} microseconds') AS period"],
+            ["engine_id", "window"],
             "count(*) AS readings",
             f"{mean_score()} AS avg_health_score",
             "min(health_score) AS min_health_score",
         ).where(is_low("avg_health_score"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bounds = ["period.start AS window_start", "period.end AS window_end", f"{utc_date('period.start')} AS day"]
+        bounds = ["window.start AS window_start", "window.end AS window_end", f"{utc_date('window.start')} AS day"]
         self.low_windows.append(batch.selectExpr("*", *bounds), batch_id)
 
     def result(self) -> DataFrame:

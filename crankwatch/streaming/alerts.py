@@ -9,7 +9,7 @@ from crankwatch.analysis.baselines import Baselines
 from crankwatch.analysis.scoring import with_health
 from crankwatch.functions.clock import MINUTE, SECOND, elapsed, micros, period_index, shifted, utc_date
 from crankwatch.functions.health import IS_ALERT, health_status
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, filter_computed
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs, Thresholds
 from crankwatch.sinks.table import Table, shard_of
 from crankwatch.sources.tables import timed
@@ -67,11 +67,12 @@ class AlertBursts(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        alerts = with_health(timed(stream), self.specs).where(IS_ALERT)
+        alerts = filter_computed(with_health(timed(stream), self.specs), IS_ALERT)
         return alerts.selectExpr("reading_id", "engine_id", "ts", "health_score", f"{ROW_DAY} AS day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.seen.deliver_once(batch, batch_id, lambda fresh: self._extend(fresh, batch_id))
+        with self.seen.first_deliveries(batch, batch_id) as fresh:
+            self._extend(fresh, batch_id)
 
     def result(self) -> DataFrame:
         return self.bursts.read().drop("batch_id", "end_day")

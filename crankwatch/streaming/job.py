@@ -1,13 +1,16 @@
 """What the streaming jobs share: starting, counting each row once, and adding to stored totals."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.functions.clock import utc_date
-from crankwatch.session import cached, run_together
+from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.slices import without_copies
+from crankwatch.session import cached
 from crankwatch.settings import DEFAULT_SPECS, Specs
 from crankwatch.sinks.table import Table
 from crankwatch.sources.folders import Folder
@@ -60,7 +63,8 @@ class StreamJob(ABC):
 class Journal:
     """An append-only table with a folder per day and micro-batch; a replayed batch replaces its own folders.
 
-    The first column of ``schema`` identifies a source row and the last is its day.
+    The first column of ``schema`` identifies a source row and the last is its day. Rows that are checked
+    against the journal need those two columns, ``engine_id`` and ``ts``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -69,18 +73,22 @@ class Journal:
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The distinct ``rows`` whose id no earlier batch has stored. Only ids of their own days are read."""
+        distinct = without_copies(rows, order=["ts", self.id_column])
         if not self.table.partitions():
-            return rows.distinct()
+            return distinct
         earlier = self.table.read(self.table.partitions_of(rows)).where(f"batch_id < {batch_id}")
-        return rows.distinct().join(earlier.select(self.id_column), self.id_column, "left_anti")
+        repeats = earlier.select(self.id_column).intersect(rows.select(self.id_column))
+        return Lookup(repeats, [self.id_column]).join(distinct, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         self.table.replace(rows.selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    def deliver_once(self, rows: DataFrame, batch_id: int, consume: Callable[[DataFrame], None]) -> None:
-        """Pass the unseen ``rows`` to ``consume`` and record them as seen."""
+    @contextmanager
+    def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """Give the unseen ``rows`` to a ``with`` block, and record them as seen once it has succeeded."""
         with cached(self.unseen(rows, batch_id)) as fresh:
-            run_together(rows.sparkSession, lambda: consume(fresh), lambda: self.append(fresh, batch_id))
+            yield fresh
+            self.append(fresh, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("batch_id")

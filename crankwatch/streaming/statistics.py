@@ -10,7 +10,7 @@ from crankwatch.functions.moments import Moments
 from crankwatch.functions.numeric import round_even_steady
 from crankwatch.jobs.metrics import READING_POINT_FIELDS
 from crankwatch.operators.frames import aggregate, each_sensor, stack_sensors
-from crankwatch.session import cached, run_together
+from crankwatch.session import cached
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, SENSORS, Specs
 from crankwatch.sinks.table import Table, shard_of
 from crankwatch.sources.tables import timed
@@ -39,15 +39,13 @@ class RunningBaselines(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_NORMAL).selectExpr("reading_id", "engine_id", *SENSORS, f"{ROW_DAY} AS day")
+        return stream.where(IS_NORMAL).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def update(fresh: DataFrame) -> None:
+        with self.seen.first_deliveries(batch, batch_id) as fresh:
             delta = _sensor_moments(fresh, list(ENGINE)).selectExpr("*", shard_of(ENGINE))
             accumulate(self.baselines, delta, batch_id, _MERGE_MOMENTS)
 
-        self.seen.deliver_once(batch, batch_id, update)
-
     def result(self) -> DataFrame:
         """The baselines in the form that ``Baselines.from_table`` takes."""
         return self.baselines.read().selectExpr(
@@ -72,14 +70,12 @@ class SlidingStats(StreamJob):
         return timed(stream).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def update(fresh: DataFrame) -> None:
+        with self.seen.first_deliveries(batch, batch_id) as fresh:
             windowed = fresh.selectExpr("engine_id", *SENSORS, f"{self.window}.start AS window_start")
             delta = _sensor_moments(windowed, ["engine_id", "window_start"])
             dated = delta.selectExpr("*", f"{utc_date('window_start')} AS day")
             accumulate(self.windows, dated, batch_id, _MERGE_MOMENTS)
 
-        self.seen.deliver_once(batch, batch_id, update)
-
     def result(self) -> DataFrame:
         return self.windows.read().selectExpr(
             "engine_id",
@@ -126,11 +122,8 @@ class MetricFeed(StreamJob):
                 "min(metric_value) AS min_value",
                 "max(metric_value) AS max_value",
             )
-            run_together(
-                self.spark,
-                lambda: self.points.append(points, batch_id),
-                lambda: accumulate(self.hours, delta, batch_id, merges),
-            )
+            accumulate(self.hours, delta, batch_id, merges)
+            self.points.append(points, batch_id)
 
     def result(self) -> DataFrame:
         return self.hours.read().selectExpr(

@@ -47,3 +47,13 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         return frame.loc[frame.round({name: 6 for name in doubles}).sort_values(order).index].reset_index(drop=True)
 
     pd.testing.assert_frame_equal(arranged(actual), arranged(expected), check_dtype=False, rtol=1e-9, atol=tolerance)
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, with its filters, columns and partitions in full."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
+def data_files(folder: Path) -> dict[str, int]:
+    """The data files below ``folder`` and when each was written."""
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}
