@@ -7,8 +7,10 @@ from crankwatch.functions.clock import HOUR, MINUTE, SECOND, elapsed, period_sta
 from crankwatch.functions.health import comparable, mean_score
 from crankwatch.operators.frames import aggregate
 from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.running import with_earlier_max
 from crankwatch.operators.slices import with_daily_slices, with_slices, without_copies
 from crankwatch.operators.spells import FIRST_READING, Measure, spells
+from crankwatch.session import materialize
 from crankwatch.settings import ENGINE, READING_ORDER, RUN
 from crankwatch.sources.tables import timed
 
@@ -31,8 +33,8 @@ def alarm_state(mean: str) -> str:
     return f"CASE WHEN {mean} IS NULL THEN 'INSUFFICIENT_DATA' WHEN {is_low(mean)} THEN 'ALARM' ELSE 'OK' END"
 
 
-def low_health_windows(scored: DataFrame) -> DataFrame:
-    """Every window in which an engine's readings raise the alarm."""
+def health_windows(scored: DataFrame) -> DataFrame:
+    """Every window in which an engine has readings, with their number and their mean and lowest score."""
     rows = without_copies(timed(scored).selectExpr("engine_id", *READING_ORDER, "health_score"))
     return aggregate(
         rows.selectExpr("*", WINDOW_START),
@@ -41,7 +43,24 @@ def low_health_windows(scored: DataFrame) -> DataFrame:
         "count(*) AS readings",
         f"{mean_score()} AS avg_health_score",
         "min(health_score) AS min_health_score",
-    ).where(is_low("avg_health_score"))
+    )
+
+
+def low_health_windows(scored: DataFrame) -> DataFrame:
+    """The windows that raise the alarm."""
+    return health_windows(scored).where(is_low("avg_health_score"))
+
+
+def alarm_transitions(scored: DataFrame) -> DataFrame:
+    """The windows at which an engine's alarm changes state. Engines start OK, and empty windows change nothing."""
+    windows = with_daily_slices(health_windows(scored), "window_start")
+    # The latest earlier window is the one with the greatest start; its state rides along in the last bit.
+    start_and_state = f"2 * unix_seconds(window_start) + int({is_low('avg_health_score')})"
+    return (
+        with_earlier_max(materialize(windows), ENGINE, ["window_start"], start_and_state)
+        .where(f"int({is_low('avg_health_score')}) != pmod(coalesce(earlier_max, 0), 2)")
+        .selectExpr(*WINDOW_KEY, f"{alarm_state('avg_health_score')} AS new_state", "readings", "avg_health_score")
+    )
 
 
 def fault_alarm_coverage(scored: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from crankwatch.functions.clock import HOUR, MINUTE, SECOND, elapsed, period_index
 from crankwatch.functions.health import status_name, status_order
-from crankwatch.functions.numeric import round_even
+from crankwatch.functions.numeric import round_even_steady
 from crankwatch.operators.frames import aggregate, over, stack
 from crankwatch.operators.running import with_smoothed
 from crankwatch.operators.slices import with_slices
@@ -48,9 +48,9 @@ def status_transitions(scored: DataFrame) -> DataFrame:
 
 def smoothed_health(scored: DataFrame, alpha: float = 0.1) -> DataFrame:
     """Every reading with its engine's exponentially smoothed score, carried across runs and gaps."""
-    return with_smoothed(_score_series(scored, ENGINE), ENGINE, READING_ORDER, "health_score", alpha).selectExpr(
-        "reading_id", "engine_id", "ts", "health_score", f"{round_even('smoothed', 6)} AS smoothed_score"
-    )
+    smoothed = with_smoothed(_score_series(scored, ENGINE), ENGINE, READING_ORDER, "health_score", alpha)
+    rounded = round_even_steady("smoothed", 6, within=5e-11)
+    return smoothed.selectExpr("reading_id", "engine_id", "ts", "health_score", f"{rounded} AS smoothed_score")
 
 
 def timeline_points(scored: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from crankwatch.settings import ENGINE
 from crankwatch.sources.tables import timed
 
 WATCH = 4 * HOUR
+ALERT_SENSORS = ("temperature_exhaust", "pressure_lube", "vibration_rms")
 
 # The sensor values that show each kind of fault.
 FAULT_SIGNS = {
@@ -60,7 +61,7 @@ def score_figures() -> list[str]:
 
 def recent_alerts(scored: DataFrame, count: int = 15) -> DataFrame:
     """Each engine's last ``count`` readings in CAUTION or worse, numbered from the oldest."""
-    shown = ["reading_id", "ts", "health_score", "health_status", "temperature_exhaust", "pressure_lube", "vibration_rms"]
+    shown = ["reading_id", "ts", "health_score", "health_status", *ALERT_SENSORS]
     alerts = filter_computed(timed(scored), IS_ALERT).selectExpr("engine_id", *shown)
     return first_rows(alerts, ENGINE, ["ts DESC", "reading_id DESC"], count).selectExpr(
         "engine_id", f"row_number() {over(ENGINE, ['place DESC'])} AS alert_no", *shown

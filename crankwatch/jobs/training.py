@@ -62,7 +62,7 @@ def rank_outliers(readings: DataFrame, output: str) -> DataFrame:
 
 
 def find_unusual_hours(readings: DataFrame, output: str) -> DataFrame:
-    """Learn the normal shape of an hour, store it as the Spark ML pipeline ``model``, and judge every hour."""
+    """Learn the normal shape of an hour, store it as the Spark ML ``model``, and judge every hour."""
     patterns = materialize(sequences.hourly_patterns(readings))
     model = sequences.fit_patterns(patterns)
     if model is not None:

@@ -1,18 +1,19 @@
 """Learning from recorded faults: recognising them, and weighing the sensors by what they reveal."""
 
 import math
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame
 
 from crankwatch.functions.numeric import double
 from crankwatch.functions.zscores import largest_size, standardized
-from crankwatch.models.logistic import Scorecard, band, fit_logistic
+from crankwatch.models.logistic import Scorecard, fit_logistic
 from crankwatch.models.quality import classification_quality
 from crankwatch.operators.frames import each_sensor, small_table
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, SENSORS, Specs
 
-# Sizes of the static z-score at which a sensor's evidence may change. Bands let the model learn that a
-# value far beyond any real fault is a glitch.
+# Sizes of the static z-score, in whole quarters, at which a sensor's evidence may change. Bands let the
+# model learn that a value far beyond any real fault is a glitch.
 _Z_EDGES = (1.5, 2.25, 3.0, 3.5, 4.0, 5.0, 8.0)
 
 
@@ -23,7 +24,10 @@ def static_peak(specs: Specs) -> str:
 
 def _with_bands(readings: DataFrame, specs: Specs) -> DataFrame:
     zscores = readings.selectExpr("*", *(f"coalesce({standardized(specs[s])}, 0D) AS {s}_z" for s in SENSORS))
-    return zscores.selectExpr("*", *each_sensor(f"int(sign(<s>_z)) * {band('abs(<s>_z)', _Z_EDGES)} AS <s>_band"))
+    # A table of bands by quarter of z generates far less code than comparing six sensors with every edge.
+    bands = [bisect_right(_Z_EDGES, quarters / 4) for quarters in range(int(4 * _Z_EDGES[-1]) + 1)]
+    size = f"get(array({', '.join(map(str, bands))}), int(least(4 * abs(<s>_z), {len(bands) - 1}D)))"
+    return zscores.selectExpr("*", *each_sensor(f"if(<s>_z < 0, -1, 1) * {size} AS <s>_band"))
 
 
 def train_classifier(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> Scorecard:

@@ -26,9 +26,9 @@ def fit_logistic(rows: DataFrame, terms: Sequence[str], ridge: float, tolerance:
     """Minimise the mean log loss of the boolean ``label`` plus ``ridge / 2`` times the squared coefficients.
 
     ``rows`` should hold only the label and what the ``terms`` expressions use: equal rows are counted in one
-    pass, and the optimiser works on the counts.
+    pass, and the optimiser works on the counts, sorted so that the order of the input cannot affect it.
     """
-    cells = materialize(aggregate(rows, rows.columns, "count(*) AS copies"))
+    cells = materialize(aggregate(rows, rows.columns, "count(*) AS copies").sortWithinPartitions(*rows.columns))
     total, positives = cells.selectExpr("coalesce(sum(copies), 0)", "coalesce(sum(copies * int(label)), 0)").first()
     if positives in (0, total):
         return LogisticFit(float("inf" if positives else "-inf"), [0.0] * len(terms), total)

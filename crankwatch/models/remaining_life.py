@@ -1,7 +1,7 @@
 """Operating hours left until an overhaul, from how fast each sign of wear approaches its limit.
 
-The signs are the sensors, corrected for load, with their normal ranges as limits, and the share of readings
-that are faults. They are followed along operating time, as an engine at rest does not wear.
+The signs are the sensors, corrected for load, with the edge of the normal range as their limit, and the share
+of readings that are faults. They are followed along operating time, as an engine at rest does not wear.
 """
 
 from pyspark.sql import DataFrame
@@ -17,6 +17,15 @@ from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, SENSORS, Specs
 from crankwatch.sources.tables import timed
 
+# A wearing engine runs hotter, shakes more and holds less pressure.
+WEAR_DIRECTIONS = {
+    "temperature_exhaust": 1,
+    "temperature_cooling": 1,
+    "vibration_rms": 1,
+    "pressure_lube": -1,
+    "pressure_fuel": -1,
+}
+
 _GLITCH_Z = 6.0
 _MIN_HOURS = 6
 _STANDARD_ERRORS = 2
@@ -31,34 +40,17 @@ def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max
     cannot hide one engine that clearly wears. ``remaining_hours`` is null if nothing is wearing.
     """
     trends = materialize(_sign_trends(_operating_hours(readings, specs), specs, max_fault_rate))
-    # Quartiles rather than moments: the rates of engines with short histories are mostly noise.
-    quartiles = "percentile_approx(rate, array(0.25, 0.5, 0.75))"
-    fleet = aggregate(
-        trends,
-        ["sign"],
-        f"{quartiles}[1] AS fleet_rate",
-        f"pow(({quartiles}[2] - {quartiles}[0]) / {double(_STDS_BETWEEN_QUARTILES)}, 2) AS fleet_variance",
-    )
-    trust = "coalesce(try_divide(fleet_variance, fleet_variance + rate_variance), double(rate IS NOT NULL))"
-    blend = f"fleet_rate + {trust} * coalesce(rate - fleet_rate, 0D)"
-    blended = trends.join(fleet, "sign").selectExpr(
-        "*",
-        f"least(greatest({blend}, rate - sqrt(rate_variance)), rate + sqrt(rate_variance)) AS wear_rate",
-        f"{_STANDARD_ERRORS} * sqrt((1 - {trust}) * fleet_variance) AS margin",
-    )
     level = "(mean_level + coalesce(wear_rate, 0D) * (operating_hours - mean_clock))"
 
-    def hours_left(rate: str) -> str:
-        return (
-            f"CASE WHEN {level} < low OR {level} > high THEN 0D "
-            f"ELSE try_divide(if({rate} > 0, high, low) - {level}, {rate}) END"
-        )
+    def hours_left(speed: str) -> str:
+        room = f"direction * (worn_level - {level})"
+        return f"CASE WHEN {room} <= 0 THEN 0D WHEN {speed} > 0 THEN {room} / ({speed}) END"
 
-    projected = blended.selectExpr(
+    projected = _with_blended_rate(trends).selectExpr(
         "*",
         f"{level} AS current_level",
-        f"{hours_left('wear_rate')} AS hours",
-        f"least({hours_left('wear_rate + margin')}, {hours_left('wear_rate - margin')}) AS earliest",
+        f"{hours_left('direction * wear_rate')} AS hours",
+        f"{hours_left(f'direction * wear_rate + {_STANDARD_ERRORS} * rate_error')} AS earliest",
     )
     return aggregate(
         projected,
@@ -94,15 +86,17 @@ def _operating_hours(readings: DataFrame, specs: Specs) -> DataFrame:
 
 def _sign_trends(hours: DataFrame, specs: Specs, max_fault_rate: float) -> DataFrame:
     """Per engine and sign: its rate per operating hour with load held fixed, and that rate's variance."""
-    worn = [specs[sensor] for sensor in SENSORS if sensor != LOAD_SENSOR]
-    signs = [[repr(spec.sensor), spec.sensor, double(spec.normal_low), double(spec.normal_high)] for spec in worn]
-    signs.append(["'fault_rate'", "fault_rate", double(None), double(max_fault_rate)])
+    signs = [
+        [repr(s), s, str(direction), double(specs[s].normal_high if direction > 0 else specs[s].normal_low)]
+        for s, direction in WEAR_DIRECTIONS.items()
+    ]
+    signs.append(["'fault_rate'", "fault_rate", "1", double(max_fault_rate)])
     series = hours.selectExpr(
         "engine_id",
         "hours_so_far",
         "minutes",
         f"coalesce({LOAD_SENSOR}, {double(specs[LOAD_SENSOR].static_mean)}) AS speed",
-        stack(signs, ["sign", "level", "low", "high"]),
+        stack(signs, ["sign", "level", "direction", "worn_level"]),
     ).selectExpr(
         "*", "if(level IS NULL, NULL, hours_so_far - minutes / 120) AS clock", "if(level IS NULL, NULL, speed) AS load"
     )
@@ -115,7 +109,7 @@ def _sign_trends(hours: DataFrame, specs: Specs, max_fault_rate: float) -> DataF
     rate_variance = "try_divide(abs(syy * sxx - sxy * sxy), sxx * sxx * (size - 3))"
     return aggregate(
         series,
-        ["engine_id", "sign", "low", "high"],
+        ["engine_id", "sign", "direction", "worn_level"],
         "max(hours_so_far) AS operating_hours",
         "count(level) AS size",
         "avg(level) AS mean_level",
@@ -128,3 +122,22 @@ def _sign_trends(hours: DataFrame, specs: Specs, max_fault_rate: float) -> DataF
         f"if(size >= {_MIN_HOURS}, try_divide(sxy, sxx), NULL) AS rate",
         f"if(size >= {_MIN_HOURS}, {rate_variance}, NULL) AS rate_variance",
     )
+
+
+def _with_blended_rate(trends: DataFrame) -> DataFrame:
+    """Add ``wear_rate`` and its standard error ``rate_error``."""
+    # Quartiles rather than moments: the rates of engines with short histories are mostly noise.
+    quartiles = "percentile_approx(rate, array(0.25, 0.5, 0.75))"
+    six_signs = aggregate(
+        trends,
+        ["sign"],
+        f"{quartiles}[1] AS fleet_rate",
+        f"pow(({quartiles}[2] - {quartiles}[0]) / {double(_STDS_BETWEEN_QUARTILES)}, 2) AS fleet_variance",
+    )
+    trust = "coalesce(try_divide(fleet_variance, fleet_variance + rate_variance), double(rate IS NOT NULL))"
+    blend = f"fleet_rate + {trust} * coalesce(rate - fleet_rate, 0D)"
+    return trends.join(six_signs.hint("broadcast"), "sign").selectExpr(
+        "*",
+        f"least(greatest({blend}, rate - sqrt(rate_variance)), rate + sqrt(rate_variance)) AS wear_rate",
+        f"sqrt((1 - {trust}) * fleet_variance) AS rate_error",
+    )

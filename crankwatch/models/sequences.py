@@ -32,11 +32,11 @@ _MOVEMENT_FLOOR = 0.05
 _USUAL_MOVEMENT = 0.7
 
 _IS_ORDINARY = f"peak_zscore < {double(DEFAULT_THRESHOLDS.critical)}"
-_IS_TRAINING = f"faults = 0 AND {_IS_ORDINARY}"
+_IS_TRAINING = f"faults = 0 AND {_IS_ORDINARY} AND least_movement > {double(_MOVEMENT_FLOOR)}"
 
 
 def hourly_patterns(readings: DataFrame) -> DataFrame:
-    """One row per engine and nearly complete hour: ``pattern``, its readings, faults and greatest z."""
+    """One row per engine and nearly complete hour: ``pattern``, readings, faults, greatest z and least movement."""
     columns = ["reading_id", "engine_id", "ts", "fault_injected", *SENSORS]
     distinct = materialize(without_copies(timed(readings).selectExpr(*columns)))
     zscored = Baselines.fit(distinct, normal="fault_injected IS NOT TRUE").with_zscores(distinct)
@@ -64,12 +64,18 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         f"array(ln({double(_MOVEMENT_FLOOR)} + coalesce(<s>_movement, {double(_USUAL_MOVEMENT)})))",
     )
     return hours.selectExpr(
-        "engine_id", "hour_start", "readings", "faults", "peak_zscore", f"concat({', '.join(parts)}) AS pattern"
+        "engine_id",
+        "hour_start",
+        "readings",
+        "faults",
+        "peak_zscore",
+        f"least({', '.join(each_sensor('<s>_movement'))}) AS least_movement",
+        f"concat({', '.join(parts)}) AS pattern",
     ).withColumn("pattern", array_to_vector("pattern"))
 
 
 def fit_patterns(patterns: DataFrame, components: int = _SLOTS - 1) -> PipelineModel | None:
-    """The autoencoder of the hours without faults or critical values; ``None`` if there are too few."""
+    """The autoencoder of the hours without faults, critical values or frozen sensors; ``None`` if too few."""
     training = patterns.where(_IS_TRAINING)
     if training.count() <= 2 * components:
         return None

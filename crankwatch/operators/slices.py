@@ -39,7 +39,7 @@ class Cuts:
     has_crowded_position: bool
 
     def locate(self, rows: DataFrame) -> DataFrame:
-        """Add ``piece``, the number of cuts at or before the row, and ``on_cut``.
+        """Add ``piece``, the number of cuts at or before the row, ``on_cut`` and its cell's ``is_crowded``.
 
         The binary search is unrolled into projections so that it stays in generated code.
         """
@@ -48,7 +48,9 @@ class Cuts:
         for bit in reversed(range(self.most_per_cell.bit_length())):
             passed = f"get(cuts, piece + {2**bit - 1}) <= {position}"
             located = with_columns(located, {"piece": f"piece + if({passed}, {2**bit}, 0)"})
-        return located.selectExpr("* EXCEPT (cuts)", f"get(cuts, piece - 1) <=> {position} AS on_cut")
+        return located.selectExpr(
+            "* EXCEPT (cuts)", f"get(cuts, piece - 1) <=> {position} AS on_cut", "cuts IS NOT NULL AS is_crowded"
+        )
 
 
 def find_cuts(rows: DataFrame, cell: Sequence[str], order: Sequence[str]) -> Cuts | None:

@@ -5,6 +5,9 @@ time is cut into blocks as long as the window. A row's window is then the head o
 tail of the block before, and both are running aggregates: every row is echoed into the next block, where
 tails accumulate backwards over the echoes and heads forwards over the rows. Nothing is ever subtracted,
 so a glitch leaves no rounding error behind once it is out of the window.
+
+A block too crowded for one task is cut into parts, and each row also gets the totals of the whole parts
+within its window.
 """
 
 from collections.abc import Sequence
@@ -15,7 +18,9 @@ from pyspark.sql import DataFrame
 from crankwatch.functions.moments import Moments
 from crankwatch.functions.numeric import floor_div
 from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, over
+from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import find_cuts
+from crankwatch.session import materialize
 
 _AGGREGATES = ("count", "avg", "var_pop", "max")
 
@@ -43,25 +48,25 @@ def with_trailing_moments(
     """Add ``Moments.named(value)`` for each column in ``values``, over the key's rows in ``(t - length, t]``.
 
     Only rows for which ``where`` holds enter a window, and rows at ``t`` itself only if ``include_current``.
-    A negated ``clock`` looks ahead instead. ``sized_on`` is a frame with the same keys and times that is
-    cheaper to sample than ``rows``.
+    A negated ``clock`` looks ahead instead. If ``rows`` are costly to compute, ``sized_on`` should be a
+    cheaper frame with the same keys and times; ``rows`` are then computed only once.
     """
     tail = _Side("tail", f"is_echo AND ({where})", "DESC", False)
     head = _Side("head", f"NOT is_echo AND ({where})", "ASC", include_current)
     block = [*keys, "block"]
-    echoed = _with_echoes(rows, clock, length)
-    cuts = find_cuts(echoed if sized_on is None else _with_echoes(sized_on, clock, length), block, ["offset"])
+    cuts = find_cuts(_with_echoes(rows if sized_on is None else sized_on, clock, length), block, ["offset"])
 
     if cuts is None:
-        windowed = _within_parts(echoed, block, values, head, tail, counted="true")
+        windowed = _within_parts(_with_echoes(rows, clock, length), block, values, head, tail, counted="true")
     else:
+        echoed = _with_echoes(rows if sized_on is None else materialize(rows), clock, length)
         # An instant on a cut is a part of its own. All that its rows need comes from the carried totals,
         # so however many they are, they can stay spread as they were read.
         parted = cuts.locate(echoed).selectExpr("*", "2 * piece - int(on_cut) AS part")
         spread = parted.selectExpr("*", "if(on_cut, spark_partition_id(), 0) AS spread")
-        windowed = _within_parts(spread, [*block, "part", "spread"], values, head, tail, counted="NOT on_cut")
-        carried = _carried(parted, block, values, head, tail)
-        windowed = _merged(windowed.join(carried, [*block, "part"]), values, "", "_carried")
+        within = _within_parts(spread, [*block, "part", "spread"], values, head, tail, counted="NOT on_cut")
+        carried = Lookup(_carried(parted.where("is_crowded"), block, values, head, tail), [*block, "part"])
+        windowed = _merged(carried.join(within, "left"), values, "", "_carried")
     return windowed.selectExpr(*rows.columns, *(name for value in values for name in Moments.named(value)))
 
 
@@ -88,8 +93,9 @@ def _within_parts(
     def moments(value: str, side: _Side) -> Moments:
         return Moments.from_parts(*(f"{value}_{side.name}_{how}" for how in _AGGREGATES))
 
-    sides = echoed.selectExpr("*", *running(tail)).where("NOT is_echo").selectExpr("*", *running(head))
-    merged = [part for value in values for part in moments(value, head).merge(moments(value, tail)).aliased(value)]
+    tails = echoed.where(f"NOT is_echo OR {counted}").selectExpr("*", *running(tail))
+    sides = tails.where("NOT is_echo").selectExpr("*", *running(head))
+    merged = [sql for value in values for sql in moments(value, head).merge(moments(value, tail)).aliased(value)]
     return sides.selectExpr(*echoed.columns, *merged)
 
 

@@ -12,6 +12,11 @@ def low_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarms.low_health_windows(read_scored(spark, data_dir))
 
 
+def alarm_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of an engine's alarm state in stored history, to audit or rebuild the live notifications."""
+    return alarms.alarm_transitions(read_scored(spark, data_dir))
+
+
 def fault_alarm_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and how soon the alarm noticed each recorded fault episode."""
     return alarms.fault_alarm_coverage(read_scored(spark, data_dir))

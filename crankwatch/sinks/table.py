@@ -55,8 +55,7 @@ class Table:
         """The whole table, or some partitions of it without listing the files of the others."""
         if partitions is None:
             return self._load(self.folder, [self.folder.path] if self.folder.exists() else [])
-        wanted = sorted(self.partitions() & set(partitions))
-        return self._load(self.folder, [f"{self.folder.path}/{self._folder_name(value)}" for value in wanted])
+        return self._load(self.folder, self._paths(self.folder, self.partitions() & set(partitions)))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions that they fall in."""
@@ -82,8 +81,8 @@ class Table:
             return
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
         self._write(rows, stage / "rows")
-        for value in existing - self._partitions_in(stage / "rows"):
-            (stage / f"emptied/{self._folder_name(value)}").make()
+        for value in existing:
+            (stage / f"replaces/{self._folder_name(value)}").make()
         (stage / "ready").make()
         self._publish(stage)
         # The mark goes first, so that a stop during the clean-up cannot leave half a stage that looks whole.
@@ -99,12 +98,16 @@ class Table:
                 self._publish(staged / name)
 
     def _publish(self, stage: Folder) -> None:
+        """Every step can be repeated. Partitions that replace nothing are moved in rather than written again."""
         rows = stage / "rows"
-        if self._partitions_in(rows):
-            self._write(self._load(rows, [rows.path]), self.folder, rebalance=False)
-        for value in self._partitions_in(stage / "emptied"):
-            nothing = self._load(self.folder, []).drop(self.partition_column)
-            writer(nothing, self.file_format).mode("overwrite").save(f"{self.folder.path}/{self._folder_name(value)}")
+        staged, replaced = self._partitions_in(rows), self._partitions_in(stage / "replaces")
+        if staged & replaced:
+            self._write(self._load(rows, self._paths(rows, staged & replaced)), self.folder, rebalance=False)
+        for emptied in self._paths(self.folder, replaced - staged):
+            nothing = self._load(self.folder, []).drop(*self.partition_by)
+            writer(nothing, self.file_format).mode("overwrite").save(emptied)
+        for name in map(self._folder_name, staged - replaced):
+            (rows / name).move_content_to(self.folder / name)
         (stage / "published").make()
 
     def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
@@ -120,6 +123,9 @@ class Table:
     def _folder_name(self, value: str) -> str:
         return f"{self.partition_column}={value}"
 
+    def _paths(self, root: Folder, partitions: set[str]) -> list[str]:
+        return [f"{root.path}/{self._folder_name(value)}" for value in sorted(partitions)]
+
     def _partitions_in(self, folder: Folder) -> set[str]:
         prefix = self._folder_name("")
         return {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}

@@ -49,6 +49,13 @@ class Folder:
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
+    def move_content_to(self, target: Self) -> None:
+        """Move the entries one by one, so that a second call finishes an interrupted one."""
+        target.make()
+        for name in self.names():
+            if not self._system.rename((self / name)._location, (target / name)._location):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

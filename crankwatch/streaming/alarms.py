@@ -178,11 +178,12 @@ class LiveAlarm(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        # Unlike a streaming dropDuplicates, an aggregate combines the copies of a reading before the shuffle.
         scores = (
             with_health(timed(stream), self.specs)
             .withWatermark("ts", self.wait)
-            .select("reading_id", "engine_id", "health_score", F.window("ts", f"{ALARM_WINDOW} microseconds"))
-            .dropDuplicates(["reading_id", "window"])
+            .groupBy("reading_id", "engine_id", F.window("ts", f"{ALARM_WINDOW} microseconds"))
+            .agg(F.max("health_score").alias("health_score"))
         )
         return aggregate(
             scores,

@@ -61,8 +61,9 @@ def cusum(zscores, slack: float = 1.0, limit: float = 10.0) -> list[tuple[int, s
 def smoothed_health(result, data_dir):
     rows = view(data_dir, "FROM scored WHERE first_copy AND ts IS NOT NULL ORDER BY ts, reading_id")
     scores = rows.groupby("engine_id").health_score
-    rows["smoothed_score"] = scores.transform(lambda series: series.ewm(alpha=0.1, adjust=False).mean())
-    assert_same_rows(result, rows[result.columns], tolerance=5e-7)
+    millionths = 1e6 * scores.transform(lambda series: series.ewm(alpha=0.1, adjust=False).mean())
+    rows["smoothed_score"] = millionths.round(4).round() / 1e6
+    assert_same_rows(result, rows[result.columns])
 
 
 @check

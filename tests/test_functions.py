@@ -29,7 +29,8 @@ def test_finite_keeps_only_real_numbers(spark):
 def test_exact_ratio_rounds_true_ties_to_even(spark):
     pairs = [(top, bottom) for top in (*range(60), 10**15 + 1) for bottom in (1, 3, 4, 8, 20, 40)]
     expected = [float(round(Fraction(*pair), 1)) for pair in pairs]
-    assert evaluate(spark, numeric.exact_ratio("a", "b", 1), "a bigint, b bigint", [*pairs, (1, 0)]) == [*expected, None]
+    ratios = evaluate(spark, numeric.exact_ratio("a", "b", 1), "a bigint, b bigint", [*pairs, (1, 0)])
+    assert ratios == [*expected, None]
 
 
 def test_steady_rounding_treats_near_ties_as_ties(spark):
@@ -50,7 +51,7 @@ def test_a_length_of_time_must_be_positive():
         clock.micros(timedelta(0))
 
 
-KEY_PIECES = st.sampled_from(["%", "+", "a", "é", "2", "5", "F", "%25", "%C3", "%A9", "%ed", "%A0", "%80", "%F0", "%9F"])
+KEY_PIECES = st.sampled_from([*"%+aé25F", "%25", "%C3", "%A9", "%ed", "%A0", "%80", "%F0", "%9F"])
 
 
 @few_examples

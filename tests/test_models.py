@@ -18,7 +18,7 @@ from crankwatch.operators.frames import with_columns
 from crankwatch.plans.learning import EVALUATE_FROM
 from crankwatch.sources.tables import read_readings
 from tests import brute_force
-from tests.compare import assert_same_rows, to_frame
+from tests.compare import assert_same_rows, to_frame, view
 from tests.fleet import START, at, frame, noisy_values, reading
 
 IS_LATER = f"ts >= {instant(EVALUATE_FROM)}"
@@ -103,6 +103,19 @@ def test_an_oscillating_and_a_frozen_hour_are_flagged_though_no_value_is_critica
     assert_same_rows(sequences.judge_patterns(sequences.hourly_patterns(readings), stored), hours)
 
 
+def test_the_sample_fleets_frozen_hours_are_flagged_and_few_others(readings, larger_sample_dir, tmp_path):
+    frozen = view(
+        larger_sample_dir,
+        "SELECT engine_id, hour_start, bool_or(is_flat) AS is_frozen FROM (SELECT engine_id, sensor, "
+        "date_trunc('hour', ts) AS hour_start, count(DISTINCT value) = 1 AS is_flat FROM cells GROUP BY ALL) "
+        "GROUP BY ALL",
+    )
+    hours = to_frame(training.find_unusual_hours(readings, str(tmp_path))).merge(frozen).query("peak_zscore < 3")
+    flagged_share = hours.groupby("is_frozen").is_unusual.mean()
+    assert flagged_share[True] >= 0.9
+    assert flagged_share[False] <= 0.05
+
+
 def test_remaining_life_predicts_when_planted_wear_reaches_its_limit(spark):
     """Each engine runs ten hours a day and is seen for 100 operating hours, short of its limit."""
     rng = random.Random(2)

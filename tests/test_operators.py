@@ -27,7 +27,9 @@ def crowded(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, "1000")
     return session.range(30_000).selectExpr(
-        "if(id < 0, 'COLD', 'HOT') AS engine_id", "timestamp_seconds(if(id % 2 = 0, 9000, id)) AS ts", "id AS reading_id"
+        "if(id < 0, 'COLD', 'HOT') AS engine_id",
+        "timestamp_seconds(if(id % 2 = 0, 9000, id)) AS ts",
+        "id AS reading_id",
     )
 
 
@@ -92,6 +94,7 @@ def test_smoothing_is_exact_over_series_longer_than_a_block(spark, alpha):
 
 
 def test_a_glitch_leaves_no_trace_once_it_is_out_of_the_window(spark):
-    rows = small_table(spark, [("A", at(i), 1e18 if i == 3 else 4.21) for i in range(30)], "k string, ts timestamp, x double")
+    values = [("A", at(minute), 1e18 if minute == 3 else 4.21) for minute in range(30)]
+    rows = small_table(spark, values, "k string, ts timestamp, x double")
     after = with_trailing_moments(rows, ["k"], ["x"], 10 * MINUTE).orderBy("ts").collect()[13:]
     assert {(row.x_count, row.x_mean, row.x_variance) for row in after} == {(10, 4.21, 0.0)}

@@ -110,7 +110,8 @@ def test_a_listing_gives_plain_relative_keys_and_sizes(spark, tmp_path):
     folder = tmp_path / "my bucket"
     (folder / "day=01").mkdir(parents=True)
     (folder / "day=01/100% a+b é.csv").write_text("12345")
-    assert list_folder(spark, str(folder)).select("object_key", "size_bytes").collect() == [("day=01/100% a+b é.csv", 5)]
+    listing = list_folder(spark, str(folder))
+    assert listing.select("object_key", "size_bytes").collect() == [("day=01/100% a+b é.csv", 5)]
 
 
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
