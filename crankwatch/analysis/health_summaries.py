@@ -38,14 +38,17 @@ def status_distribution(scored: DataFrame, keys: Sequence[str] = ENGINE) -> Data
     """Five rows per group: its readings in each status and their percentage, also where there are none."""
     if "health_status" not in scored.columns:
         raise ValueError("the readings have no health_status; score them with with_health first")
+    return status_rows(aggregate(scored, keys, *status_counts()), keys)
+
+
+def status_rows(counts: DataFrame, keys: Sequence[str] = ENGINE) -> DataFrame:
+    """``status_distribution`` from groups that already have their five status counts."""
     by_status = stack(
         [[repr(name), str(order), STATUS_COUNTS[name]] for order, name in enumerate(STATUSES, start=1)],
         ["health_status", "status_order", "readings"],
     )
-    return (
-        aggregate(scored, keys, "count(*) AS total", *status_counts())
-        .selectExpr(*keys, by_status, "total")
-        .selectExpr("* EXCEPT (total)", f"{exact_ratio('100 * readings', 'total', 1)} AS share_percent")
+    return counts.selectExpr(*keys, by_status, f"{' + '.join(STATUS_COUNTS.values())} AS total").selectExpr(
+        "* EXCEPT (total)", f"{exact_ratio('100 * readings', 'total', 1)} AS share_percent"
     )
 
 

@@ -1,8 +1,9 @@
 """Reading numbers, times, labels and object keys out of text."""
 
-# What a sensor cell may hold besides nothing: a decimal number, or NaN for no value.
-NUMBER_PATTERN = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN"
+from collections.abc import Iterable
 
+_PLAIN_NUMBER = r"\d++\.\d++"
+_ANY_NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?"
 _LOCAL_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
@@ -12,6 +13,15 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
+def all_numeric(cells: Iterable[str]) -> str:
+    """Whether each of these comma-free cells is a decimal number, NaN, empty or null.
+
+    One match covers them all, and tries the usual form of a number first.
+    """
+    pattern = rf"\A(?:{_PLAIN_NUMBER},|(?:{_ANY_NUMBER}|NaN)?+,)*+\z"
+    return f"(concat_ws(',', {', '.join(cells)}, '') RLIKE r'{pattern}')"
+
+
 def parse_timestamp(cell: str) -> str:
     """An ISO 8601 date and time, UTC unless it has an offset; null if it is malformed or never happened."""
     return (

@@ -6,10 +6,10 @@ from crankwatch.analysis import sketches
 from crankwatch.analysis.anomalies import values_reaching
 from crankwatch.analysis.baselines import with_own_zscores
 from crankwatch.analysis.health_history import timeline_points
-from crankwatch.analysis.health_summaries import daily_figures, recent_alerts, status_distribution
+from crankwatch.analysis.health_summaries import daily_figures, recent_alerts, status_rows
 from crankwatch.analysis.scoring import with_health
 from crankwatch.functions.clock import utc_date
-from crankwatch.functions.health import STATUS_COUNT_FIELDS, kpi_status, mean_score
+from crankwatch.functions.health import STATUS_COUNT_FIELDS, STATUS_COUNTS, kpi_status, mean_score, status_counts
 from crankwatch.jobs.monitoring import enriched_export
 from crankwatch.operators.frames import aggregate
 from crankwatch.session import run_together
@@ -46,11 +46,17 @@ def refresh_dashboard(
         "min(health_score) AS min_health_score",
         f"{mean_score()} AS avg_health_score",
         f"{kpi_status(mean_score())} AS kpi_status",
+        *status_counts(),
     )
+
+    def save_figures() -> DataFrame:
+        stored = save_output(headline, output, "headline")
+        save_output(status_rows(stored), output, "status_counts")
+        return stored.drop(*STATUS_COUNTS.values())
+
     return run_together(
         readings.sparkSession,
-        lambda: save_output(headline, output, "headline"),
-        lambda: save_output(status_distribution(scored), output, "status_counts"),
+        save_figures,
         lambda: save_output(recent_alerts(scored), output, "recent_alerts"),
         lambda: save_output(timeline_points(scored), output, "timeline"),
         lambda: save_output(enriched_export(analysed, thresholds), output, "export", "csv"),

@@ -10,7 +10,8 @@ from crankwatch.models.outliers import OutlierModel, flag_highest
 from crankwatch.models.regimes import operating_regimes
 from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
-from crankwatch.sinks.files import save_output
+from crankwatch.sinks.files import claim, save_output
+from crankwatch.sources.folders import Folder
 
 
 def train_fault_classifier(
@@ -66,5 +67,5 @@ def find_unusual_hours(readings: DataFrame, output: str) -> DataFrame:
     patterns = materialize(sequences.hourly_patterns(readings))
     model = sequences.fit_patterns(patterns)
     if model is not None:
-        model.write().overwrite().save(f"{output}/model")
+        model.write().overwrite().save(claim(Folder(readings.sparkSession, output) / "model").path)
     return sequences.judge_patterns(patterns, model)

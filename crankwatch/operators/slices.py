@@ -87,7 +87,7 @@ def with_slices(
 
     ``order`` names columns that tell a key's distinct rows apart. ``period`` is a whole number that never
     falls along it and makes the first, free division; by default it is the day of the first order column.
-    One shuffle serves both to drop copies and for windows over slices.
+    One shuffle and one sort serve both to drop copies and for windows over slices.
     """
     part = [*keys, SLICE]
     sliced = rows.selectExpr("*", f"coalesce({period or period_index(order[0], DAY)}, 0L) AS {SLICE}")
@@ -97,7 +97,11 @@ def with_slices(
         if cuts.has_crowded_position:
             # Copies of one row could swamp a task, so they are combined where they were read.
             return sliced.distinct().repartition(*part)
-    return sliced.repartition(*part).distinct() if has_copies else sliced.repartition(*part)
+    if not has_copies:
+        return sliced.repartition(*part)
+    in_order = over(part, order)
+    marked = sliced.selectExpr("*", f"row_number() {in_order} = rank() {in_order} AS is_first_copy")
+    return marked.where("is_first_copy").drop("is_first_copy")
 
 
 def with_daily_slices(rows: DataFrame, ts: str) -> DataFrame:

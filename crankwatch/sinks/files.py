@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from crankwatch.sources.folders import Folder
+
+_OWN_OUTPUTS = "_crankwatch_outputs"
+
 # Quoted line breaks keep Spark from splitting a CSV file between tasks, so files must stay task-sized.
 _CSV_ROWS_PER_FILE = 1_000_000
 
@@ -46,22 +50,33 @@ def writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
+def claim(folder: Folder) -> Folder:
+    """Mark ``folder`` as this library's output before writing there. Only such a folder is ever overwritten.
+
+    The mark lies beside the folder, so that it outlives an overwrite. Raises ``FileExistsError`` if the folder
+    holds anything and has no mark.
+    """
+    parent, _, name = folder.path.rpartition("/")
+    mark = Folder(folder.spark, f"{parent or '.'}/{_OWN_OUTPUTS}/{name}")
+    if not mark.exists():
+        if folder.names():
+            raise FileExistsError(f"{folder.path} holds files that this library did not write; choose another output")
+        mark.make()
+    return folder
+
+
 def save_output(
     rows: DataFrame, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write a job's output ``name`` into ``folder``, in place of that of an earlier run, and read it back."""
-    if not folder:
-        raise ValueError("an output folder is required")
-    path = f"{folder}/{name}"
-    writer(rows, file_format).mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-        *partition_by
-    ).save(path)
+    path = claim(Folder(rows.sparkSession, folder) / name).path
+    writer(rows, file_format).partitionBy(*partition_by).save(path, mode="overwrite", partitionOverwriteMode="static")
     return reader(rows.sparkSession, rows.schema, file_format).load(path).selectExpr(*rows.columns)
 
 
 def replace_partitions(
     rows: DataFrame,
-    path: str,
+    folder: Folder,
     partition_by: Sequence[str],
     file_format: str = "parquet",
     sort_by: Sequence[str] = (),
@@ -72,10 +87,5 @@ def replace_partitions(
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     """
     arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
-    (
-        writer(arranged.sortWithinPartitions(*partition_by, *sort_by), file_format)
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .save(path)
-    )
+    output = writer(arranged.sortWithinPartitions(*partition_by, *sort_by), file_format).partitionBy(*partition_by)
+    output.save(claim(folder).path, mode="overwrite", partitionOverwriteMode="dynamic")

@@ -47,9 +47,8 @@ class Lake:
 
         They become the whole content of the folders that they fall in, so a rerun doubles nothing.
         """
-        self.folder.make()
         dated = conform(rows.selectExpr("*", *date_folders(dated_by)), self.schema)
-        replace_partitions(dated, self.folder.path, self.partition_by, self.file_format, sort_by)
+        replace_partitions(dated, self.folder, self.partition_by, self.file_format, sort_by)
 
     def read(self) -> DataFrame:
         """Everything stored. A filter on ``year``, ``month`` or ``day`` reads only the matching folders."""

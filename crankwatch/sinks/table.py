@@ -112,7 +112,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
         typed = conform(rows, self.schema)
-        replace_partitions(typed, folder.path, self.partition_by, self.file_format, self.sort_by, rebalance)
+        replace_partitions(typed, folder, self.partition_by, self.file_format, self.sort_by, rebalance)
 
     def _load(self, root: Folder, paths: list[str]) -> DataFrame:
         if not paths:

@@ -7,7 +7,7 @@ whole file and expanding it into lines need no shuffle.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.functions.text import NUMBER_PATTERN, parse_label, parse_timestamp, quoted
+from crankwatch.functions.text import all_numeric, parse_label, parse_timestamp, quoted
 from crankwatch.settings import SENSORS
 from crankwatch.sources.folders import Folder, relative_file_path
 
@@ -68,11 +68,8 @@ def cell(column: str) -> str:
 
 def line_damage() -> str:
     """What makes the line ``cells`` unreadable: ``'surplus_cells'``, ``'bad_number'`` or null."""
-    sensor_cells = f"concat_ws(',', {', '.join(f'get(cells, {sensor}_at)' for sensor in SENSORS)}, '')"
-    return (
-        "CASE WHEN size(cells) > size(header) THEN 'surplus_cells' "
-        f"WHEN {sensor_cells} NOT RLIKE r'\\A(?:(?:{NUMBER_PATTERN})?+,)*+\\z' THEN 'bad_number' END"
-    )
+    is_numeric = all_numeric(f"get(cells, {sensor}_at)" for sensor in SENSORS)
+    return f"CASE WHEN size(cells) > size(header) THEN 'surplus_cells' WHEN NOT {is_numeric} THEN 'bad_number' END"
 
 
 def line_values() -> list[str]:

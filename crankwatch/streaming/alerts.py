@@ -1,20 +1,23 @@
 """What needs the crew's attention now: anomalies, bursts of alerts and each engine's latest state."""
 
+import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.analysis.anomalies import anomaly_events
+from crankwatch.analysis.anomalies import anomaly_events, values_reaching
 from crankwatch.analysis.baselines import Baselines
 from crankwatch.analysis.scoring import with_health
 from crankwatch.functions.clock import MINUTE, SECOND, elapsed, micros, period_index, shifted, utc_date
 from crankwatch.functions.health import IS_ALERT, health_status
 from crankwatch.operators.frames import aggregate, filter_computed
-from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs, Thresholds
+from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs, Thresholds
 from crankwatch.sinks.table import Table, shard_of
 from crankwatch.sources.tables import timed
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate
 
+log = logging.getLogger(__name__)
+
 BURST_GAP = 10 * MINUTE
 
 
@@ -35,15 +38,17 @@ class AnomalyWatch(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed(stream)
+        return timed(stream).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.baselines.is_empty:
+            log.warning("no engine has a baseline, so nothing in batch %d can be flagged", batch_id)
             return
-        # Copies give the same events, so only the events need to be remembered, not every reading.
-        events = anomaly_events(self.baselines.with_zscores(batch), self.thresholds)
-        dated = events.selectExpr("*", f"{utc_date('ts')} AS day")
-        self.anomalies.append(self.anomalies.unseen(dated, batch_id), batch_id)
+        # Copies get the same verdict, so only flagged readings need to be remembered, and their events do that.
+        zscored = self.baselines.with_zscores(batch)
+        flagged = filter_computed(zscored, f"{values_reaching(zscored, self.thresholds.warning)} > 0")
+        events = anomaly_events(self.anomalies.unseen(flagged, batch_id), self.thresholds)
+        self.anomalies.append(events.selectExpr("*", f"{utc_date('ts')} AS day"), batch_id)
 
     def result(self) -> DataFrame:
         return self.anomalies.read().drop("day")

@@ -64,7 +64,7 @@ class Journal:
     """An append-only table with a folder per day and micro-batch; a replayed batch replaces its own folders.
 
     The first column of ``schema`` identifies a source row and the last is its day. Rows that are checked
-    against the journal need those two columns, ``engine_id`` and ``ts``.
+    against the journal need those two columns, ``engine_id`` and ``ts``; those with the same id are copies.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):

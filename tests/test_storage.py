@@ -9,8 +9,9 @@ from crankwatch.analysis.scoring import with_health
 from crankwatch.jobs import archive
 from crankwatch.operators.frames import small_table
 from crankwatch.session import CHECKPOINT_DIR, shared_folder, work_folder
+from crankwatch.sinks.files import save_output
 from crankwatch.sinks.table import Table
-from crankwatch.sources.folders import list_folder
+from crankwatch.sources.folders import Folder, list_folder
 from crankwatch.sources.tables import read_table
 from tests.compare import assert_same_rows, data_files, plan_text
 from tests.fleet import FAULTS, frame, reading
@@ -67,6 +68,20 @@ def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark,
     assert sorted(table.read().collect()) == [(1, "new", 0), (2, "", 0), (3, None, 1), (5, "five", 0)]
 
 
+def test_a_stop_while_new_partitions_are_moved_in_loses_nothing(spark, table, monkeypatch):
+    move = Folder.move_content_to
+
+    def stop_after_the_first(source, target):
+        move(source, target)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move_content_to", stop_after_the_first)
+        table.upsert(rows(spark, (1, "new", 0), (4, "four", 2), (5, "five", 3)), ["id"])
+    table.recover()
+    assert [row.note for row in sorted(table.read().collect())] == ["new", "", None, "four", "five"]
+
+
 def test_the_csv_lake_gives_back_every_value_also_after_a_rerun(spark, awkward_dir, tmp_path):
     readings = read_table(spark, awkward_dir, "engine_readings")
     for _ in range(2):
@@ -76,6 +91,18 @@ def test_the_csv_lake_gives_back_every_value_also_after_a_rerun(spark, awkward_d
     assert some_file.read_text().startswith("reading_id,engine_id,run_id,ts,")
 
 
+def test_files_that_the_library_did_not_write_are_never_overwritten(spark, tmp_path):
+    foreign = tmp_path / "engine-data/year=2026/month=03/day=01/upload.csv"
+    foreign.parent.mkdir(parents=True)
+    foreign.write_text("rpm")
+    readings = frame(spark, [reading(1)])
+    with pytest.raises(FileExistsError, match="did not write"):
+        archive.store_raw_readings(readings, str(tmp_path))
+    with pytest.raises(FileExistsError, match="did not write"):
+        save_output(readings, str(tmp_path), "engine-data")
+    assert foreign.read_text() == "rpm"
+
+
 def test_the_lake_needs_a_root(spark):
     with pytest.raises(ValueError, match="root"):
         archive.store_raw_readings(frame(spark, [reading(1)]), "")
