@@ -56,7 +56,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(argv))
     function, save, file_format = COMMANDS[settings.pop("command")], settings.pop("save"), settings.pop("save_as")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = function(build_session(), **settings)
+    try:
+        result = function(build_session(), **settings)
+    except (ValueError, FileNotFoundError, FileExistsError) as refusal:
+        raise SystemExit(f"crankwatch: {refusal}") from refusal
     if save:
         writer(result, file_format).save(save)
     else:

@@ -20,10 +20,23 @@ _ARCHIVED_RUN_FIELDS = (
 )
 
 
-def store_raw_readings(readings: DataFrame, root: str, prefix: str = RAW_PREFIX) -> Lake:
-    """File readings as CSV by upload date. A load holds whole upload days, and replaces those days."""
-    lake = Lake(readings.sparkSession, root, SCHEMAS["engine_readings"], prefix)
-    lake.write(readings)
+def store_raw_readings(readings: DataFrame, root: str, prefix: str = RAW_PREFIX, load: str = "") -> Lake:
+    """File readings as CSV by upload date, in place of what those days held.
+
+    Where several loads share a day, give each a name: it then has a ``load=`` folder below the day, and
+    replaces only that.
+    """
+    return _file_load(readings, root, SCHEMAS["engine_readings"], prefix, "csv", load)
+
+
+def store_scored_readings(scored: DataFrame, root: str, prefix: str = PROCESSED_PREFIX, load: str = "") -> Lake:
+    """Like ``store_raw_readings``, for scored readings as Parquet."""
+    return _file_load(scored, root, SCORED_FIELDS, prefix, "parquet", load)
+
+
+def _file_load(rows: DataFrame, root: str, schema: str, prefix: str, file_format: str, load: str) -> Lake:
+    lake = Lake(rows.sparkSession, root, schema, prefix, file_format, subfolders=["load"] if load else [])
+    lake.write(rows.selectExpr("*", f"{quoted(load)} AS load"))
     return lake
 
 
@@ -41,13 +54,6 @@ def day_folder_summary(lake: Lake) -> DataFrame:
     )
 
 
-def store_scored_readings(scored: DataFrame, root: str, prefix: str = PROCESSED_PREFIX) -> Lake:
-    """File scored readings as Parquet by upload date. A load holds whole upload days, and replaces those days."""
-    lake = Lake(scored.sparkSession, root, SCORED_FIELDS, prefix, "parquet")
-    lake.write(scored)
-    return lake
-
-
 def monthly_average(lake: Lake, year: int, month: int, view: str = "scored_readings") -> DataFrame:
     """One month's mean score, asked in SQL of the store, which stays available as ``view``."""
     lake.register(view)

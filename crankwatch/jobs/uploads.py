@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis.enrichment import enrich_files, file_summaries
 from crankwatch.analysis.storage import OBJECT_KEY, output_key
+from crankwatch.functions.clock import utc_date
 from crankwatch.functions.health import STATUS_COUNT_FIELDS
 from crankwatch.functions.text import quoted
 from crankwatch.operators.frames import aggregate, each_sensor
 from crankwatch.operators.lookup import Lookup
 from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, Specs
-from crankwatch.sinks.files import save_output
 from crankwatch.sinks.lake import PROCESSED_PREFIX, RAW_PREFIX
 from crankwatch.sinks.table import Table
 from crankwatch.sources.notices import parse_notices
@@ -28,6 +28,10 @@ _MANIFEST_FIELDS = (
     "critical_sensors array<struct<sensor: string, critical_count: bigint, max_zscore: double>>, "
     "processed_at timestamp, source string, key_day string"
 )
+_OUTCOME_FIELDS = (
+    "event_id bigint, record_no int, input_key string, outcome string, error string, output_key string, "
+    "total_rows bigint, avg_health_score double, min_health_score double, notice_date date"
+)
 _UNDATED_SHARDS = 4
 
 
@@ -112,7 +116,7 @@ def process_notices(
     output_prefix: str = PROCESSED_PREFIX,
     specs: Specs = DEFAULT_SPECS,
 ) -> DataFrame:
-    """Process the files that arrival notices name, and write one row of ``outcomes`` per record.
+    """Process the files that arrival notices name, and add one row per record to ``outcomes``, which is returned.
 
     A file is enriched once however many records name it.
     """
@@ -132,5 +136,8 @@ def process_notices(
         "total_rows",
         "avg_health_score",
         "min_health_score",
+        f"{utc_date('received_at')} AS notice_date",
     )
-    return save_output(outcomes, output, "outcomes")
+    table = Table(events.sparkSession, f"{output}/outcomes", _OUTCOME_FIELDS)
+    table.upsert(outcomes, ["event_id"])
+    return table.read().drop("notice_date")

@@ -11,8 +11,7 @@ from crankwatch.functions.numeric import clamp, double, round_even
 from crankwatch.functions.zscores import largest_size, standardized
 from crankwatch.operators.frames import aggregate, each_sensor, filter_computed, small_table, with_columns
 from crankwatch.operators.lookup import Lookup
-from crankwatch.operators.running import with_position
-from crankwatch.operators.slices import with_slices
+from crankwatch.operators.quantiles import row_at_percent
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs
 
@@ -119,9 +118,10 @@ def _steady(single_row: DataFrame) -> dict[str, float]:
 
 def flag_highest(scored: DataFrame, percent: int = 3) -> DataFrame:
     """Mark the highest ``percent`` of scores among readings without copies; ties go to the lower id."""
-    rows = materialize(scored.selectExpr("reading_id", "engine_id", "-outlier_score AS rank_key"))
-    order = ["rank_key", "reading_id"]
-    sliced = with_slices(rows, [], order, period="floor(-64 * log1p(-rank_key))", has_copies=False)
-    return with_position(sliced, [], order).selectExpr(
-        "reading_id", "engine_id", "abs(rank_key) AS outlier_score", f"100 * position < {percent} * total AS is_outlier"
-    )
+    rows = materialize(scored.selectExpr("reading_id", "engine_id", "outlier_score"))
+    keyed = rows.selectExpr("-outlier_score AS rank_key", "reading_id")
+    last = row_at_percent(keyed, keyed.columns, "floor(-64 * log1p(-rank_key))", percent)
+    is_outlier = "false"
+    if last is not None:
+        is_outlier = f"(-outlier_score, reading_id) <= ({double(last.rank_key)}, {last.reading_id}L)"
+    return rows.selectExpr("*", f"{is_outlier} AS is_outlier")

@@ -1,13 +1,15 @@
 """Exact quantiles of groups too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from crankwatch.functions.numeric import double
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, filter_computed, over
 from crankwatch.operators.running import with_position
-from crankwatch.operators.slices import with_slices
+from crankwatch.operators.slices import SLICE, with_slices
 from crankwatch.session import materialize
 
 
@@ -29,3 +31,21 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
         return f"{below} + ({above} - {below}) * max({rank} - floor({rank}))"
 
     return aggregate(ranked, keys, *(f"{interpolated(share)} AS {name}" for name, share in quantiles.items()))
+
+
+def row_at_percent(rows: DataFrame, order: Sequence[str], period: str, percent: int) -> Row | None:
+    """The ``order`` columns of the last row among the first ``percent`` of ``rows``, rounded up; else ``None``.
+
+    ``order`` and ``period`` are as for ``with_slices``. The slices are only counted, and just the one that
+    holds the row is sorted.
+    """
+    sliced = with_slices(rows.selectExpr(*order), [], order, period=period, has_copies=False)
+    sizes = sorted(aggregate(sliced, [SLICE], "count(*) AS size").collect())
+    remaining = math.ceil(Fraction(percent, 100) * sum(size for _, size in sizes))
+    for number, size in sizes:
+        if remaining <= size:
+            holding = filter_computed(sliced, f"{SLICE} = {number}L")
+            placed = holding.selectExpr(*order, f"row_number() {over([SLICE], order)} AS place")
+            return placed.where(f"place = {remaining}").drop("place").first()
+        remaining -= size
+    return None

@@ -41,7 +41,8 @@ class Cuts:
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``piece``, the number of cuts at or before the row, ``on_cut`` and its cell's ``is_crowded``.
 
-        The binary search is unrolled into projections so that it stays in generated code.
+        The binary search is unrolled into projections so that it stays in generated code. Filter on its
+        results only with ``filter_computed``.
         """
         position = f"struct({', '.join(self.order)})"
         located = rows.join(self.table.hint("broadcast"), list(self.cell), "left").selectExpr("*", "0 AS piece")
@@ -83,7 +84,7 @@ def with_slices(
     period: str | None = None,
     has_copies: bool = True,
 ) -> DataFrame:
-    """The distinct ``rows``, shuffled by key and by a ``slice_no`` that never falls along ``order`` within a key.
+    """The distinct ``rows``, with a ``slice_no`` that never falls along ``order`` within a key.
 
     ``order`` names columns that tell a key's distinct rows apart. ``period`` is a whole number that never
     falls along it and makes the first, free division; by default it is the day of the first order column.
@@ -94,11 +95,11 @@ def with_slices(
     cuts = find_cuts(sliced, part, order)
     if cuts is not None:
         sliced = cuts.locate(sliced).selectExpr(*rows.columns, f"{SLICE} * {MAX_CUTS + 1} + piece AS {SLICE}")
-        if cuts.has_crowded_position:
+        if has_copies and cuts.has_crowded_position:
             # Copies of one row could swamp a task, so they are combined where they were read.
             return sliced.distinct().repartition(*part)
     if not has_copies:
-        return sliced.repartition(*part)
+        return sliced
     in_order = over(part, order)
     marked = sliced.selectExpr("*", f"row_number() {in_order} = rank() {in_order} AS is_first_copy")
     return marked.where("is_first_copy").drop("is_first_copy")

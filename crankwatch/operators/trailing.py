@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from crankwatch.functions.moments import Moments
 from crankwatch.functions.numeric import floor_div
-from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, over
+from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, filter_computed, over
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import find_cuts
 from crankwatch.session import materialize
@@ -63,7 +63,8 @@ def with_trailing_moments(
         # An instant on a cut is a part of its own. All that its rows need comes from the carried totals,
         # so however many they are, they can stay spread as they were read.
         parted = cuts.locate(echoed).selectExpr("*", "2 * piece - int(on_cut) AS part")
-        spread = parted.selectExpr("*", "if(on_cut, spark_partition_id(), 0) AS spread")
+        needed = filter_computed(parted, "NOT (is_echo AND on_cut)")
+        spread = needed.selectExpr("*", "if(on_cut, spark_partition_id(), 0) AS spread")
         within = _within_parts(spread, [*block, "part", "spread"], values, head, tail, counted="NOT on_cut")
         carried = Lookup(_carried(parted.where("is_crowded"), block, values, head, tail), [*block, "part"])
         windowed = _merged(carried.join(within, "left"), values, "", "_carried")
@@ -93,8 +94,7 @@ def _within_parts(
     def moments(value: str, side: _Side) -> Moments:
         return Moments.from_parts(*(f"{value}_{side.name}_{how}" for how in _AGGREGATES))
 
-    tails = echoed.where(f"NOT is_echo OR {counted}").selectExpr("*", *running(tail))
-    sides = tails.where("NOT is_echo").selectExpr("*", *running(head))
+    sides = echoed.selectExpr("*", *running(tail)).where("NOT is_echo").selectExpr("*", *running(head))
     merged = [sql for value in values for sql in moments(value, head).merge(moments(value, tail)).aliased(value)]
     return sides.selectExpr(*echoed.columns, *merged)
 

@@ -59,10 +59,12 @@ def publish_session_metrics(spark: SparkSession, data_dir: str, output: str = ""
     return published.drop("published_at")
 
 
-def write_partitioned_lake(spark: SparkSession, data_dir: str, output: str = "", prefix: str = RAW_PREFIX) -> DataFrame:
+def write_partitioned_lake(
+    spark: SparkSession, data_dir: str, output: str = "", prefix: str = RAW_PREFIX, load: str = ""
+) -> DataFrame:
     """File the raw readings as CSV by upload date, and summarise each day folder as it reads back."""
     readings = read_table(spark, data_dir, "engine_readings")
-    lake = archive.store_raw_readings(readings, output or work_folder(spark, "lake"), prefix)
+    lake = archive.store_raw_readings(readings, output or work_folder(spark, "lake"), prefix, load)
     return archive.day_folder_summary(lake)
 
 

@@ -56,7 +56,8 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint keeps the identity of its columns, and Spark could then not join it to the rows it came from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

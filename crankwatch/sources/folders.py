@@ -37,7 +37,7 @@ class Folder:
     def require(self) -> Self:
         """This folder, or ``FileNotFoundError`` if there is none."""
         if not self.exists():
-            raise FileNotFoundError(f"no such folder: {self.path}")
+            raise FileNotFoundError(f"no such file or folder: {self.path}")
         return self
 
     def names(self) -> list[str]:

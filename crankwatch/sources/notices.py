@@ -9,7 +9,7 @@ RECORD_SCHEMA = "struct<s3: struct<bucket: struct<name: string>, object: struct<
 
 
 def parse_notices(events: DataFrame) -> DataFrame:
-    """One row per record of each distinct event: ``event_id``, ``record_no``, bucket and decoded key.
+    """One row per record of each distinct event: its id and time, ``record_no``, bucket and decoded key.
 
     Invalid JSON gives no rows. Records are parsed one by one, so a malformed record costs only its own
     bucket and key, which are null.
@@ -19,12 +19,16 @@ def parse_notices(events: DataFrame) -> DataFrame:
         f"from_json(concat('[', payload, ']'), 'array<{PAYLOAD_SCHEMA}>', map('allowSingleQuotes', 'false'))"
     )
     return (
-        events.select("event_id", "payload")
+        events.select("event_id", "received_at", "payload")
         .distinct()
-        .selectExpr("event_id", f"{documents} AS documents")
-        .selectExpr("event_id", "posexplode(if(size(documents) = 1, get(documents, 0).Records, NULL)) AS (i, text)")
-        .selectExpr("event_id", "i + 1 AS record_no", f"from_json(text, '{RECORD_SCHEMA}').s3 AS s3")
+        .selectExpr("*", f"{documents} AS documents")
+        .selectExpr("*", "posexplode(if(size(documents) = 1, get(documents, 0).Records, NULL)) AS (i, text)")
+        .selectExpr("*", f"from_json(text, '{RECORD_SCHEMA}').s3 AS s3")
         .selectExpr(
-            "event_id", "record_no", "s3.bucket.name AS bucket_name", f"{decode_key('s3.object.key')} AS object_key"
+            "event_id",
+            "received_at",
+            "i + 1 AS record_no",
+            "s3.bucket.name AS bucket_name",
+            f"{decode_key('s3.object.key')} AS object_key",
         )
     )

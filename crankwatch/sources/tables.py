@@ -1,13 +1,12 @@
 """The fleet's Parquet tables and their declared schemas."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crankwatch.functions.numeric import finite
 from crankwatch.operators.frames import each_sensor, sensors_in, with_columns
 from crankwatch.settings import SENSORS, SensorSpec, Specs
+from crankwatch.sources.folders import Folder
 
 SENSOR_FIELDS = ", ".join(each_sensor("<s> double"))
 
@@ -46,8 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """A table as a stream of its files, oldest first."""
+    path = Folder(spark, table_path(data_dir, table)).require().path
     # The file source refuses a path that is a single file, but accepts a pattern that matches one.
-    pattern = re.sub(r"t\Z", "[t]", table_path(data_dir, table))
+    pattern = f"{path[:-1]}[{path[-1]}]"
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pandas as pd
+import pytest
 
 from crankwatch import cli
 
@@ -21,3 +22,9 @@ def test_a_result_is_printed_or_saved(spark, awkward_dir, tmp_path, capsys, monk
     assert "BEFORE-1970" in capsys.readouterr().out
     cli.main(["recent_alerts", awkward_dir, "--count", "2", "--save", str(tmp_path / "alerts")])
     assert pd.read_parquet(tmp_path / "alerts").alert_no.max() == 2
+
+
+def test_a_stream_of_a_missing_table_stops_with_a_plain_message(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="no such file or folder: .*engine_readings.parquet"):
+        cli.main(["stream_running_baselines", str(tmp_path)])

@@ -12,6 +12,7 @@ from crankwatch.operators import slices
 from crankwatch.operators.cusum import cusum_signals
 from crankwatch.operators.frames import small_table
 from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.quantiles import row_at_percent
 from crankwatch.operators.running import with_smoothed
 from crankwatch.operators.slices import SLICE, with_slices
 from crankwatch.operators.trailing import with_trailing_moments
@@ -55,6 +56,25 @@ def test_slices_grow_rather_than_exceed_the_bound_on_cuts(crowded, monkeypatch):
     assert 3 <= sliced[SLICE].nunique() <= 6
 
 
+def test_thousands_of_cuts_in_one_cell_still_give_a_small_plan_and_right_answers(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "2")
+    rows = session.range(20_000).selectExpr("id < 0 AS k", "timestamp_millis(id) AS ts", "double(id) AS x")
+    windowed = with_trailing_moments(rows, ["k"], ["x"], MINUTE)
+    assert len(plan_text(windowed)) < 50_000
+    result = to_frame(windowed)
+    assert len(result) == 20_000
+    np.testing.assert_allclose(result.x_mean, result.x / 2)
+    assert [row_at_percent(rows, ["x"], "int(x < 0)", percent) for percent in (0, 3)] == [None, (599,)]
+
+
+def test_a_lookup_can_be_joined_to_the_rows_it_came_from_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.sql("SELECT bigint(NULL) AS k WHERE false").union(session.range(3).selectExpr("id AS k"))
+    assert Lookup(rows.groupBy("k").count(), ["k"]).join(rows.distinct(), "left").count() == 3
+
+
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, cramped_spark):
     for session, is_broadcast in ((spark, True), (cramped_spark, False)):
         joined = Lookup(session.range(3).selectExpr("id", "string(id) AS name"), ["id"]).join(session.range(9))

@@ -91,6 +91,12 @@ def test_the_csv_lake_gives_back_every_value_also_after_a_rerun(spark, awkward_d
     assert some_file.read_text().startswith("reading_id,engine_id,run_id,ts,")
 
 
+def test_named_loads_share_a_day_and_each_replaces_only_itself(spark, tmp_path):
+    for load, number in (("first watch", 1), ("second watch", 2), ("second watch", 3)):
+        lake = archive.store_raw_readings(frame(spark, [reading(number)]), str(tmp_path), load=load)
+    assert sorted(lake.read().select("reading_id", "load").collect()) == [(1, "first watch"), (3, "second watch")]
+
+
 def test_files_that_the_library_did_not_write_are_never_overwritten(spark, tmp_path):
     foreign = tmp_path / "engine-data/year=2026/month=03/day=01/upload.csv"
     foreign.parent.mkdir(parents=True)
