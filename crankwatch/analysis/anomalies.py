@@ -37,7 +37,8 @@ def with_static_zscores(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> Da
 
 def values_reaching(zscored: DataFrame, threshold: float) -> str:
     """An expression for how many of a reading's sensors have a z of at least ``threshold`` in size."""
-    return f"({' + '.join(each_sensor(f'int({reaches('<s>_z', threshold)})', sensors=sensors_in(zscored)))})"
+    flags = [f"int({reaches(f'{sensor}_z', threshold)})" for sensor in sensors_in(zscored)]
+    return f"({' + '.join(flags)})"
 
 
 def anomaly_events(zscored: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -21,7 +21,7 @@ class ScoredHistory:
     def load(self, scored: DataFrame) -> None:
         """Add the readings that are not stored yet. Only the days that they fall in are rewritten."""
         incoming = timed(scored).selectExpr("*", _READING_DATE).selectExpr(*self.table.columns)
-        self.table.merge(incoming, lambda stored: stored.unionByName(incoming).distinct())
+        self.table.merge(incoming, lambda stored: _with_new(stored, incoming))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -42,21 +42,26 @@ class CurrentReadings:
         """Insert new instants and update corrected ones. Only the days that they fall in are rewritten."""
         columns = [name for name in self.table.columns if name not in ("versions", "is_current")]
         incoming = timed(readings).selectExpr("*", _READING_DATE).selectExpr(*columns)
-        self.table.merge(incoming, lambda stored: _mark_current(stored.selectExpr(*columns).unionByName(incoming)))
+        self.table.merge(incoming, lambda stored: _mark_current(stored.selectExpr(*columns), incoming))
 
     def read(self) -> DataFrame:
         """The current readings, each with the number of ``versions`` that its instant has had."""
         return self.table.read().where("is_current").drop("is_current")
 
 
-def _mark_current(readings: DataFrame) -> DataFrame:
+def _with_new(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored readings and, once each, the incoming ones that are not among them."""
+    return stored.unionByName(incoming.distinct().join(stored.select("reading_id"), "reading_id", "left_anti"))
+
+
+def _mark_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Few instants have rival readings, so they are found on narrow rows and looked up."""
-    versions = readings.selectExpr(*_INSTANT, "received_at", "reading_id").distinct()
+    versions = stored.unionByName(incoming).selectExpr(*_INSTANT, "received_at", "reading_id").distinct()
     contested = aggregate(
         versions, _INSTANT, "count(*) AS rivals", "max(struct(received_at, reading_id)).reading_id AS winner"
     ).where("rivals > 1")
     return (
         Lookup(contested, _INSTANT)
-        .join(readings.distinct(), "left")
+        .join(_with_new(stored, incoming), "left")
         .selectExpr("*", "coalesce(rivals, 1) AS versions", "coalesce(reading_id = winner, true) AS is_current")
     )

@@ -33,7 +33,7 @@ def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
     return run_together(
         uploads.sparkSession,
         lambda: save_output(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS), output, "readings"),
-        lambda: save_output(bad, output, "quarantine"),
+        lambda: save_output(bad.hint("rebalance"), output, "quarantine"),
         lambda: warn_of_nulls(good),
     )[0]
 

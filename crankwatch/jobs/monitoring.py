@@ -51,7 +51,7 @@ def run_monitoring(
     steps = [
         lambda: save_output(results, output, "results"),
         lambda: save_output(enriched_export(analysed, thresholds), output, "enriched", "csv"),
-        lambda: save_output(loaded.where("ts IS NULL"), output, "untimed", "csv"),
+        lambda: save_output(loaded.where("ts IS NULL").hint("rebalance"), output, "untimed", "csv"),
         lambda: warn_of_nulls(loaded),
     ]
     if publish_metrics:

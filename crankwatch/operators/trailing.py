@@ -22,8 +22,6 @@ from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import find_cuts
 from crankwatch.session import materialize
 
-_AGGREGATES = ("count", "avg", "var_pop", "max")
-
 
 class _Side(NamedTuple):
     """The head or the tail of a window: the rows that feed it, and how they accumulate."""
@@ -82,21 +80,19 @@ def _within_parts(
 ) -> DataFrame:
     """For each original row, the moments of that share of its window which lies in its own part."""
 
-    def running(side: _Side) -> list[str]:
+    def with_side(rows: DataFrame, side: _Side) -> DataFrame:
         end = "CURRENT ROW" if side.includes_same_offset else "1 PRECEDING"
         frame = over(part, [f"offset {side.direction}"], f"RANGE BETWEEN UNBOUNDED PRECEDING AND {end}")
-        return [
-            f"{how}(if({side.source} AND {counted}, {value}, NULL)) {frame} AS {value}_{side.name}_{how}"
-            for value in values
-            for how in _AGGREGATES
-        ]
-
-    def moments(value: str, side: _Side) -> Moments:
-        return Moments.from_parts(*(f"{value}_{side.name}_{how}" for how in _AGGREGATES))
-
-    sides = echoed.selectExpr("*", *running(tail)).where("NOT is_echo").selectExpr("*", *running(head))
-    merged = [sql for value in values for sql in moments(value, head).merge(moments(value, tail)).aliased(value)]
-    return sides.selectExpr(*echoed.columns, *merged)
+        running, moments = [], []
+        for value in values:
+            source = f"if({side.source} AND {counted}, {value}, NULL)"
+            names = {how: f"{value}_running_{how}" for how in ("count", "avg", "var_pop", "max")}
+            running += [f"{how}({source}) {frame} AS {name}" for how, name in names.items()]
+            moments += Moments.from_parts(*names.values()).aliased(f"{value}_{side.name}")
+        return rows.selectExpr("*", *running).selectExpr(*rows.columns, *moments)
+
+    originals = with_side(echoed, tail).where("NOT is_echo")
+    return _merged(with_side(originals, head), values, "_head", "_tail")
 
 
 def _carried(parted: DataFrame, block: Sequence[str], values: Sequence[str], head: _Side, tail: _Side) -> DataFrame:
