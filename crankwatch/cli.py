@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from crankwatch.jobs.loading import load_csv_folder
+from crankwatch.jobs.monitoring import monitor_csv_folder
 from crankwatch.plans.catalog import QUERIES
 from crankwatch.session import build_session
 from crankwatch.sinks.files import writer
@@ -18,6 +19,7 @@ from crankwatch.streaming.ingest import process_csv_folder
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     **QUERIES,
     "load_csv_folder": load_csv_folder,
+    "monitor_csv_folder": monitor_csv_folder,
     "process_csv_folder": process_csv_folder,
     "list_folder": list_folder,
 }

@@ -39,7 +39,7 @@ def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
 
 
 def load_csv_folder(spark: SparkSession, path: str, engine_id: str, output: str) -> DataFrame:
-    """``load_uploads`` for the CSV files below ``path``. Raises ``FileNotFoundError`` if it is missing."""
+    """Load the CSV files below ``path``, which must exist, into one typed table and quarantine their bad lines."""
     return load_uploads(read_upload_folder(spark, path, engine_id), output)
 
 

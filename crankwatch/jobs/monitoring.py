@@ -1,18 +1,25 @@
 """The whole batch job for recorded runs: load, learn baselines, detect, score and report."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis.anomalies import anomaly_columns, values_reaching
-from crankwatch.analysis.baselines import with_own_zscores
+from crankwatch.analysis.baselines import OpeningBaselines
 from crankwatch.analysis.health_summaries import score_figures
-from crankwatch.analysis.scoring import with_health
+from crankwatch.analysis.scoring import with_health, with_health_of_fitted_sensors
 from crankwatch.jobs.loading import warn_of_nulls
 from crankwatch.jobs.metrics import publish_session_metrics
 from crankwatch.operators.frames import aggregate, each_sensor
 from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, RUN, Specs, Thresholds
 from crankwatch.sinks.files import save_output
-from crankwatch.sources.tables import check_columns, clean_sensors
+from crankwatch.sources.folders import Folder
+from crankwatch.sources.tables import check_columns, clean_sensors, timed
+from crankwatch.sources.uploads import as_readings, read_upload_folder
+
+# A short file's baseline has so few values that z is often exactly 2 or 3. Rounding error must not lose those.
+_FILE_THRESHOLDS = Thresholds(DEFAULT_THRESHOLDS.warning - 5e-10, DEFAULT_THRESHOLDS.critical - 5e-10)
 
 
 def enriched_export(analysed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -28,16 +35,19 @@ def run_monitoring(
     publish_metrics: bool = False,
     specs: Specs = DEFAULT_SPECS,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    score: Callable[[DataFrame, Specs], DataFrame] = with_health,
 ) -> DataFrame:
     """Analyse every run against its own opening, and return one row of results per run.
 
     Outputs: ``raw`` and ``enriched`` readings as CSV, the ``untimed`` readings that were set aside, the
     ``results``, and ``session_metrics`` if ``publish_metrics``. The analysis starts from the raw CSV, loaded
-    with the declared schema, so the results can always be reproduced from what was stored.
+    with the declared schema, so the results can always be reproduced from what was stored. ``score`` adds the
+    health columns.
     """
     check_columns(readings, "engine_readings")
     loaded = materialize(clean_sensors(save_output(readings, output, "raw", "csv")))
-    analysed = with_health(with_own_zscores(loaded, RUN), specs)
+    scored = score(timed(loaded), specs)
+    analysed = OpeningBaselines(loaded, RUN).with_zscores(scored)
     critical = values_reaching(analysed, thresholds.critical)
     results = aggregate(
         analysed,
@@ -55,5 +65,22 @@ def run_monitoring(
         lambda: warn_of_nulls(loaded),
     ]
     if publish_metrics:
-        steps.append(lambda: publish_session_metrics(with_health(loaded, specs), output))
+        steps.append(lambda: publish_session_metrics(scored, output))
     return run_together(readings.sparkSession, *steps)[0]
+
+
+def monitor_uploads(
+    uploads: DataFrame, output: str, publish_metrics: bool = False, specs: Specs = DEFAULT_SPECS
+) -> DataFrame:
+    """``run_monitoring`` on the good lines of CSV files. Each file is a run, scored on the sensors that it has."""
+    readings = as_readings(uploads)
+    return run_monitoring(readings, output, publish_metrics, specs, _FILE_THRESHOLDS, with_health_of_fitted_sensors)
+
+
+def monitor_csv_folder(
+    spark: SparkSession, path: str, engine_id: str, output: str, publish_metrics: bool = False
+) -> DataFrame:
+    """Run the whole monitoring job on the good lines of the CSV files below ``path``, each file as one run."""
+    if Folder(spark, output).lies_within(Folder(spark, path)):
+        raise ValueError("the output folder must lie outside the input folder")
+    return monitor_uploads(read_upload_folder(spark, path, engine_id), output, publish_metrics)

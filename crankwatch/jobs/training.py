@@ -8,6 +8,7 @@ from crankwatch.functions.clock import instant
 from crankwatch.models import early_warning, faults, sequences
 from crankwatch.models.outliers import OutlierModel, flag_highest
 from crankwatch.models.regimes import operating_regimes
+from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
 from crankwatch.sinks.files import claim, save_output
@@ -20,7 +21,7 @@ def train_fault_classifier(
     """Train on the readings before ``split`` and classify the rest. Writes ``model`` and ``quality``."""
     spark = readings.sparkSession
     model = faults.train_classifier(readings.where(f"ts < {instant(split)}"), specs)
-    classified = faults.classify(readings.where(f"ts >= {instant(split)}").distinct(), model, specs)
+    classified = faults.classify(without_copies(readings.where(f"ts >= {instant(split)}")), model, specs)
     run_together(
         spark,
         lambda: save_output(model.table(spark), output, "model"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis import enrichment, storage
 from crankwatch.jobs.loading import load_uploads
+from crankwatch.jobs.monitoring import monitor_uploads
 from crankwatch.jobs.uploads import process_notices
 from crankwatch.operators.frames import each_sensor
 from crankwatch.session import work_folder
@@ -20,6 +21,12 @@ def load_readings_csv(spark: SparkSession, data_dir: str, output: str = "") -> D
     return load_uploads(read_table(spark, data_dir, "upload_files"), output or work_folder(spark, "loaded"))
 
 
+def monitor_uploaded_runs(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Run the whole monitoring job on the uploaded CSV files, each against a baseline from its own opening."""
+    uploads = read_table(spark, data_dir, "upload_files")
+    return monitor_uploads(uploads, output or work_folder(spark, "monitoring"), specs=read_specs(spark, data_dir))
+
+
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded CSV's missing sensors, damaged lines and time order."""
     return quality_report(read_table(spark, data_dir, "upload_files").where(IS_CSV))

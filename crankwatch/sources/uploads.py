@@ -8,12 +8,15 @@ whole file and expanding it into lines need no shuffle.
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.functions.text import all_numeric, parse_label, parse_timestamp, quoted
+from crankwatch.operators.frames import filter_computed
 from crankwatch.settings import SENSORS
 from crankwatch.sources.folders import Folder, relative_file_path
 
 KNOWN_COLUMNS = ("timestamp", *SENSORS, "fault_injected")
 IS_CSV = "endswith(object_key, '.csv')"
 
+_LINE_BITS = 24
+
 
 def read_upload_folder(spark: SparkSession, path: str, engine_id: str, streaming: bool = False) -> DataFrame:
     """The CSV files below ``path`` in the shape of ``upload_files``, at once or as they arrive.
@@ -97,6 +100,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
             "upload_id",
             "engine_id",
             "object_key",
+            "uploaded_at",
             "line_index + 1 AS line_no",
             "ts",
             *line_values(),
@@ -107,6 +111,23 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
+def as_readings(uploads: DataFrame) -> DataFrame:
+    """The good lines of the uploaded CSV files in the shape of ``engine_readings``, each file as one run.
+
+    Within a run, ``reading_id`` follows the order of the lines.
+    """
+    good = filter_computed(parse_lines(uploads.where(IS_CSV)), "reason IS NULL")
+    return good.selectExpr(
+        f"shiftleft(upload_id, {_LINE_BITS}) + line_no AS reading_id",
+        "engine_id",
+        "upload_id AS run_id",
+        "ts",
+        *SENSORS,
+        "fault_injected",
+        "uploaded_at AS received_at",
+    )
+
+
 def quality_report(uploads: DataFrame) -> DataFrame:
     """Per upload: the sensors it lacks, its lines by kind of damage, and whether the good ones are in order."""
     verdict = f"struct({line_damage()} AS damage, {parse_timestamp('get(cells, timestamp_at)')} AS ts)"

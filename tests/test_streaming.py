@@ -85,6 +85,24 @@ def test_a_late_reading_moves_a_notification_to_a_later_day(spark, tmp_path):
     assert far_day and data_files(tmp_path / "notifications/day=2026-03-07") == far_day
 
 
+@pytest.mark.parametrize("table", ["windows", "closing_states", "notifications"])
+def test_a_stop_between_the_alarms_tables_is_repaired_by_the_replay(table, spark, tmp_path, alongside):
+    def stop(stage) -> None:
+        raise InterruptedError
+
+    def run(table: str) -> None:
+        job = HealthAlarm(spark, str(tmp_path / table))
+        feed(job, 0, [reading(0, **FAULTS), reading(DAY, **FAULTS)])
+        late = [reading(1), reading(2), reading(DAY + 1, **FAULTS), reading(2 * DAY)]
+        getattr(job, table)._publish = stop
+        with pytest.raises(InterruptedError):
+            feed(job, 1, late)
+        changes = feed(HealthAlarm(spark, str(tmp_path / table)), 1, late).sort_values("window_start")
+        assert list(zip(minutes(changes.window_start), changes.readings)) == [(DAY, 2), (2 * DAY, 1)]
+
+    alongside(run)
+
+
 def test_a_late_alert_joins_two_bursts_across_midnight(spark, tmp_path):
     job = AlertBursts(spark, str(tmp_path))
     assert len(feed(job, 0, [reading(minute, **FAULTS) for minute in (-12, -9, 11)])) == 2

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from crankwatch.jobs.loading import load_csv_folder, load_uploads
+from crankwatch.jobs.monitoring import monitor_csv_folder
 from crankwatch.jobs.uploads import ProcessedFiles, process_notices
 from crankwatch.sources.tables import read_table
 from crankwatch.streaming.ingest import process_csv_folder
@@ -41,6 +42,16 @@ def test_a_folder_of_mixed_layouts_loads_by_header(spark, tmp_path):
     assert sorted(loaded.select("engine_id", "rpm", "fault_injected").collect()) == [("A", 91, None), ("B", 92, True)]
 
 
+def test_a_plain_csv_file_goes_through_the_whole_monitoring_job(spark, tmp_path):
+    speeds = [94, 95, 96, *[95] * 7, 97.5, 105]
+    lines = [f"2026-03-01T00:{minute:02d}:00+00:00,{speed},{speed > 100}" for minute, speed in enumerate(speeds)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/run.csv").write_text("\n".join(["timestamp,rpm,fault_injected", *reversed(lines)]))
+    (run,) = monitor_csv_folder(spark, str(tmp_path / "in"), "A", str(tmp_path / "out")).collect()
+    assert (run.total_readings, run.faults_injected, run.warning_anomalies, run.critical_anomalies) == (12, 1, 1, 1)
+    assert (run.min_health_score, run.optimal_count) == (50, 11)
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         load_csv_folder(spark, str(tmp_path / "nowhere"), "A", str(tmp_path / "out"))
