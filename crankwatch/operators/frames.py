@@ -50,7 +50,7 @@ def over(partition: Sequence[str], order: Sequence[str] = (), frame: str = "") -
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies the limit in every task before the shuffle, so a large group sends no more than a small one.
+    Spark applies a limit of up to 1,000 before the shuffle, so a task sends no more rows of any group than that.
     """
     return rows.selectExpr("*", f"row_number() {over(keys, order)} AS place").where(f"place <= {limit}")
 
