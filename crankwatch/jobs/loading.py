@@ -24,18 +24,20 @@ def warn_of_nulls(readings: DataFrame) -> None:
         log.warning("the readings hold null values (%s)", ", ".join(found))
 
 
-def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
-    """Load the uploaded CSV files into ``readings``, and their bad lines, with a reason, into ``quarantine``."""
+def good_lines(uploads: DataFrame, output: str) -> DataFrame:
+    """Parse the uploaded CSV files once, write their bad lines with a reason to ``quarantine``, and return the rest."""
     lines = materialize(parse_lines(uploads.where(IS_CSV)))
-    good = lines.where("reason IS NULL")
     bad = lines.where("reason IS NOT NULL").selectExpr("upload_id", "object_key", "line_no", "reason", "line_text")
-    in_order = good.orderBy("engine_id", "ts", "upload_id", "line_no")
-    return run_together(
-        uploads.sparkSession,
-        lambda: save_output(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS), output, "readings"),
-        lambda: save_output(bad.hint("rebalance"), output, "quarantine"),
-        lambda: warn_of_nulls(good),
-    )[0]
+    save_output(bad.hint("rebalance"), output, "quarantine")
+    return lines.where("reason IS NULL")
+
+
+def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
+    """Load the uploaded CSV files into ``readings``, in time order within each engine, and quarantine bad lines."""
+    lines = good_lines(uploads, output)
+    warn_of_nulls(lines)
+    in_order = lines.orderBy("engine_id", "ts", "upload_id", "line_no")
+    return save_output(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS), output, "readings")
 
 
 def load_csv_folder(spark: SparkSession, path: str, engine_id: str, output: str) -> DataFrame:

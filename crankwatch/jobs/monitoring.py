@@ -8,7 +8,7 @@ from crankwatch.analysis.anomalies import anomaly_columns, values_reaching
 from crankwatch.analysis.baselines import OpeningBaselines
 from crankwatch.analysis.health_summaries import score_figures
 from crankwatch.analysis.scoring import with_health, with_health_of_fitted_sensors
-from crankwatch.jobs.loading import warn_of_nulls
+from crankwatch.jobs.loading import good_lines, warn_of_nulls
 from crankwatch.jobs.metrics import publish_session_metrics
 from crankwatch.operators.frames import aggregate, each_sensor
 from crankwatch.session import materialize, run_together
@@ -72,8 +72,8 @@ def run_monitoring(
 def monitor_uploads(
     uploads: DataFrame, output: str, publish_metrics: bool = False, specs: Specs = DEFAULT_SPECS
 ) -> DataFrame:
-    """``run_monitoring`` on the good lines of CSV files. Each file is a run, scored on the sensors that it has."""
-    readings = as_readings(uploads)
+    """``run_monitoring`` on CSV files, each a run scored on the sensors it has. Bad lines go to ``quarantine``."""
+    readings = as_readings(good_lines(uploads, output))
     return run_monitoring(readings, output, publish_metrics, specs, _FILE_THRESHOLDS, with_health_of_fitted_sensors)
 
 

@@ -8,7 +8,6 @@ whole file and expanding it into lines need no shuffle.
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.functions.text import all_numeric, parse_label, parse_timestamp, quoted
-from crankwatch.operators.frames import filter_computed
 from crankwatch.settings import SENSORS
 from crankwatch.sources.folders import Folder, relative_file_path
 
@@ -111,13 +110,12 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def as_readings(uploads: DataFrame) -> DataFrame:
-    """The good lines of the uploaded CSV files in the shape of ``engine_readings``, each file as one run.
+def as_readings(lines: DataFrame) -> DataFrame:
+    """Lines from ``parse_lines`` in the shape of ``engine_readings``, each file as one run.
 
     Within a run, ``reading_id`` follows the order of the lines.
     """
-    good = filter_computed(parse_lines(uploads.where(IS_CSV)), "reason IS NULL")
-    return good.selectExpr(
+    return lines.selectExpr(
         f"shiftleft(upload_id, {_LINE_BITS}) + line_no AS reading_id",
         "engine_id",
         "upload_id AS run_id",

@@ -19,6 +19,7 @@ from crankwatch.sources.folders import Folder
 ROW_DAY = utc_date("coalesce(ts, received_at)")
 
 _CHECKPOINT = "checkpoint"
+_OWNER = "_stream"
 
 
 def has_started(spark: SparkSession, output: str) -> bool:
@@ -50,6 +51,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process ``stream`` at an interval such as ``'1 minute'``, or by default just what is there now."""
+        self._claim_output()
         writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.output}/{_CHECKPOINT}").start()
@@ -59,6 +61,18 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _claim_output(self) -> None:
+        """The tables rely on the batch ids of one checkpoint; with any other they would be silently wrong."""
+        folder, name = Folder(self.spark, self.output), type(self).__name__
+        owners = (folder / _OWNER).names()
+        if not owners:
+            (folder / _CHECKPOINT).make()
+            (folder / _OWNER / name).make()
+        elif owners != [name]:
+            raise FileExistsError(f"{self.output} belongs to the stream {owners[0]}; give {name} its own output")
+        elif not has_started(self.spark, self.output):
+            raise FileNotFoundError(f"the checkpoint in {self.output} is gone; start again with a new output")
+
 
 class Journal:
     """An append-only table with a folder per day and micro-batch; a replayed batch replaces its own folders.

@@ -1,6 +1,7 @@
 """Streams give the batch answer despite late rows, redeliveries, restarts and replayed micro-batches."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -64,6 +65,16 @@ def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, spark, tmp_p
     alongside(run)
 
 
+def test_a_stream_refuses_tables_that_do_not_match_its_checkpoint(spark, empty_dir, tmp_path):
+    readings = stream_readings(spark, empty_dir)
+    AlertBursts(spark, str(tmp_path)).catch_up(readings)
+    with pytest.raises(FileExistsError, match="belongs to the stream AlertBursts"):
+        HealthAlarm(spark, str(tmp_path)).start(readings)
+    shutil.rmtree(tmp_path / "checkpoint")
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        AlertBursts(spark, str(tmp_path)).start(readings)
+
+
 def feed(job, batch_id: int, rows: list[dict], table: str = "engine_readings"):
     job.process(job.prepare(frame(job.spark, rows, table)), batch_id)
     return to_frame(job.result())

@@ -46,10 +46,11 @@ def test_a_plain_csv_file_goes_through_the_whole_monitoring_job(spark, tmp_path)
     speeds = [94, 95, 96, *[95] * 7, 97.5, 105]
     lines = [f"2026-03-01T00:{minute:02d}:00+00:00,{speed},{speed > 100}" for minute, speed in enumerate(speeds)]
     (tmp_path / "in").mkdir()
-    (tmp_path / "in/run.csv").write_text("\n".join(["timestamp,rpm,fault_injected", *reversed(lines)]))
+    (tmp_path / "in/run.csv").write_text("\n".join(["timestamp,rpm,fault_injected", *reversed(lines), "noon,95,0"]))
     (run,) = monitor_csv_folder(spark, str(tmp_path / "in"), "A", str(tmp_path / "out")).collect()
     assert (run.total_readings, run.faults_injected, run.warning_anomalies, run.critical_anomalies) == (12, 1, 1, 1)
     assert (run.min_health_score, run.optimal_count) == (50, 11)
+    assert list(pd.read_parquet(tmp_path / "out/quarantine").line_text) == ["noon,95,0"]
 
 
 def test_a_missing_folder_is_named(spark, tmp_path):
