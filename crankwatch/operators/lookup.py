@@ -37,10 +37,13 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size_bytes <= broadcast_bytes(self.table.sparkSession)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the table on its keys."""
-        fits = self.size_bytes <= broadcast_bytes(rows.sparkSession)
-        return rows.join(self.table.hint("broadcast" if fits else "merge"), self.keys, how)
+        return rows.join(self.table.hint("broadcast" if self.is_broadcast else "merge"), self.keys, how)
 
 
 def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

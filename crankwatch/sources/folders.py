@@ -26,6 +26,11 @@ class Folder:
         """The path within its file system, without scheme or host."""
         return self._system.makeQualified(self._location).toUri().getPath()
 
+    @property
+    def uri(self) -> str:
+        """The full address, with scheme and host."""
+        return self._system.makeQualified(self._location).toUri().toASCIIString()
+
     def lies_within(self, other: Self) -> bool:
         """Whether this is ``other`` or a folder below it."""
         inner, outer = (f"{folder._system.makeQualified(folder._location)}/" for folder in (self, other))
@@ -46,6 +51,9 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def size_bytes(self) -> int:
+        return self._system.getContentSummary(self._location).getLength()
+
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
@@ -59,6 +67,9 @@ class Folder:
     def remove(self) -> None:
         self._system.delete(self._location, True)
 
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._location)
+
 
 def relative_file_path(folder: Folder) -> str:
     """An expression for the path, below ``folder``, of the file that a row was read from."""
