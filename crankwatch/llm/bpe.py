@@ -76,7 +76,7 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str, *, ids: str = "token
         for batch in batches:
             tokenizer = tokenizer or Encoder(file).library
             for part in balanced_runs(batch.value_lengths().to_numpy(), 1 << 18):
-                sequences = [row.tolist() for row in batch[part].to_numpy(zero_copy_only=False)]
+                sequences = [row.values.drop_null().to_numpy().tolist() for row in batch[part]]
                 yield pa.array(tokenizer.decode_batch(sequences, skip_special_tokens=False), pa.string())
 
     known = F.coalesce(F.col(ids), F.array().cast("array<int>"))
