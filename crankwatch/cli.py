@@ -24,6 +24,19 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "list_folder": list_folder,
 }
 
+# Storing is what these are for, so they must be told where.
+STORING_COMMANDS = {
+    "write_partitioned_lake",
+    "monthly_lake_average",
+    "archive_latest_runs",
+    "store_uploaded_files",
+    "expire_old_readings",
+    "backfill_late_days",
+    "upsert_corrected_readings",
+}
+
+log = logging.getLogger(__name__)
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser in which a function's required parameters are positional and the others are options."""
@@ -35,12 +48,21 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            _add_parameter(command, parameter)
+            if parameter.name == "output" and name in STORING_COMMANDS:
+                command.add_argument("--output", required=True, type=_folder, help="the root of the store")
+            else:
+                _add_parameter(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result to this new folder")
         command.add_argument("--save-as", choices=["parquet", "csv"], default="parquet", help="default: parquet")
     return parser
 
 
+def _folder(path: str) -> str:
+    if not path.strip():
+        raise argparse.ArgumentTypeError("a folder is required")
+    return path
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
@@ -58,6 +80,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     settings = vars(build_parser().parse_args(argv))
     function, save, file_format = COMMANDS[settings.pop("command")], settings.pop("save"), settings.pop("save_as")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    if settings.get("output") == "":
+        log.warning("without --output, what the job writes is kept only as long as the shared folder")
     try:
         result = function(build_session(), **settings)
     except (ValueError, FileNotFoundError, FileExistsError) as refusal:

@@ -1,6 +1,6 @@
 """Filing readings in the dated store, and asking it questions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.functions.health import mean_score, rounded_mean_score
 from crankwatch.functions.text import quoted
@@ -10,36 +10,43 @@ from crankwatch.session import run_together
 from crankwatch.settings import ENGINE, RUN
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.lake import PROCESSED_PREFIX, RAW_PREFIX, Lake, date_folders
-from crankwatch.sinks.table import Table, shard_of
+from crankwatch.sinks.table import Table
 from crankwatch.sources.folders import list_folder
 from crankwatch.sources.tables import SCHEMAS, SCORED_FIELDS, clean_sensors
 
 _ARCHIVED_RUN_FIELDS = (
     "engine_id string, run_id bigint, uploaded_at timestamp, folder string, readings bigint, "
-    "avg_health_score double, run string, source string, shard int"
+    "avg_health_score double, run string, source string"
 )
 
 
 def store_raw_readings(readings: DataFrame, root: str, prefix: str = RAW_PREFIX, load: str = "") -> Lake:
-    """File readings as CSV by upload date, in place of what those days held.
+    """File readings as CSV by upload date, beside whatever else those days hold.
 
-    Where several loads share a day, give each a name: it then has a ``load=`` folder below the day, and
-    replaces only that.
+    Readings that an earlier load has stored are left out, so a rerun doubles none. A ``load`` that is given a name
+    skips that check, and replaces what had its name on its days.
     """
-    return _file_load(readings, root, SCHEMAS["engine_readings"], prefix, "csv", load)
+    return _file_load(readings, Lake(readings.sparkSession, root, "readings", SCHEMAS["engine_readings"], prefix), load)
 
 
 def store_scored_readings(scored: DataFrame, root: str, prefix: str = PROCESSED_PREFIX, load: str = "") -> Lake:
     """Like ``store_raw_readings``, for scored readings as Parquet."""
-    return _file_load(scored, root, SCORED_FIELDS, prefix, "parquet", load)
+    return _file_load(scored, Lake(scored.sparkSession, root, "scored", SCORED_FIELDS, prefix, "parquet"), load)
 
 
-def _file_load(rows: DataFrame, root: str, schema: str, prefix: str, file_format: str, load: str) -> Lake:
-    lake = Lake(rows.sparkSession, root, schema, prefix, file_format, subfolders=["load"] if load else [])
-    lake.write(rows.selectExpr("*", f"{quoted(load)} AS load"))
+def _file_load(readings: DataFrame, lake: Lake, load: str) -> Lake:
+    if load:
+        lake.write(readings, "received_at", quoted(load))
+    else:
+        lake.add(readings, "received_at", "reading_id")
     return lake
 
 
+def archived_readings(spark: SparkSession, root: str) -> Lake:
+    """The scored readings of the archived runs, each run as one load."""
+    return Lake(spark, root, "runs", SCORED_FIELDS)
+
+
 def day_folder_summary(lake: Lake) -> DataFrame:
     """What each day folder of a store of readings holds when it is read back."""
     return aggregate(
@@ -65,7 +72,7 @@ def monthly_average(lake: Lake, year: int, month: int, view: str = "scored_readi
 
 
 def archive_latest_runs(scored: DataFrame, root: str, source: str = "crankwatch-archive") -> DataFrame:
-    """Archive each engine's most recently received run as CSV, in a ``run=`` folder below its upload day.
+    """Archive each engine's most recently received run as CSV, in a folder of its own below its upload day.
 
     ``archived_runs``, which is returned, tags every run with its mean score and ``source``. ``archive_listing``
     lists the stored files with size and time.
@@ -79,13 +86,13 @@ def archive_latest_runs(scored: DataFrame, root: str, source: str = "crankwatch-
         "concat(newest.run_id, '-', substring(sha2(engine_id, 256), 1, 16)) AS run",
     )
     chosen = Lookup(latest, RUN).join(scored)
-    lake = Lake(spark, root, SCORED_FIELDS, subfolders=["run"])
+    lake = archived_readings(spark, root)
     tags = (
         aggregate(chosen, latest.columns, "count(*) AS readings", f"{rounded_mean_score()} AS avg_health_score")
         .selectExpr("*", *date_folders("uploaded_at"))
-        .selectExpr("*", f"{lake.day_folder()} AS folder", f"{quoted(source)} AS source", shard_of(RUN))
+        .selectExpr("*", f"{lake.day_folder()} AS folder", f"{quoted(source)} AS source")
     )
-    archived = Table(spark, f"{root}/archived_runs", _ARCHIVED_RUN_FIELDS)
-    run_together(spark, lambda: lake.write(chosen, "uploaded_at", sort_by=["ts"]), lambda: archived.upsert(tags, RUN))
+    archived = Table(spark, f"{root}/archived_runs", _ARCHIVED_RUN_FIELDS, shard_by=RUN, by_period=False)
+    run_together(spark, lambda: lake.write(chosen, "uploaded_at", "run", ["ts"]), lambda: archived.upsert(tags, RUN))
     save_output(list_folder(spark, lake.folder.path), root, "archive_listing")
-    return archived.read().drop("shard")
+    return archived.read()

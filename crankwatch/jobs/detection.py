@@ -8,17 +8,17 @@ from crankwatch.analysis.evaluation import holdout_summary
 from crankwatch.operators.frames import with_columns
 from crankwatch.settings import DEFAULT_THRESHOLDS, ENGINE, Thresholds
 from crankwatch.sinks.files import save_output
-from crankwatch.sinks.table import Table, shard_of
+from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import timed
 
 _BASELINE_FIELDS = (
     "engine_id string, sensor string, slice_rows bigint, normal_rows bigint, value_count bigint, "
-    "baseline_mean double, baseline_std double, shard int"
+    "baseline_mean double, baseline_std double"
 )
 
 
 def _baseline_table(spark: SparkSession, output: str) -> Table:
-    return Table(spark, f"{output}/baselines", _BASELINE_FIELDS)
+    return Table(spark, f"{output}/baselines", _BASELINE_FIELDS, shard_by=ENGINE, by_period=False)
 
 
 def store_baselines(baselines: Baselines, output: str) -> DataFrame:
@@ -26,8 +26,8 @@ def store_baselines(baselines: Baselines, output: str) -> DataFrame:
     rows = baselines.table()
     unknown = {name: "bigint(NULL)" for name in ("slice_rows", "normal_rows") if name not in rows.columns}
     table = _baseline_table(rows.sparkSession, output)
-    table.upsert(with_columns(rows, unknown).selectExpr("*", shard_of(ENGINE)), ENGINE)
-    return table.read().drop("shard")
+    table.upsert(with_columns(rows, unknown), ENGINE)
+    return table.read()
 
 
 def load_baselines(spark: SparkSession, output: str) -> Baselines:

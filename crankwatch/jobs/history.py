@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crankwatch.functions.clock import utc_date
 from crankwatch.operators.frames import aggregate
 from crankwatch.operators.lookup import Lookup
+from crankwatch.settings import ENGINE
 from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import SCHEMAS, SCORED_FIELDS, timed
 
@@ -16,10 +17,10 @@ class ScoredHistory:
     """Scored readings by day of measurement, each once."""
 
     def __init__(self, spark: SparkSession, output: str):
-        self.table = Table(spark, f"{output}/scored_readings", f"{SCORED_FIELDS}, reading_date date")
+        self.table = Table(spark, f"{output}/scored_readings", f"{SCORED_FIELDS}, reading_date date", shard_by=ENGINE)
 
     def load(self, scored: DataFrame) -> None:
-        """Add the readings that are not stored yet. Only the days that they fall in are rewritten."""
+        """Add the readings that are not stored yet. Only their days' shards are rewritten."""
         incoming = timed(scored).selectExpr("*", _READING_DATE).selectExpr(*self.table.columns)
         self.table.merge(incoming, lambda stored: _with_new(stored, incoming))
 
@@ -36,10 +37,10 @@ class CurrentReadings:
 
     def __init__(self, spark: SparkSession, output: str):
         fields = f"{SCHEMAS['engine_readings']}, versions bigint, is_current boolean, reading_date date"
-        self.table = Table(spark, f"{output}/current_readings", fields)
+        self.table = Table(spark, f"{output}/current_readings", fields, shard_by=ENGINE)
 
     def merge(self, readings: DataFrame) -> None:
-        """Insert new instants and update corrected ones. Only the days that they fall in are rewritten."""
+        """Insert new instants and update corrected ones. Only their days' shards are rewritten."""
         columns = [name for name in self.table.columns if name not in ("versions", "is_current")]
         incoming = timed(readings).selectExpr("*", _READING_DATE).selectExpr(*columns)
         self.table.merge(incoming, lambda stored: _mark_current(stored.selectExpr(*columns), incoming))

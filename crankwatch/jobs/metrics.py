@@ -6,22 +6,24 @@ from pyspark.sql import DataFrame
 
 from crankwatch.analysis.metrics import reading_metrics, session_metrics
 from crankwatch.functions.clock import utc_date
-from crankwatch.settings import RUN
-from crankwatch.sinks.table import Table, shard_of
+from crankwatch.settings import ENGINE, RUN
+from crankwatch.sinks.table import Table
 
 log = logging.getLogger(__name__)
 
+PUBLISHED_AT = "current_timestamp() AS published_at"
 READING_POINT_FIELDS = (
     "reading_id bigint, engine_id string, ts timestamp, metric_name string, metric_value double, unit string"
 )
-_SESSION_POINT_FIELDS = (
+_SESSION_FIELDS = (
     "engine_id string, run_id bigint, metric_name string, metric_value double, unit string, published_at timestamp"
 )
 
 
 def publish_reading_metrics(scored: DataFrame, output: str) -> DataFrame:
     """Put the readings' points into ``reading_metrics``, in place of any published for them before."""
-    table = Table(scored.sparkSession, f"{output}/reading_metrics", f"{READING_POINT_FIELDS}, day date")
+    fields = f"{READING_POINT_FIELDS}, day date"
+    table = Table(scored.sparkSession, f"{output}/reading_metrics", fields, shard_by=ENGINE)
     table.upsert(reading_metrics(scored).selectExpr("*", f"{utc_date('ts')} AS day"), ["reading_id"])
     return table.read().drop("day")
 
@@ -31,10 +33,9 @@ def publish_session_metrics(scored: DataFrame, output: str) -> DataFrame:
 
     Readings that have not been scored publish nothing.
     """
-    table = Table(scored.sparkSession, f"{output}/session_metrics", f"{_SESSION_POINT_FIELDS}, shard int")
+    table = Table(scored.sparkSession, f"{output}/session_metrics", _SESSION_FIELDS, shard_by=RUN, by_period=False)
     if "health_score" in scored.columns:
-        points = session_metrics(scored).selectExpr("*", "current_timestamp() AS published_at", shard_of(RUN))
-        table.upsert(points, RUN)
+        table.upsert(session_metrics(scored).selectExpr("*", PUBLISHED_AT), RUN)
     else:
         log.warning("the readings have no health_score, so no session metrics were published")
-    return table.read().drop("shard")
+    return table.read()

@@ -70,8 +70,8 @@ def file_daily_reports(scored: DataFrame, output: str) -> DataFrame:
     """
     spark = scored.sparkSession
     report = ["engine_id", "report_date"]
-    figures = Table(spark, f"{output}/reports/figures", _FIGURE_FIELDS)
-    timelines = Table(spark, f"{output}/reports/timelines", _TIMELINE_FIELDS, sort_by=["engine_id", "ts"])
+    figures = Table(spark, f"{output}/reports/figures", _FIGURE_FIELDS, shard_by=ENGINE)
+    timelines = Table(spark, f"{output}/reports/timelines", _TIMELINE_FIELDS, sort_by=[*ENGINE, "ts"], shard_by=ENGINE)
     run_together(
         spark,
         lambda: figures.upsert(daily_figures(scored), report),
@@ -81,7 +81,11 @@ def file_daily_reports(scored: DataFrame, output: str) -> DataFrame:
 
 
 def weekly_health_percentiles(scored: DataFrame, output: str) -> DataFrame:
-    """Store the days in ``scored`` as ``daily_histograms``, and answer every week from the stored days alone."""
+    """Store the days in ``scored`` as ``daily_histograms``, and answer every week from the stored days alone.
+
+    ``scored`` must hold whole days: a day's histogram replaces the stored one, so a late reading is added by
+    passing its day again in full.
+    """
     histograms = Table(scored.sparkSession, f"{output}/daily_histograms", _HISTOGRAM_FIELDS)
-    histograms.replace(sketches.daily_score_histograms(scored))
+    histograms.upsert(sketches.daily_score_histograms(scored), ["reading_date"])
     return sketches.moving_percentiles(histograms.read())

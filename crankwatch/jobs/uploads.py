@@ -9,12 +9,12 @@ from crankwatch.functions.health import STATUS_COUNT_FIELDS
 from crankwatch.functions.text import quoted
 from crankwatch.operators.frames import aggregate, each_sensor
 from crankwatch.operators.lookup import Lookup
-from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, Specs
 from crankwatch.sinks.lake import PROCESSED_PREFIX, RAW_PREFIX
 from crankwatch.sinks.table import Table
 from crankwatch.sources.notices import parse_notices
 from crankwatch.sources.tables import SENSOR_FIELDS
+from crankwatch.staging import Scratch, stage
 
 _LINE_FIELDS = (
     "bucket_name string, object_key string, output_key string, upload_id bigint, engine_id string, line_no int, "
@@ -32,13 +32,13 @@ _OUTCOME_FIELDS = (
     "event_id bigint, record_no int, input_key string, outcome string, error string, output_key string, "
     "total_rows bigint, avg_health_score double, min_health_score double, notice_date date"
 )
-_UNDATED_SHARDS = 4
+_OUTPUT_KEY = ("bucket_name", "output_key")
 
 
-def _key_day(key: str) -> str:
-    """The partition of an output key: the date in its folders, which all versions of a file share."""
+def key_day(key: str) -> str:
+    """The period of an object key: the date in its folders, which all versions of a file share."""
     digits = rf"regexp_replace(regexp_substr({key}, r'\d{{4}}/month=\d\d/day=\d\d'), r'\D+', '-')"
-    return f"coalesce(string(try_cast({digits} AS date)), concat('undated-', pmod(xxhash64({key}), {_UNDATED_SHARDS})))"
+    return f"coalesce(string(try_cast({digits} AS date)), 'undated')"
 
 
 class ProcessedFiles:
@@ -62,42 +62,44 @@ class ProcessedFiles:
         self.specs = specs
         self.source = source
         folder = f"{output}/{output_prefix}"
-        self.lines = Table(spark, f"{folder}/lines", _LINE_FIELDS, "csv", sort_by=["upload_id", "line_no"])
-        self.manifest = Table(spark, f"{folder}/manifest", _MANIFEST_FIELDS)
+        in_order = ["upload_id", "line_no"]
+        self.lines = Table(spark, f"{folder}/lines", _LINE_FIELDS, "csv", in_order, shard_by=_OUTPUT_KEY)
+        self.manifest = Table(spark, f"{folder}/manifest", _MANIFEST_FIELDS, shard_by=_OUTPUT_KEY)
 
     def add(self, uploads: DataFrame, only: DataFrame | None = None) -> None:
         """Process the uploads that no newer version outdates. A bad file is recorded and stops no other.
 
-        ``only`` narrows them down to the bucket names and object keys that it holds.
+        ``only`` narrows them down to the bucket names and object keys that it holds. A new key's lines go into
+        new files. The manifest, which is written first, tells which shards may hold lines that must be replaced.
         """
-        enriched = materialize(self._addressed(enrich_files(self._newest(uploads, only), self.specs)))
-        summaries = self._addressed(file_summaries(enriched)).selectExpr("*", f"{quoted(self.source)} AS source")
-        files = enriched.selectExpr(*OBJECT_KEY).distinct()
-        lines = enriched.where("line_no IS NOT NULL").selectExpr(*self.lines.columns)
-        run_together(
-            uploads.sparkSession,
-            lambda: self.lines.merge(
-                enriched, lambda stored: stored.join(files, list(OBJECT_KEY), "left_anti").unionByName(lines)
-            ),
-            lambda: self.manifest.upsert(summaries, OBJECT_KEY),
-        )
+        with Scratch(uploads.sparkSession) as scratch:
+            enriched = scratch.stage(self._addressed(enrich_files(self._newest(uploads, only), self.specs)))
+            files = enriched.selectExpr(*OBJECT_KEY).distinct()
+            outdated = self.lines.partitions_of(self.manifest_for(files).join(files, list(OBJECT_KEY), "left_semi"))
+            summaries = self._addressed(file_summaries(enriched)).selectExpr("*", f"{quoted(self.source)} AS source")
+            self.manifest.upsert(summaries, OBJECT_KEY)
+
+            lines = enriched.where("line_no IS NOT NULL").selectExpr(*self.lines.columns)
+            self.lines.rewrite(outdated, lambda old: old.join(files, list(OBJECT_KEY), "left_anti").unionByName(lines))
 
     def read_output(self, bucket_name: str, key: str) -> DataFrame:
         """The enriched lines stored under one output key. Only that key's partition is read."""
-        return self.lines.read().where(
-            f"key_day = {_key_day(quoted(key))} AND bucket_name = {quoted(bucket_name)} AND output_key = {quoted(key)}"
+        bucket_name, key = quoted(bucket_name), quoted(key)
+        wanted = self.lines.spark.sql(f"SELECT {bucket_name} bucket_name, {key} output_key, {key_day(key)} key_day")
+        return self.lines.read(self.lines.partitions_of(wanted)).where(
+            f"bucket_name = {bucket_name} AND output_key = {key}"
         )
 
     def manifest_for(self, objects: DataFrame) -> DataFrame:
         """The part of the manifest in which the given bucket names and object keys would be."""
         self.manifest.recover()
-        if not self.manifest.partitions():
+        if not self.manifest.periods():
             return self.manifest.read([])
         return self.manifest.read(self.manifest.partitions_of(self._addressed(objects)))
 
     def _addressed(self, objects: DataFrame) -> DataFrame:
         key = output_key(self.output_prefix)
-        return objects.selectExpr("*", f"{key} AS output_key", f"{_key_day(key)} AS key_day")
+        return objects.selectExpr("*", f"{key} AS output_key", f"{key_day(key)} AS key_day")
 
     def _newest(self, uploads: DataFrame, only: DataFrame | None) -> DataFrame:
         """Versions are compared without their text. The stored one passes too, so an interrupted add is redone."""
@@ -121,7 +123,7 @@ def process_notices(
     A file is enriched once however many records name it.
     """
     store = ProcessedFiles(events.sparkSession, output, output_prefix, specs)
-    records = materialize(parse_notices(events))
+    records = stage(parse_notices(events))
     named = records.selectExpr(*OBJECT_KEY).dropna().distinct()
     store.add(uploads, only=named)
 

@@ -69,10 +69,10 @@ def write_partitioned_lake(
 
 
 def monthly_lake_average(
-    spark: SparkSession, data_dir: str, output: str = "", year: int = 2026, month: int = 3
+    spark: SparkSession, data_dir: str, output: str = "", year: int = 2026, month: int = 3, load: str = ""
 ) -> DataFrame:
     """File the scored readings by upload date, and ask that store for one month's mean score."""
-    lake = archive.store_scored_readings(read_scored(spark, data_dir), output or work_folder(spark, "lake"))
+    lake = archive.store_scored_readings(read_scored(spark, data_dir), output or work_folder(spark, "lake"), load=load)
     return archive.monthly_average(lake, year, month)
 
 

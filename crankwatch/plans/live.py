@@ -1,6 +1,6 @@
 """The streaming jobs, each run until it has caught up with the table it reads."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,11 @@ from crankwatch.jobs.detection import load_baselines, store_baselines
 from crankwatch.session import work_folder
 from crankwatch.settings import SENSORS
 from crankwatch.sources.tables import read_readings, read_specs, stream_readings, stream_table, timed
-from crankwatch.streaming.alarms import HealthAlarm, LiveAlarm, MetricAlarm
+from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts, AnomalyWatch, EngineState
 from crankwatch.streaming.ingest import ReadingIngest, UploadProcessor
 from crankwatch.streaming.job import has_started
+from crankwatch.streaming.paging import LiveAlarm
 from crankwatch.streaming.statistics import MetricFeed, RunningBaselines, SlidingStats
 
 LIVE_FROM = datetime(2026, 3, 1, tzinfo=UTC)
@@ -40,9 +41,10 @@ def stream_health_alarm(spark: SparkSession, data_dir: str, output: str = "") ->
     return job.catch_up(stream_readings(spark, data_dir))
 
 
-def stream_live_alarm(spark: SparkSession, data_dir: str, output: str = "", wait: str = "10 minutes") -> DataFrame:
-    """Report each low-health window once, as soon as the watermark closes it."""
-    job = LiveAlarm(spark, output or work_folder(spark, "live-alarm"), read_specs(spark, data_dir), wait)
+def stream_live_alarm(spark: SparkSession, data_dir: str, output: str = "", wait_minutes: int = 10) -> DataFrame:
+    """Report each low-health window once, as soon as the wait for its stragglers is over."""
+    specs, wait = read_specs(spark, data_dir), timedelta(minutes=wait_minutes)
+    job = LiveAlarm(spark, output or work_folder(spark, "live-alarm"), specs, wait)
     return job.catch_up(stream_readings(spark, data_dir))
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_CONCURRENT_ACTIONS = 16
+
 RECOMMENDED_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -56,7 +58,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that they survive the loss of any executor."""
+    """Compute ``rows`` once into the shared folder, so that they survive the loss of any executor.
+
+    This is for summaries. Rows as many as a table's belong in ``staging.stage``.
+    """
     shared_folder(rows.sparkSession)
     # A checkpoint keeps the identity of its columns, and Spark could then not join it to the rows it came from.
     return rows.toDF(*rows.columns).checkpoint()
@@ -74,6 +79,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that small ones fill the gaps that large ones leave."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

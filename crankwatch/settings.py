@@ -75,6 +75,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 
 ROWS_PER_TASK = "spark.crankwatch.rowsPerTask"
 BROADCAST_BYTES = "spark.crankwatch.broadcastBytes"
+TABLE_SHARDS = "spark.crankwatch.tableShards"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -85,3 +86,8 @@ def rows_per_task(spark: SparkSession) -> int:
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured size at which a lookup table is broadcast instead of shuffled."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
+
+
+def table_shards(spark: SparkSession) -> int:
+    """Into how many shards a new table divides each period: by default one for every 32 cores of the cluster."""
+    return int(spark.conf.get(TABLE_SHARDS, str(max(1, spark.sparkContext.defaultParallelism // 32))))

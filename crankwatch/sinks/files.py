@@ -50,17 +50,17 @@ def writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
     return rows.write.format(file_format).options(**_WRITE_OPTIONS[file_format])
 
 
-def claim(folder: Folder) -> Folder:
-    """Mark ``folder`` as this library's output before writing there. Only such a folder is ever overwritten.
+def claim(folder: Folder, layout: str = "output") -> Folder:
+    """Mark ``folder`` as this library's, with its ``layout``, before writing there. No other is ever overwritten.
 
     The mark lies beside the folder, so that it outlives an overwrite. Raises ``FileExistsError`` if the folder
-    holds anything and has no mark.
+    holds anything and has no mark of this layout.
     """
     parent, _, name = folder.path.rpartition("/")
-    mark = Folder(folder.spark, f"{parent or '.'}/{_OWN_OUTPUTS}/{name}")
+    mark = Folder(folder.spark, f"{parent or '.'}/{_OWN_OUTPUTS}/{name}/{layout}")
     if not mark.exists():
         if folder.names():
-            raise FileExistsError(f"{folder.path} holds files that this library did not write; choose another output")
+            raise FileExistsError(f"{folder.path} holds files that this job did not write; choose another output")
         mark.make()
     return folder
 
@@ -82,10 +82,10 @@ def replace_partitions(
     sort_by: Sequence[str] = (),
     rebalance: bool = True,
 ) -> None:
-    """Write the partitions that ``rows`` has in place of their earlier content, and leave all others alone.
+    """In a claimed folder, replace the partitions that ``rows`` has, and leave all others alone.
 
     Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
     """
     arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
     output = writer(arranged.sortWithinPartitions(*partition_by, *sort_by), file_format).partitionBy(*partition_by)
-    output.save(claim(folder).path, mode="overwrite", partitionOverwriteMode="dynamic")
+    output.save(folder.path, mode="overwrite", partitionOverwriteMode="dynamic")

@@ -1,19 +1,23 @@
-"""The dated store: ``<root>/<prefix>/year=YYYY/month=MM/day=DD``."""
+"""The dated store: ``<root>/<prefix>/year=YYYY/month=MM/day=DD/kind=<kind>/load=<name>``."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crankwatch.functions.clock import utc_date
 from crankwatch.functions.text import quoted
-from crankwatch.sinks.files import conform, reader, replace_partitions
+from crankwatch.sinks.files import claim, conform, reader, replace_partitions
 from crankwatch.sources.folders import Folder
 
 RAW_PREFIX = "engine-data"
 PROCESSED_PREFIX = "processed"
 
 _DATE_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
+_FOLDERS = (*_DATE_FOLDERS, "kind", "load")
 
 
 def date_folders(ts: str) -> list[str]:
@@ -22,37 +26,40 @@ def date_folders(ts: str) -> list[str]:
 
 
 class Lake:
-    """Rows of a declared schema, filed by date and optionally by further text columns below the day."""
+    """One ``kind`` of rows in the store, with its declared schema.
+
+    Every load of every kind has folders of its own, all at one depth, so jobs can share a root in any order.
+    """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        prefix: str = RAW_PREFIX,
-        file_format: str = "csv",
-        subfolders: Sequence[str] = (),
+        self, spark: SparkSession, root: str, kind: str, schema: str, prefix: str = RAW_PREFIX, file_format: str = "csv"
     ):
         if not root:
             raise ValueError("the lake needs a root folder or bucket")
         self.spark = spark
-        self.prefix = prefix
-        self.folder = Folder(spark, root) / prefix
+        self.kind = kind
+        self.prefix = prefix.strip("/")
+        self.folder = Folder(spark, root) / self.prefix
         self.file_format = file_format
-        self.partition_by = [*_DATE_FOLDERS, *subfolders]
-        self.schema = StructType.fromDDL(", ".join([schema, *(f"{name} string" for name in self.partition_by)]))
+        self.schema = StructType.fromDDL(", ".join([schema, *(f"{name} string" for name in _FOLDERS)]))
 
-    def write(self, rows: DataFrame, dated_by: str = "received_at", sort_by: Sequence[str] = ()) -> None:
-        """File ``rows`` by the date of ``dated_by``.
+    def write(self, rows: DataFrame, dated_by: str, load: str, sort_by: Sequence[str] = ()) -> None:
+        """File ``rows`` by the date of ``dated_by``, in place of what the expression ``load`` named on those days."""
+        filed = rows.selectExpr("*", *date_folders(dated_by), f"{quoted(self.kind)} AS kind", f"{load} AS load")
+        replace_partitions(conform(filed, self.schema), claim(self.folder, "lake"), _FOLDERS, self.file_format, sort_by)
 
-        They become the whole content of the folders that they fall in, so a rerun doubles nothing.
-        """
-        dated = conform(rows.selectExpr("*", *date_folders(dated_by)), self.schema)
-        replace_partitions(dated, self.folder, self.partition_by, self.file_format, sort_by)
+    def add(self, rows: DataFrame, dated_by: str, key: str, sort_by: Sequence[str] = ()) -> None:
+        """File, as a new load, the ``rows`` whose ``key`` their day does not hold yet. No stored file changes."""
+        if self.folder.names():
+            day = F.concat_ws("-", *_DATE_FOLDERS)
+            days = [row[0] for row in rows.selectExpr(*date_folders(dated_by)).select(day).distinct().collect()]
+            rows = rows.join(self.read().where(day.isin(days)).select(key), key, "left_anti")
+        self.write(rows, dated_by, quoted(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"), sort_by)
 
     def read(self) -> DataFrame:
-        """Everything stored. A filter on ``year``, ``month`` or ``day`` reads only the matching folders."""
-        return reader(self.spark, self.schema, self.file_format).load(self.folder.path)
+        """All rows of this kind. A filter on ``year``, ``month`` or ``day`` reads only the matching folders."""
+        stored = reader(self.spark, self.schema, self.file_format).load(self.folder.path)
+        return stored.where(f"kind = {quoted(self.kind)}").drop("kind")
 
     def register(self, view: str) -> None:
         """Make the store available to SQL under the name ``view``."""

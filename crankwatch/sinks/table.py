@@ -1,28 +1,39 @@
-"""Updating a plain partitioned folder of files, a few partitions at a time."""
+"""Updating a plain partitioned folder of files, at a cost that follows the update and not the table."""
 
+import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crankwatch.sinks.files import conform, reader, replace_partitions, writer
+from crankwatch.operators.lookup import Lookup
+from crankwatch.session import cached, run_together
+from crankwatch.settings import table_shards
+from crankwatch.sinks.files import claim, conform, reader, replace_partitions, writer
 from crankwatch.sources.folders import Folder
 
+# A partition that has been added to this often is rewritten as one.
+COMPACT_AFTER_WRITES = 16
 
-def shard_of(keys: Sequence[str], shards: int = 8) -> str:
-    """A ``shard`` column, to partition a table that has no date by the hash of its keys."""
-    return f"int(pmod(xxhash64({', '.join(keys)}), {shards})) AS shard"
+_SHARD = "shard"
+_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+
+
+def period_of(partition: str) -> str:
+    return partition.partition("/")[0]
 
 
 class Table:
-    """A folder with one subfolder per value of the last column in ``schema``: a date, a shard or a plain word.
+    """A folder with one subfolder per period, the value of the last column in ``schema``: a date or a plain word.
 
-    Any tool can read it as ordinary Parquet or CSV. An update reads and rewrites only the partitions that it
-    touches. Their new content is written in full under ``_staged`` before anything is replaced, so a stop at
-    any moment loses no rows: the next update first finishes what was staged. A table has one writer at a time.
+    With ``shard_by``, each period is divided by a hash of those columns; without ``by_period``, the whole table is.
+    The number of shards is fixed when the table is made. A partition is named by its values: ``2026-03-01/5``.
 
-    A ``partition_depth`` above 1 makes nested folders of that many last columns; the first names the partition.
+    Any tool can read it as ordinary Parquet or CSV. An update writes its rows once, under ``_staged``, and only
+    then moves them into place, so a stop at any moment loses no rows: the next update first finishes what was
+    staged. A table has one writer at a time.
     """
 
     def __init__(
@@ -32,62 +43,79 @@ class Table:
         schema: str,
         file_format: str = "parquet",
         sort_by: Sequence[str] = (),
-        partition_depth: int = 1,
+        *,
+        shard_by: Sequence[str] = (),
+        by_period: bool = True,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.columns = self.schema.fieldNames()
-        self.partition_by = self.columns[-partition_depth:]
-        self.partition_column = self.partition_by[0]
+        self.shard_by = shard_by
+        self.partition_by = self.columns[-1:] * by_period + [_SHARD] * bool(shard_by)
         self.file_format = file_format
         self.sort_by = sort_by
 
-    def partitions(self) -> set[str]:
-        """The stored partition values, as text."""
-        return self._partitions_in(self.folder)
+    def periods(self) -> list[str]:
+        """The stored values of the first level of folders, in order."""
+        return self._values(self.folder, self.partition_by[0])
+
+    def partitions(self, periods: Iterable[str] | None = None) -> set[str]:
+        """The stored partitions, or those of some periods without listing the others."""
+        return self._partitions_in(self.folder, periods)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partition values that occur in ``rows``, as text."""
-        return {row[0] for row in rows.selectExpr(f"string({self.partition_column})").distinct().collect()}
+        """The partitions that ``rows`` fall in."""
+        name = f"concat_ws('/', {', '.join(f'string({column})' for column in self.partition_by)})"
+        return {row[0] for row in self._with_shard(rows).selectExpr(name).distinct().collect()}
+
+    def same_shards(self, partitions: Iterable[str], periods: Iterable[str]) -> set[str]:
+        """The stored partitions of ``periods`` that hold the same shards as ``partitions``."""
+        shards = {partition.partition("/")[2] for partition in partitions}
+        return {partition for partition in self.partitions(periods) if partition.partition("/")[2] in shards}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the files of the others."""
         if partitions is None:
-            return self._load(self.folder, [self.folder.path] if self.folder.exists() else [])
-        return self._load(self.folder, self._paths(self.folder, self.partitions() & set(partitions)))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions that they fall in."""
-        self._write(rows, self.folder)
+            return self._load([self.folder.path] if self.periods() else [])
+        return self._load([(self.folder / self._path(partition)).path for partition in self._stored(partitions)])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``rows`` in place of the stored rows with the same keys. Keys must not change partition."""
+        """Store ``rows`` in place of the stored rows with the same keys. Keys must not change partition.
+
+        Only the partitions that hold one of the keys are rewritten; the others get new files beside their old.
+        """
         typed = conform(rows, self.schema)
-        replaced = rows.selectExpr(*keys).distinct()
-        self.merge(rows, lambda stored: stored.join(replaced, list(keys), "left_anti").unionByName(typed))
+        if self._is_new():
+            self._write(typed, self.folder)
+            return
+        with cached(typed):
+            replaced = Lookup(typed.select(*keys).distinct(), keys)
+            holding = self.partitions_of(replaced.join(self.read(self.partitions_of(typed)), "left_semi"))
+            self.rewrite(holding, lambda stored: replaced.join(stored, "left_anti").unionByName(typed))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` falls in as ``combine(their stored rows)``."""
-        self.rewrite(self.partitions_of(changes) if self.folder.exists() else set(), combine)
+        self.rewrite(set() if self._is_new() else self.partitions_of(changes), combine)
 
-    def rewrite(self, partitions: set[str], combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite ``partitions`` as ``combine(their stored rows)``, which may also open new partitions."""
-        self.recover()
-        existing = partitions & self.partitions()
-        rows = combine(self.read(existing))
-        if not existing:
-            self._write(rows, self.folder)
+    def rewrite(self, partitions: Iterable[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite ``partitions`` as ``combine(their stored rows)``. Rows that fall in any other are added to it."""
+        if self._is_new():
+            self._write(combine(self.read([])), self.folder)
             return
+        replaced = self._stored(partitions)
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
-        self._write(rows, stage / "rows")
-        for value in existing:
-            (stage / f"replaces/{self._folder_name(value)}").make()
+        self._write(combine(self.read(replaced)), stage / "rows")
+        added_to = self._partitions_in(stage / "rows") - replaced
+        for partition in replaced:
+            (stage / "replaces" / self._path(partition)).make()
         (stage / "ready").make()
         self._publish(stage)
         # The mark goes first, so that a stop during the clean-up cannot leave half a stage that looks whole.
         (stage / "ready").remove()
         stage.remove()
+        if fragmented := set(filter(self._is_fragmented, added_to)):
+            self.rewrite(fragmented, lambda stored: stored)
 
     def recover(self) -> None:
         """Finish an update that was stopped after its rows were staged."""
@@ -97,35 +125,64 @@ class Table:
             if "ready" in marks and "published" not in marks:
                 self._publish(staged / name)
 
+    def _is_new(self) -> bool:
+        self.recover()
+        return not self.periods()
+
     def _publish(self, stage: Folder) -> None:
-        """Every step can be repeated. Partitions that replace nothing are moved in rather than written again."""
-        rows = stage / "rows"
-        staged, replaced = self._partitions_in(rows), self._partitions_in(stage / "replaces")
-        if staged & replaced:
-            self._write(self._load(rows, self._paths(rows, staged & replaced)), self.folder, rebalance=False)
-        for emptied in self._paths(self.folder, replaced - staged):
-            nothing = self._load(self.folder, []).drop(*self.partition_by)
-            writer(nothing, self.file_format).mode("overwrite").save(emptied)
-        for name in map(self._folder_name, staged - replaced):
-            (rows / name).move_content_to(self.folder / name)
+        """Every step can be repeated until the mark that follows it is made."""
+        if not (stage / "emptied").exists():
+            run_together(self.spark, *(partial(self._empty, old) for old in self._partitions_in(stage / "replaces")))
+            (stage / "emptied").make()
+        for path in map(self._path, self._partitions_in(stage / "rows")):
+            (stage / "rows" / path).move_content_to(self.folder / path)
         (stage / "published").make()
 
-    def _write(self, rows: DataFrame, folder: Folder, rebalance: bool = True) -> None:
-        typed = conform(rows, self.schema)
-        replace_partitions(typed, folder, self.partition_by, self.file_format, self.sort_by, rebalance)
+    def _empty(self, partition: str) -> None:
+        nothing = self._load([]).drop(*self.partition_by)
+        writer(nothing, self.file_format).mode("overwrite").save((self.folder / self._path(partition)).path)
 
-    def _load(self, root: Folder, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        return reader(self.spark, self.schema, self.file_format).option("basePath", root.path).load(paths)
+    def _is_fragmented(self, partition: str) -> bool:
+        names = " ".join((self.folder / self._path(partition)).names())
+        return len(set(_WRITE_ID.findall(names))) > COMPACT_AFTER_WRITES
 
-    def _folder_name(self, value: str) -> str:
-        return f"{self.partition_column}={value}"
+    def _write(self, rows: DataFrame, folder: Folder) -> None:
+        (claim(self.folder, "table") / f"_shards/{self._shards()}").make()
+        typed = self._with_shard(conform(rows, self.schema))
+        replace_partitions(typed, folder, self.partition_by, self.file_format, self.sort_by)
 
-    def _paths(self, root: Folder, partitions: set[str]) -> list[str]:
-        return [f"{root.path}/{self._folder_name(value)}" for value in sorted(partitions)]
+    def _shards(self) -> int:
+        recorded = (self.folder / "_shards").names()
+        return int(recorded[0]) if recorded else table_shards(self.spark)
 
-    def _partitions_in(self, folder: Folder) -> set[str]:
-        prefix = self._folder_name("")
-        return {name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)}
+    def _with_shard(self, rows: DataFrame) -> DataFrame:
+        if not self.shard_by:
+            return rows
+        keys = ", ".join(f"CAST({key} AS {self.schema[key].dataType.simpleString()})" for key in self.shard_by)
+        return rows.selectExpr("*", f"int(pmod(xxhash64({keys}), {self._shards()})) AS {_SHARD}")
+
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        files = reader(self.spark, self.schema, self.file_format).option("basePath", self.folder.path)
+        return files.load(sorted(paths)).selectExpr(*self.columns)
+
+    def _path(self, partition: str) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, partition.split("/")))
+
+    def _stored(self, partitions: Iterable[str]) -> set[str]:
+        wanted = set(partitions)
+        return wanted & self.partitions(map(period_of, wanted)) if wanted else wanted
+
+    def _partitions_in(self, root: Folder, periods: Iterable[str] | None = None) -> set[str]:
+        found = set(self._values(root, self.partition_by[0]))
+        if periods is not None:
+            found &= set(periods)
+        if len(self.partition_by) == 1:
+            return found
+        return {f"{period}/{shard}" for period in found for shard in self._values(root / self._path(period), _SHARD)}
+
+    @staticmethod
+    def _values(folder: Folder, column: str) -> list[str]:
+        return [name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")]

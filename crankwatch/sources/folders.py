@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach, and listings of them."""
 
+import copy
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,15 @@ class Folder:
             raise ValueError("a folder path is required")
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._new_location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._new_location(self.path)
         self._system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        child._location = self._new_location(child.path)
+        return child
 
     @property
     def absolute_path(self) -> str:

@@ -44,11 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table as a stream of its files, oldest first."""
+    """A table as a stream of its files, oldest first. A new file is taken in whatever its date."""
     path = Folder(spark, table_path(data_dir, table)).require().path
     # The file source refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default Spark silently skips a file that is dated a week before the newest, such as one of a backlog.
+    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    return files.schema(SCHEMAS[table]).parquet(pattern)
 
 
 def clean_sensors(readings: DataFrame) -> DataFrame:

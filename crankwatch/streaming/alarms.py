@@ -1,9 +1,8 @@
-"""The low-health alarm on live feeds."""
+"""The record of the low-health alarm on live feeds, corrected whenever late rows change it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from crankwatch.analysis.alarms import ALARM_WINDOW, WINDOW_END, WINDOW_KEY, WINDOW_START, alarm_state, is_low
+from crankwatch.analysis.alarms import WINDOW_END, WINDOW_KEY, WINDOW_START, alarm_state, is_low
 from crankwatch.analysis.metrics import HEALTH_METRIC, checked_points
 from crankwatch.analysis.scoring import with_health
 from crankwatch.functions.clock import MINUTE, elapsed, utc_date
@@ -11,13 +10,14 @@ from crankwatch.functions.health import SCORE_HUNDREDTHS, mean_score
 from crankwatch.operators.frames import aggregate, over
 from crankwatch.session import cached, run_together
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
-from crankwatch.sinks.table import Table
+from crankwatch.sinks.table import Table, period_of
 from crankwatch.sources.tables import timed
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate, sums
 
 STRAGGLER_WAIT = 10 * MINUTE
 
 _ENGINE_DAY = ["engine_id", "day"]
+_MONTH = "trunc(day, 'MONTH') AS month"
 
 
 class HealthAlarm(StreamJob):
@@ -31,18 +31,13 @@ class HealthAlarm(StreamJob):
     def __init__(self, spark: SparkSession, output: str, specs: Specs = DEFAULT_SPECS):
         super().__init__(spark, output, specs)
         window = "engine_id string, window_start timestamp"
-        self.seen = Journal(spark, f"{output}/seen", "reading_id bigint, day date")
-        self.windows = Table(
-            spark, f"{output}/windows", f"{window}, readings bigint, hundredths bigint, batch_id bigint, day date"
-        )
-        self.closing_states = Table(
-            spark, f"{output}/closing_states", "engine_id string, day date, is_low boolean, batch_id bigint, month date"
-        )
-        self.notifications = Table(
-            spark,
-            f"{output}/notifications",
-            f"{window}, new_state string, readings bigint, avg_health_score double, day date",
-        )
+        self.seen = Journal(spark, f"{output}/seen")
+        totals = f"{window}, readings bigint, hundredths bigint, batch_id bigint, day date"
+        closing = "engine_id string, day date, is_low boolean, batch_id bigint, month date"
+        change = f"{window}, new_state string, readings bigint, avg_health_score double, day date"
+        self.windows = Table(spark, f"{output}/windows", totals, shard_by=ENGINE)
+        self.closing_states = Table(spark, f"{output}/closing_states", closing, shard_by=ENGINE)
+        self.notifications = Table(spark, f"{output}/notifications", change, shard_by=ENGINE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_health(timed(stream), self.specs).selectExpr(
@@ -56,48 +51,55 @@ class HealthAlarm(StreamJob):
             )
             accumulate(self.windows, delta, batch_id, sums(["readings", "hundredths"]))
             self._close_days(self.windows.partitions_of(fresh), batch_id)
-            self._notify(batch_id)
+            self._notify(self._states_around(fresh, batch_id), batch_id)
 
     def result(self) -> DataFrame:
         return self.notifications.read().drop("day")
 
-    def _windows_of(self, days: set[str]) -> DataFrame:
+    def _windows_of(self, partitions: set[str]) -> DataFrame:
         return (
-            self.windows.read(days)
+            self.windows.read(partitions)
             .selectExpr("*", f"{mean_score('hundredths', 'readings')} AS avg_health_score")
             .selectExpr("*", f"{is_low('avg_health_score')} AS is_low")
         )
 
-    def _close_days(self, days: set[str], batch_id: int) -> None:
-        closing = aggregate(
-            self._windows_of(days), _ENGINE_DAY, "max_by(is_low, window_start) AS is_low", "max(batch_id) AS batch_id"
-        )
-        changed = closing.where(f"batch_id = {batch_id}").selectExpr("*", "trunc(day, 'MONTH') AS month")
-        self.closing_states.upsert(changed, _ENGINE_DAY)
-
-    def _notify(self, batch_id: int) -> None:
+    def _close_days(self, partitions: set[str], batch_id: int) -> None:
+        last_state = ["max_by(is_low, window_start) AS is_low", "max(batch_id) AS batch_id"]
+        closing = aggregate(self._windows_of(partitions), _ENGINE_DAY, *last_state)
+        self.closing_states.upsert(closing.where(f"batch_id = {batch_id}").selectExpr("*", _MONTH), _ENGINE_DAY)
+
+    def _states_around(self, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """The closing states of the shards with new readings, from the month before the oldest of those on.
+
+        Earlier months are read only if an engine has no earlier day in these: it is new, or was long at rest.
+        """
+        table = self.closing_states
+        changed, months = table.partitions_of(fresh.selectExpr("engine_id", _MONTH)), table.periods()
+        older = [month for month in months if changed and month < period_of(min(changed))][:-1]
+        states = table.read(table.same_shards(changed, months[len(older) :]))
+        first_days = aggregate(states, ENGINE, "min_by(batch_id, day) AS batch_id")
+        if older and not first_days.where(f"batch_id = {batch_id}").isEmpty():
+            return table.read(table.same_shards(changed, months))
+        return states
+
+    def _notify(self, states: DataFrame, batch_id: int) -> None:
         day_before = over(ENGINE, ["day"])
-        openings = (
-            self.closing_states.read()
-            .selectExpr(
-                *_ENGINE_DAY,
-                f"lag(is_low, 1, false) {day_before} AS opens_low",
-                f"{batch_id} IN (batch_id, lag(batch_id) {day_before}) AS is_affected",
-            )
-            .where("is_affected")
-        )
+        openings = states.selectExpr(
+            *_ENGINE_DAY,
+            f"lag(is_low, 1, false) {day_before} AS opens_low",
+            f"{batch_id} IN (batch_id, lag(batch_id) {day_before}) AS is_affected",
+        ).where("is_affected")
         with cached(openings):
-            days = self.notifications.partitions_of(openings)
             changes = (
-                self._windows_of(days)
+                self._windows_of(self.windows.partitions_of(openings))
                 .join(openings, _ENGINE_DAY)
                 .selectExpr("*", f"coalesce(lag(is_low) {over(_ENGINE_DAY, ['window_start'])}, opens_low) AS was_low")
                 .where("is_low != was_low")
                 .selectExpr("*", f"{alarm_state('avg_health_score')} AS new_state")
                 .selectExpr(*self.notifications.columns)
             )
-            self.notifications.rewrite(
-                days, lambda stored: stored.join(openings, _ENGINE_DAY, "left_anti").unionByName(changes)
+            self.notifications.merge(
+                openings, lambda stored: stored.join(openings, _ENGINE_DAY, "left_anti").unionByName(changes)
             )
 
 
@@ -110,7 +112,7 @@ class MetricAlarm(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = Journal(spark, f"{output}/seen", "point_id bigint, day date")
+        self.seen = Journal(spark, f"{output}/seen", "point_id bigint, engine_id string, day date")
         self.set_aside = Journal(
             spark,
             f"{output}/set_aside",
@@ -122,6 +124,7 @@ class MetricAlarm(StreamJob):
             f"{output}/windows",
             "engine_id string, window_start timestamp, timely_points bigint, late_points bigint, score_sum double, "
             "alarm_state string, batch_id bigint, day date",
+            shard_by=ENGINE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -158,44 +161,3 @@ class MetricAlarm(StreamJob):
             "try_divide(score_sum, timely_points) AS avg_health_score",
             "alarm_state",
         )
-
-
-class LiveAlarm(StreamJob):
-    """The quick form of the alarm, for paging: ``low_windows`` gets each low window once, when it closes.
-
-    All state is Spark's own and bounded by a watermark, so a micro-batch reads no table. A window closes
-    when the feed is ``wait`` past its end, and later readings miss it; ``HealthAlarm`` keeps the corrected record.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, specs: Specs = DEFAULT_SPECS, wait: str = "10 minutes"):
-        super().__init__(spark, output, specs)
-        self.wait = wait
-        self.low_windows = Journal(
-            spark,
-            f"{output}/low_windows",
-            "engine_id string, window_start timestamp, window_end timestamp, readings bigint, "
-            "avg_health_score double, min_health_score double, day date",
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Unlike a streaming dropDuplicates, an aggregate combines the copies of a reading before the shuffle.
-        scores = (
-            with_health(timed(stream), self.specs)
-            .withWatermark("ts", self.wait)
-            .groupBy("reading_id", "engine_id", F.window("ts", f"{ALARM_WINDOW} microseconds"))
-            .agg(F.max("health_score").alias("health_score"))
-        )
-        return aggregate(
-            scores,
-            ["engine_id", "window"],
-            "count(*) AS readings",
-            f"{mean_score()} AS avg_health_score",
-            "min(health_score) AS min_health_score",
-        ).where(is_low("avg_health_score"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        bounds = ["window.start AS window_start", "window.end AS window_end", f"{utc_date('window.start')} AS day"]
-        self.low_windows.append(batch.selectExpr("*", *bounds), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.low_windows.read().drop("day")

@@ -12,7 +12,7 @@ from crankwatch.functions.clock import MINUTE, SECOND, elapsed, micros, period_i
 from crankwatch.functions.health import IS_ALERT, health_status
 from crankwatch.operators.frames import aggregate, filter_computed
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs, Thresholds
-from crankwatch.sinks.table import Table, shard_of
+from crankwatch.sinks.table import Table, period_of
 from crankwatch.sources.tables import timed
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate
 
@@ -58,17 +58,18 @@ class AlertBursts(StreamJob):
     """Bundles an engine's alerts that are at most ten minutes apart into one row of ``bursts``.
 
     Bursts are filed by the day they end. New alerts can only extend or join bursts that end shortly before
-    them or later, so earlier days are never read.
+    them or later, so earlier days are never read, and only partitions with a burst near them are rewritten.
     """
 
     def __init__(self, spark: SparkSession, output: str, specs: Specs = DEFAULT_SPECS):
         super().__init__(spark, output, specs)
-        self.seen = Journal(spark, f"{output}/seen", "reading_id bigint, day date")
+        self.seen = Journal(spark, f"{output}/seen")
         self.bursts = Table(
             spark,
             f"{output}/bursts",
             "engine_id string, start_ts timestamp, end_ts timestamp, alerts bigint, min_health_score double, "
             "batch_id bigint, end_day date",
+            shard_by=ENGINE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -83,9 +84,6 @@ class AlertBursts(StreamJob):
         return self.bursts.read().drop("batch_id", "end_day")
 
     def _extend(self, alerts: DataFrame, batch_id: int) -> None:
-        first_day = alerts.selectExpr(f"string({utc_date(shifted('min(ts)', -BURST_GAP))})").first()[0]
-        if first_day is None:
-            return
         # Alerts within one gap-long period always belong together, which leaves 144 rows per engine and day.
         pieces = aggregate(
             alerts,
@@ -105,7 +103,20 @@ class AlertBursts(StreamJob):
             return _join_close_spans(pending.unionByName(stored.drop("end_day")))
 
         self.bursts.recover()
-        self.bursts.rewrite({day for day in self.bursts.partitions() if day >= first_day}, combine)
+        self.bursts.rewrite(self._partitions_near(alerts) if self.bursts.periods() else set(), combine)
+
+    def _partitions_near(self, alerts: DataFrame) -> set[str]:
+        """The partitions with a burst that reaches into the stretch of a day's new alerts of its engine."""
+        reach = aggregate(
+            alerts,
+            ["engine_id", "day"],
+            f"{shifted('min(ts)', -BURST_GAP)} AS earliest",
+            f"{shifted('max(ts)', BURST_GAP)} AS latest",
+        )
+        first = self.bursts.partitions_of(reach.selectExpr("engine_id", f"{utc_date('earliest')} AS end_day"))
+        days = [day for day in self.bursts.periods() if first and day >= period_of(min(first))]
+        later = self.bursts.read(self.bursts.same_shards(first, days))
+        return self.bursts.partitions_of(later.join(reach, "engine_id").where("start_ts <= latest AND end_ts >= earliest"))
 
 
 def _join_close_spans(spans: DataFrame) -> DataFrame:
@@ -138,7 +149,9 @@ class EngineState(StreamJob):
             spark,
             f"{output}/engine_state",
             "engine_id string, latest struct<ts: timestamp, reading_id: bigint, health_score: double>, "
-            "last_alert_ts timestamp, batch_id bigint, shard int",
+            "last_alert_ts timestamp, batch_id bigint",
+            shard_by=ENGINE,
+            by_period=False,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -151,7 +164,7 @@ class EngineState(StreamJob):
             ENGINE,
             "max(struct(ts, reading_id, health_score)) AS latest",
             f"max(if({IS_ALERT}, ts, NULL)) AS last_alert_ts",
-        ).selectExpr("*", shard_of(ENGINE))
+        )
         newest = {name: f"greatest(old.{name}, new.{name})" for name in ("latest", "last_alert_ts")}
         accumulate(self.state, delta, batch_id, newest)
 

@@ -11,7 +11,7 @@ from crankwatch.functions.clock import utc_date
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import without_copies
 from crankwatch.session import cached
-from crankwatch.settings import DEFAULT_SPECS, Specs
+from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
 from crankwatch.sinks.table import Table
 from crankwatch.sources.folders import Folder
 
@@ -75,27 +75,32 @@ class StreamJob(ABC):
 
 
 class Journal:
-    """An append-only table with a folder per day and micro-batch; a replayed batch replaces its own folders.
+    """A table that each micro-batch adds files to; a replayed batch replaces its own rows.
 
-    The first column of ``schema`` identifies a source row and the last is its day. Rows that are checked
-    against the journal need those two columns, ``engine_id`` and ``ts``; those with the same id are copies.
+    The first column of ``schema`` identifies a source row, the last is its day, and one is ``engine_id``. Rows
+    that are checked against the journal need those three and ``ts``; those with the same id are copies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.table = Table(spark, path, f"{schema}, batch_id bigint", partition_depth=2)
-        self.id_column = self.table.columns[0]
+    def __init__(self, spark: SparkSession, path: str, schema: str = "reading_id bigint, engine_id string, day date"):
+        self.table = Table(spark, path, f"batch_id bigint, {schema}", shard_by=ENGINE)
+        self.id_column = self.table.columns[1]
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct ``rows`` whose id no earlier batch has stored. Only ids of their own days are read."""
+        """The distinct ``rows`` whose id no earlier batch has stored.
+
+        Only ids of their own days and shards are read, and those stay where they are unless the batch is large.
+        """
         distinct = without_copies(rows, order=["ts", self.id_column])
-        if not self.table.partitions():
+        self.table.recover()
+        if not self.table.periods():
             return distinct
-        earlier = self.table.read(self.table.partitions_of(rows)).where(f"batch_id < {batch_id}")
-        repeats = earlier.select(self.id_column).intersect(rows.select(self.id_column))
-        return Lookup(repeats, [self.id_column]).join(distinct, "left_anti")
+        key = [self.id_column]
+        earlier = self.table.read(self.table.partitions_of(rows)).where(f"batch_id < {batch_id}").select(*key)
+        repeats = Lookup(rows.select(*key).distinct(), key).join(earlier, "left_semi").distinct()
+        return Lookup(repeats, key).join(distinct, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.replace(rows.selectExpr("*", f"{batch_id}L AS batch_id"))
+        self.table.upsert(rows.selectExpr("*", f"{batch_id}L AS batch_id"), ["batch_id"])
 
     @contextmanager
     def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:

@@ -12,7 +12,7 @@ from crankwatch.jobs.metrics import READING_POINT_FIELDS
 from crankwatch.operators.frames import aggregate, each_sensor, stack_sensors
 from crankwatch.session import cached
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, SENSORS, Specs
-from crankwatch.sinks.table import Table, shard_of
+from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import timed
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate, sums
 
@@ -33,17 +33,16 @@ class RunningBaselines(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = Journal(spark, f"{output}/seen", "reading_id bigint, day date")
-        self.baselines = Table(
-            spark, f"{output}/running_baselines", f"engine_id string, sensor string, {_STORED_FIELDS}, shard int"
-        )
+        self.seen = Journal(spark, f"{output}/seen")
+        fields = f"engine_id string, sensor string, {_STORED_FIELDS}"
+        self.baselines = Table(spark, f"{output}/running_baselines", fields, shard_by=ENGINE, by_period=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_NORMAL).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.seen.first_deliveries(batch, batch_id) as fresh:
-            delta = _sensor_moments(fresh, list(ENGINE)).selectExpr("*", shard_of(ENGINE))
+            delta = _sensor_moments(fresh, list(ENGINE))
             accumulate(self.baselines, delta, batch_id, _MERGE_MOMENTS)
 
     def result(self) -> DataFrame:
@@ -59,11 +58,12 @@ class SlidingStats(StreamJob):
     def __init__(self, spark: SparkSession, output: str, length: str = "1 hour", slide: str = "15 minutes"):
         super().__init__(spark, output)
         self.window = f"window(ts, '{length}', '{slide}')"
-        self.seen = Journal(spark, f"{output}/seen", "reading_id bigint, day date")
+        self.seen = Journal(spark, f"{output}/seen")
         self.windows = Table(
             spark,
             f"{output}/sliding_stats",
             f"engine_id string, sensor string, window_start timestamp, {_STORED_FIELDS}, day date",
+            shard_by=ENGINE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -98,6 +98,7 @@ class MetricFeed(StreamJob):
             f"{output}/hourly_metrics",
             "engine_id string, metric_name string, hour_start timestamp, sample_count bigint, value_sum double, "
             "min_value double, max_value double, batch_id bigint, day date",
+            shard_by=ENGINE,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:

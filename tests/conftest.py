@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from crankwatch.session import CHECKPOINT_DIR, build_session
-from crankwatch.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from crankwatch.settings import BROADCAST_BYTES, ROWS_PER_TASK, TABLE_SHARDS
 from tests import fleet
 
 
@@ -40,13 +40,28 @@ def cramped_spark(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sharding_spark(spark) -> SparkSession:
+    """A session that divides new tables into shards, as that of a large cluster does."""
+    session = spark.newSession()
+    session.conf.set(TABLE_SHARDS, "3")
+    return session
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def larger_sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -28,3 +28,11 @@ def test_a_stream_of_a_missing_table_stops_with_a_plain_message(spark, tmp_path,
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     with pytest.raises(SystemExit, match="no such file or folder: .*engine_readings.parquet"):
         cli.main(["stream_running_baselines", str(tmp_path)])
+
+
+@pytest.mark.parametrize("options", [[], ["--output", ""]])
+@pytest.mark.parametrize("command", sorted(cli.STORING_COMMANDS))
+def test_storing_without_a_target_is_refused(command, options, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([command, "in", *options])
+    assert "--output" in capsys.readouterr().err.splitlines()[-1]

@@ -42,6 +42,21 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, tmp_pat
     assert not data_files(tmp_path / "_staged")
 
 
+def test_new_keys_are_added_beside_the_stored_files(spark, table, tmp_path):
+    before = data_files(tmp_path)
+    table.upsert(rows(spark, (4, "four", 0)), ["id"])
+    assert before.items() < data_files(tmp_path).items()
+    assert table.read(["0"]).count() == 3
+
+
+def test_a_table_keeps_the_number_of_shards_that_it_was_made_with(spark, sharding_spark, tmp_path):
+    for session, note in ((sharding_spark, "old"), (spark, "new")):
+        table = Table(session, str(tmp_path), "id int, note string", shard_by=["id"], by_period=False)
+        table.upsert(session.range(20).selectExpr("id", f"'{note}' AS note"), ["id"])
+    assert table.partitions() == {"0", "1", "2"}
+    assert sorted(table.read().collect()) == [(number, "new") for number in range(20)]
+
+
 def test_a_rewrite_can_empty_a_partition(table):
     table.rewrite({"0"}, lambda stored: stored.where("id > 2"))
     assert table.read().collect() == [(3, None, 1)]
@@ -97,6 +112,19 @@ def test_named_loads_share_a_day_and_each_replaces_only_itself(spark, tmp_path):
     assert sorted(lake.read().select("reading_id", "load").collect()) == [(1, "first watch"), (3, "second watch")]
 
 
+@pytest.mark.parametrize("order", ["archive first second first", "second first archive grown"])
+def test_an_archive_and_several_loads_share_one_root(spark, tmp_path, order):
+    loads = {"first": [1, 1, 2], "second": [3], "grown": [1, 1, 2, 3]}
+    for step in order.split():
+        if step == "archive":
+            archive.archive_latest_runs(with_health(frame(spark, [reading(9)])), str(tmp_path))
+        else:
+            lake = archive.store_raw_readings(frame(spark, list(map(reading, loads[step]))), str(tmp_path))
+    assert sorted(row.reading_id for row in lake.read().collect()) == [1, 1, 2, 3]
+    archived = archive.archived_readings(spark, str(tmp_path)).read()
+    assert archived.select("reading_id", "health_score").collect() == [(9, 100)]
+
+
 def test_files_that_the_library_did_not_write_are_never_overwritten(spark, tmp_path):
     foreign = tmp_path / "engine-data/year=2026/month=03/day=01/upload.csv"
     foreign.parent.mkdir(parents=True)

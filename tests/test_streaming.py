@@ -1,7 +1,9 @@
 """Streams give the batch answer despite late rows, redeliveries, restarts and replayed micro-batches."""
 
+import os
 import random
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +11,12 @@ import pytest
 
 from crankwatch.plans.catalog import QUERIES, expected_sql
 from crankwatch.plans.live import LIVE_FROM
+from crankwatch.sinks import table as tables
 from crankwatch.sources.tables import stream_readings
-from crankwatch.streaming.alarms import HealthAlarm, LiveAlarm, MetricAlarm
+from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts
 from crankwatch.streaming.ingest import ReadingIngest
+from crankwatch.streaming.paging import LiveAlarm
 from tests import fleet
 from tests.compare import assert_same_rows, data_files, run_sql, to_frame
 from tests.fleet import FAULTS, START, frame, reading
@@ -45,7 +49,9 @@ def forget_last_commit(output: Path) -> None:
 
 
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, spark, tmp_path, alongside):
+def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, sharding_spark, tmp_path, alongside):
+    spark = sharding_spark
+
     def run(name: str) -> None:
         table, output = FEEDS[name], tmp_path / name / "output"
         rows, rng = fleet.awkward_tables()[table], random.Random(5)
@@ -60,6 +66,8 @@ def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, spark, tmp_p
         QUERIES[name](spark, data_dir, str(output))
         forget_last_commit(output)
         deliver(data_dir, table, "third", deliveries[2])
+        month_ago = time.time() - 30 * DAY * 60
+        os.utime(f"{data_dir}/{table}.parquet/third.parquet", (month_ago, month_ago))
         assert_same_rows(QUERIES[name](spark, data_dir, str(output)), run_sql(data_dir, expected_sql()[name]))
 
     alongside(run)
@@ -155,3 +163,47 @@ def test_the_live_alarm_waits_for_the_watermark_and_never_revises(spark, tmp_pat
     finally:
         query.stop()
     assert seen == [[], [51.0], [51.0]]
+
+
+def test_a_clock_that_runs_ahead_closes_no_other_engines_windows(spark, tmp_path):
+    job = LiveAlarm(spark, str(tmp_path))
+    assert feed(job, 0, [reading(900, 120, engine_id="B", received_at=START)]).empty
+    assert len(feed(job, 1, [reading(minute, **FAULTS) for minute in range(55)])) == 8
+    stragglers = [reading(901, 3, received_at=fleet.at(66)), reading(902, 66, ts=None), reading(3, **FAULTS)]
+    for _ in range(2):
+        windows = feed(job, 2, [reading(66, engine_id="B"), *stragglers])
+        assert sorted(minutes(windows.window_start)) == list(range(0, 55, 5))
+    set_aside = job.set_aside.read().select("reading_id", "reason")
+    assert sorted(set_aside.collect()) == [(900, "clock_ahead"), (901, "too_late"), (902, "no_time")]
+
+
+@pytest.mark.parametrize("job_class", [HealthAlarm, AlertBursts])
+def test_a_late_row_rewrites_only_its_own_day_and_shard(job_class, sharding_spark, tmp_path, alongside):
+    def run(job_class) -> None:
+        output = tmp_path / job_class.__name__
+        job = job_class(sharding_spark, str(output))
+        history = [(engine, day * DAY + 600) for engine in "ABCDEF" for day in range(4)]
+        feed(job, 0, [reading(n, minute, engine_id=engine, **FAULTS) for n, (engine, minute) in enumerate(history)])
+        before = data_files(output)
+        feed(job, 1, [reading(100, DAY + 601, **FAULTS)])
+        rewritten = {Path(name).parent for name in before.keys() - data_files(output).keys()}
+        assert len({folder.name for folder in rewritten}) == 1
+        assert {folder.parent.name.partition("day=")[2] for folder in rewritten} - {""} == {"2026-03-02"}
+
+    alongside(run)
+
+
+def test_an_alarm_is_remembered_over_months_of_rest(spark, tmp_path):
+    job = HealthAlarm(spark, str(tmp_path))
+    feed(job, 0, [reading(0, **FAULTS), *(reading(days * DAY, engine_id="B") for days in (35, 65, 95))])
+    changes = feed(job, 1, [reading(96 * DAY)]).sort_values("window_start")
+    assert list(changes.new_state) == ["ALARM", "OK"]
+
+
+def test_a_journal_is_compacted_and_still_knows_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_AFTER_WRITES", 3)
+    job = ReadingIngest(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 3, 3):
+        stored = feed(job, batch_id, [reading(0), reading(batch_id)])
+    assert sorted(stored.reading_id) == [0, 1, 2, 3]
+    assert len(data_files(tmp_path / "readings")) == 2

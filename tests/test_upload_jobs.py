@@ -10,7 +10,7 @@ from crankwatch.jobs.monitoring import monitor_csv_folder
 from crankwatch.jobs.uploads import ProcessedFiles, process_notices
 from crankwatch.sources.tables import read_table
 from crankwatch.streaming.ingest import process_csv_folder
-from tests.compare import view
+from tests.compare import data_files, view
 from tests.fleet import frame, notice, upload
 
 KEY = "engine-data/year=2026/month=03/day=01/it's 100% (año).csv"
@@ -90,6 +90,15 @@ def test_only_a_newer_version_replaces_a_files_output(spark, tmp_path):
     assert store.manifest.read().select("upload_id", "outcome").collect() == [(7, "failed")]
 
 
+def test_a_new_file_leaves_the_stored_lines_untouched(spark, tmp_path):
+    store = ProcessedFiles(spark, str(tmp_path))
+    store.add(uploads(spark, upload(1, "rpm\n91\n")))
+    before = data_files(tmp_path)
+    store.add(uploads(spark, upload(2, "rpm\n92\n")))
+    assert before.items() < data_files(tmp_path).items()
+    assert sorted(line.rpm for line in store.lines.read().collect()) == [91, 92]
+
+
 def test_output_may_not_go_where_inputs_arrive(spark, tmp_path):
     with pytest.raises(ValueError, match="output prefix"):
         ProcessedFiles(spark, str(tmp_path), output_prefix="engine-data/done")
