@@ -31,25 +31,25 @@ _MIN_HOURS = 6
 _STANDARD_ERRORS = 2
 _STDS_BETWEEN_QUARTILES = 1.349
 
+# Student's t for a chance of about one in a thousand, as six signs are tried for every engine.
+_SIGNIFICANT_T = "sqrt(greatest(size - 3, 1) * expm1(9.5 / greatest(size - 3.5, 1)))"
+
 
 def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max_fault_rate: float = 0.25) -> DataFrame:
     """Per engine: the sign that reaches its limit first, the hours until then, and a pessimistic bound.
 
-    An engine's own wear rate is blended with the fleet's according to how well each is known, so that engines
-    with little history get an estimate too. It moves by one standard error at most, so that a sound fleet
-    cannot hide one engine that clearly wears. ``remaining_hours`` is null if nothing is wearing.
+    Only a sign that is past its limit, or whose drift the engine's own history shows beyond doubt, sets
+    ``remaining_hours``. Otherwise that is null, and ``trend`` says ``not_significant`` or ``too_little_history``
+    instead of ``wearing`` or ``worn_out``. The bound ``remaining_hours_low`` heeds every sign with enough history.
     """
-    trends = materialize(_sign_trends(_operating_hours(readings, specs), specs, max_fault_rate))
-    level = "(mean_level + coalesce(wear_rate, 0D) * (operating_hours - mean_clock))"
 
     def hours_left(speed: str) -> str:
-        room = f"direction * (worn_level - {level})"
-        return f"CASE WHEN {room} <= 0 THEN 0D WHEN {speed} > 0 THEN {room} / ({speed}) END"
+        room = "direction * (worn_level - current_level)"
+        return f"CASE WHEN rate IS NULL THEN NULL WHEN {room} <= 0 THEN 0D WHEN {speed} > 0 THEN {room} / ({speed}) END"
 
-    projected = _with_blended_rate(trends).selectExpr(
+    projected = wear_rates(readings, specs, max_fault_rate).selectExpr(
         "*",
-        f"{level} AS current_level",
-        f"{hours_left('direction * wear_rate')} AS hours",
+        f"{hours_left('if(is_significant, direction * wear_rate, 0D)')} AS hours",
         f"{hours_left(f'direction * wear_rate + {_STANDARD_ERRORS} * rate_error')} AS earliest",
     )
     return aggregate(
@@ -57,6 +57,8 @@ def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max
         ENGINE,
         "max(operating_hours) AS operating_hours",
         "max(mean_level) FILTER (WHERE sign = 'fault_rate') AS fault_rate",
+        "CASE WHEN count(rate) = 0 THEN 'too_little_history' WHEN min(hours) = 0 THEN 'worn_out' "
+        "WHEN min(hours) > 0 THEN 'wearing' ELSE 'not_significant' END AS trend",
         "min(struct(hours, sign, current_level, wear_rate)) FILTER (WHERE hours IS NOT NULL) AS soonest",
         "min(earliest) AS remaining_hours_low",
     ).selectExpr(
@@ -69,6 +71,20 @@ def remaining_useful_life(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max
     )
 
 
+def wear_rates(readings: DataFrame, specs: Specs = DEFAULT_SPECS, max_fault_rate: float = 0.25) -> DataFrame:
+    """Per engine and sign: its ``current_level`` at ``mean_load``, its ``wear_rate``, and ``is_significant``.
+
+    An engine's own rate is blended with the fleet's according to how well each is known. It moves by one standard
+    error at most, so that a sound fleet cannot hide one engine that clearly wears.
+    """
+    trends = materialize(_sign_trends(_operating_hours(readings, specs), specs, max_fault_rate))
+    return _with_blended_rate(trends).selectExpr(
+        "*",
+        f"coalesce(direction * rate > {_SIGNIFICANT_T} * sqrt(rate_variance), false) AS is_significant",
+        "mean_level + if(is_significant, wear_rate, 0D) * (operating_hours - mean_clock) AS current_level",
+    )
+
+
 def _operating_hours(readings: DataFrame, specs: Specs) -> DataFrame:
     """Per engine and clock hour: sensor means, fault rate, and the operating time so far."""
     plausible = [
@@ -114,6 +130,7 @@ def _sign_trends(hours: DataFrame, specs: Specs, max_fault_rate: float) -> DataF
         "count(level) AS size",
         "avg(level) AS mean_level",
         "avg(clock) AS mean_clock",
+        "avg(load) AS mean_load",
         f"{apart_from_load('clock', 'clock')} AS sxx",
         f"{apart_from_load('clock', 'level')} AS sxy",
         f"{apart_from_load('level', 'level')} AS syy",

@@ -3,9 +3,11 @@
 An hour of an engine is described, for each sensor, by the shape of its twelve five-minute means and by how
 much it moves within those minutes, both in units of the engine's own spread. Principal components of the
 fault-free hours capture what sensors normally do together, such as following the load. A sensor that ramps
-alone, oscillates or freezes leaves a large remainder although each of its values is ordinary.
+alone, oscillates or freezes leaves a large remainder although each of its values is ordinary. A partial hour
+is judged on the slots that it has, against a limit that is as much wider as its score is less certain.
 """
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,10 +22,10 @@ from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_THRESHOLDS, SENSORS
 from crankwatch.sources.tables import timed
+from crankwatch.staging import stage
 
 _SLOT = 5 * MINUTE
 _SLOTS = HOUR // _SLOT
-_MIN_SLOTS = 10
 _GLITCH_Z = 6.0
 _LEAST_VARIANCE = 0.01
 
@@ -36,9 +38,12 @@ _IS_TRAINING = f"faults = 0 AND {_IS_ORDINARY} AND least_movement > {double(_MOV
 
 
 def hourly_patterns(readings: DataFrame) -> DataFrame:
-    """One row per engine and nearly complete hour: ``pattern``, readings, faults, greatest z and least movement."""
+    """One row per engine and hour: ``pattern``, readings, faults, greatest z and least movement.
+
+    ``coverage`` is the share of a full hour's pattern that its readings determine.
+    """
     columns = ["reading_id", "engine_id", "ts", "fault_injected", *SENSORS]
-    distinct = materialize(without_copies(timed(readings).selectExpr(*columns)))
+    distinct = stage(without_copies(timed(readings).selectExpr(*columns)))
     zscored = Baselines.fit(distinct, normal="fault_injected IS NOT TRUE").with_zscores(distinct)
     z = clamp("<s>_z", -_GLITCH_Z, _GLITCH_Z)
     slot = f"pmod(unix_micros(ts), {HOUR}L) DIV {_SLOT}"
@@ -50,6 +55,7 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         f"max({largest_size(each_sensor('<s>_z'))}) AS peak",
         *each_sensor(f"avg({z}) AS <s>", f"stddev_samp({z}) AS <s>_movement"),
     )
+    known_terms = each_sensor("greatest(count(<s>) - 1, 0) + int(count(<s>_movement) > 0)")
     hours = aggregate(
         slots,
         ["hour_start", "engine_id"],
@@ -58,7 +64,8 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         "max(peak) AS peak_zscore",
         f"map_from_entries(collect_list(struct(slot, struct({', '.join(SENSORS)})))) AS slots",
         *each_sensor("avg(<s>) AS <s>_level", "avg(<s>_movement) AS <s>_movement"),
-    ).where(f"size(slots) >= {_MIN_SLOTS}")
+        f"({' + '.join(known_terms)}) / {_SLOTS * len(SENSORS)} AS coverage",
+    )
     parts = each_sensor(
         f"transform(sequence(0L, {_SLOTS - 1}L), slot -> coalesce(try_element_at(slots, slot).<s> - <s>_level, 0D))",
         f"array(ln({double(_MOVEMENT_FLOOR)} + coalesce(<s>_movement, {double(_USUAL_MOVEMENT)})))",
@@ -68,6 +75,7 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         "hour_start",
         "readings",
         "faults",
+        "coverage",
         "peak_zscore",
         f"least({', '.join(each_sensor('<s>_movement'))}) AS least_movement",
         f"concat({', '.join(parts)}) AS pattern",
@@ -75,9 +83,13 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
 
 
 def fit_patterns(patterns: DataFrame, components: int = _SLOTS - 1) -> PipelineModel | None:
-    """The autoencoder of the hours without faults, critical values or frozen sensors; ``None`` if too few."""
+    """The autoencoder of the hours without faults, critical values or frozen sensors.
+
+    Each component needs two such hours, so few hours give fewer components, and under three give ``None``.
+    """
     training = patterns.where(_IS_TRAINING)
-    if training.count() <= 2 * components:
+    components = min(components, (training.count() - 1) // 2)
+    if components < 1:
         return None
     scaler = StandardScaler(inputCol="pattern", outputCol="scaled", withMean=True)
     return Pipeline(stages=[scaler, PCA(k=components, inputCol="scaled", outputCol="code")]).fit(training)
@@ -90,18 +102,19 @@ def _surprise(model: PipelineModel) -> str:
     """
     scaler, pca = model.stages
     dimensions = max(1, scaler.std.numNonzeros())
-    variances = pca.explainedVariance.toArray() * dimensions
+    variances = np.nan_to_num(pca.explainedVariance.toArray()) * dimensions
     noise = max(_LEAST_VARIANCE, (dimensions - variances.sum()) / (len(scaler.std) - len(variances)))
     energy = "aggregate({}, 0D, (total, x) -> total + x * x)"
     remainder = f"abs({energy.format('scaled')} - {energy.format('code')}) / {double(noise)}"
     code = (f"pow(code[{i}], 2) / {double(max(noise, variance))}" for i, variance in enumerate(variances))
-    return f"({' + '.join([remainder, *code])}) / {dimensions}"
+    return f"({' + '.join([remainder, *code])}) / nullif({dimensions} * coverage, 0D)"
 
 
-def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: float = 3.0) -> DataFrame:
+def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: float = 1.5) -> DataFrame:
     """Every hour with its ``pattern_score``, and ``is_unusual`` where that is high but no value is critical.
 
     High means above ``score_limit``: ``fence`` interquartile ranges over the training hours' upper quartile.
+    An hour that cannot be judged has a null ``is_unusual``, and ``not_judged`` says why.
     """
     if model is None:
         scored = patterns.selectExpr("*", "double(NULL) AS pattern_score")
@@ -109,10 +122,18 @@ def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: floa
         encoded = model.transform(patterns).withColumns({name: vector_to_array(name) for name in ("scaled", "code")})
         scored = encoded.selectExpr(*patterns.columns, f"{_surprise(model)} AS pattern_score")
     scored = materialize(scored.drop("pattern"))
-    quartiles = "percentile_approx(pattern_score, array(0.25, 0.75))"
-    limit = scored.where(_IS_TRAINING).selectExpr(
+    # A score is a mean of squares, so its logarithm scatters with the inverse root of the number of its terms.
+    excess = f"ln(greatest(pattern_score, {double(_LEAST_VARIANCE)})) * sqrt(coverage)"
+    quartiles = f"percentile_approx({excess}, array(0.25, 0.75))"
+    limit = scored.where(f"{_IS_TRAINING} AND pattern_score IS NOT NULL").selectExpr(
         f"{quartiles}[1] + {double(fence)} * ({quartiles}[1] - {quartiles}[0])"
     )
-    return scored.withColumn("score_limit", limit.scalar()).selectExpr(
-        "*", f"coalesce(pattern_score > score_limit AND {_IS_ORDINARY}, false) AS is_unusual"
+    return (
+        scored.withColumn("excess_limit", limit.scalar())
+        .selectExpr(*scored.columns, "exp(try_divide(excess_limit, sqrt(coverage))) AS score_limit")
+        .selectExpr(
+            "*",
+            f"if(pattern_score IS NULL, NULL, pattern_score > score_limit AND {_IS_ORDINARY}) AS is_unusual",
+            "CASE WHEN coverage = 0 THEN 'too_few_values' WHEN pattern_score IS NULL THEN 'no_model' END AS not_judged",
+        )
     )

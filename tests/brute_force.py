@@ -266,10 +266,13 @@ def sequence_pattern_anomalies(result, data_dir):
         data_dir,
         "SELECT engine_id, date_trunc('hour', ts) AS hour_start, count(*) AS readings, "
         "count(*) FILTER (fault_injected) AS faults FROM readings WHERE first_copy AND ts IS NOT NULL "
-        "GROUP BY 1, 2 HAVING count(DISTINCT minute(ts) // 5) >= 10",
+        "GROUP BY 1, 2",
     )
     assert_same_rows(result[hours.columns], hours)
-    assert (result.is_unusual == (result.pattern_score > result.score_limit) & (result.peak_zscore < 3)).all()
+    assert (result.is_unusual.isna() == result.not_judged.notna()).all()
+    judged = result[result.not_judged.isna()]
+    assert judged.pattern_score.notna().all()
+    assert (judged.is_unusual == (judged.pattern_score > judged.score_limit) & (judged.peak_zscore < 3)).all()
 
 
 @check
@@ -281,5 +284,6 @@ def remaining_useful_life(result, data_dir):
     )
     assert_same_rows(result[engines.columns], engines)
     estimated = result.dropna(subset="remaining_hours")
+    assert (result.remaining_hours.notna() == result.trend.isin(["wearing", "worn_out"])).all()
     assert estimated.limiting_factor.notna().all()
     assert estimated.remaining_hours_low.between(0, estimated.remaining_hours).all()

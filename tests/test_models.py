@@ -13,13 +13,14 @@ from crankwatch.models import early_warning, faults, sequences
 from crankwatch.models.logistic import Scorecard
 from crankwatch.models.outliers import OutlierModel
 from crankwatch.models.regimes import operating_regimes
-from crankwatch.models.remaining_life import remaining_useful_life
+from crankwatch.models.remaining_life import remaining_useful_life, wear_rates
+from crankwatch.models.robust_trends import robust_trends
 from crankwatch.operators.frames import with_columns
 from crankwatch.plans.learning import EVALUATE_FROM
 from crankwatch.sources.tables import read_readings
 from tests import brute_force
 from tests.compare import assert_same_rows, to_frame, view
-from tests.fleet import START, at, frame, noisy_values, reading
+from tests.fleet import FAULTS, START, at, frame, noisy_values, reading
 
 IS_LATER = f"ts >= {instant(EVALUATE_FROM)}"
 
@@ -111,7 +112,7 @@ def test_the_sample_fleets_frozen_hours_are_flagged_and_few_others(readings, lar
         "GROUP BY ALL",
     )
     hours = to_frame(training.find_unusual_hours(readings, str(tmp_path))).merge(frozen).query("peak_zscore < 3")
-    flagged_share = hours.groupby("is_frozen").is_unusual.mean()
+    flagged_share = hours.astype({"is_unusual": float}).groupby("is_frozen").is_unusual.mean()
     assert flagged_share[True] >= 0.9
     assert flagged_share[False] <= 0.05
 
@@ -134,5 +135,36 @@ def test_remaining_life_predicts_when_planted_wear_reaches_its_limit(spark):
         sensor, _, life_hours = wear[engine]
         assert life.limiting_factor[engine] == sensor
         assert life.remaining_hours[engine] == pytest.approx(max(0, life_hours - 100), rel=0.2)
-    assert (life.filter(like="sound", axis=0).remaining_hours > 1000).all()
-    assert life.remaining_hours["new"] > 0
+    sound = life.filter(like="sound", axis=0)
+    assert (sound.trend == "not_significant").all() and (sound.remaining_hours_low > 1000).all()
+    assert list(life.trend[["fast", "worn out", "new"]]) == ["wearing", "worn_out", "too_little_history"]
+
+
+def test_wear_fitted_on_early_weeks_beats_a_forecast_without_drift(spark, samples):
+    fleet, is_early = read_readings(spark, str(samples / "sf0.1")), f"ts < {instant(at(24 * 60))}"
+    early, later = (to_frame(wear_rates(fleet.where(weeks))) for weeks in (is_early, f"NOT {is_early}"))
+    signs = early.merge(later, on=["engine_id", "sign"], suffixes=("", "_later"))
+    signs = signs[signs.is_significant & signs.rate_later.notna()]
+    forecast = signs.current_level + signs.wear_rate * signs.mean_clock_later
+    errors = (forecast - signs.mean_level_later).abs()
+    assert len(signs) >= 20
+    for unmoved in (signs.mean_level, signs.current_level):
+        assert (errors < (unmoved - signs.mean_level_later).abs()).mean() > 0.65
+
+
+def test_robust_trends_do_not_depend_on_whether_an_engine_fits_in_a_task(spark, cramped_spark):
+    rows = steady_engine(random.Random(3), "A", range(0, 4000, 40))
+    for row in rows[::7]:
+        row.update(FAULTS)
+    assert_same_rows(*(robust_trends(frame(session, rows)) for session in (spark, cramped_spark)))
+    for session in (spark, cramped_spark):
+        with pytest.raises(Exception, match="had not settled after 1 steps"):
+            robust_trends(frame(session, rows), max_steps=1).collect()
+
+
+@pytest.mark.parametrize(("hours", "reason"), [(2, "no_model"), (8, None)])
+def test_partial_hours_are_scored_and_those_that_cannot_be_say_why(spark, tmp_path, hours, reason):
+    rows = steady_engine(random.Random(1), "A", [*range((hours - 1) * 60 + 20), 6000])
+    judged = sorted(training.find_unusual_hours(frame(spark, rows), str(tmp_path)).collect())
+    assert [hour.not_judged for hour in judged] == [reason] * hours + ["too_few_values"]
+    assert [hour.is_unusual is None for hour in judged] == [bool(reason)] * hours + [True]
