@@ -35,21 +35,27 @@ def reading_metrics(scored: DataFrame) -> DataFrame:
 
 def session_metrics(scored: DataFrame) -> DataFrame:
     """Each run's closing points: mean and lowest score, recorded faults and the sensors of its last reading."""
+    return closing_points(aggregate(timed(scored), ["run_id", "engine_id"], f"{closing_figures(scored)} AS closing"))
+
+
+def closing_figures(scored: DataFrame) -> str:
+    """Aggregate: a struct of what a run's closing points report."""
     sensors = [sensor for sensor in SENSOR_METRICS if sensor in scored.columns]
     label = "fault_injected" if "fault_injected" in scored.columns else "false"
-    runs = aggregate(
-        timed(scored),
-        ["run_id", "engine_id"],
-        f"{mean_score()} AS mean",
-        "min(health_score) AS lowest",
-        f"double(count_if({label})) AS faults",
-        f"max(struct({', '.join([*READING_ORDER, *sensors])})) AS last",
+    return (
+        f"struct({mean_score()} AS mean, min(health_score) AS lowest, double(count_if({label})) AS faults, "
+        f"max(struct({', '.join([*READING_ORDER, *sensors])})) AS last)"
     )
+
+
+def closing_points(runs: DataFrame) -> DataFrame:
+    """The points of runs that have their ``closing_figures`` in the column ``closing``."""
+    sensors = runs.select("closing.last.*").drop(*READING_ORDER).columns
     points = [
-        [repr(HEALTH_METRIC), "mean", _NO_UNIT],
-        [repr(f"{HEALTH_METRIC}Min"), "lowest", _NO_UNIT],
-        ["'AnomalyCount'", "faults", "'Count'"],
-        *([repr(f"{SENSOR_METRICS[sensor]}Last"), f"last.{sensor}", _NO_UNIT] for sensor in sensors),
+        [repr(HEALTH_METRIC), "closing.mean", _NO_UNIT],
+        [repr(f"{HEALTH_METRIC}Min"), "closing.lowest", _NO_UNIT],
+        ["'AnomalyCount'", "closing.faults", "'Count'"],
+        *([repr(f"{SENSOR_METRICS[sensor]}Last"), f"closing.last.{sensor}", _NO_UNIT] for sensor in sensors),
     ]
     return runs.selectExpr(*RUN, stack(points, _POINT_COLUMNS)).where("metric_value IS NOT NULL")
 

@@ -1,32 +1,41 @@
 """Getting readings in: loading uploaded CSV files, and inspecting a table before it is used."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from crankwatch.analysis import profiling
-from crankwatch.session import materialize, run_together
+from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
 from crankwatch.sinks.files import save_output
 from crankwatch.sources.tables import check_columns, clean_sensors
 from crankwatch.sources.uploads import IS_CSV, parse_lines, read_upload_folder
+from crankwatch.staging import Scratch
 
 log = logging.getLogger(__name__)
 
 NULLABLE_COLUMNS = ("ts", *SENSORS, "fault_injected")
 
 
-def warn_of_nulls(readings: DataFrame) -> None:
-    """Log how many nulls each column has. They are left as they are."""
-    counts = readings.selectExpr(*(f"count_if({name} IS NULL) AS {name}" for name in NULLABLE_COLUMNS)).first()
-    found = [f"{name}: {count}" for name, count in counts.asDict().items() if count]
+@contextmanager
+def warning_of_nulls(readings: DataFrame) -> Iterator[DataFrame]:
+    """Count each column's nulls in the pass that the ``with`` block makes, then log them. They stay as they are."""
+    counts = Observation()
+    yield readings.observe(counts, *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in NULLABLE_COLUMNS))
+    found = [f"{name}: {count}" for name, count in counts.get.items() if count]
     if found:
         log.warning("the readings hold null values (%s)", ", ".join(found))
 
 
-def good_lines(uploads: DataFrame, output: str) -> DataFrame:
-    """Parse the uploaded CSV files once, write their bad lines with a reason to ``quarantine``, and return the rest."""
-    lines = materialize(parse_lines(uploads.where(IS_CSV)))
+def good_lines(uploads: DataFrame, output: str, scratch: Scratch) -> DataFrame:
+    """Parse the uploaded CSV files once, write their bad lines with a reason to ``quarantine``, and return the rest.
+
+    Each has a ``line_id`` that no other line of this load has, and that rises within its file.
+    """
+    lines = scratch.stage(parse_lines(uploads.where(IS_CSV)).selectExpr("*", "monotonically_increasing_id() AS line_id"))
     bad = lines.where("reason IS NOT NULL").selectExpr("upload_id", "object_key", "line_no", "reason", "line_text")
     save_output(bad.hint("rebalance"), output, "quarantine")
     return lines.where("reason IS NULL")
@@ -34,10 +43,10 @@ def good_lines(uploads: DataFrame, output: str) -> DataFrame:
 
 def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Load the uploaded CSV files into ``readings``, in time order within each engine, and quarantine bad lines."""
-    lines = good_lines(uploads, output)
-    warn_of_nulls(lines)
-    in_order = lines.orderBy("engine_id", "ts", "upload_id", "line_no")
-    return save_output(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS), output, "readings")
+    with Scratch(uploads.sparkSession) as scratch:
+        in_order = good_lines(uploads, output, scratch).orderBy("engine_id", "ts", "upload_id", "line_no")
+        with warning_of_nulls(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS)) as readings:
+            return save_output(readings, output, "readings")
 
 
 def load_csv_folder(spark: SparkSession, path: str, engine_id: str, output: str) -> DataFrame:

@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from crankwatch.analysis.anomalies import anomaly_columns, values_reaching
 from crankwatch.analysis.baselines import OpeningBaselines
 from crankwatch.analysis.health_summaries import score_figures
-from crankwatch.analysis.scoring import with_health, with_health_of_fitted_sensors
-from crankwatch.jobs.loading import good_lines, warn_of_nulls
-from crankwatch.jobs.metrics import publish_session_metrics
+from crankwatch.analysis.metrics import closing_figures, closing_points
+from crankwatch.analysis.scoring import with_health
+from crankwatch.jobs.loading import good_lines, warning_of_nulls
+from crankwatch.jobs.metrics import PUBLISHED_AT
 from crankwatch.operators.frames import aggregate, each_sensor
-from crankwatch.session import materialize, run_together
+from crankwatch.operators.lookup import Lookup
+from crankwatch.session import cached, run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, RUN, Specs, Thresholds
 from crankwatch.sinks.files import save_output
 from crankwatch.sources.folders import Folder
-from crankwatch.sources.tables import check_columns, clean_sensors, timed
-from crankwatch.sources.uploads import as_readings, read_upload_folder
+from crankwatch.sources.tables import check_columns, clean_sensors
+from crankwatch.sources.uploads import as_readings, has_column, read_upload_folder
+from crankwatch.staging import Scratch
 
-# A short file's baseline has so few values that z is often exactly 2 or 3. Rounding error must not lose those.
-_FILE_THRESHOLDS = Thresholds(DEFAULT_THRESHOLDS.warning - 5e-10, DEFAULT_THRESHOLDS.critical - 5e-10)
+# A short run's baseline has so few values that z is often exactly 2 or 3. Rounding error must not lose those.
+_TIE_TOLERANCE = 5e-10
 
 
 def enriched_export(analysed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -40,41 +43,69 @@ def run_monitoring(
     """Analyse every run against its own opening, and return one row of results per run.
 
     Outputs: ``raw`` and ``enriched`` readings as CSV, the ``untimed`` readings that were set aside, the
-    ``results``, and ``session_metrics`` if ``publish_metrics``. The analysis starts from the raw CSV, loaded
-    with the declared schema, so the results can always be reproduced from what was stored. ``score`` adds the
-    health columns.
+    ``results``, and ``session_metrics`` if ``publish_metrics``; otherwise those of an earlier run are withdrawn.
+    A run without a usable baseline, such as one without labels, has ``is_judged`` false: it has no anomalies
+    because none could be found. ``score`` adds the health columns.
+
+    The analysis starts from the raw CSV, loaded once with the declared schema, so the results can always be
+    reproduced from what was stored. Four passes follow: two for the baselines, the figures and the export.
     """
+    spark = readings.sparkSession
     check_columns(readings, "engine_readings")
-    loaded = materialize(clean_sensors(save_output(readings, output, "raw", "csv")))
-    scored = score(timed(loaded), specs)
-    analysed = OpeningBaselines(loaded, RUN).with_zscores(scored)
+    raw = clean_sensors(save_output(readings, output, "raw", "csv"))
+    thresholds = Thresholds(thresholds.warning - _TIE_TOLERANCE, thresholds.critical - _TIE_TOLERANCE)
+
+    with Scratch(spark) as scratch:
+        with warning_of_nulls(raw) as watched:
+            loaded = scratch.stage(watched.selectExpr("*", "ts IS NOT NULL AS is_timed"), partition_by=["is_timed"])
+        timed, untimed = (loaded.where(condition).drop("is_timed") for condition in ("is_timed", "NOT is_timed"))
+        analysed = OpeningBaselines(timed, RUN).with_zscores(score(timed, specs))
+        return run_together(
+            spark,
+            lambda: _save_figures(_run_figures(analysed, thresholds, publish_metrics), output, publish_metrics),
+            lambda: save_output(enriched_export(analysed, thresholds), output, "enriched", "csv"),
+            lambda: save_output(untimed.hint("rebalance"), output, "untimed", "csv"),
+        )[0]
+
+
+def _run_figures(analysed: DataFrame, thresholds: Thresholds, publish_metrics: bool) -> DataFrame:
     critical = values_reaching(analysed, thresholds.critical)
-    results = aggregate(
+    return aggregate(
         analysed,
-        RUN,
+        RUN[::-1],
         "count(*) AS total_readings",
         "count_if(fault_injected) AS faults_injected",
         f"sum({critical}) AS critical_anomalies",
         f"sum({values_reaching(analysed, thresholds.warning)}) - sum({critical}) AS warning_anomalies",
         *score_figures(),
-    )
-    steps = [
-        lambda: save_output(results, output, "results"),
-        lambda: save_output(enriched_export(analysed, thresholds), output, "enriched", "csv"),
-        lambda: save_output(loaded.where("ts IS NULL").hint("rebalance"), output, "untimed", "csv"),
-        lambda: warn_of_nulls(loaded),
-    ]
-    if publish_metrics:
-        steps.append(lambda: publish_session_metrics(scored, output))
-    return run_together(readings.sparkSession, *steps)[0]
+        f"any(coalesce({', '.join(each_sensor('<s>_z'))}) IS NOT NULL) AS is_judged",
+        f"if({publish_metrics}, {closing_figures(analysed)}, NULL) AS closing",
+    ).selectExpr(*RUN, f"* EXCEPT ({', '.join(RUN)})")
+
+
+def _save_figures(figures: DataFrame, output: str, publish_metrics: bool) -> DataFrame:
+    with cached(figures):
+        if publish_metrics or (Folder(figures.sparkSession, output) / "session_metrics").exists():
+            save_output(closing_points(figures).selectExpr("*", PUBLISHED_AT), output, "session_metrics")
+        return save_output(figures.drop("closing"), output, "results")
 
 
 def monitor_uploads(
     uploads: DataFrame, output: str, publish_metrics: bool = False, specs: Specs = DEFAULT_SPECS
 ) -> DataFrame:
-    """``run_monitoring`` on CSV files, each a run scored on the sensors it has. Bad lines go to ``quarantine``."""
-    readings = as_readings(good_lines(uploads, output))
-    return run_monitoring(readings, output, publish_metrics, specs, _FILE_THRESHOLDS, with_health_of_fitted_sensors)
+    """``run_monitoring`` on CSV files, each as one run. Bad lines go to ``quarantine``.
+
+    A file is scored on the sensors that its header names; one that is named but holds no value scores 0.
+    """
+    with Scratch(uploads.sparkSession) as scratch:
+        lines = good_lines(uploads, output, scratch)
+        headers = Lookup(lines.selectExpr("upload_id AS run_id", *each_sensor("<s>_at")).distinct(), ["run_id"])
+
+        def score_by_header(readings: DataFrame, specs: Specs) -> DataFrame:
+            scored = with_health(headers.join(readings), specs, has_column)
+            return scored.selectExpr(*readings.columns, "health_score", "health_status")
+
+        return run_monitoring(as_readings(lines), output, publish_metrics, specs, score=score_by_header)
 
 
 def monitor_csv_folder(

@@ -13,6 +13,7 @@ from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
 from crankwatch.sinks.files import claim, save_output
 from crankwatch.sources.folders import Folder
+from crankwatch.staging import stage
 
 
 def train_fault_classifier(
@@ -37,7 +38,7 @@ def train_early_warning(readings: DataFrame, split: datetime, output: str, specs
     """
     spark = readings.sparkSession
     lines = early_warning.fit_load_lines(readings.where(f"ts < {instant(split)}"), specs)
-    cases = materialize(early_warning.warning_cases(readings, lines, specs))
+    cases = stage(early_warning.warning_cases(readings, lines, specs))
     training = early_warning.settled_before(cases, split)
     model = early_warning.WarningModel.fit(training, lines)
     judged = model.with_risk(cases.where(f"ts >= {instant(split)}"))
@@ -57,7 +58,7 @@ def discover_regimes(readings: DataFrame, output: str, specs: Specs = DEFAULT_SP
 
 def rank_outliers(readings: DataFrame, output: str) -> DataFrame:
     """Learn what is unusual without labels, store that as ``model``, and score and flag every reading."""
-    values = materialize(readings.selectExpr("reading_id", "engine_id", *SENSORS).distinct())
+    values = stage(readings.selectExpr("reading_id", "engine_id", *SENSORS).distinct())
     model = OutlierModel.fit(values)
     save_output(model.table(readings.sparkSession), output, "model")
     return flag_highest(model.score(values))

@@ -23,9 +23,9 @@ from crankwatch.operators.frames import aggregate, each_sensor, over, small_tabl
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import without_copies
 from crankwatch.operators.trailing import with_trailing_moments
-from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs
 from crankwatch.sources.tables import timed
+from crankwatch.staging import stage
 
 HORIZON = 15 * MINUTE
 
@@ -70,7 +70,7 @@ def warning_cases(readings: DataFrame, lines: list[LoadLine], specs: Specs = DEF
 
     A fault is ahead if at least a quarter of the engine's readings within ``HORIZON`` are labelled as faults.
     """
-    rows = materialize(without_copies(_symptoms(readings, lines, specs)))
+    rows = stage(without_copies(_symptoms(readings, lines, specs)))
     calm = each_sensor("<s>_calm", sensors=SYMPTOMS)
     recent = with_trailing_moments(_against_own_level(rows), ENGINE, [*calm, "critical"], _RECENT, sized_on=rows)
     features = recent.selectExpr(

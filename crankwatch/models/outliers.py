@@ -12,8 +12,8 @@ from crankwatch.functions.zscores import largest_size, standardized
 from crankwatch.operators.frames import aggregate, each_sensor, filter_computed, small_table, with_columns
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.quantiles import row_at_percent
-from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs
+from crankwatch.staging import stage
 
 # The 99.9th percentile of chi-squared with six degrees of freedom.
 SQUARED_DISTANCE_LIMIT = 22.458
@@ -118,7 +118,7 @@ def _steady(single_row: DataFrame) -> dict[str, float]:
 
 def flag_highest(scored: DataFrame, percent: int = 3) -> DataFrame:
     """Mark the highest ``percent`` of scores among readings without copies; ties go to the lower id."""
-    rows = materialize(scored.selectExpr("reading_id", "engine_id", "outlier_score"))
+    rows = stage(scored.selectExpr("reading_id", "engine_id", "outlier_score"))
     keyed = rows.selectExpr("-outlier_score AS rank_key", "reading_id")
     last = row_at_percent(keyed, keyed.columns, "floor(-64 * log1p(-rank_key))", percent)
     is_outlier = "false"

@@ -9,8 +9,8 @@ from crankwatch.analysis.baselines import IS_NORMAL
 from crankwatch.functions.numeric import double
 from crankwatch.models.regression import LOAD_SENSOR
 from crankwatch.operators.frames import aggregate, each_sensor, small_table
-from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
+from crankwatch.staging import stage
 
 SPEED_BANDS = (92.5, 97.5)
 
@@ -29,7 +29,7 @@ def operating_regimes(
     centre is within ``tolerance`` of the mean of its readings. Too few distinct readings give no rows.
     """
     complete = readings.where(IS_NORMAL).dropna(subset=list(SENSORS))
-    points = materialize(complete.selectExpr("reading_id", *SENSORS).distinct().drop("reading_id"))
+    points = stage(complete.selectExpr("reading_id", *SENSORS).distinct().drop("reading_id"))
     scales = np.array([specs[sensor].static_std for sensor in SENSORS])
     wanted = len(speed_bands) + 1
     schema = ", ".join(["regime int", "readings bigint", *each_sensor("<s> double")])

@@ -20,7 +20,7 @@ from crankwatch.functions.numeric import floor_div
 from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, filter_computed, over
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import find_cuts
-from crankwatch.session import materialize
+from crankwatch.staging import stage
 
 
 class _Side(NamedTuple):
@@ -57,7 +57,7 @@ def with_trailing_moments(
     if cuts is None:
         windowed = _within_parts(_with_echoes(rows, clock, length), block, values, head, tail, counted="true")
     else:
-        echoed = _with_echoes(rows if sized_on is None else materialize(rows), clock, length)
+        echoed = _with_echoes(rows if sized_on is None else stage(rows), clock, length)
         # An instant on a cut is a part of its own. All that its rows need comes from the carried totals,
         # so however many they are, they can stay spread as they were read.
         parted = cuts.locate(echoed).selectExpr("*", "2 * piece - int(on_cut) AS part")

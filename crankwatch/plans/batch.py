@@ -24,7 +24,8 @@ def batch_monitoring_run(
 ) -> DataFrame:
     """Load, detect, score and export every recorded run, and return each run's results."""
     readings, specs = read_table(spark, data_dir, "engine_readings"), read_specs(spark, data_dir)
-    return run_monitoring(readings, output or work_folder(spark, "monitoring"), publish_metrics, specs)
+    results = run_monitoring(readings, output or work_folder(spark, "monitoring"), publish_metrics, specs)
+    return results.drop("is_judged")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

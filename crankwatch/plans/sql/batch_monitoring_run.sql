@@ -8,6 +8,6 @@ SELECT engine_id, run_id, count(*) AS total_readings, count(*) FILTER (fault_inj
        count(*) FILTER (health_status = 'CRITICAL') AS critical_count
 FROM scored JOIN (
     SELECT row_no, count(*) FILTER (abs(z) >= 3) AS critical, count(*) FILTER (abs(z) >= 2 AND abs(z) < 3) AS warning
-    FROM zscores WHERE basis = 'run' GROUP BY row_no
+    FROM (SELECT row_no, round(z, 9) AS z FROM zscores WHERE basis = 'run') GROUP BY row_no
 ) USING (row_no)
 GROUP BY engine_id, run_id

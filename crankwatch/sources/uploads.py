@@ -14,8 +14,6 @@ from crankwatch.sources.folders import Folder, relative_file_path
 KNOWN_COLUMNS = ("timestamp", *SENSORS, "fault_injected")
 IS_CSV = "endswith(object_key, '.csv')"
 
-_LINE_BITS = 24
-
 
 def read_upload_folder(spark: SparkSession, path: str, engine_id: str, streaming: bool = False) -> DataFrame:
     """The CSV files below ``path`` in the shape of ``upload_files``, at once or as they arrive.
@@ -103,6 +101,7 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
             "line_index + 1 AS line_no",
             "ts",
             *line_values(),
+            *(f"{sensor}_at" for sensor in SENSORS),
             f"coalesce({line_damage()}, if(ts IS NULL, 'bad_time', NULL)) AS reason",
             "cells",
         )
@@ -111,12 +110,9 @@ def parse_lines(uploads: DataFrame) -> DataFrame:
 
 
 def as_readings(lines: DataFrame) -> DataFrame:
-    """Lines from ``parse_lines`` in the shape of ``engine_readings``, each file as one run.
-
-    Within a run, ``reading_id`` follows the order of the lines.
-    """
+    """Lines from ``parse_lines``, with a ``line_id``, in the shape of ``engine_readings``; each file is one run."""
     return lines.selectExpr(
-        f"shiftleft(upload_id, {_LINE_BITS}) + line_no AS reading_id",
+        "line_id AS reading_id",
         "engine_id",
         "upload_id AS run_id",
         "ts",

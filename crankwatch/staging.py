@@ -5,6 +5,7 @@ Like a checkpoint, it survives the loss of any executor.
 """
 
 import itertools
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +29,10 @@ class Scratch:
     def __exit__(self, *exception) -> None:
         self._folder.remove()
 
-    def new_path(self) -> str:
-        return f"{self._folder.path}/{next(self._numbers)}"
-
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and read them back."""
-        path = self.new_path()
-        rows.write.parquet(path)
+        path = f"{self._folder.path}/{next(self._numbers)}"
+        rows.write.partitionBy(*partition_by).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -30,6 +30,9 @@ def test_the_monitoring_job_writes_its_outputs_and_a_rerun_replaces_them(spark,
     assert spark.read.parquet(f"{tmp_path}/session_metrics").count() == 6
     assert "null values (ts: 1, rpm: 1)" in caplog.text
 
+    run_monitoring(readings, str(tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/session_metrics").isEmpty()
+
 
 def test_the_dashboards_outputs_agree(spark, sample_dir, tmp_path):
     headline = reports.refresh_dashboard(read_readings(spark, sample_dir), str(tmp_path))

@@ -1,10 +1,14 @@
 """The shape of the physical plans: what is read, what is shuffled and what stays in the JVM."""
 
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from crankwatch.plans.catalog import QUERIES
+from crankwatch.sources.tables import read_readings
+from crankwatch.staging import Scratch
 from tests.compare import plan_text
 
 
@@ -53,3 +57,18 @@ def test_recent_alerts_are_scored_once_and_limited_before_the_shuffle(spark, sam
     found = operators(plan)
     assert found.index("WindowGroupLimit") < found.index("Exchange")
     assert plan.count("330.0") == 1
+
+
+def test_a_staged_table_is_read_by_column_and_goes_with_its_block(spark, sample_dir):
+    with Scratch(spark) as scratch:
+        staged = scratch.stage(read_readings(spark, sample_dir))
+        plan = plan_text(staged.where("ts IS NULL").select("engine_id"))
+        files = [Path(urlparse(name).path) for name in staged.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert "ReadSchema: struct<engine_id:string,ts:timestamp>" in plan and "PushedFilters: [IsNull(ts)]" in plan
+    assert not any(file.exists() for file in files)
+
+
+def test_the_early_warning_reads_only_its_later_cases_back(spark, sample_dir):
+    plan = plan_text(QUERIES["fault_early_warning"](spark, sample_dir))
+    assert "GreaterThanOrEqual(ts" in plan and "static_peak:double" not in plan and "ExistingRDD" not in plan

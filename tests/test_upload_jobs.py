@@ -6,12 +6,12 @@ import pandas as pd
 import pytest
 
 from crankwatch.jobs.loading import load_csv_folder, load_uploads
-from crankwatch.jobs.monitoring import monitor_csv_folder
+from crankwatch.jobs.monitoring import monitor_csv_folder, monitor_uploads
 from crankwatch.jobs.uploads import ProcessedFiles, process_notices
 from crankwatch.sources.tables import read_table
 from crankwatch.streaming.ingest import process_csv_folder
 from tests.compare import data_files, view
-from tests.fleet import frame, notice, upload
+from tests.fleet import HEADER, frame, notice, upload
 
 KEY = "engine-data/year=2026/month=03/day=01/it's 100% (año).csv"
 OUTPUT_KEY = KEY.replace("engine-data", "processed")
@@ -53,6 +53,15 @@ def test_a_plain_csv_file_goes_through_the_whole_monitoring_job(spark, tmp_path)
     assert list(pd.read_parquet(tmp_path / "out/quarantine").line_text) == ["noon,95,0"]
 
 
+def test_monitored_files_are_scored_by_header_marked_if_unjudged_and_keep_their_lines_apart(spark, tmp_path):
+    dead_lube = [f"2026-03-01T00:0{minute}:00,95,350,77,NaN,9,2,False" for minute in range(8)]
+    unlabelled = [f"2026-03-01T00:0{minute}:00,95" for minute in range(8)]
+    files = upload(1, "\n".join([HEADER, *dead_lube])), upload(1 + 2**40, "\n".join(["timestamp,rpm", *unlabelled]))
+    results = monitor_uploads(uploads(spark, *files), str(tmp_path))
+    assert sorted(results.select("avg_health_score", "is_judged").collect()) == [(65, True), (100, False)]
+    assert spark.read.csv(f"{tmp_path}/enriched", header=True).select("reading_id").distinct().count() == 16
+
+
 def test_a_missing_folder_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         load_csv_folder(spark, str(tmp_path / "nowhere"), "A", str(tmp_path / "out"))
