@@ -1,18 +1,21 @@
 """The batch jobs that write reports, metrics and stores."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crankwatch.analysis import dropouts
 from crankwatch.functions.clock import instant
 from crankwatch.functions.health import mean_score
 from crankwatch.jobs import archive, metrics, reports
 from crankwatch.jobs.history import CurrentReadings, ScoredHistory
 from crankwatch.jobs.monitoring import run_monitoring
+from crankwatch.jobs.retention import RetainedReadings
 from crankwatch.operators.frames import aggregate
 from crankwatch.plans.inputs import read_scored
 from crankwatch.session import work_folder
 from crankwatch.settings import SENSORS
+from crankwatch.sinks.files import save_output
 from crankwatch.sinks.lake import RAW_PREFIX
 from crankwatch.sources.tables import read_readings, read_specs, read_table
 
@@ -114,3 +117,29 @@ def upsert_corrected_readings(
     return current.read().selectExpr(
         "engine_id", "ts", "reading_id", *SENSORS, "fault_injected", "received_at", "versions"
     )
+
+
+def expire_old_readings(
+    spark: SparkSession,
+    data_dir: str,
+    output: str = "",
+    split: datetime = SECOND_LOAD_FROM,
+    first_expiry: datetime = datetime(2026, 3, 1, tzinfo=UTC),
+    expiry: datetime = datetime(2026, 3, 8, tzinfo=UTC),
+) -> DataFrame:
+    """Load and expire twice, keeping only hourly summaries of old days, and give statistics of the whole history."""
+    readings = read_readings(spark, data_dir)
+    store = RetainedReadings(spark, output or work_folder(spark, "retained"))
+    store.load(readings.where(f"received_at < {instant(split)}"))
+    store.expire(first_expiry.date())
+    store.load(readings.where(f"received_at >= {instant(split)}"))
+    store.expire(expiry.date())
+    return store.statistics()
+
+
+def fill_sensor_dropouts(spark: SparkSession, data_dir: str, output: str = "", max_gap_minutes: int = 30) -> DataFrame:
+    """Bridge short sensor dropouts, write the marked ``repaired_readings``, and score them before and after."""
+    filled = dropouts.fill_dropouts(read_readings(spark, data_dir), timedelta(minutes=max_gap_minutes))
+    scored = dropouts.with_both_scores(filled, read_specs(spark, data_dir))
+    repaired = save_output(scored, output or work_folder(spark, "repaired"), "repaired_readings")
+    return repaired.select("reading_id", "engine_id", "ts", *SENSORS, "filled_sensors", "original_score", "health_score")

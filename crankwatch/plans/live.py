@@ -13,9 +13,9 @@ from crankwatch.settings import SENSORS
 from crankwatch.sources.tables import read_readings, read_specs, stream_readings, stream_table, timed
 from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts, AnomalyWatch, EngineState
-from crankwatch.streaming.ingest import ReadingIngest, UploadProcessor
+from crankwatch.streaming.ingest import ReadingIngest, UploadProcessor, UploadReprocessor
 from crankwatch.streaming.job import has_started
-from crankwatch.streaming.paging import LiveAlarm
+from crankwatch.streaming.paging import AlarmOutbox, LiveAlarm
 from crankwatch.streaming.statistics import MetricFeed, RunningBaselines, SlidingStats
 
 LIVE_FROM = datetime(2026, 3, 1, tzinfo=UTC)
@@ -35,6 +35,18 @@ def stream_process_uploads(spark: SparkSession, data_dir: str, output: str = "")
     return manifest.selectExpr("bucket_name", "object_key", "upload_id", "outcome", *figures)
 
 
+def stream_reprocess_replaced_files(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Enrich a file again whenever its key is uploaded again, and log what each new version changed."""
+    job = UploadReprocessor(spark, output or work_folder(spark, "reprocessed"), read_specs(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "upload_files"))
+
+
+def stream_alarm_outbox(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Issue a prompt and final notice whenever an engine's alarm is raised or clears."""
+    job = AlarmOutbox(spark, output or work_folder(spark, "alarm-outbox"), read_specs(spark, data_dir))
+    return job.catch_up(stream_readings(spark, data_dir))
+
+
 def stream_health_alarm(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Score the feed and record every change of an engine's alarm state, corrected for late readings."""
     job = HealthAlarm(spark, output or work_folder(spark, "health-alarm"), read_specs(spark, data_dir))

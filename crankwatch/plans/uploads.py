@@ -5,12 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis import enrichment, storage
+from crankwatch.functions.clock import DAY
+from crankwatch.jobs.file_store import FileStore
 from crankwatch.jobs.loading import load_uploads
 from crankwatch.jobs.monitoring import monitor_uploads
 from crankwatch.jobs.uploads import process_notices
 from crankwatch.operators.frames import each_sensor
 from crankwatch.session import work_folder
-from crankwatch.sinks.lake import PROCESSED_PREFIX
+from crankwatch.sinks.lake import PROCESSED_PREFIX, RAW_PREFIX
 from crankwatch.sources.notices import parse_notices
 from crankwatch.sources.tables import read_specs, read_table
 from crankwatch.sources.uploads import IS_CSV, quality_report
@@ -27,6 +29,16 @@ def monitor_uploaded_runs(spark: SparkSession, data_dir: str, output: str = "")
     return monitor_uploads(uploads, output or work_folder(spark, "monitoring"), specs=read_specs(spark, data_dir))
 
 
+def store_uploaded_files(spark: SparkSession, data_dir: str, output: str = "", prefix: str = RAW_PREFIX) -> DataFrame:
+    """Store the mornings' uploads and then the afternoons' by date, and list every version that the store holds."""
+    uploads = read_table(spark, data_dir, "upload_files")
+    store = FileStore(spark, output or work_folder(spark, "files"), prefix)
+    is_morning = f"pmod(unix_micros(uploaded_at), {DAY}L) < {DAY // 2}L"
+    store.load(uploads.where(is_morning))
+    store.load(uploads.where(f"NOT {is_morning}"))
+    return store.catalogue()
+
+
 def csv_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded CSV's missing sensors, damaged lines and time order."""
     return quality_report(read_table(spark, data_dir, "upload_files").where(IS_CSV))

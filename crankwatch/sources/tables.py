@@ -25,6 +25,10 @@ SCHEMAS = {
         "point_id bigint, metric_name string, dimensions array<struct<dim_name: string, dim_value: string>>, "
         "metric_value double, unit string, ts timestamp, received_at timestamp"
     ),
+    "engine_logbook": (
+        f"entry_id bigint, engine_id string, logged_at timestamp, hour_meter bigint, {SENSOR_FIELDS}, fault_count bigint"
+    ),
+    "overhauls": "overhaul_id bigint, engine_id string, overhauled_at timestamp, hour_meter bigint, reason string",
     "sensor_specs": (
         "sensor string, unit string, report_order int, score_order int, weight double, optimal_low double, "
         "optimal_high double, normal_low double, normal_high double, static_mean double, static_std double"

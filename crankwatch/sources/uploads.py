@@ -15,14 +15,13 @@ KNOWN_COLUMNS = ("timestamp", *SENSORS, "fault_injected")
 IS_CSV = "endswith(object_key, '.csv')"
 
 
-def read_upload_folder(spark: SparkSession, path: str, engine_id: str, streaming: bool = False) -> DataFrame:
-    """The CSV files below ``path`` in the shape of ``upload_files``, at once or as they arrive.
+def read_upload_folder(spark: SparkSession, path: str, engine_id: str) -> DataFrame:
+    """The CSV files below ``path`` in the shape of ``upload_files``.
 
     A file belongs to ``engine_id`` unless it lies in a folder named ``engine_id=<name>``.
     """
     folder = Folder(spark, path).require()
-    reader = spark.readStream if streaming else spark.read
-    files = reader.text(folder.path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     key = relative_file_path(folder)
     named_engine = f"nullif(regexp_extract({key}, '(?:^|/)engine_id=([^/]+)/', 1), '')"
     return files.selectExpr(

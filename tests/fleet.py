@@ -52,6 +52,14 @@ _FIELDS = {
         "ts": _TIME,
         "received_at": _TIME,
     },
+    "engine_logbook": {"entry_id": pa.int64(), "engine_id": pa.string(), "logged_at": _TIME, "hour_meter": pa.int64()},
+    "overhauls": {
+        "overhaul_id": pa.int64(),
+        "engine_id": pa.string(),
+        "overhauled_at": _TIME,
+        "hour_meter": pa.int64(),
+        "reason": pa.string(),
+    },
 }
 
 
@@ -123,6 +131,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         "upload_events": _events(uploads),
         "stored_objects": _objects(),
         "metric_points": _points(rng),
+        "engine_logbook": _logbook(rng),
+        "overhauls": _overhauls(rng),
     }
 
 
@@ -216,6 +226,8 @@ def _uploads() -> list[dict]:
         upload(27, good, "inbox/elsewhere.csv"),
         upload(28, good, "engine-data/SHOUT.CSV"),
         upload(29, good, ""),
+        upload(30, texts[13], "engine-data/daily.html", minute=720),
+        upload(31, texts[13], "reports/daily.html", minute=719),
     ]
 
 
@@ -271,3 +283,29 @@ def _points(rng: random.Random) -> list[dict]:
             }
         )
     return points + rng.sample(points, 100)
+
+
+def _logbook(rng: random.Random) -> list[dict]:
+    entries = [
+        {
+            "entry_id": entry_id,
+            "engine_id": f"MAIN-{rng.randrange(12)}",
+            "logged_at": rng.choice([None, *map(at, range(9))]),
+            "hour_meter": rng.choice([None, *range(0, 12_000, 1000)]),
+        }
+        for entry_id in range(80)
+    ]
+    return entries + entries[:9]
+
+
+def _overhauls(rng: random.Random) -> list[dict]:
+    return [
+        {
+            "overhaul_id": overhaul_id,
+            "engine_id": f"MAIN-{rng.choice([3, rng.randrange(3, 15)])}",
+            "overhauled_at": at(rng.randrange(9)),
+            "hour_meter": rng.randrange(0, 16_000, 1000),
+            "reason": rng.choice(["wear", "wear", "breakdown", "scheduled", "Wear", None]),
+        }
+        for overhaul_id in rng.sample(range(1000), 120)
+    ]

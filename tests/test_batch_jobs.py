@@ -6,6 +6,7 @@ from crankwatch.analysis.scoring import with_health
 from crankwatch.jobs import loading, metrics, reports
 from crankwatch.jobs.history import CurrentReadings, ScoredHistory
 from crankwatch.jobs.monitoring import run_monitoring
+from crankwatch.jobs.retention import RetainedReadings
 from crankwatch.sources.tables import read_readings
 from tests.compare import assert_same_rows, data_files, to_frame
 from tests.fleet import FAULTS, at, frame, reading
@@ -113,3 +114,35 @@ def test_an_inspection_names_missing_and_mistyped_columns(spark, tmp_path):
     wrong = frame(spark, [reading(1)]).selectExpr("* EXCEPT (rpm, ts)", "string(ts) AS ts")
     with pytest.raises(ValueError, match="ts should be timestamp but is string; rpm should be double but is missing"):
         loading.inspect_dataset(wrong, str(tmp_path))
+
+
+@pytest.mark.parametrize("table", ["expired", "summaries", "raw"])
+def test_a_stopped_expiry_and_repeated_loads_count_each_value_once(table, spark, tmp_path, alongside):
+    def stop(*arguments) -> None:
+        raise InterruptedError
+
+    def speeds(store: RetainedReadings) -> tuple:
+        return store.statistics().where("sensor = 'rpm'").first()[2:6]
+
+    def run(table: str) -> None:
+        root, expiry = tmp_path / table, at(DAY).date()
+        store = RetainedReadings(spark, str(root))
+        early = [reading(1, rpm=90.0), reading(DAY, rpm=92.0)]
+        store.load(frame(spark, early))
+        store.expire(expiry)
+        store.load(frame(spark, [*early, reading(2, rpm=94.0)]))
+        newer_day = data_files(root / "raw/day=2026-03-02")
+        getattr(store, table).rewrite = stop
+        with pytest.raises(InterruptedError):
+            store.expire(expiry)
+
+        store = RetainedReadings(spark, str(root))
+        assert sum(speeds(store)[:2]) == 3
+        store.load(frame(spark, [reading(2, rpm=94.0), reading(3, rpm=96.0)]))
+        store.expire(expiry)
+        store.expire(expiry)
+        assert speeds(store) == pytest.approx((1, 3, 1, 93))
+        assert store.raw.read().count() == 1
+        assert newer_day and data_files(root / "raw/day=2026-03-02") == newer_day
+
+    alongside(run)

@@ -26,6 +26,8 @@ SPLITTING_QUERIES = [
     "describe_by_label",
     "unlabelled_outlier_scores",
     "detector_holdout_check",
+    "fill_sensor_dropouts",
+    "engine_life_survival",
 ]
 
 

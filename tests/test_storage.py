@@ -102,7 +102,7 @@ def test_the_csv_lake_gives_back_every_value_also_after_a_rerun(spark, awkward_d
     for _ in range(2):
         lake = archive.store_raw_readings(readings, str(tmp_path), "raw")
     assert_same_rows(lake.read().select(*readings.columns), readings, tolerance=0)
-    some_file = next((tmp_path / "raw/year=2026/month=03/day=01").glob("*.csv"))
+    some_file = next((tmp_path / "raw/year=2026/month=03/day=01").rglob("*.csv"))
     assert some_file.read_text().startswith("reading_id,engine_id,run_id,ts,")
 
 

@@ -12,11 +12,11 @@ import pytest
 from crankwatch.plans.catalog import QUERIES, expected_sql
 from crankwatch.plans.live import LIVE_FROM
 from crankwatch.sinks import table as tables
-from crankwatch.sources.tables import stream_readings
+from crankwatch.sources.tables import clean_sensors, stream_readings
 from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts
 from crankwatch.streaming.ingest import ReadingIngest
-from crankwatch.streaming.paging import LiveAlarm
+from crankwatch.streaming.paging import AlarmOutbox, LiveAlarm
 from tests import fleet
 from tests.compare import assert_same_rows, data_files, run_sql, to_frame
 from tests.fleet import FAULTS, START, frame, reading
@@ -25,6 +25,7 @@ DAY = 24 * 60
 FEEDS = {
     "stream_health_alarm": "engine_readings",
     "stream_process_uploads": "upload_files",
+    "stream_reprocess_replaced_files": "upload_files",
     "stream_ingest_readings": "engine_readings",
     "stream_metric_alarm_windows": "metric_points",
     "stream_reading_metrics": "engine_readings",
@@ -84,7 +85,7 @@ def test_a_stream_refuses_tables_that_do_not_match_its_checkpoint(spark, empty_d
 
 
 def feed(job, batch_id: int, rows: list[dict], table: str = "engine_readings"):
-    job.process(job.prepare(frame(job.spark, rows, table)), batch_id)
+    job.process(job.prepare(clean_sensors(frame(job.spark, rows, table))), batch_id)
     return to_frame(job.result())
 
 
@@ -207,3 +208,13 @@ def test_a_journal_is_compacted_and_still_knows_its_batches(spark, tmp_path, mon
         stored = feed(job, batch_id, [reading(0), reading(batch_id)])
     assert sorted(stored.reading_id) == [0, 1, 2, 3]
     assert len(data_files(tmp_path / "readings")) == 2
+
+
+def test_notices_are_issued_batch_by_batch_and_never_change(sharding_spark, awkward_dir, tmp_path):
+    arrivals = sorted(fleet.awkward_tables()["engine_readings"], key=lambda row: row["received_at"])
+    job, issued = AlarmOutbox(sharding_spark, str(tmp_path)), set()
+    size = len(arrivals) // 4 + 1
+    for batch_id in (0, 1, 1, 2, 3):
+        notices = feed(job, batch_id, arrivals[batch_id * size : (batch_id + 1) * size] + arrivals[:20])
+        assert issued <= (issued := set(notices.itertuples(index=False))) and issued
+    assert_same_rows(notices, run_sql(awkward_dir, expected_sql()["stream_alarm_outbox"]))

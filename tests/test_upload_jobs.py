@@ -1,12 +1,16 @@
 """Loading and processing uploaded files. The damaged files here are made up for the tests."""
 
 import json
+import os
+import time
 
 import pandas as pd
 import pytest
 
+from crankwatch.jobs.file_store import FileStore
 from crankwatch.jobs.loading import load_csv_folder, load_uploads
 from crankwatch.jobs.monitoring import monitor_csv_folder, monitor_uploads
+from crankwatch.jobs.revisions import RevisionLog
 from crankwatch.jobs.uploads import ProcessedFiles, process_notices
 from crankwatch.sources.tables import read_table
 from crankwatch.streaming.ingest import process_csv_folder
@@ -124,3 +128,37 @@ def test_files_in_a_watched_folder_are_processed_once_each(spark, tmp_path):
     first, second = sorted(process_csv_folder(spark, str(inbox), "A", str(tmp_path / "out")).collect())
     assert first == before
     assert (first.object_key, second.object_key, second.avg_health_score) == ("first file.csv", "second.csv", 50)
+
+
+def test_a_watched_folder_takes_in_overwritten_and_old_dated_files(spark, tmp_path):
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    inbox.mkdir()
+    (inbox / "run.csv").write_text("rpm\n95\n96\n")
+    process_csv_folder(spark, str(inbox), "A", output)
+    for name in ("run.csv", "backlog.csv"):
+        (inbox / name).write_text("rpm\n95\n105\n105\n105\n")
+        os.utime(inbox / name, (time.time() - 30 * 86_400,) * 2)
+    manifest = process_csv_folder(spark, str(inbox), "A", output)
+    assert sorted(manifest.select("object_key", "total_rows").collect()) == [("backlog.csv", 4), ("run.csv", 4)]
+    assert [row[4:] for row in RevisionLog(spark, output).read().collect()] == [(3, 1, 100, 62.5)]
+
+
+def test_a_late_version_corrects_the_change_of_its_successor(spark, tmp_path):
+    log = RevisionLog(spark, str(tmp_path))
+    log.add(uploads(spark, upload(1, "rpm\n91\n", KEY, minute=1), upload(3, "rpm\n92\n93\n", KEY, minute=3)))
+    log.add(uploads(spark, upload(2, "rpm\n92\n", KEY, minute=2)))
+    changes = log.read().select("upload_id", "replaced_upload_id", "lines_added", "lines_removed")
+    assert sorted(changes.collect()) == [(2, 1, 1, 1), (3, 2, 1, 0)]
+
+
+def test_every_stored_version_can_be_fetched_and_a_repeated_load_changes_nothing(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path))
+    first, second = upload(2, ' "é" \r\n', KEY, minute=1), upload(1, "", KEY, minute=2)
+    store.load(uploads(spark, second))
+    store.load(uploads(spark, first))
+    before = data_files(tmp_path)
+    store.load(uploads(spark, first, second))
+    assert data_files(tmp_path) == before
+    assert [store.fetch("harbour", KEY, version) for version in (1, 2, None)] == [first["file_text"], "", ""]
+    with pytest.raises(FileNotFoundError):
+        store.fetch("harbour", KEY, 3)
