@@ -8,43 +8,43 @@
 The result equals that of encoding each text whole.
 """
 
-import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.llm.batches import balanced_runs, offsets_of
 from crankwatch.llm.chunking import chunk_ends, fingerprint
-from crankwatch.llm.columns import map_texts, whole_text
+from crankwatch.llm.columns import map_texts, unwrapped, whole_text
 from crankwatch.llm.vocabularies import Encoder, VocabularyFile
+from crankwatch.llm.word_memo import WordMemo
 from crankwatch.operators.frames import aggregate
 from crankwatch.operators.lookup import Lookup
 from crankwatch.staging import Scratch, stage
 
 _CHUNKS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("fingerprint", pa.binary())]))
-_ENCODED_CHUNKS = pa.list_(pa.struct([("fingerprint", pa.binary()), ("ids", pa.binary())]))
-_TOKEN_IDS = pa.list_(pa.int32())
-
-# Unicode white space, as tokenizers know it.
-_SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_CHARS = 16 << 20
-_CHARS_PER_CALL = 1 << 17
+_ENCODED_CHUNK = pa.struct([("fingerprint", pa.binary()), ("ids", pa.binary())])
+_ENCODING = pa.struct([("token_ids", pa.list_(pa.int32()))])
+_ROUND_TRIP = pa.struct([*_ENCODING, ("decoded_text", pa.string())])
+
 _FIRST_REACH = 8
+_IDS_PER_CALL = 1 << 16
 
 
-def with_token_ids(docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int = 512, text: str = "text") -> DataFrame:
+def with_token_ids(
+    docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int = 512, decode: bool = False, text: str = "text"
+) -> DataFrame:
     """Add ``token_ids`` under a ``.json`` tokenizer, without added special tokens, truncation or padding.
 
+    ``decode`` also adds ``decoded_text``, as ``with_decoded_text`` would but within the same step.
+
     Null and empty texts give no ids. Texts of any length are encoded whole. Documents are known by their content,
-    so keys may be null or repeated, and repeated rows are returned each. No rows give none, and a column named
-    ``token_ids`` is replaced.
+    so keys may be null or repeated, and repeated rows are returned each. No rows give none, and input columns with
+    the names of the new ones are replaced.
 
     While the list of texts that hold a shared chunk is small enough to broadcast, only those are shuffled to
     meet their chunks; beyond that all are.
@@ -63,8 +63,14 @@ def with_token_ids(docs: DataFrame, tokenizer_file: str, *, chunk_bytes: int = 5
         supplied = supplied.unionByName(sharing.join(keyed, "left_anti"), allowMissingColumns=True)
     else:
         supplied = keyed.join(offers, "text_key", "left")
-    ids = map_texts(lambda: ChunkEncoder(file).encode_texts, _TOKEN_IDS, content, F.col("chunks"))
-    return supplied.select(F.col("row").withField("token_ids", ids).alias("row")).select("row.*")
+
+    def encode(encoder: ChunkEncoder, texts: pa.Array, chunks: pa.Array) -> pa.Array:
+        ids = encoder.encode_texts(texts, chunks)
+        return pa.StructArray.from_arrays([ids, _decode(encoder.encoder, ids)] if decode else [ids], returns.names)
+
+    returns = _ROUND_TRIP if decode else _ENCODING
+    results = map_texts(lambda: partial(encode, ChunkEncoder(file)), returns, content, F.col("chunks"))
+    return unwrapped(supplied.select("row", results.alias("results")).select("row", "results.*"))
 
 
 def with_decoded_text(rows: DataFrame, tokenizer_file: str, *, ids: str = "token_ids") -> DataFrame:
@@ -72,22 +78,26 @@ def with_decoded_text(rows: DataFrame, tokenizer_file: str, *, ids: str = "token
     file = VocabularyFile(tokenizer_file).require(".json")
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = None
-        for batch in batches:
-            tokenizer = tokenizer or Encoder(file).library
-            for part in balanced_runs(batch.value_lengths().to_numpy(), 1 << 18):
-                sequences = [row.values.drop_null().to_numpy().tolist() for row in batch[part]]
-                yield pa.array(tokenizer.decode_batch(sequences, skip_special_tokens=False), pa.string())
+        return map(partial(_decode, Encoder(file)), batches)
 
     known = F.coalesce(F.col(ids), F.array().cast("array<int>"))
     return rows.withColumn("decoded_text", F.arrow_udf(decode, "string").asNondeterministic()(known))
 
 
+def _decode(encoder: Encoder, ids: pa.Array) -> pa.Array:
+    texts = []
+    for part in balanced_runs(ids.value_lengths().to_numpy(), _IDS_PER_CALL):
+        sequences = [row.values.drop_null().to_numpy().tolist() for row in ids[part]]
+        texts += encoder.library.decode_batch(sequences, skip_special_tokens=False)
+    return pa.array(texts, pa.string())
+
+
 def stage_shared_chunks(texts: DataFrame, file: VocabularyFile, chunk_bytes: int) -> DataFrame:
     """Per ``text_key``, the ``chunks`` of that text which occur twice or more in the corpus, with their ids."""
     found = map_texts(lambda: partial(_find_chunks, chunk_bytes), _CHUNKS, F.col("text"))
     with Scratch(texts.sparkSession) as scratch:
-        occurrences = scratch.stage(texts.select("text_key", found.alias("found")).select("text_key", F.inline("found")))
+        cut = texts.select("text_key", found.alias("chunks"))
+        occurrences = scratch.stage(cut.select("text_key", F.inline("chunks")))
         counted = aggregate(
             occurrences,
             ["fingerprint", "length"],
@@ -99,7 +109,7 @@ def stage_shared_chunks(texts: DataFrame, file: VocabularyFile, chunk_bytes: int
         holders = Lookup(counted.where("n > 1").select("text_key", "start", "length"), ["text_key"])
         held = holders.join(texts.selectExpr("text_key", "binary(text) AS text"))
         chunks = held.selectExpr("make_valid_utf8(string(substring(text, start + 1, length))) AS text").distinct()
-        encoded = map_texts(lambda: ChunkEncoder(file).encode_chunks, _ENCODED_CHUNKS.value_type, F.col("text"))
+        encoded = map_texts(lambda: ChunkEncoder(file).encode_chunks, _ENCODED_CHUNK, F.col("text"))
         dictionary = scratch.stage(chunks.select(encoded.alias("chunk")).select("chunk.*"))
 
         placed = occurrences.distinct().join(dictionary, "fingerprint").repartition("text_key")
@@ -116,31 +126,31 @@ def _find_chunks(chunk_bytes: int, texts: pa.Array) -> pa.Array:
 
 
 class ChunkEncoder:
-    """Encodes chunks, and whole texts around chunks whose ids are known, within one task."""
+    """Encodes chunks, and whole texts around chunks whose ids are known, within one worker."""
 
     def __init__(self, file: VocabularyFile):
         self.encoder = Encoder(file)
         self.id_type = "H" if self.encoder.library.get_vocab_size() <= 1 << 16 else "I"
-        self.words: dict[str, bytes] = {}
-        self.word_chars = 0
+        self.memo = WordMemo(self.encoder, np.dtype(self.id_type))
 
     def encode_chunks(self, chunks: pa.Array) -> pa.Array:
         texts = chunks.to_pylist()
-        rows = [(fingerprint(text.encode()), ids.tobytes()) for text, ids in zip(texts, self._encode(texts))]
-        return pa.array(rows, _ENCODED_CHUNKS.value_type)
+        rows = [(fingerprint(text.encode()), ids) for text, ids in zip(texts, self.memo.encode(texts))]
+        return pa.array(rows, _ENCODED_CHUNK)
 
     def encode_texts(self, texts: pa.Array, offers: pa.Array) -> pa.Array:
         plans = list(map(self._plan, texts.cast(pa.large_binary()).to_pylist(), offers.to_pylist()))
-        fresh = iter(self._encode([piece for plan in plans for piece, ids in plan if ids is None]))
+        fresh = iter(self.memo.encode([piece for plan in plans for piece, ids in plan if ids is None]))
         encoded = [self.stitch([(piece, next(fresh) if ids is None else ids) for piece, ids in plan]) for plan in plans]
         values = np.frombuffer(b"".join(encoded), self.id_type).astype(np.int32)
         return pa.ListArray.from_arrays(offsets_of([len(ids) for ids in encoded]), values)
 
-    def stitch(self, pieces: Sequence[tuple[str, array]]) -> array:
-        """The ids of the joined pieces, from the ids that each piece has on its own."""
+    def stitch(self, pieces: Sequence[tuple[str, bytes]]) -> array:
+        """The ids of the joined pieces, from the packed ids that each piece has on its own."""
         text = "".join(piece for piece, _ in pieces)
         ids, join = array(self.id_type), 0
-        for piece, piece_ids in pieces:
+        for piece, packed in pieces:
+            piece_ids = array(self.id_type, packed)
             if join == 0:
                 ids += piece_ids
             else:
@@ -157,7 +167,8 @@ class ChunkEncoder:
         reach = _FIRST_REACH
         while True:
             start, stop = self._boundary_before(text, join - reach), self._boundary_after(text, join + reach, end)
-            tail, head, window = self._encode([text[start:join], text[join:stop], text[start:stop]])
+            encoded = self.encoder.encode([text[start:join], text[join:stop], text[start:stop]])
+            tail, head, window = (array(self.id_type, each) for each in encoded)
             left_agrees = start == 0 or (tail and ids[-len(tail) :] == tail and window[:1] == tail[:1])
             right_agrees = stop == end or (head and piece_ids[: len(head)] == head and window[-1:] == head[-1:])
             if left_agrees and right_agrees:
@@ -172,7 +183,7 @@ class ChunkEncoder:
         found = self.encoder.boundary.search(text, position, end)
         return found.start() if found else end
 
-    def _plan(self, text: bytes, offers: list[dict] | None) -> list[tuple[str, array | None]]:
+    def _plan(self, text: bytes, offers: list[dict] | None) -> list[tuple[str, bytes | None]]:
         """The text in pieces: offered chunks with their ids, and what lies between them with none.
 
         A chunk within one word is passed over, as the repair of its joins would replace all its ids.
@@ -184,20 +195,6 @@ class ChunkEncoder:
                 continue
             chunk = text[start:end].decode()
             if self.encoder.boundary.search(chunk):
-                pieces += [(text[position:start].decode(), None), (chunk, array(self.id_type, offer["ids"]))]
+                pieces += [(text[position:start].decode(), None), (chunk, offer["ids"])]
                 position = end
         return [piece for piece in (*pieces, (text[position:].decode(), None)) if piece[0]]
-
-    def _encode(self, texts: list[str]) -> list[array]:
-        """The ids of each text on its own. The tokenizer sees each distinct word once while there is room for it."""
-        split = [_WORD.findall(text) if self.encoder.can_cut else [text] for text in texts]
-        if len(self.words) > _REMEMBERED_WORDS or self.word_chars > _REMEMBERED_CHARS:
-            self.words, self.word_chars = {}, 0
-        new = [word for word in set().union(*split) if word not in self.words]
-        if new:
-            sizes = list(map(len, new))
-            self.word_chars += sum(sizes)
-            for part in balanced_runs(sizes, _CHARS_PER_CALL):
-                packed = (array(self.id_type, ids).tobytes() for ids in self.encoder.encode(new[part]))
-                self.words.update(zip(new[part], packed))
-        return [array(self.id_type, b"".join(map(self.words.__getitem__, words))) for words in split]

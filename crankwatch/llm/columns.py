@@ -31,6 +31,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def unwrapped(rows: DataFrame) -> DataFrame:
+    """The input columns, which were kept safe in the struct ``row``, and then the others, which replace namesakes."""
+    new = rows.drop("row").columns
+    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in new]
+    return rows.select(*(F.col("row")[name].alias(name) for name in kept), *new)
+
+
 def map_texts(make_kernel: Callable[[], Kernel], returns: pa.DataType, text: Column, *others: Column) -> Column:
     """A column that a kernel computes from Arrow arrays, a few megabytes of text at a time.
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from crankwatch.llm.columns import let, whole_text, with_fields
+from crankwatch.llm.columns import let, unwrapped, whole_text, with_fields
 from crankwatch.operators.frames import aggregate
 
 WINDOW_WORDS = 8
@@ -106,8 +106,7 @@ def with_rule_verdicts(docs: DataFrame, cascade: Sequence[Step], *, text: str =
         .withColumn("rejected_by", first_failure.cast("string"))
         .withColumn("kept", F.col("rejected_by").isNull())
     )
-    new = judged.columns[2:]
-    return judged.select(*(F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in new), *new)
+    return unwrapped(judged.drop("text"))
 
 
 def measures(text: Column) -> Column:

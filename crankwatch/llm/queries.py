@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crankwatch.llm.bpe import with_decoded_text, with_token_ids
+from crankwatch.llm.bpe import with_token_ids
 from crankwatch.llm.chat_format import format_conversations, loss_texts, parse_turns
 from crankwatch.llm.decontamination import with_contamination
 from crankwatch.llm.jaccard_join import near_duplicate_components
@@ -125,8 +125,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str = "") ->
 
 def with_round_trip_digests(docs: DataFrame) -> DataFrame:
     """Encode and decode the documents: ``doc_id``, ``n_tokens``, digests of both results, and the ``token_ids``."""
-    encoded = with_token_ids(docs.select("doc_id", "text"), ENCODING_TOKENIZER).drop("text")
-    return with_decoded_text(encoded, ENCODING_TOKENIZER).selectExpr(
+    return with_token_ids(docs.select("doc_id", "text"), ENCODING_TOKENIZER, decode=True).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",

@@ -49,13 +49,14 @@ def test_ids_and_decoding_equal_the_library(spark, cramped_spark, alongside, nam
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
-@given(fragments=st.lists(st.sampled_from([*FRAGMENTS, " international", " ization"]), max_size=30), data=st.data())
+@given(fragments=st.lists(st.sampled_from([*FRAGMENTS, " international", " ization", *"\u2003\u3000\u1680\u205f\x85"]), max_size=30), data=st.data())
 def test_joins_are_repaired_wherever_they_fall(name, fragments, data):
     text = "".join(fragments)
     cuts = sorted({0, len(text), *data.draw(st.lists(st.integers(0, len(text)), max_size=6))})
     pieces = [text[start:end] for start, end in zip(cuts, cuts[1:])]
-    stitched = chunk_encoder(name).stitch([(piece, array("H", library_ids(name, piece))) for piece in pieces])
-    assert list(stitched) == library_ids(name, text)
+    packed = chunk_encoder(name).memo.encode(pieces)
+    assert [list(array("H", ids)) for ids in packed] == [library_ids(name, piece) for piece in pieces]
+    assert list(chunk_encoder(name).stitch(list(zip(pieces, packed)))) == library_ids(name, text)
 
 
 def test_a_passage_is_cut_alike_wherever_it_stands():
