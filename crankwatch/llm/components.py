@@ -20,7 +20,7 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
         links = scratch.stage(aggregate(downward, ["node", "root"], "bool_or(has_moved) AS has_moved"))
         if links.where("has_moved").isEmpty():
             return links.drop("has_moved")
-        parents = aggregate(links, ["node"], "min(root) AS parent")
+        parents = scratch.stage(aggregate(links, ["node"], "min(root) AS parent"))
         links = (
             links.join(parents, "node")
             .join(parents.toDF("root", "next_root"), "root", "left")

@@ -73,7 +73,7 @@ def with_contamination(
     if earlier_blocks:
         digest = F.sha2(whole_text(text), 256)
         found = (docs.select(digest.alias("digest"), report(block).alias("found")) for block in earlier_blocks)
-        hits = _gather_hits(found)
+        hits = stage(_gather_hits(found))
         docs = docs.join(hits, digest == hits["digest"], "left").drop(hits["digest"])
         reported = with_fields(docs, report(last_block, F.col("hit_spans"), F.col("item_ids")))
     else:

@@ -6,6 +6,9 @@
 4. Only where the bound reaches the threshold does the set visit the group's pages, to be compared exactly.
 
 How the sets are grouped decides only the speed. Each pair is sought once, by its smaller set.
+
+Counts are stored before they are joined back to their rows. Spark splits the partition of a frequent token or a
+crowded group only if no aggregation lies directly below the join.
 """
 
 from collections.abc import Iterable, Iterator
@@ -36,14 +39,14 @@ def spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
 
     ``sets`` has a unique, non-negative ``node``, and ``doc_id``, ``n_shingles`` and ``shingles``.
     """
-    ranked = scratch.stage(_rank_tokens(sets, threshold))
+    ranked = scratch.stage(_rank_tokens(sets, threshold, scratch))
     members = scratch.stage(_partition(ranked, threshold))
     visits = scratch.stage(_qualifying_groups(members, _matrix(members, threshold), threshold))
     with_leader = members.where("leader_id IS NOT NULL").selectExpr("doc_id AS a", "leader_id AS b")
-    return _open_groups(members, visits, threshold).union(with_leader)
+    return _open_groups(members, visits, threshold, scratch).union(with_leader)
 
 
-def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _rank_tokens(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Reduce each set to the tokens that another set has too, rarest first, and choose its probes and keys.
 
     A partner that is no smaller needs a certain overlap, so it lacks at most ``slack`` of those tokens and has at
@@ -52,7 +55,7 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     part, whole = threshold.as_integer_ratio()
     cells = sets.selectExpr("node", "explode(shingles) AS token")
-    frequencies = aggregate(cells, ["token"], "count(*) AS n").where("n > 1")
+    frequencies = scratch.stage(aggregate(cells, ["token"], "count(*) AS n").where("n > 1"))
     shared = cells.join(frequencies, "token").repartition("node")
     return (
         aggregate(shared, ["node"], "sort_array(collect_list(struct(n, token))) AS ranked")
@@ -65,7 +68,7 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction) -> DataFrame:
         )
         .selectExpr(
             "*",
-            "filter(slice(ranked, 1, greatest(2 * slack + 1, 0)), e -> e.n <= 2 * get(ranked, slack).n).token AS probes",
+            "filter(ranked, (e, place) -> place <= 2 * slack AND e.n <= 2 * get(ranked, slack).n).token AS probes",
             "filter(ranked, e -> 2 * e.n >= median) AS common",
         )
         .selectExpr(
@@ -145,16 +148,16 @@ def _qualifying_groups(members: DataFrame, matrix: DataFrame, threshold: Fractio
     return bounds.where("n_hits >= least_hits").select("node", "size", "group_id")
 
 
-def _open_groups(members: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+def _open_groups(members: DataFrame, visits: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Bring each page together with its visitors. A page that has many is copied, and each copy takes a share."""
     demand = aggregate(visits, ["group_id"], f"ceil(sum({_WEIGHT}) / {_VISITING_TOKENS_PER_TASK}) AS n_copies")
+    pages = scratch.stage(members.select("group_id", "page").distinct().join(demand, "group_id"))
     content = ["doc_id", "size", "tokens"]
     place = ["group_id", "page", "copy"]
 
-    residents = members.join(demand, "group_id").selectExpr(
+    residents = members.join(pages, ["group_id", "page"]).selectExpr(
         "group_id", "page", "explode(sequence(0, n_copies - 1)) AS copy", "false AS is_visitor", *content
     )
-    pages = members.select("group_id", "page").distinct().join(demand, "group_id")
     visitors = (
         visits.drop("size")
         .join(pages, "group_id")
