@@ -5,19 +5,22 @@ much it moves within those minutes, both in units of the engine's own spread. Pr
 fault-free hours capture what sensors normally do together, such as following the load. A sensor that ramps
 alone, oscillates or freezes leaves a large remainder although each of its values is ordinary. A partial hour
 is judged on the slots that it has, against a limit that is as much wider as its score is less certain.
+
+Five-minute means blur a pattern that is small or quick. So a second test looks at single minutes: what the other
+sensors do not explain of a sensor should be noise, and ``persistence`` is how clearly it lasts from minute to minute.
 """
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from crankwatch.analysis.baselines import Baselines
-from crankwatch.functions.clock import HOUR, MINUTE, period_start
+from crankwatch.functions.clock import HOUR, MINUTE, period_index, period_start
 from crankwatch.functions.numeric import clamp, double
 from crankwatch.functions.zscores import largest_size
-from crankwatch.operators.frames import aggregate, each_sensor
+from crankwatch.operators.frames import aggregate, each_sensor, over
 from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_THRESHOLDS, SENSORS
@@ -27,6 +30,7 @@ from crankwatch.staging import stage
 _SLOT = 5 * MINUTE
 _SLOTS = HOUR // _SLOT
 _GLITCH_Z = 6.0
+_SPIKE_Z = 4.0
 _LEAST_VARIANCE = 0.01
 
 # The floor keeps the logarithm finite for a frozen sensor; the usual movement stands in for an absent one.
@@ -70,18 +74,42 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         f"transform(sequence(0L, {_SLOTS - 1}L), slot -> coalesce(try_element_at(slots, slot).<s> - <s>_level, 0D))",
         f"array(ln({double(_MOVEMENT_FLOOR)} + coalesce(<s>_movement, {double(_USUAL_MOVEMENT)})))",
     )
-    return hours.selectExpr(
+    return hours.join(_persistence(zscored), ["hour_start", "engine_id"]).selectExpr(
         "engine_id",
         "hour_start",
         "readings",
         "faults",
         "coverage",
         "peak_zscore",
+        "persistence",
         f"least({', '.join(each_sensor('<s>_movement'))}) AS least_movement",
         f"concat({', '.join(parts)}) AS pattern",
     ).withColumn("pattern", array_to_vector("pattern"))
 
 
+def _persistence(zscored: DataFrame) -> DataFrame:
+    """Per hour, the greatest serial correlation of a sensor's remainder (von Neumann's), in standard errors."""
+    hour = ["hour_start", "engine_id"]
+    minutes = aggregate(
+        zscored,
+        [f"{period_start('ts', HOUR)} AS hour_start", "engine_id", f"{period_index('ts', MINUTE)} AS minute"],
+        *each_sensor(f"avg(if(abs(<s>_z) < {double(_SPIKE_Z)}, <s>_z, NULL)) AS <s>"),
+    )
+    total, count = (" + ".join(each_sensor(term)) for term in ("coalesce(<s>, 0D)", "int(<s> IS NOT NULL)"))
+    in_time = over(hour, ["minute"])
+    steps = minutes.selectExpr("*", *each_sensor(f"try_divide({total} - <s>, {count} - 1) AS <s>_rest")).selectExpr(
+        "*", *each_sensor(*(f"{name} - lag({name}) {in_time} AS {name}_step" for name in ("<s>", "<s>_rest")))
+    )
+    slope = "regr_slope(<s>, <s>_rest)"
+    variance = f"(var_samp(<s>) - {slope} * covar_samp(<s>, <s>_rest))"
+    roughness = (
+        f"avg(<s>_step * <s>_step) - 2 * {slope} * avg(<s>_step * <s>_rest_step) "
+        f"+ pow({slope}, 2) * avg(<s>_rest_step * <s>_rest_step)"
+    )
+    per_sensor = each_sensor(f"if({variance} > 1e-9, (1 - ({roughness}) / (2 * {variance})) * sqrt(count(<s>)), NULL)")
+    return aggregate(steps, hour, f"greatest(0D, {', '.join(per_sensor)}) AS persistence")
+
+
 def fit_patterns(patterns: DataFrame, components: int = _SLOTS - 1) -> PipelineModel | None:
     """The autoencoder of the hours without faults, critical values or frozen sensors.
 
@@ -111,9 +139,9 @@ def _surprise(model: PipelineModel) -> str:
 
 
 def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: float = 1.5) -> DataFrame:
-    """Every hour with its ``pattern_score``, and ``is_unusual`` where that is high but no value is critical.
+    """Every hour's ``pattern_score``; it ``is_unusual`` if that or ``persistence`` is high but no value is critical.
 
-    High means above ``score_limit``: ``fence`` interquartile ranges over the training hours' upper quartile.
+    High means above their limits: ``fence`` interquartile ranges over the training hours' upper quartile.
     An hour that cannot be judged has a null ``is_unusual``, and ``not_judged`` says why.
     """
     if model is None:
@@ -123,17 +151,19 @@ def judge_patterns(patterns: DataFrame, model: PipelineModel | None, fence: floa
         scored = encoded.selectExpr(*patterns.columns, f"{_surprise(model)} AS pattern_score")
     scored = materialize(scored.drop("pattern"))
     # A score is a mean of squares, so its logarithm scatters with the inverse root of the number of its terms.
-    excess = f"ln(greatest(pattern_score, {double(_LEAST_VARIANCE)})) * sqrt(coverage)"
-    quartiles = f"percentile_approx({excess}, array(0.25, 0.75))"
-    limit = scored.where(f"{_IS_TRAINING} AND pattern_score IS NOT NULL").selectExpr(
-        f"{quartiles}[1] + {double(fence)} * ({quartiles}[1] - {quartiles}[0])"
-    )
+    excess = "ln(pattern_score) * sqrt(coverage)"
+
+    def limit(value: str) -> Column:
+        low, high = (f"percentile_approx({value}, {share})" for share in (0.25, 0.75))
+        return scored.where(_IS_TRAINING).selectExpr(f"{high} + {double(fence)} * ({high} - {low})").scalar()
+
+    is_high = "(pattern_score > score_limit OR persistence > persistence_limit)"
     return (
-        scored.withColumn("excess_limit", limit.scalar())
-        .selectExpr(*scored.columns, "exp(try_divide(excess_limit, sqrt(coverage))) AS score_limit")
+        scored.withColumns({"excess_limit": limit(excess), "persistence_limit": limit("persistence")})
+        .selectExpr("* EXCEPT (excess_limit)", "exp(try_divide(excess_limit, sqrt(coverage))) AS score_limit")
         .selectExpr(
             "*",
-            f"if(pattern_score IS NULL, NULL, pattern_score > score_limit AND {_IS_ORDINARY}) AS is_unusual",
+            f"if(pattern_score IS NULL, NULL, {is_high} AND {_IS_ORDINARY}) AS is_unusual",
             "CASE WHEN coverage = 0 THEN 'too_few_values' WHEN pattern_score IS NULL THEN 'no_model' END AS not_judged",
         )
     )

@@ -272,7 +272,8 @@ def sequence_pattern_anomalies(result, data_dir):
     assert (result.is_unusual.isna() == result.not_judged.notna()).all()
     judged = result[result.not_judged.isna()]
     assert judged.pattern_score.notna().all()
-    assert (judged.is_unusual == (judged.pattern_score > judged.score_limit) & (judged.peak_zscore < 3)).all()
+    is_high = (judged.pattern_score > judged.score_limit) | (judged.persistence > judged.persistence_limit)
+    assert (judged.is_unusual == is_high & (judged.peak_zscore < 3)).all()
 
 
 @check

@@ -17,7 +17,7 @@ from crankwatch.models.remaining_life import remaining_useful_life, wear_rates
 from crankwatch.models.robust_trends import robust_trends
 from crankwatch.operators.frames import with_columns
 from crankwatch.plans.learning import EVALUATE_FROM
-from crankwatch.sources.tables import read_readings
+from crankwatch.sources.tables import clean_sensors, read_readings
 from tests import brute_force
 from tests.compare import assert_same_rows, to_frame, view
 from tests.fleet import FAULTS, START, at, frame, noisy_values, reading
@@ -117,6 +117,17 @@ def test_the_sample_fleets_frozen_hours_are_flagged_and_few_others(readings, lar
     assert flagged_share[False] <= 0.05
 
 
+def test_the_hours_that_the_crew_found_odd_are_flagged_far_more_often(spark, samples, tmp_path):
+    tables = ("trial_readings", "hour_reviews")
+    trials, reviews = (spark.read.parquet(f"{samples}/sf0.1/{table}.parquet") for table in tables)
+    unlabelled = clean_sensors(trials).selectExpr("*", "boolean(NULL) AS fault_injected")
+    hours = to_frame(training.find_unusual_hours(unlabelled, str(tmp_path))).merge(to_frame(reviews.dropna()))
+    hours = hours.query("peak_zscore < 3 and coverage > 0.5").astype({"is_unusual": float})
+    flagged_share = hours.groupby(hours.verdict != "normal").is_unusual.mean()
+    assert flagged_share[True] >= 0.4
+    assert flagged_share[False] <= 0.04
+
+
 def test_remaining_life_predicts_when_planted_wear_reaches_its_limit(spark):
     """Each engine runs ten hours a day and is seen for 100 operating hours, short of its limit."""
     rng = random.Random(2)
