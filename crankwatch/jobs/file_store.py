@@ -42,9 +42,8 @@ class FileStore:
         )
         files = stage(described)
         days = Lookup(aggregate(files, _DAY, "count(DISTINCT stored_key) AS day_objects"), _DAY)
-        return days.join(_with_versions(files)).select(
-            "upload_id", "engine_id", *_OBJECT, "version_no", "is_current", "size_bytes", "content_sha256", "day_objects"
-        )
+        facts = ["version_no", "is_current", "size_bytes", "content_sha256", "day_objects"]
+        return days.join(_with_versions(files)).select("upload_id", "engine_id", *_OBJECT, *facts)
 
     def fetch(self, bucket_name: str, stored_key: str, version_no: int | None = None) -> str:
         """The text of one version, by default the current one. Only the key's day folder is read."""

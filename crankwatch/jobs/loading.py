@@ -35,7 +35,8 @@ def good_lines(uploads: DataFrame, output: str, scratch: Scratch) -> DataFrame:
 
     Each has a ``line_id`` that no other line of this load has, and that rises within its file.
     """
-    lines = scratch.stage(parse_lines(uploads.where(IS_CSV)).selectExpr("*", "monotonically_increasing_id() AS line_id"))
+    parsed = parse_lines(uploads.where(IS_CSV))
+    lines = scratch.stage(parsed.selectExpr("*", "monotonically_increasing_id() AS line_id"))
     bad = lines.where("reason IS NOT NULL").selectExpr("upload_id", "object_key", "line_no", "reason", "line_text")
     save_output(bad.hint("rebalance"), output, "quarantine")
     return lines.where("reason IS NULL")

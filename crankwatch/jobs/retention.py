@@ -15,6 +15,8 @@ from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import SCHEMAS, timed
 
 _VALUES = Moments.named("value")
+_RAW_FIELDS = f"{SCHEMAS['engine_readings']}, load_no bigint, day date"
+_EXPIRED_FIELDS = "reading_id bigint, engine_id string, day date"
 _SUMMARY_KEY = ["engine_id", "sensor", "hour_start", "day"]
 _SUMMARY_FIELDS = (
     "engine_id string, sensor string, hour_start timestamp, value_count bigint, value_mean double, "
@@ -32,9 +34,9 @@ class RetainedReadings:
 
     def __init__(self, spark: SparkSession, root: str):
         self.loads = Folder(spark, root) / "_loads"
-        self.raw = Table(spark, f"{root}/raw", f"{SCHEMAS['engine_readings']}, load_no bigint, day date", shard_by=ENGINE)
+        self.raw = Table(spark, f"{root}/raw", _RAW_FIELDS, shard_by=ENGINE)
         self.summaries = Table(spark, f"{root}/hourly_summaries", _SUMMARY_FIELDS, shard_by=ENGINE)
-        self.expired = Table(spark, f"{root}/expired_ids", "reading_id bigint, engine_id string, day date", shard_by=ENGINE)
+        self.expired = Table(spark, f"{root}/expired_ids", _EXPIRED_FIELDS, shard_by=ENGINE)
 
     def load(self, readings: DataFrame) -> None:
         """Add the readings with a time that the store has never held, in new files."""
@@ -88,7 +90,8 @@ def _unfolded(raw: DataFrame, summaries: DataFrame) -> DataFrame:
         ["engine_id", f"{period_start('ts', HOUR)} AS hour_start", "day", "load_no"],
         *each_sensor(*Moments.of("<s>").aliased("<s>"), "min(<s>) AS <s>_min", "max(<s>) AS <s>_max"),
     )
-    by_sensor = stack_sensors({**dict(zip(_VALUES, Moments.named("<s>"))), "min_value": "<s>_min", "max_value": "<s>_max"})
+    moments = dict(zip(_VALUES, Moments.named("<s>")))
+    by_sensor = stack_sensors({**moments, "min_value": "<s>_min", "max_value": "<s>_max"})
     return (
         hours.selectExpr("engine_id", "hour_start", "day", "load_no", by_sensor)
         .join(summaries.selectExpr(*_SUMMARY_KEY, "load_no AS last_folded"), _SUMMARY_KEY, "left")

@@ -31,9 +31,8 @@ def engine_lives(logbook: DataFrame, overhauls: DataFrame) -> DataFrame:
         "engine_id", "last.overhauled_at AS since", "last.hour_meter AS meter_since"
     )
     entries = Lookup(last, ENGINE).join(logbook.where("logged_at IS NOT NULL AND hour_meter IS NOT NULL"), "left")
-    running = aggregate(
-        entries.where("since IS NULL OR logged_at >= since"), ENGINE, "max(hour_meter - coalesce(meter_since, 0))", "false"
-    )
+    recent = entries.where("since IS NULL OR logged_at >= since")
+    running = aggregate(recent, ENGINE, "max(hour_meter - coalesce(meter_since, 0))", "false")
     return ended.union(running).where("life_hours > 0")
 
 

@@ -142,4 +142,6 @@ def fill_sensor_dropouts(spark: SparkSession, data_dir: str, output: str = "", m
     filled = dropouts.fill_dropouts(read_readings(spark, data_dir), timedelta(minutes=max_gap_minutes))
     scored = dropouts.with_both_scores(filled, read_specs(spark, data_dir))
     repaired = save_output(scored, output or work_folder(spark, "repaired"), "repaired_readings")
-    return repaired.select("reading_id", "engine_id", "ts", *SENSORS, "filled_sensors", "original_score", "health_score")
+    return repaired.select(
+        "reading_id", "engine_id", "ts", *SENSORS, "filled_sensors", "original_score", "health_score"
+    )

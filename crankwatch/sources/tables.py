@@ -26,7 +26,8 @@ SCHEMAS = {
         "metric_value double, unit string, ts timestamp, received_at timestamp"
     ),
     "engine_logbook": (
-        f"entry_id bigint, engine_id string, logged_at timestamp, hour_meter bigint, {SENSOR_FIELDS}, fault_count bigint"
+        f"entry_id bigint, engine_id string, logged_at timestamp, hour_meter bigint, {SENSOR_FIELDS}, "
+        "fault_count bigint"
     ),
     "overhauls": "overhaul_id bigint, engine_id string, overhauled_at timestamp, hour_meter bigint, reason string",
     "sensor_specs": (

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crankwatch.analysis.alarms import WINDOW_END, WINDOW_KEY, WINDOW_START, alarm_state, is_low
 from crankwatch.analysis.metrics import HEALTH_METRIC, checked_points
 from crankwatch.analysis.scoring import with_health
-from crankwatch.functions.clock import MINUTE, elapsed, utc_date
+from crankwatch.functions.clock import MINUTE, elapsed
 from crankwatch.functions.health import SCORE_HUNDREDTHS, mean_score
 from crankwatch.operators.frames import aggregate, over
 from crankwatch.session import cached, run_together

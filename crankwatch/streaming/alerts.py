@@ -116,7 +116,8 @@ class AlertBursts(StreamJob):
         first = self.bursts.partitions_of(reach.selectExpr("engine_id", f"{utc_date('earliest')} AS end_day"))
         days = [day for day in self.bursts.periods() if first and day >= period_of(min(first))]
         later = self.bursts.read(self.bursts.same_shards(first, days))
-        return self.bursts.partitions_of(later.join(reach, "engine_id").where("start_ts <= latest AND end_ts >= earliest"))
+        near = later.join(reach, "engine_id").where("start_ts <= latest AND end_ts >= earliest")
+        return self.bursts.partitions_of(near)
 
 
 def _join_close_spans(spans: DataFrame) -> DataFrame:
