@@ -7,7 +7,7 @@ from crankwatch.analysis.storage import OBJECT_KEY
 from crankwatch.functions.health import mean_score
 from crankwatch.jobs.file_store import VERSION_ORDER
 from crankwatch.jobs.uploads import key_day
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, stack
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.running import with_earlier_max
 from crankwatch.operators.slices import with_slices
@@ -48,7 +48,8 @@ class RevisionLog:
         return self.changes.read().drop("key_day")
 
     def _compared(self, pairs: DataFrame, stored: DataFrame) -> DataFrame:
-        sides = pairs.selectExpr("upload_id AS pair", "stack(2, upload_id, 1, replaced_upload_id, -1) AS (upload_id, sign)")
+        both = stack([["upload_id", "1"], ["replaced_upload_id", "-1"]], ["upload_id", "sign"])
+        sides = pairs.selectExpr("upload_id AS pair", both)
         files = Lookup(sides, ["upload_id"]).join(stored)
         lines = split_files(files).selectExpr("pair", "sign", "explode(lines) AS cells")
         surpluses = aggregate(lines, ["pair", "array_join(cells, ',') AS line"], "sum(sign) AS surplus")
