@@ -113,10 +113,9 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part`` and ``is_split``. Counting the conversations reads no text."""
     keyed = turns.withColumn("conv_key", F.xxhash64("conv_id"))
     sizes = aggregate(keyed, ["conv_key"], "count(*) AS n", "double(min(turn)) AS low", "double(max(turn)) AS high")
-    crowded = sizes.where(f"n > {turns_per_part}")
-    widths = Lookup(crowded.selectExpr("conv_key", "low", f"(high - low + 1) * {turns_per_part} / n AS width", "high"),
-                    ["conv_key"])
-    return widths.join(keyed, "left").selectExpr(
+    width = f"(high - low + 1) * {turns_per_part} / n AS width"
+    crowded = Lookup(sizes.where(f"n > {turns_per_part}").selectExpr("*", width), ["conv_key"])
+    return crowded.join(keyed, "left").selectExpr(
         *turns.columns,
         "coalesce(floor((coalesce(turn, high) - low) / width), 0) AS part",
         "width IS NOT NULL AS is_split",

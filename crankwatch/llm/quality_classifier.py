@@ -75,17 +75,17 @@ def fit_quality_model(
     known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label IN (0, 1)")
     sums = ", ".join(f"sum(point.{name})" for name in STATISTICS)
     products = ", ".join(f"sum(point.{a} * point.{b})" for a, b in combinations_with_replacement(STATISTICS, 2))
-    totals = aggregate(
-        points.join(known, "key"), ["label"], "count(*) AS n", f"array({sums}) AS sums", f"array({products}) AS products"
-    )
-    by_label = {row.label: row for row in totals.collect()}
+    totals = ["count(*) AS n", f"array({sums}) AS sums", f"array({products}) AS products"]
+    by_label = {row.label: row for row in aggregate(points.join(known, "key"), ["label"], *totals).collect()}
 
     n_bad, n_good = (by_label[value].n if value in by_label else 0 for value in (0, 1))
     classes = _fit_classes(by_label[0], by_label[1], pooling, shrinkage) if n_bad and n_good else None
     return QualityModel(float(np.log((n_good + 1) / (n_bad + 1))), classes)
 
 
-def with_quality_scores(docs: DataFrame, model: QualityModel, *, threshold: float = 0.3, text: str = "text") -> DataFrame:
+def with_quality_scores(
+    docs: DataFrame, model: QualityModel, *, threshold: float = 0.3, text: str = "text"
+) -> DataFrame:
     """Add ``score``, the probability of good quality, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text is read, whole, and nothing is shuffled. A null text scores as an empty one, which has a score

@@ -34,7 +34,7 @@ RULES = {
     "bullet_lines": r"n_lines > 2 AND 100 * regexp_count(text, r'(?md)^[ \t]*+[-*•‣◦] ') > 90 * n_lines",
     "truncated_lines": r"n_lines > 2 AND 100 * regexp_count(text, r'(?md)(?:\.\.\.|…)[ \t\r]*+$') > 30 * n_lines",
     "placeholder_text": "text RLIKE '[Ll]orem [Ii]psum'",
-    "broken_encoding": "100 * regexp_count(text, '�') > word_chars",
+    "broken_encoding": "100 * regexp_count(text, '\ufffd') > word_chars",
 }
 
 

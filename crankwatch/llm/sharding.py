@@ -4,7 +4,7 @@ Each dimension is quantised into levels that hold equal numbers of rows. The row
 cell on a Hilbert curve, whose runs are compact in every dimension, and that order is cut into shards.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -12,7 +12,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, over, small_table
@@ -95,7 +95,7 @@ def write_shards(
     return docs.sparkSession.read.parquet(f"{path}/manifest")
 
 
-def matching_shards(spark, path: str, ranges: Mapping[str, tuple[Any, Any]]) -> list[int]:
+def matching_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple[Any, Any]]) -> list[int]:
     """The shards that the manifest cannot rule out for these inclusive ranges of dimensions."""
     manifest = spark.read.parquet(f"{path}/manifest")
     for name, (low, high) in ranges.items():
@@ -104,7 +104,7 @@ def matching_shards(spark, path: str, ranges: Mapping[str, tuple[Any, Any]]) ->
     return sorted(row.shard for row in manifest.select("shard").collect())
 
 
-def read_shards(spark, path: str, ranges: Mapping[str, tuple[Any, Any]]) -> DataFrame:
+def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple[Any, Any]]) -> DataFrame:
     """The stored rows within these inclusive ranges. Only the files of matching shards are opened."""
     rows = _stored_rows(spark, path).where(F.col("shard").isin(matching_shards(spark, path, ranges)))
     for name, (low, high) in ranges.items():
@@ -131,7 +131,7 @@ def hilbert_index(coordinates: Sequence[np.ndarray], bits: int) -> np.ndarray:
     return index
 
 
-def _stored_rows(spark, path: str) -> DataFrame:
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spark.read.parquet(f"{path}/schema").schema).parquet(f"{path}/rows")
 
 
@@ -141,7 +141,7 @@ class _Ordered:
     weight: int
 
 
-def _in_order(rows: DataFrame, order: Sequence[str], weight: str, store) -> _Ordered:
+def _in_order(rows: DataFrame, order: Sequence[str], weight: str, store: Callable[[DataFrame], DataFrame]) -> _Ordered:
     """Add ``rows_before`` and ``weight_before`` along a total order, without sorting in one task.
 
     The rows are stored in ranges. Only each range's totals, one row per shuffle partition, meet in one place.

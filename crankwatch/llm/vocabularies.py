@@ -16,7 +16,7 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # No token reaches from a visible character into white space, or from a letter or digit into punctuation.
-_BETWEEN_WORDS = re.compile(r"(?<=[\w!-~])(?=[\t\n\r ])|(?<=[0-9A-Za-z一-龥])(?=[+,./;，。])")
+_BETWEEN_WORDS = re.compile(r"(?<=[\w!-~])(?=[\t\n\r ])|(?<=[0-9A-Za-z\u4e00-\u9fa5])(?=[+,./;，。])")
 # SentencePiece puts a space before every text, so the space at a cut is left out.
 _SINGLE_SPACE = re.compile(r"(?<=\w) (?=\w)")
 _NOWHERE = re.compile(r"(?!)")

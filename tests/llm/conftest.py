@@ -24,12 +24,12 @@ def odd_corpus_dir(spark, tmp_path_factory) -> str:
     texts = [*ODD_TEXTS, prose(200, 1), prose(200, 1), prose(200, 1) + " more", prose(20_000, 2), prose(30, 3)]
     html = prose(300, 4)
     tables = {
-        "documents": [(i, text, [None, "en"][i % 2], [None, "a", "b"][i % 3], i % 5 or None) for i, text in enumerate(texts)],
+        "documents": [
+            (i, text, [None, "en"][i % 2], [None, "a", "b"][i % 3], i % 5 or None) for i, text in enumerate(texts)
+        ],
         "labels": [(i, [0, 1, None][i % 3], None) for i in range(len(texts) + 2)],
         "benchmark": [(1, prose(30, 3)), (10, prose(15, 1)), (10, "WORD"), (2, prose(12, 1)), (3, None), (4, "?!")],
         "pages": [(1, None, None), (2, "", ""), (3, "http://a.example/", html), (4, "http://a.example/", html)],
-        # Made-up chat turns.
-        "conversations": [(1, None, None, None), (1, 0, "user", ""), (2, 0, "assistant", "hi"), (2, 0, "assistant", "hi")],
     }
     return _write(tmp_path_factory.mktemp("odd_corpus"), tables)
 

@@ -30,14 +30,24 @@ ODD_TEXTS = [
     "a" * 3000,
 ]
 
+# What tokenizers treat specially, to be joined at random.
+FRAGMENTS = [
+    *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u205f", "\u3000"),
+    *("a", "It", " international", " ization", "9", "é", "\u0301", "世"),
+    *("'s", "'", ".", ",", "/", "_", "，", "▁", "<|endoftext|>", "</s>"),
+]
+
 
 def prose(n_words: int, seed: int) -> str:
     """Sentences of invented words."""
     draw = random.Random(seed)
-    words = [
-        draw.choice(["the", "of", "a"]) if draw.random() < 0.3 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
-        for _ in range(n_words)
-    ]
+
+    def next_word() -> str:
+        if draw.random() < 0.3:
+            return draw.choice(["the", "of", "a"])
+        return "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
+
+    words = [next_word() for _ in range(n_words)]
     return "".join(word + draw.choices([" ", ", ", ". ", ".\n"], [40, 3, 3, 1])[0] for word in words).strip()
 
 

@@ -12,8 +12,7 @@ from tokenizers import Tokenizer
 from crankwatch.llm.bpe import ChunkEncoder, stage_shared_chunks, with_decoded_text, with_token_ids
 from crankwatch.llm.chunking import chunk_ends
 from crankwatch.llm.vocabularies import VocabularyFile
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tokenizer_path, with_clashing_columns
-from tests.llm.test_token_counts import FRAGMENTS
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, in_order, prose, tokenizer_path, with_clashing_columns
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
@@ -32,7 +31,9 @@ def library_ids(name: str, text: str | None) -> list[int]:
     return library(name).encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("name, chunk_bytes, cramped", [(FILES[0], 16, False), (FILES[0], 512, True), (FILES[1], 5, False)])
+@pytest.mark.parametrize(
+    "name, chunk_bytes, cramped", [(FILES[0], 16, False), (FILES[0], 512, True), (FILES[1], 5, False)]
+)
 def test_ids_and_decoding_equal_the_library(spark, cramped_spark, alongside, name, chunk_bytes, cramped):
     def check(name, chunk_bytes, cramped):
         shared = prose(400, 1) + "".join(ODD_TEXTS[1:])
@@ -49,7 +50,7 @@ def test_ids_and_decoding_equal_the_library(spark, cramped_spark, alongside, nam
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
-@given(fragments=st.lists(st.sampled_from([*FRAGMENTS, " international", " ization", *"\u2003\u3000\u1680\u205f\x85"]), max_size=30), data=st.data())
+@given(fragments=st.lists(st.sampled_from(FRAGMENTS), max_size=30), data=st.data())
 def test_joins_are_repaired_wherever_they_fall(name, fragments, data):
     text = "".join(fragments)
     cuts = sorted({0, len(text), *data.draw(st.lists(st.integers(0, len(text)), max_size=6))})

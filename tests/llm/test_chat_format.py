@@ -23,8 +23,8 @@ def hostile_turns() -> list[tuple]:
     fragments = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "<\\/s>", "[\\\\INST]", " ", "\n", "😀", "$0", "ok"]
     roles = ["user", "assistant", "assistant", "system", "tool", None, "", "[INST] [TEXT] ", "<\\s>"]
     rows = [
-        (draw.randrange(40), draw.choice([None, *range(-2, 30)]), draw.choice(roles), "".join(draw.choices(fragments, k=size % 6)))
-        for size in range(500)
+        (draw.randrange(40), draw.choice([None, *range(-2, 30)]), draw.choice(roles), "".join(pieces))
+        for pieces in (draw.choices(fragments, k=size % 6) for size in range(500))
     ]
     return [*rows, *rows[:20], *((None, 0, "assistant", text) for text in (*ODD_TEXTS, prose(50_000, 1)))]
 

@@ -54,9 +54,12 @@ def test_findings_equal_brute_force(spark, window, coverage, block_bytes):
 
     items = [(item_id % 18, babble(16, ["a", "B", "é"])) for item_id in range(20)]
     items += [(None, "naïve café"), (30, None), (31, "..."), (32, "WORD"), (32, "WORD"), (33, prose(40, 5))]
-    texts = [*ODD_TEXTS, *(babble(60, ["A", "b", "é"] * 4 + ["É"]) for _ in range(150)), prose(20_000, 9) + prose(25, 5)]
+    texts = [*ODD_TEXTS, *(babble(60, ["A", "b", "é"] * 4 + ["É"]) for _ in range(150))]
+    texts.append(prose(20_000, 9) + prose(25, 5))
     docs = with_clashing_columns(documents(spark, texts * 2), "n_words", "item_ids", "clean_text", "digest")
-    checked = with_contamination(docs, benchmark(spark, items), window=window, coverage=coverage, block_bytes=block_bytes)
+    checked = with_contamination(
+        docs, benchmark(spark, items), window=window, coverage=coverage, block_bytes=block_bytes
+    )
     found = [(row.n_words, row.n_hit, row.item_ids, words_of(row.clean_text)) for row in in_order(checked)]
     assert found == [brute_force(text, items, window, coverage) for text in texts] * 2
 

@@ -52,7 +52,9 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("size, threshold, cramped", [(4, 0.85, False), (5, 0.8, True), (2, 0.4, False), (3, 1.0, False)])
+@pytest.mark.parametrize(
+    "size, threshold, cramped", [(4, 0.85, False), (5, 0.8, True), (2, 0.4, False), (3, 1.0, False)]
+)
 def test_components_equal_brute_force(spark, cramped_spark, alongside, size, threshold, cramped):
     def check(size, threshold, cramped):
         docs = documents(cramped_spark if cramped else spark, tangled_corpus())
@@ -75,7 +77,7 @@ def test_a_tie_with_the_threshold_links(spark):
 def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark):
     draw = random.Random(1)
     texts = {prose(200, 1), *(edited(prose(200, 1), 2, draw) for _ in range(1500))}
-    described = documents(spark, texts).select("doc_id", describe_set(F.col("text"), 4, with_shingles=True).alias("set"))
+    described = documents(spark, texts).withColumn("set", describe_set(F.col("text"), 4, with_shingles=True))
     with Scratch(spark) as scratch:
         sets = scratch.stage(described.selectExpr("doc_id AS node", "doc_id", "set.*"))
         assert spanning_links(sets, Fraction(85, 100), scratch).where("a != b").count() == len(texts) - 1
@@ -95,4 +97,4 @@ def test_long_paths_and_hubs_reach_their_smallest_node(spark):
     links = [*zip(path, path[1:]), *((99, leaf) for leaf in range(50, 99)), (7, 7), (1, 2), (2, 1)]
     with Scratch(spark) as scratch:
         found = smallest_reachable(small_table(spark, links, "a bigint, b bigint"), scratch).collect()
-    assert sorted(found) == [(2, 1), *((node, 50) for node in range(51, 100)), *((node, 100) for node in range(101, 200))]
+    assert sorted(found) == [(2, 1), *((node, 50 if node < 100 else 100) for node in range(51, 200) if node != 100)]

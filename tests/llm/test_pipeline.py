@@ -13,9 +13,8 @@ def test_each_stage_acts_on_its_planted_case(spark, sample_dir):
     docs = read_table(spark, sample_dir, "documents")
     good = docs.join(read_table(spark, sample_dir, "labels"), "doc_id").where("quality = 1 AND n_chars > 1500")
     # Reversing the words gives texts of the same form that share no passage with the sample.
-    first, second, third = (
-        " ".join(reversed(row.text.split(" "))) for row in good.where("text NOT RLIKE '[0-9]'").orderBy("doc_id").take(3)
-    )
+    plain = good.where("text NOT RLIKE '[0-9]'").orderBy("doc_id").take(3)
+    first, second, third = (" ".join(reversed(row.text.split(" "))) for row in plain)
     item = read_table(spark, sample_dir, "benchmark").first().text.rstrip(".")
     texts = {
         -1: "BUY!! NOW!! $$$ " * 50,
@@ -25,7 +24,9 @@ def test_each_stage_acts_on_its_planted_case(spark, sample_dir):
         # A password made up for the test.
         -5: f"{third} password=made-up-value",
     }
-    planted = small_table(spark, [(key, text, "en", "test", len(text)) for key, text in texts.items()], SCHEMAS["documents"])
+    planted = small_table(
+        spark, [(key, text, "en", "test", len(text)) for key, text in texts.items()], SCHEMAS["documents"]
+    )
 
     docs, after = docs.union(planted), {}
     for name, function in corpus_pipeline.STAGES:

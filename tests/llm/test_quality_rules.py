@@ -73,7 +73,10 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
 
 def test_costs_and_selectivities_are_measured(spark):
     docs = documents(spark, [f"{prose(30, seed)} {'spam' * (seed % 2)}" for seed in range(100)]).repartition(1)
-    rules = {"costly": "contains(concat(sha2(repeat(text, 3000), 512), text), 'spam')", "cheap": "endswith(text, 'spam')"}
+    rules = {
+        "costly": "contains(concat(sha2(repeat(text, 3000), 512), text), 'spam')",
+        "cheap": "endswith(text, 'spam')",
+    }
     cascade = plan_cascade(docs, rules)
     assert (cascade[0].name, cascade[0].selectivity, cascade[-1].name) == ("cheap", 0.5, "costly")
 

@@ -13,11 +13,9 @@ from tokenizers import Tokenizer
 from crankwatch.llm.batches import balanced_runs
 from crankwatch.llm.token_counts import with_token_counts
 from crankwatch.llm.vocabularies import Encoder, VocabularyFile
-from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, tokenizer_path, with_clashing_columns
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, in_order, prose, tokenizer_path, with_clashing_columns
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
-FRAGMENTS = [" ", "  ", "\n", "\r\n", "\t", "a", "It", "'s", "'", "9", ".", ",", "/", "_", "é", "\u0301", "世", "，",
-             "\u00a0", "\x1c", "▁", "<|endoftext|>", "</s>"]
 
 
 @cache

@@ -47,7 +47,7 @@ def archive(spark, tmp_path_factory) -> Path:
 
 
 def test_every_page_comes_back_and_large_copies_are_revisits(spark, archive):
-    found = Counter((row.page_id, row.html, row.refers_to) for row in fetch_captures(pages(spark), str(archive)).collect())
+    found = Counter(fetch_captures(pages(spark), str(archive)).select("page_id", "html", "refers_to").collect())
     assert found == Counter(
         (page_id, html or "", 299 if html == LARGE and page_id != 299 else None) for page_id, _, html in PAGES
     )
