@@ -48,7 +48,7 @@ class Store:
     """A folder that Arrow can reach by its URI: on a shared disk, in HDFS or in an object store."""
 
     def __init__(self, uri: str):
-        self.system, self.root = fs.FileSystem.from_uri(uri)
+        self.system, self.root = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
         self._open = lru_cache(_OPEN_FILES)(lambda name: self.system.open_input_file(f"{self.root}/{name}"))
 
     def read(self, name: str) -> bytes:
