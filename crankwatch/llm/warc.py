@@ -120,8 +120,10 @@ def fetch_captures(requests: DataFrame, path: str) -> DataFrame:
         yield _record_batch(captures, _CAPTURES)
 
     searches = requests.select(whole_text("url").alias("url"), *keys).mapInArrow(route, from_arrow_schema(_SEARCHES))
-    # In this order, a task reads each directory and block that it needs once.
-    ordered = searches.distinct().repartitionByRange("part", "prefix").sortWithinPartitions("part", "prefix")
+    # In this order, a task reads each directory and block that it needs once. The number of tasks is fixed,
+    # since Spark would judge it by the bytes of the searches and not by those of the records that they fetch.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = searches.distinct().repartitionByRange(n_tasks, *_SEARCHES.names).sortWithinPartitions(*_SEARCHES.names)
     return ordered.mapInArrow(read, from_arrow_schema(_CAPTURES))
 
 
