@@ -1,5 +1,6 @@
 """Working on many texts at once inside a task: batches of bounded size, and their words as arrays."""
 
+import gc
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 WHITESPACE = b" \t\n\x0b\x0c\r"
 
 
@@ -26,6 +27,13 @@ def byte_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return balanced_runs(pc.binary_length(texts).to_numpy(), limit)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive items begins, and lastly where they all end."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

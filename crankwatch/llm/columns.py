@@ -3,14 +3,16 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from crankwatch.llm.batches import byte_batches
+from crankwatch.llm.batches import BATCH_BYTES, byte_batches, release_memory
 
 Kernel = Callable[..., pa.Array]
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -41,8 +43,11 @@ def unwrapped(rows: DataFrame) -> DataFrame:
 def map_texts(make_kernel: Callable[[], Kernel], returns: pa.DataType, text: Column, *others: Column) -> Column:
     """A column that a kernel computes from Arrow arrays, a few megabytes of text at a time.
 
-    ``make_kernel`` runs once per task, which is the place to load a vocabulary or a model.
+    ``make_kernel`` runs once per task, which is the place to load a vocabulary or a model. Unless the session
+    has chosen a size for Arrow batches it gets a small one, as they lie outside the heap on both sides.
     """
+    options = SparkSession.active().conf
+    options.set(_ARROW_BATCH_BYTES, options.get(_ARROW_BATCH_BYTES, str(2 * BATCH_BYTES)))
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
@@ -51,6 +56,8 @@ def map_texts(make_kernel: Callable[[], Kernel], returns: pa.DataType, text: Col
             arrays = batch.flatten()
             for part in byte_batches(arrays[0]):
                 yield kernel(*(array[part] for array in arrays))
+        del kernel
+        release_memory()
 
     inputs = F.struct(*(column.alias(f"input{place}") for place, column in enumerate((text, *others))))
     # Unless the function is marked like this, Spark runs it a second time for a filter on its result.

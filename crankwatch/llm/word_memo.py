@@ -9,7 +9,7 @@ import pyarrow as pa
 from crankwatch.llm.batches import byte_batches, offsets_of
 from crankwatch.llm.vocabularies import Encoder
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 24 << 20
 _BYTES_PER_CALL = 1 << 14
 
 
