@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from crankwatch.llm.batches import BATCH_BYTES
 from crankwatch.llm.decontamination import with_contamination
 from crankwatch.llm.suffix_automaton import SuffixAutomaton
 from crankwatch.operators.frames import small_table
@@ -79,3 +80,9 @@ def test_a_match_does_not_run_on_into_the_next_document(spark):
 def test_an_empty_benchmark_hits_nothing(spark):
     rows = in_order(with_contamination(documents(spark, ODD_TEXTS), benchmark(spark, [])))
     assert [(row.n_hit, row.clean_text) for row in rows] == [(0, text) for text in ODD_TEXTS]
+
+
+def test_a_text_larger_than_a_batch_is_read_to_its_end(spark):
+    docs = documents(spark, ["short", "filler " * BATCH_BYTES + "the last words", "short"]).coalesce(1)
+    checked = with_contamination(docs, benchmark(spark, [(1, "The last words")]))
+    assert checked.select("n_words", "n_hit").collect() == [(1, 0), (BATCH_BYTES + 3, 3), (1, 0)]
