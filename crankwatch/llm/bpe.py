@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from crankwatch.llm.batches import balanced_runs, offsets_of
 from crankwatch.llm.chunking import chunk_ends, fingerprint
 from crankwatch.llm.columns import map_texts, unwrapped, whole_text
+from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.vocabularies import Encoder, VocabularyFile
 from crankwatch.llm.word_memo import WordMemo
 from crankwatch.operators.frames import aggregate
-from crankwatch.operators.lookup import Lookup
 from crankwatch.staging import Scratch, stage
 
 _CHUNKS = pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32()), ("fingerprint", pa.binary())]))
@@ -46,8 +46,8 @@ def with_token_ids(
     so keys may be null or repeated, and repeated rows are returned each. No rows give none, and input columns with
     the names of the new ones are replaced.
 
-    While the list of texts that hold a shared chunk is small enough to broadcast, only those are shuffled to
-    meet their chunks; beyond that all are.
+    Texts that hold a shared chunk are shuffled to meet it. The others stay where they were read, as far as a
+    ``ScreenedLookup`` can tell them apart.
     """
     if chunk_bytes < 1:
         raise ValueError("chunk_bytes must be positive")
@@ -57,12 +57,8 @@ def with_token_ids(
     content = whole_text(f"row.{text}")
     offers = stage_shared_chunks(keyed.select("text_key", content.alias("text")), file, chunk_bytes)
 
-    sharing = Lookup(offers.select("text_key"), ["text_key"])
-    if sharing.is_broadcast:
-        supplied = sharing.join(keyed, "left_semi").join(offers, "text_key")
-        supplied = supplied.unionByName(sharing.join(keyed, "left_anti"), allowMissingColumns=True)
-    else:
-        supplied = keyed.join(offers, "text_key", "left")
+    sharing, others = ScreenedLookup(offers.select("text_key"), ["text_key"]).split(keyed)
+    supplied = sharing.join(offers, "text_key", "left").unionByName(others, allowMissingColumns=True)
 
     def encode(encoder: ChunkEncoder, texts: pa.Array, chunks: pa.Array) -> pa.Array:
         ids = encoder.encode_texts(texts, chunks)
@@ -106,7 +102,7 @@ def stage_shared_chunks(texts: DataFrame, file: VocabularyFile, chunk_bytes: int
             "min_by(start, text_key) AS start",
         )
         # One document holds out each shared chunk to be encoded. Its copies offer the same text, which is combined.
-        holders = Lookup(counted.where("n > 1").select("text_key", "start", "length"), ["text_key"])
+        holders = ScreenedLookup(counted.where("n > 1").select("text_key", "start", "length"), ["text_key"])
         held = holders.join(texts.selectExpr("text_key", "binary(text) AS text"))
         chunks = held.selectExpr("make_valid_utf8(string(substring(text, start + 1, length))) AS text").distinct()
         encoded = map_texts(lambda: ChunkEncoder(file).encode_chunks, _ENCODED_CHUNK, F.col("text"))

@@ -1,12 +1,14 @@
-"""Data folders of awkward and of empty corpus tables."""
+"""Data folders of awkward and of empty corpus tables, and a session with little room for broadcasts."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crankwatch.llm.tables import SCHEMAS
+from crankwatch.settings import BROADCAST_BYTES
 from crankwatch.sources.tables import table_path
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -19,6 +21,14 @@ def _write(folder, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def screening_spark(spark) -> SparkSession:
+    """A session that cannot broadcast a lookup of 200 rows, but can a Bloom filter of thousands."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "8500")
+    return session
+
+
 @pytest.fixture(scope="session")
 def odd_corpus_dir(spark, tmp_path_factory) -> str:
     texts = [*ODD_TEXTS, prose(200, 1), prose(200, 1), prose(200, 1) + " more", prose(20_000, 2), prose(30, 3)]

@@ -48,6 +48,12 @@ def test_ids_and_decoding_equal_the_library(spark, cramped_spark, alongside, nam
     alongside(check)
 
 
+def test_ids_equal_the_library_when_too_many_texts_share_to_list_them(screening_spark):
+    texts = [*ODD_TEXTS, *(prose(30, seed % 300) for seed in range(500))]
+    rows = in_order(with_token_ids(documents(screening_spark, texts), FILES[0], chunk_bytes=64))
+    assert [row.token_ids for row in rows] == [library_ids(FILES[0], text) for text in texts]
+
+
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=300, deadline=None)
 @given(fragments=st.lists(st.sampled_from(FRAGMENTS), max_size=30), data=st.data())
