@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from crankwatch.llm.columns import whole_text
 from crankwatch.llm.components import smallest_reachable
+from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.shingles import SET_KEY, describe_set, private_shingles
 from crankwatch.llm.token_group_matrix import spanning_links
 from crankwatch.operators.frames import aggregate
-from crankwatch.operators.lookup import Lookup
 from crankwatch.staging import Scratch, stage
 
 
@@ -47,7 +47,7 @@ def near_duplicate_components(
         hopeful = screened.where(
             f"{least.denominator} * (n_shingles - coalesce(n_private, 0)) >= {least.numerator} * n_shingles"
         )
-        chosen = Lookup(hopeful.selectExpr("first_id AS doc_id"), ["doc_id"]).join(texts, "left_semi")
+        chosen = ScreenedLookup(hopeful.selectExpr("first_id AS doc_id"), ["doc_id"]).join(texts, "left_semi")
         sets = scratch.stage(described(chosen, with_shingles=True).withColumn("node", F.monotonically_increasing_id()))
 
         roots = smallest_reachable(spanning_links(sets, least, scratch), scratch).toDF("first_id", "root")
@@ -65,5 +65,5 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", **similarity)
     ``similarity`` takes the options of ``near_duplicate_components``.
     """
     components = near_duplicate_components(docs, key=key, **similarity)
-    dropped = Lookup(components.where(F.col(key) != F.col("component_id")).select(key), [key])
+    dropped = ScreenedLookup(components.where(F.col(key) != F.col("component_id")).select(key), [key])
     return dropped.join(docs, "left_anti").select(*(docs[name] for name in docs.columns))

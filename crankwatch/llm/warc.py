@@ -25,9 +25,9 @@ from crankwatch.llm.capture_index import (
     write_index,
 )
 from crankwatch.llm.columns import whole_text
+from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.warc_records import REVISIT_PROFILE, NewFile, Store, pack_record, target_uri, unpack_record
 from crankwatch.operators.frames import aggregate
-from crankwatch.operators.lookup import Lookup
 from crankwatch.sources.folders import Folder
 from crankwatch.staging import Scratch
 
@@ -83,8 +83,9 @@ def write_archive(
         for lines in _write_files(Store(uri), (row for piece in pieces for row in piece.to_pylist()), date, file_bytes):
             yield pa.record_batch({"line": lines})
 
+    records = ScreenedLookup(originals, ["digest"]).join(rows, "left")
     with Scratch(spark) as scratch:
-        lines = scratch.stage(Lookup(originals, ["digest"]).join(rows, "left").mapInArrow(write_records, "line string"))
+        lines = scratch.stage(records.mapInArrow(write_records, "line string"))
         write_index(lines, uri, lines_per_block).write.parquet(f"{folder.path}/parts")
 
 

@@ -98,3 +98,9 @@ def test_long_paths_and_hubs_reach_their_smallest_node(spark):
     with Scratch(spark) as scratch:
         found = smallest_reachable(small_table(spark, links, "a bigint, b bigint"), scratch).collect()
     assert sorted(found) == [(2, 1), *((node, 50 if node < 100 else 100) for node in range(51, 200) if node != 100)]
+
+
+def test_near_copies_go_when_they_are_too_many_to_list(screening_spark):
+    texts = [*(prose(60, seed) for seed in range(300)), *(f"{prose(60, seed)} more" for seed in range(200)), None]
+    kept = drop_near_duplicates(with_clashing_columns(documents(screening_spark, texts), "block", "bitmap"))
+    assert [(row.doc_id, row.text) for row in in_order(kept)] == [(key, texts[key]) for key in (*range(300), 500)]

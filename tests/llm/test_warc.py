@@ -111,3 +111,10 @@ def test_an_archive_is_never_overwritten(spark, archive):
 def test_an_empty_archive_has_no_captures(spark, tmp_path):
     write_archive(pages(spark, []), str(tmp_path))
     assert fetch_captures(pages(spark), str(tmp_path)).isEmpty()
+
+
+def test_revisits_are_found_when_their_responses_are_too_many_to_list(screening_spark, tmp_path):
+    pages = screening_spark.range(500).selectExpr("id AS page_id", "string(id) AS url", "string(id % 300) AS html")
+    write_archive(pages, str(tmp_path), min_revisit_bytes=1)
+    found = {row.page_id: (row.refers_to, row.html) for row in fetch_captures(pages, str(tmp_path)).collect()}
+    assert found == {key: (key + 300 if key < 200 else None, str(key % 300)) for key in range(500)}
