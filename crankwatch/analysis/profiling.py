@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from crankwatch.functions.numeric import double, exact_ratio, round_even
 from crankwatch.operators.correlation import pairwise_correlations
 from crankwatch.operators.frames import aggregate, each_sensor, sensors_in, stack, stack_sensors
 from crankwatch.operators.quantiles import exact_quantiles
+from crankwatch.session import materialize, run_together
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -23,6 +25,28 @@ _STATISTICS = {
     "min_value": "min(<s>)",
     "max_value": "max(<s>)",
 }
+_CHECKS = {
+    "null_count": "count_if(<s> IS NULL)",
+    "normal_min": f"min(if({IS_NORMAL}, <s>, NULL))",
+    "normal_max": f"max(if({IS_NORMAL}, <s>, NULL))",
+    "violations": f"count_if({IS_NORMAL} AND <s>_outside)",
+}
+_SUMMARY = {
+    "total_readings": "count(*)",
+    "start_time": "min(ts)",
+    "end_time": "max(ts)",
+    "duration_hours": exact_ratio(elapsed("min(ts)", "max(ts)"), f"{HOUR}L", 1),
+    "fault_count": "count_if(fault_injected)",
+    "fault_rate": exact_ratio("count_if(fault_injected)", "count(fault_injected)", 4),
+}
+
+
+class Inspection(NamedTuple):
+    """The reports of ``inspect_readings``."""
+
+    sensors: DataFrame
+    overview: DataFrame
+    null_counts: DataFrame
 
 
 def time_slice(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
@@ -37,36 +61,19 @@ def sensor_values(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def dataset_summary(readings: DataFrame, keys: Sequence[str] = ENGINE) -> DataFrame:
     """Per group: its readings, the period they cover, and its faults as a count and as a share of labels."""
-    return aggregate(
-        readings,
-        keys,
-        "count(*) AS total_readings",
-        "min(ts) AS start_time",
-        "max(ts) AS end_time",
-        f"{exact_ratio(elapsed('min(ts)', 'max(ts)'), f'{HOUR}L', 1)} AS duration_hours",
-        "count_if(fault_injected) AS fault_count",
-        f"{exact_ratio('count_if(fault_injected)', 'count(fault_injected)', 4)} AS fault_rate",
-    )
+    return aggregate(readings, keys, *_named(_SUMMARY))
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ENGINE) -> DataFrame:
     """Per group and column: ``null_count``."""
-    counts = aggregate(rows, keys, *(f"count_if({column} IS NULL) AS {column}" for column in columns))
-    return counts.unpivot(list(keys), list(columns), "column_name", "null_count")
+    return _null_rows(aggregate(rows, keys, *_null_figures(columns)), columns, keys)
 
 
-def describe_sensors(readings: DataFrame, keys: Sequence[str], further: Mapping[str, str] | None = None) -> DataFrame:
-    """Per group and sensor: count, mean, std, minimum, exact quartiles, maximum and ``further`` aggregates."""
+def describe_sensors(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and sensor: count, mean, std, minimum, exact quartiles and maximum."""
     sensors = sensors_in(readings)
-    statistics = {**_STATISTICS, **(further or {})}
-    wide = aggregate(
-        readings, keys, *each_sensor(*(f"{sql} AS <s>_{name}" for name, sql in statistics.items()), sensors=sensors)
-    )
-    long = wide.selectExpr(*keys, stack_sensors({name: f"<s>_{name}" for name in statistics}, sensors))
-    series = [*keys, "sensor"]
-    quartiles = exact_quantiles(sensor_values(readings, keys), series, "value", QUARTILES)
-    *leading, last = _STATISTICS
-    return long.join(quartiles, series, "left").selectExpr(*series, *leading, *QUARTILES, last, *(further or ()))
+    figures = aggregate(readings, keys, *each_sensor(*_named(_STATISTICS, "<s>_"), sensors=sensors))
+    return _sensor_rows(figures, _quartiles(readings, keys), keys, sensors)
 
 
 def describe_by_label(readings: DataFrame) -> DataFrame:
@@ -75,28 +82,55 @@ def describe_by_label(readings: DataFrame) -> DataFrame:
     return describe_sensors(readings.selectExpr("*", f"{group} AS label_group"), ["label_group"])
 
 
-def inspect_sensors(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataFrame:
-    """Per engine and sensor: nulls, statistics, and whether fault-free values keep to the normal range."""
-    marked = readings.selectExpr(
-        "*",
-        *(
-            f"{s} < {double(specs[s].normal_low)} OR {s} > {double(specs[s].normal_high)} AS {s}_outside"
-            for s in sensors_in(readings)
-        ),
+def inspect_readings(readings: DataFrame, nullable: Sequence[str], specs: Specs = DEFAULT_SPECS) -> Inspection:
+    """Three reports per engine, from two passes over the readings: one for the quartiles and one for all else.
+
+    ``sensors`` has each sensor's nulls and statistics, and whether its fault-free values keep to the normal range.
+    ``overview`` is the ``dataset_summary``, and ``null_counts`` covers the ``nullable`` columns.
+    """
+    sensors = sensors_in(readings)
+    outside = {s: f"{s} < {double(specs[s].normal_low)} OR {s} > {double(specs[s].normal_high)}" for s in sensors}
+    marked = readings.selectExpr("*", *(f"{outside[s]} AS {s}_outside" for s in sensors))
+    by_sensor = each_sensor(*_named(_STATISTICS | _CHECKS, "<s>_"), sensors=sensors)
+    figures, quartiles = run_together(
+        readings.sparkSession,
+        lambda: materialize(aggregate(marked, ENGINE, *_named(_SUMMARY), *by_sensor, *_null_figures(nullable))),
+        lambda: _quartiles(readings, ENGINE),
     )
-    checks = {
-        "null_count": "count_if(<s> IS NULL)",
-        "normal_min": f"min(if({IS_NORMAL}, <s>, NULL))",
-        "normal_max": f"max(if({IS_NORMAL}, <s>, NULL))",
-        "violations": f"count_if({IS_NORMAL} AND <s>_outside)",
-    }
-    return describe_sensors(marked, ENGINE, checks).selectExpr(
+    checked = _sensor_rows(figures, quartiles, ENGINE, sensors, list(_CHECKS)).selectExpr(
         "engine_id",
         "sensor",
         "null_count",
         "* EXCEPT (engine_id, sensor, null_count)",
         "if(violations = 0, 'OK', 'NOT OK') AS verdict",
     )
+    return Inspection(checked, figures.select(*ENGINE, *_SUMMARY), _null_rows(figures, nullable, ENGINE))
+
+
+def _named(aggregates: Mapping[str, str], prefix: str = "") -> list[str]:
+    return [f"{sql} AS {prefix}{name}" for name, sql in aggregates.items()]
+
+
+def _null_figures(columns: Sequence[str]) -> list[str]:
+    return [f"count_if({column} IS NULL) AS {column}" for column in columns]
+
+
+def _null_rows(figures: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return figures.unpivot(list(keys), list(columns), "column_name", "null_count")
+
+
+def _quartiles(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return exact_quantiles(sensor_values(readings, keys), [*keys, "sensor"], "value", QUARTILES)
+
+
+def _sensor_rows(
+    figures: DataFrame, quartiles: DataFrame, keys: Sequence[str], sensors: Sequence[str], further: Sequence[str] = ()
+) -> DataFrame:
+    """One row per group and sensor, from a group's ``<sensor>_<name>`` figures and its quartiles."""
+    long = figures.selectExpr(*keys, stack_sensors({name: f"<s>_{name}" for name in (*_STATISTICS, *further)}, sensors))
+    series = [*keys, "sensor"]
+    *leading, last = _STATISTICS
+    return long.join(quartiles, series, "left").selectExpr(*series, *leading, *QUARTILES, last, *further)
 
 
 def range_violations(readings: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -62,10 +63,6 @@ def inspect_dataset(table: DataFrame, output: str, specs: Specs = DEFAULT_SPECS)
     fault share, and ``null_counts`` its nulls by column.
     """
     check_columns(table, "engine_readings")
-    readings = clean_sensors(table)
-    return run_together(
-        table.sparkSession,
-        lambda: save_output(profiling.inspect_sensors(readings, specs), output, "sensors"),
-        lambda: save_output(profiling.dataset_summary(readings), output, "overview"),
-        lambda: save_output(profiling.null_counts(readings, NULLABLE_COLUMNS), output, "null_counts"),
-    )[0]
+    reports = profiling.inspect_readings(clean_sensors(table), NULLABLE_COLUMNS, specs)
+    writes = (partial(save_output, report, output, name) for name, report in reports._asdict().items())
+    return profiling.Inspection(*run_together(table.sparkSession, *writes)).sensors
