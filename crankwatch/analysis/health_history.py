@@ -55,6 +55,11 @@ def smoothed_health(scored: DataFrame, alpha: float = 0.1) -> DataFrame:
 
 def timeline_points(scored: DataFrame) -> DataFrame:
     """The first, last, worst and best reading of each engine and hour: all that a line chart can show."""
+    return outline_points(hourly_outline(scored))
+
+
+def hourly_outline(scored: DataFrame, *figures: str) -> DataFrame:
+    """Per engine and ``hour``: its timeline ``points`` in an array, and any further aggregates."""
     point = "struct(ts, reading_id, health_score) AS point"
     picks = [
         "min(point)",
@@ -62,11 +67,16 @@ def timeline_points(scored: DataFrame) -> DataFrame:
         "min(struct(health_score, point)).point",
         "min(struct(-health_score, point)).point",
     ]
-    hours = aggregate(
+    return aggregate(
         timed(scored).selectExpr("*", point),
         [f"{period_index('ts', HOUR)} AS hour", "engine_id"],
         f"array_distinct(array({', '.join(picks)})) AS points",
+        *figures,
     )
+
+
+def outline_points(hours: DataFrame) -> DataFrame:
+    """The points of an ``hourly_outline``, one per row."""
     return hours.selectExpr("engine_id", "inline_outer(points)").selectExpr(
         "reading_id", "engine_id", "ts", "health_score"
     )

@@ -24,6 +24,7 @@ from crankwatch.settings import ENGINE
 from crankwatch.sources.tables import timed
 
 WATCH = 4 * HOUR
+RECENT_ALERTS = 15
 ALERT_SENSORS = ("temperature_exhaust", "pressure_lube", "vibration_rms")
 
 # The sensor values that show each kind of fault.
@@ -62,7 +63,7 @@ def score_figures() -> list[str]:
     return [f"{rounded_mean_score()} AS avg_health_score", "min(health_score) AS min_health_score", *status_counts()]
 
 
-def recent_alerts(scored: DataFrame, count: int = 15) -> DataFrame:
+def recent_alerts(scored: DataFrame, count: int = RECENT_ALERTS) -> DataFrame:
     """Each engine's last ``count`` readings in CAUTION or worse, numbered from the oldest."""
     shown = ["reading_id", "ts", "health_score", "health_status", *ALERT_SENSORS]
     alerts = filter_computed(timed(scored), IS_ALERT).selectExpr("engine_id", *shown)

@@ -5,18 +5,28 @@ from pyspark.sql import DataFrame
 from crankwatch.analysis import sketches
 from crankwatch.analysis.anomalies import values_reaching
 from crankwatch.analysis.baselines import with_own_zscores
-from crankwatch.analysis.health_history import timeline_points
-from crankwatch.analysis.health_summaries import daily_figures, recent_alerts, status_rows
+from crankwatch.analysis.health_history import hourly_outline, outline_points
+from crankwatch.analysis.health_summaries import RECENT_ALERTS, daily_figures, recent_alerts, status_rows
 from crankwatch.analysis.scoring import with_health
-from crankwatch.functions.clock import utc_date
-from crankwatch.functions.health import STATUS_COUNT_FIELDS, STATUS_COUNTS, kpi_status, mean_score, status_counts
+from crankwatch.functions.clock import HOUR, period_index, utc_date
+from crankwatch.functions.health import (
+    IS_ALERT,
+    SCORE_HUNDREDTHS,
+    STATUS_COUNT_FIELDS,
+    STATUS_COUNTS,
+    kpi_status,
+    mean_score,
+    status_counts,
+)
 from crankwatch.jobs.monitoring import enriched_export
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, over
+from crankwatch.operators.lookup import Lookup
 from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs, Thresholds
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import SENSOR_FIELDS, timed
+from crankwatch.staging import Scratch
 
 _FIGURE_FIELDS = (
     "engine_id string, period_start string, period_end string, total_readings bigint, fault_events bigint, "
@@ -34,33 +44,68 @@ def refresh_dashboard(
     """Write every engine's ``headline``, ``status_counts``, ``recent_alerts``, ``timeline`` and CSV ``export``.
 
     All come from one listing of the input and one set of baselines, so they agree. The headline is returned.
+    Every reading is scored twice: for the export, and for hourly totals. Those give the headline and the timeline,
+    and tell which few hours hold the recent alerts.
     """
+    spark = readings.sparkSession
     analysed = with_health(with_own_zscores(readings), specs)
-    scored = with_health(timed(readings), specs)
-    headline = aggregate(
-        analysed,
-        ENGINE,
-        "count(*) AS total_readings",
-        "count_if(fault_injected) AS fault_events",
-        f"sum({values_reaching(analysed, thresholds.critical)}) AS critical_anomalies",
-        "min(health_score) AS min_health_score",
-        f"{mean_score()} AS avg_health_score",
-        f"{kpi_status(mean_score())} AS kpi_status",
-        *status_counts(),
-    )
 
-    def save_figures() -> DataFrame:
-        stored = save_output(headline, output, "headline")
+    def save_figures(hours: DataFrame) -> DataFrame:
+        stored = save_output(_headline(hours), output, "headline")
         save_output(status_rows(stored), output, "status_counts")
         return stored.drop(*STATUS_COUNTS.values())
 
-    return run_together(
-        readings.sparkSession,
-        save_figures,
-        lambda: save_output(recent_alerts(scored), output, "recent_alerts"),
-        lambda: save_output(timeline_points(scored), output, "timeline"),
-        lambda: save_output(enriched_export(analysed, thresholds), output, "export", "csv"),
-    )[0]
+    def save_alerts(hours: DataFrame) -> None:
+        save_output(recent_alerts(with_health(_around_recent_alerts(readings, hours), specs)), output, "recent_alerts")
+
+    def save_summaries() -> DataFrame:
+        with Scratch(spark) as scratch:
+            hours = scratch.stage(_hourly_totals(analysed, thresholds))
+            return run_together(
+                spark,
+                lambda: save_figures(hours),
+                lambda: save_alerts(hours),
+                lambda: save_output(outline_points(hours), output, "timeline"),
+            )[0]
+
+    export = enriched_export(analysed, thresholds)
+    return run_together(spark, save_summaries, lambda: save_output(export, output, "export", "csv"))[0]
+
+
+def _hourly_totals(analysed: DataFrame, thresholds: Thresholds) -> DataFrame:
+    return hourly_outline(
+        analysed.selectExpr("*", f"{values_reaching(analysed, thresholds.critical)} AS critical_values"),
+        "count(*) AS readings",
+        "count_if(fault_injected) AS faults",
+        f"count_if({IS_ALERT}) AS alerts",
+        "sum(critical_values) AS critical_values",
+        "min(health_score) AS lowest",
+        f"sum({SCORE_HUNDREDTHS}) AS hundredths",
+        *status_counts(),
+    )
+
+
+def _headline(hours: DataFrame) -> DataFrame:
+    mean = mean_score("sum(hundredths)", "sum(readings)")
+    return aggregate(
+        hours,
+        ENGINE,
+        "sum(readings) AS total_readings",
+        "sum(faults) AS fault_events",
+        "sum(critical_values) AS critical_anomalies",
+        "min(lowest) AS min_health_score",
+        f"{mean} AS avg_health_score",
+        f"{kpi_status(mean)} AS kpi_status",
+        *(f"sum({column}) AS {column}" for column in STATUS_COUNTS.values()),
+    )
+
+
+def _around_recent_alerts(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Each engine's readings from the first to the last hour that holds one of its recent alerts."""
+    later = f"sum(alerts) {over(ENGINE, ['hour DESC'])} - alerts AS later"
+    holding = hours.where("alerts > 0").selectExpr(*ENGINE, "hour", later).where(f"later < {RECENT_ALERTS}")
+    spans = Lookup(aggregate(holding, ENGINE, "min(hour) AS first_hour", "max(hour) AS last_hour"), ENGINE)
+    return spans.join(readings).where(f"{period_index('ts', HOUR)} BETWEEN first_hour AND last_hour")
 
 
 def file_daily_reports(scored: DataFrame, output: str) -> DataFrame:

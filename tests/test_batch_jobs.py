@@ -7,6 +7,7 @@ from crankwatch.jobs import loading, metrics, reports
 from crankwatch.jobs.history import CurrentReadings, ScoredHistory
 from crankwatch.jobs.monitoring import run_monitoring
 from crankwatch.jobs.retention import RetainedReadings
+from crankwatch.plans.catalog import QUERIES
 from crankwatch.sources.tables import read_readings
 from tests.compare import assert_same_rows, data_files, to_frame
 from tests.fleet import FAULTS, at, frame, reading
@@ -51,6 +52,26 @@ def test_the_dashboards_outputs_agree(spark, sample_dir, tmp_path):
     assert alerts.count() == alerting.clip(upper=15).sum()
 
 
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize(
+    ("job", "queries"),
+    [
+        ("dashboard_refresh", {"recent_alerts": "recent_alerts", "timeline": "health_timeline_points"}),
+        ("inspect_dataset", {"overview": "dataset_summary", "null_counts": "null_counts"}),
+    ],
+)
+def test_outputs_that_share_a_pass_equal_those_made_alone(
+    job, queries, data, spark, sample_dir, awkward_dir, tmp_path, alongside
+):
+    def check(job: str, queries: dict[str, str], data: str) -> None:
+        data_dir, output = sample_dir if data == "sample" else awkward_dir, f"{tmp_path}/{job}/{data}"
+        QUERIES[job](spark, data_dir, output)
+        for name, query in queries.items():
+            assert_same_rows(spark.read.parquet(f"{output}/{name}"), QUERIES[query](spark, data_dir))
+
+    alongside(check)
+
+
 def test_a_rerun_replaces_only_the_reports_it_covers(spark, tmp_path):
     reports.file_daily_reports(scored(spark, reading(1), reading(2, engine_id="B"), reading(DAY)), str(tmp_path))
     other_day = data_files(tmp_path / "reports/timelines/report_date=2026-03-02")
