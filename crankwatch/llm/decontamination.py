@@ -6,8 +6,9 @@ gives the longest match ending at each word; a match that is long enough, or cov
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.llm.batches import Words
-from crankwatch.llm.columns import map_texts, whole_text, with_fields
+from crankwatch.llm.columns import map_texts, unwrapped, whole_text, with_fields
+from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.suffix_automaton import ROOT, SuffixAutomaton
 from crankwatch.operators.frames import aggregate
 from crankwatch.staging import stage
@@ -35,6 +37,8 @@ _REPORT = pa.struct(
 )
 
 Span = tuple[int, int]
+# The findings of one block of items, from a text and optionally the spans and items of earlier blocks.
+Reporter = Callable[..., Column]
 
 
 def with_contamination(
@@ -51,33 +55,32 @@ def with_contamination(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A word is hit if it
     lies in ``window`` consecutive words of an item, or in consecutive words that make up ``coverage`` of one.
     The new columns are ``n_words``, ``n_hit``, ``hit_spans`` (word numbers, end exclusive), ``item_ids`` (sorted
-    strings) and ``clean_text``; input columns of those names are replaced.
+    strings) and ``clean_text``; input columns of those names are replaced. Where a cut brings the halves of
+    another passage together, that goes too, so ``clean_text`` has no hit. The other columns describe the original.
 
     Null texts have no words, so they neither hit nor are hit, and stay null. Items that repeat an id count as one,
     and one without an id hits but is not listed. Repeated documents are reported each, and texts of any length
     are read whole. With no items nothing is hit.
 
     The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``. One block needs a single
-    pass and no shuffle; every further block needs a pass more, and their hits are joined to the last.
+    pass and no shuffle. Every further block needs a pass more; texts with hits are then shuffled to meet them,
+    and are matched again after each cut.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be positive and coverage must lie in (0, 1]")
-    *earlier_blocks, last_block = _blocks(benchmark, block_bytes)
+    blocks = _blocks(benchmark, block_bytes)
+    is_whole = len(blocks) == 1
 
-    def report(block: DataFrame, *earlier_hits: Column) -> Column:
+    def report(block: DataFrame, *inputs: Column) -> Column:
         items = block.toArrow().to_pydict()
-        make_matcher = partial(_Matcher, items["item_id"], items["text"], window, coverage)
-        return map_texts(lambda: make_matcher().report, _REPORT, whole_text(text), *earlier_hits)
+        make_matcher = partial(_Matcher, items["item_id"], items["text"], window, coverage, is_whole)
+        return map_texts(lambda: make_matcher().report, _REPORT, *inputs)
 
     docs = docs.drop(*_REPORT.names)
-    if earlier_blocks:
-        digest = F.sha2(whole_text(text), 256)
-        found = (docs.select(digest.alias("digest"), report(block).alias("found")) for block in earlier_blocks)
-        hits = stage(_gather_hits(found))
-        docs = docs.join(hits, digest == hits["digest"], "left").drop(hits["digest"])
-        reported = with_fields(docs, report(last_block, F.col("hit_spans"), F.col("item_ids")))
+    if is_whole:
+        reported = with_fields(docs, report(blocks[0], whole_text(text)))
     else:
-        reported = with_fields(docs, report(last_block))
+        reported = _clean_in_blocks(docs, text, [partial(report, block) for block in blocks])
     return reported.withColumn("clean_text", F.coalesce("clean_text", text))
 
 
@@ -91,6 +94,28 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}") for block in range(count)]
 
 
+def _clean_in_blocks(docs: DataFrame, text: str, reporters: Sequence[Reporter]) -> DataFrame:
+    """The documents with their findings. No task knows all items, so the cut texts go round until none has a hit."""
+    rows = _match_blocks(docs.select(F.struct("*").alias("row")), whole_text(f"row.{text}"), reporters)
+    finished, pending = [rows.where("found.n_hit = 0")], rows.where("found.n_hit > 0")
+    while not pending.isEmpty():
+        rows = _match_blocks(pending.toDF("row", "earlier"), F.col("earlier.clean_text"), reporters)
+        finished.append(rows.where("found.n_hit = 0").select("row", "earlier"))
+        cut_further = F.col("earlier").withField("clean_text", F.col("found.clean_text"))
+        pending = rows.where("found.n_hit > 0").select("row", cut_further)
+    return unwrapped(reduce(DataFrame.union, finished).select("row", "found.*"))
+
+
+def _match_blocks(rows: DataFrame, text: Column, reporters: Sequence[Reporter]) -> DataFrame:
+    """Add ``found``, the findings of all blocks in ``text``."""
+    *earlier, last = reporters
+    keyed = rows.withColumn("digest", F.sha2(text, 256))
+    hits = stage(_gather_hits(keyed.select("digest", report(text).alias("found")) for report in earlier))
+    candidates, others = ScreenedLookup(hits.select("digest"), ["digest"]).split(keyed)
+    supplied = candidates.join(hits, "digest", "left").unionByName(others, allowMissingColumns=True)
+    return stage(supplied.select(*rows.columns, last(text, F.col("hit_spans"), F.col("item_ids")).alias("found")))
+
+
 def _gather_hits(reports: Iterable[DataFrame]) -> DataFrame:
     """The hits of several blocks in one row per distinct text. Blocks are matched one after another."""
     hits = [
@@ -106,9 +131,15 @@ def _gather_hits(reports: Iterable[DataFrame]) -> DataFrame:
 
 
 class _Matcher:
-    """The automaton of one block of items, with the states of their windows marked."""
+    """The automaton of one block of items, with the states of their windows marked.
+
+    ``is_whole`` says that the block is the whole benchmark, so that its cuts can be followed to their end.
+    """
 
-    def __init__(self, item_ids: Sequence[str | None], texts: Sequence[str], window: int, coverage: float):
+    def __init__(
+        self, item_ids: Sequence[str | None], texts: Sequence[str], window: int, coverage: float, is_whole: bool
+    ):
+        self.window, self.is_whole = window, is_whole
         words = Words(pa.array(texts, pa.large_string()), _SEPARATORS)
         coded = words.values.dictionary_encode()
         tokens = coded.indices.to_pylist()
@@ -133,13 +164,14 @@ class _Matcher:
     def report(self, texts: pa.Array, *earlier: pa.Array) -> pa.Array:
         """The findings for a batch of texts, merged with the spans and items that ``earlier`` blocks found."""
         words = Words(texts, _SEPARATORS)
+        tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
         spans, windows, items = defaultdict(list), defaultdict(set), defaultdict(set)
         for row, (earlier_spans, earlier_items) in enumerate(zip(*(column.to_pylist() for column in earlier))):
             if earlier_spans:
                 spans[row] = [(span["start"], span["end"]) for span in earlier_spans]
                 items[row] = set(earlier_items)
-        for row, offset, tokens in self._runs_of_known_words(words):
-            for end, state, size in self._hits(tokens):
+        for row, offset, run in self._runs_of_known_words(words, tokens):
+            for end, state, size in self._hits(run):
                 spans[row].append((offset + end - size, offset + end))
                 windows[row].add((state, size))
 
@@ -148,15 +180,45 @@ class _Matcher:
             merged = _merge(found)
             item_ids = items[row].union(*(self.windows[state][size] for state, size in windows[row])) - {None}
             n_hit = sum(end - start for start, end in merged)
-            reports[row] = (reports[row][0], n_hit, merged, sorted(item_ids), _cut_out(words, row, merged))
+            own_tokens = tokens[words.first[row] : words.first[row + 1]]
+            cuts = self._lasting_cuts(own_tokens, merged) if self.is_whole else merged
+            reports[row] = (reports[row][0], n_hit, merged, sorted(item_ids), _cut_out(words, row, cuts))
         return pa.array(reports, _REPORT)
 
-    def _runs_of_known_words(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
+    def _lasting_cuts(self, tokens: np.ndarray, spans: list[Span]) -> list[Span]:
+        """The spans of a text, widened until cutting them out brings no further window together.
+
+        A new window must reach across a new join, so only the words around those are streamed again.
+        """
+        # A word's neighbours, where a cut has changed them.
+        before: dict[int, int] = {}
+        after: dict[int, int] = {}
+
+        def outwards(word: int, neighbours: dict[int, int], step: int) -> Iterator[int]:
+            while 0 <= word < len(tokens):
+                yield word
+                word = neighbours.get(word, word + step)
+
+        cuts = []
+        while spans:
+            cuts += spans
+            joins, found = set(), []
+            for start, end in spans:
+                left, right = before.get(start, start - 1), after.get(end - 1, end)
+                after[left], before[right] = right, left
+                joins.add(left)
+            for left in joins:
+                sides = outwards(left, before, -1), outwards(after[left], after, 1)
+                near = sorted(word for side in sides for word in islice(side, self.window - 1))
+                found += [(near[end - size], near[end - 1] + 1) for end, _, size in self._hits(tokens[near].tolist())]
+            spans = _merge(found)
+        return _merge(cuts)
+
+    def _runs_of_known_words(self, words: Words, tokens: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
         """The row, first word number and tokens of each stretch that could hold a window.
 
         A word that no item has sends the automaton back to its root, so the stretches between are independent.
         """
-        tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
         known = tokens >= 0
         continues = np.concatenate(([False], known[1:] & known[:-1], [False]))[: len(known) + 1]
         continues[words.first] = False

@@ -33,6 +33,8 @@ def brute_force(text, items, window, coverage):
                 hit.update(range(start, start + size))
                 found.add(item_id)
     kept = [word for place, word in enumerate(words) if place not in hit]
+    if hit:
+        *_, kept = brute_force(b" ".join(kept).decode(), items, window, coverage)
     return len(words), len(hit), sorted(str(item_id) for item_id in found - {None}), kept
 
 
@@ -72,6 +74,23 @@ def test_only_the_passage_is_cut_out(spark):
     assert [tuple(span) for span in rows[0].hit_spans] == [(1, 4)]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 40])
+def test_a_cut_leaves_no_passage_made_of_its_two_sides(spark, block_bytes):
+    items = benchmark(spark, [(1, "one two three four"), (2, "red green")])
+    docs = documents(spark, ["Ünï. red one two red green three four green! End", "one two x red green three four"])
+    rows = in_order(with_contamination(docs, items, block_bytes=block_bytes))
+    assert [(row.n_hit, row.item_ids, row.clean_text) for row in rows] == [
+        (2, ["2"], "Ünï. ! End"),
+        (2, ["2"], "one two x  three four"),
+    ]
+
+
+def test_deeply_nested_passages_are_cut_in_one_pass(spark):
+    docs = documents(spark, ["red " * 50_000 + "green " * 50_001])
+    (row,) = with_contamination(docs, benchmark(spark, [(1, "red green")])).collect()
+    assert (row.n_hit, row.clean_text) == (2, " green ")
+
+
 def test_a_match_does_not_run_on_into_the_next_document(spark):
     docs = documents(spark, ["one two", "", "three four"]).coalesce(1)
     assert with_contamination(docs, benchmark(spark, [(1, "two three")])).where("n_hit > 0").isEmpty()
