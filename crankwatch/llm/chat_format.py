@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crankwatch.llm.columns import let, whole_text
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, over
 from crankwatch.operators.lookup import Lookup
+from crankwatch.staging import Scratch, stage
 
 BEGIN = "<s>"
 FRAMES = {"system": ("[SYS] ", " [/SYS]"), "user": ("[INST] ", " [/INST]"), "assistant": ("[REPLY] ", "</s>")}
@@ -39,14 +40,17 @@ _ESCAPE_LEVELS = (None, _any_control("{first}(?={rest})"), _any_control(r"{first
 _ESCAPING_BACKSLASH = r"\\(?:" + _any_control(r"(?<={first}\\)(?=\\*{rest})") + ")"
 _TURN_START = f"(?={'|'.join(map(re.escape, _OPENINGS))})"
 
+_PART_KEY = ["conv_key", "part"]
+
 
 def format_conversations(turns: DataFrame, *, turns_per_part: int = 4096) -> DataFrame:
     """Render ``turns`` (``conv_id``, ``turn``, ``role``, ``text``); other columns are ignored.
 
     Each row has ``conv_id``, ``part``, ``is_split``, ``formatted``, ``n_escaped`` (turns that needed escaping) and
     ``loss_spans``, the places of the assistant's texts in code points and in UTF-8 bytes, ends exclusive.
-    A conversation is one row with ``part`` 0. One of more than ``turns_per_part`` rows is split by turn number into
-    parts, which join up in order, so that no task holds it whole. The job fails unless every row parses back.
+    A conversation is one row with ``part`` 0. One of more than ``turns_per_part`` rows is split, so that no task
+    holds it whole, into parts of at most twice as many however its turns are numbered. They join up in the order
+    of ``part``, which has gaps. The job fails unless every row parses back.
 
     Null roles and texts are empty. Turns are ordered by number, nulls last, then by role and text; repeated rows
     are turns of their own. Rows without a ``conv_id`` form one conversation, and no rows give none.
@@ -110,16 +114,45 @@ def unescape(content: Column) -> Column:
 
 
 def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``is_split``. Counting the conversations reads no text."""
+    """Add ``part`` and ``is_split``. Counting the conversations and their parts reads no text.
+
+    A long conversation is cut into equal ranges of turn numbers, which needs no sort. The parts are numbered far
+    enough apart to cut again any that uneven, repeated or missing turn numbers leave overfull.
+    """
     keyed = turns.withColumn("conv_key", F.xxhash64("conv_id"))
-    sizes = aggregate(keyed, ["conv_key"], "count(*) AS n", "double(min(turn)) AS low", "double(max(turn)) AS high")
+    ends = "coalesce(double(min(turn)), 0) AS low", "coalesce(double(max(turn)), 0) AS high"
+    sizes = aggregate(keyed, ["conv_key"], "count(*) AS n", *ends)
     width = f"(high - low + 1) * {turns_per_part} / n AS width"
     crowded = Lookup(sizes.where(f"n > {turns_per_part}").selectExpr("*", width), ["conv_key"])
-    return crowded.join(keyed, "left").selectExpr(
-        *turns.columns,
-        "coalesce(floor((coalesce(turn, high) - low) / width), 0) AS part",
+    parts = crowded.join(keyed, "left").selectExpr(
+        *keyed.columns,
+        f"coalesce(floor((coalesce(turn, high) - low) / width) * ceil(n / {turns_per_part}), 0) AS part",
         "width IS NOT NULL AS is_split",
     )
+    if crowded.is_empty:
+        return parts
+    counts = aggregate(parts.where("is_split"), _PART_KEY, "count(*) AS n")
+    overfull = Lookup(counts.where(f"n > {2 * turns_per_part}").drop("n"), _PART_KEY)
+    if overfull.is_empty:
+        return parts
+    recut = _cut_by_rank(overfull.join(parts, "left_semi"), turns_per_part)
+    return overfull.join(parts, "left_anti").unionByName(recut)
+
+
+def _cut_by_rank(parts: DataFrame, turns_per_part: int) -> DataFrame:
+    """Begin a new part every ``turns_per_part`` rows. The rows are sorted in ranges, of which only the sizes meet."""
+    order = ["turn IS NULL", "turn", "role", "text", "row_no"]
+    with Scratch(parts.sparkSession) as scratch:
+        # Row numbers spread equal rows over the ranges. They are stored, so that a retried task sees the same ones.
+        numbered = scratch.stage(parts.withColumn("row_no", F.monotonically_increasing_id()))
+        ordered = numbered.repartitionByRange(*_PART_KEY, *map(F.expr, order))
+        ranges = stage(ordered.withColumn("range_no", F.spark_partition_id()))
+
+    piece = [*_PART_KEY, "range_no"]
+    sizes = aggregate(ranges, piece, "count(*) AS n")
+    starts = Lookup(sizes.selectExpr(*piece, f"sum(n) {over(_PART_KEY, ['range_no'])} - n AS rows_before"), piece)
+    part = f"part + (rows_before + row_number() {over(piece, order)} - 1) div {turns_per_part}"
+    return starts.join(ranges).withColumn("part", F.expr(part)).select(*parts.columns)
 
 
 def _fingerprint(role: Column, text: Column) -> Column:

@@ -77,6 +77,20 @@ def test_a_long_conversation_is_split_into_parts_that_join_up(spark):
     assert "".join(part.formatted for part in parts) == format_conversations(source).first().formatted
 
 
+def test_parts_stay_small_however_the_turns_are_numbered(spark):
+    rows = [
+        *((1, turn, "assistant", f"text {turn}") for turn in (*range(99), 10**15)),
+        *((2, 7, "assistant", f"text {turn}") for turn in range(100)),
+        *((3, turn if turn < 50 else None, "assistant", f"text {turn}") for turn in range(100)),
+        *[(None, None, "assistant", "the same")] * 100,
+    ]
+    parts = format_conversations(turns(spark, rows), turns_per_part=10).orderBy("part").collect()
+    assert max(len(part.loss_spans) for part in parts) <= 20
+    for whole in format_conversations(turns(spark, rows)).collect():
+        assert "".join(part.formatted for part in parts if part.conv_id == whole.conv_id) == whole.formatted
+    assert all(part.is_split for part in parts)
+
+
 def test_no_turns_give_no_rows_and_no_python_runs(spark):
     assert chat_digests(turns(spark, [])).isEmpty()
     plan = plan_text(chat_digests(turns(spark, hostile_turns()[:5]).repartition(2)))
