@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crankwatch.llm.columns import map_texts, whole_text
+from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.text_statistics import STATISTICS, text_statistics
 from crankwatch.operators.frames import aggregate
 
@@ -67,16 +68,21 @@ def fit_quality_model(
     variances by ``shrinkage``. That keeps it invertible with few rows or a constant statistic. A repeated row
     counts each time. If a class has no rows, the model gives every text the smoothed share of good labels,
     which is 0.5 when there are none.
+
+    Labels are counted per key before they meet the documents, so a key that repeats on both sides makes no pairs.
+    Texts that surely have no label are not analysed, and no text is shuffled.
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
-    statistics = map_texts(lambda: _statistics_struct, _STATISTICS_TYPE, whole_text(text))
-    points = docs.select(F.col(key).alias("key"), statistics.alias("point"))
-    known = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label IN (0, 1)")
-    sums = ", ".join(f"sum(point.{name})" for name in STATISTICS)
-    products = ", ".join(f"sum(point.{a} * point.{b})" for a, b in combinations_with_replacement(STATISTICS, 2))
-    totals = ["count(*) AS n", f"array({sums}) AS sums", f"array({products}) AS products"]
-    by_label = {row.label: row for row in aggregate(points.join(known, "key"), ["label"], *totals).collect()}
+    marks = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label IN (0, 1)")
+    known = ScreenedLookup(aggregate(marks, ["key", "label"], "count(*) AS n"), ["key"])
+    candidates, _ = known.split(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    statistics = map_texts(lambda: _statistics_struct, _STATISTICS_TYPE, whole_text())
+    points = known.join(candidates.select("key", statistics.alias("point")))
+    sums = ", ".join(f"sum(n * point.{name})" for name in STATISTICS)
+    products = ", ".join(f"sum(n * point.{a} * point.{b})" for a, b in combinations_with_replacement(STATISTICS, 2))
+    totals = ["sum(n) AS n", f"array({sums}) AS sums", f"array({products}) AS products"]
+    by_label = {row.label: row for row in aggregate(points, ["label"], *totals).collect()}
 
     n_bad, n_good = (by_label[value].n if value in by_label else 0 for value in (0, 1))
     classes = _fit_classes(by_label[0], by_label[1], pooling, shrinkage) if n_bad and n_good else None

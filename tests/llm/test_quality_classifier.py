@@ -55,6 +55,22 @@ def test_scores_equal_a_direct_computation(spark):
     assert [row.predicted for row in rows] == list(expected >= 0.3)
 
 
+def test_a_key_repeated_on_both_sides_counts_each_time_without_making_pairs(spark):
+    docs = spark.range(20_001).selectExpr("least(id, 1) AS doc_id", "if(id = 0, '$$$', 'plain words') AS text")
+    labels = spark.range(1_000_001).selectExpr("least(id, 1) AS doc_id", "int(id > 0) AS quality")
+    assert fit_quality_model(docs, labels).prior_log_odds == pytest.approx(np.log((20_000 * 1_000_000 + 1) / 2))
+
+
+def test_labels_beyond_the_broadcast_limit_give_the_same_model(spark, screening_spark):
+    texts = [prose(40 + seed % 50, seed) for seed in range(600)]
+    labels = [(key, int(key % 3 > 0)) for key in range(0, len(texts), 2)]
+    broadcast, screened = (
+        fit_quality_model(documents(session, texts), label_table(session, labels)).score(pa.array(texts)).to_pylist()
+        for session in (spark, screening_spark)
+    )
+    assert screened == pytest.approx(broadcast, abs=1e-6)
+
+
 def test_statistics_of_a_text_do_not_depend_on_its_batch():
     texts = [text or "" for text in (*ODD_TEXTS, prose(50, 1), "go go go\ngo go go")]
     together = text_statistics(pa.array(texts))
