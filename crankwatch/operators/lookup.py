@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from crankwatch.operators.frames import aggregate
 from crankwatch.session import materialize
@@ -12,9 +12,17 @@ from crankwatch.settings import broadcast_bytes, rows_per_task
 _ROW_OVERHEAD_BYTES = 48
 
 
-def _field_bytes(field: StructField) -> str:
+def row_bytes(schema: StructType) -> str:
+    """An expression for the memory that a row of this schema takes in a broadcast."""
+    return " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, schema)])
+
+
+def _field_bytes(field: StructField, parent: str = "") -> str:
+    column = f"{parent}`{field.name}`"
+    if isinstance(field.dataType, StructType):
+        return " + ".join(["16L", *(_field_bytes(inner, f"{column}.") for inner in field.dataType)])
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return f"16L + coalesce(octet_length(`{field.name}`), 0)"
+        return f"16L + coalesce(octet_length({column}), 0)"
     if isinstance(field.dataType, AtomicType):
         return "8L"
     raise TypeError(f"cannot measure the nested lookup column {field.name}")
@@ -30,8 +38,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table)
-        row_bytes = " + ".join([str(_ROW_OVERHEAD_BYTES), *map(_field_bytes, table.schema)])
-        self.size_bytes: int = self.table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+        self.size_bytes: int = self.table.selectExpr(f"coalesce(sum({row_bytes(table.schema)}), 0)").first()[0]
 
     @property
     def is_empty(self) -> bool:

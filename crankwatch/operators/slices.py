@@ -13,23 +13,29 @@ from pyspark.sql import DataFrame
 
 from crankwatch.functions.clock import DAY, period_index
 from crankwatch.operators.frames import aggregate, over, with_columns
+from crankwatch.operators.lookup import row_bytes
 from crankwatch.session import materialize
-from crankwatch.settings import ENGINE, READING_ORDER, rows_per_task
+from crankwatch.settings import ENGINE, READING_ORDER, broadcast_bytes, rows_per_task
+from crankwatch.staging import stage
 
 SLICE = "slice_no"
 
-# Bounds both the broadcast table of cuts and the number of slices that cutting adds to any one series.
+# Bounds both the table of cuts and the number of slices that cutting adds to any one series.
 # Where more cuts would be needed, the slices grow instead.
 MAX_CUTS = 1_000_000
 
 _SAMPLES_PER_SLICE = 16
 
+# Slices may grow by this factor if their cuts can then be broadcast, which spares a shuffle of all rows.
+_GROWTH_TO_FIT = 4
+
 
 @dataclass(frozen=True)
 class Cuts:
     """For every crowded cell, the sorted positions at which a new piece begins.
 
     ``has_crowded_position`` tells whether some single position, which no cut can divide, fills half a task.
+    The table is broadcast if its ``size_bytes`` are within the session's limit, and else joined by shuffle.
     """
 
     table: DataFrame
@@ -37,6 +43,7 @@ class Cuts:
     order: Sequence[str]
     most_per_cell: int
     has_crowded_position: bool
+    size_bytes: int
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Add ``piece``, the number of cuts at or before the row, ``on_cut`` and its cell's ``is_crowded``.
@@ -45,7 +52,12 @@ class Cuts:
         results only with ``filter_computed``.
         """
         position = f"struct({', '.join(self.order)})"
-        located = rows.join(self.table.hint("broadcast"), list(self.cell), "left").selectExpr("*", "0 AS piece")
+        if self.size_bytes <= broadcast_bytes(rows.sparkSession):
+            table = self.table.hint("broadcast")
+        else:
+            # Spark splits a crowded cell's partition only if no aggregation lies directly below the join.
+            table = stage(self.table).hint("merge")
+        located = rows.join(table, list(self.cell), "left").selectExpr("*", "0 AS piece")
         for bit in reversed(range(self.most_per_cell.bit_length())):
             passed = f"get(cuts, piece + {2**bit - 1}) <= {position}"
             located = with_columns(located, {"piece": f"piece + if({passed}, {2**bit}, 0)"})
@@ -68,12 +80,19 @@ def find_cuts(rows: DataFrame, cell: Sequence[str], order: Sequence[str]) -> Cut
     in_order = over(cell, ["cut"])
     numbered = sample.selectExpr("*", f"row_number() {in_order} AS place", f"rank() {in_order} AS first_place")
     numbered = materialize(numbered)
-    candidates, last_place, most_ties = numbered.selectExpr(
-        f"count_if(place % {spacing} = 0)", "coalesce(max(place), 0)", "coalesce(max(place - first_place + 1), 0)"
+    candidates, last_place, most_ties, widest = numbered.selectExpr(
+        f"count_if(place % {spacing} = 0)",
+        "coalesce(max(place), 0)",
+        "coalesce(max(place - first_place + 1), 0)",
+        f"coalesce(max({row_bytes(sample.schema)}), 0)",
     ).first()
-    spacing *= max(1, math.ceil(candidates / MAX_CUTS))
+    thinning = max(1, math.ceil(candidates / MAX_CUTS))
+    thinning_to_fit = math.ceil(candidates * widest / max(1, broadcast_bytes(rows.sparkSession)))
+    if thinning < thinning_to_fit <= _GROWTH_TO_FIT * thinning:
+        thinning = thinning_to_fit
+    spacing *= thinning
     table = aggregate(numbered.where(f"place % {spacing} = 0"), cell, "sort_array(collect_set(cut)) AS cuts")
-    return Cuts(table, cell, order, last_place // spacing, 2 * most_ties >= spacing)
+    return Cuts(table, cell, order, last_place // spacing, 2 * most_ties >= spacing, candidates // thinning * widest)
 
 
 def with_slices(

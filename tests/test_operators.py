@@ -16,7 +16,7 @@ from crankwatch.operators.quantiles import row_at_percent
 from crankwatch.operators.running import with_smoothed
 from crankwatch.operators.slices import SLICE, with_slices
 from crankwatch.operators.trailing import with_trailing_moments
-from crankwatch.settings import ENGINE, READING_ORDER, ROWS_PER_TASK
+from crankwatch.settings import BROADCAST_BYTES, ENGINE, READING_ORDER, ROWS_PER_TASK
 from tests.brute_force import cusum
 from tests.compare import assert_same_rows, plan_text, to_frame
 from tests.fleet import at
@@ -56,6 +56,24 @@ def test_slices_grow_rather_than_exceed_the_bound_on_cuts(crowded, monkeypatch):
     assert 3 <= sliced[SLICE].nunique() <= 6
 
 
+@pytest.mark.parametrize(
+    "limit, is_broadcast, n_slices",
+    [(100_000, True, range(24, 38)), (1300, True, range(7, 14)), (500, False, range(24, 38))],
+)
+def test_cuts_are_broadcast_only_while_they_are_small(spark, limit, is_broadcast, n_slices):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK, "100")
+    session.conf.set(BROADCAST_BYTES, str(limit))
+    rows = session.range(3000).selectExpr(
+        "if(id < 0, 'COLD', 'HOT') AS engine_id", "timestamp_seconds(id) AS ts", "id AS reading_id"
+    )
+    sliced = with_slices(rows, ENGINE)
+    assert ("Broadcast" in plan_text(sliced)) == is_broadcast
+    numbers = to_frame(sliced).sort_values("reading_id")[SLICE]
+    assert len(numbers) == 3000 and numbers.is_monotonic_increasing
+    assert numbers.nunique() in n_slices
+
+
 def test_thousands_of_cuts_in_one_cell_still_give_a_small_plan_and_right_answers(spark):
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK, "2")
