@@ -24,13 +24,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add every field of a struct as a column, replacing any that has the same name."""
+def with_fields(rows: DataFrame, fields: Column, **defaults: Column) -> DataFrame:
+    """Add every field of a struct as a column, replacing any that has the same name.
+
+    ``defaults`` stand in for null fields. They read the input columns, even those that are replaced.
+    """
     holder = "fields"
     while holder in map(str.lower, rows.columns):
         holder += "_"
     held = rows.withColumn(holder, fields)
-    return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
+    columns = {name: F.col(holder)[name] for name in held.schema[holder].dataType.names}
+    columns |= {name: F.coalesce(columns[name], default) for name, default in defaults.items()}
+    return held.withColumns(columns).drop(holder)
 
 
 def unwrapped(rows: DataFrame) -> DataFrame:

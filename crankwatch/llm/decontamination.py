@@ -76,12 +76,9 @@ def with_contamination(
         make_matcher = partial(_Matcher, items["item_id"], items["text"], window, coverage, is_whole)
         return map_texts(lambda: make_matcher().report, _REPORT, *inputs)
 
-    docs = docs.drop(*_REPORT.names)
     if is_whole:
-        reported = with_fields(docs, report(blocks[0], whole_text(text)))
-    else:
-        reported = _clean_in_blocks(docs, text, [partial(report, block) for block in blocks])
-    return reported.withColumn("clean_text", F.coalesce("clean_text", text))
+        return with_fields(docs, report(blocks[0], whole_text(text)), clean_text=F.col(text))
+    return _clean_in_blocks(docs, text, [partial(report, block) for block in blocks])
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
@@ -97,7 +94,8 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
 def _clean_in_blocks(docs: DataFrame, text: str, reporters: Sequence[Reporter]) -> DataFrame:
     """The documents with their findings. No task knows all items, so the cut texts go round until none has a hit."""
     rows = _match_blocks(docs.select(F.struct("*").alias("row")), whole_text(f"row.{text}"), reporters)
-    finished, pending = [rows.where("found.n_hit = 0")], rows.where("found.n_hit > 0")
+    uncut = F.col("found").withField("clean_text", F.col(f"row.{text}")).alias("found")
+    finished, pending = [rows.where("found.n_hit = 0").select("row", uncut)], rows.where("found.n_hit > 0")
     while not pending.isEmpty():
         rows = _match_blocks(pending.toDF("row", "earlier"), F.col("earlier.clean_text"), reporters)
         finished.append(rows.where("found.n_hit = 0").select("row", "earlier"))

@@ -69,8 +69,8 @@ def with_secrets(
     Null and empty texts have no secrets and stay as they are. Texts of any length are read whole, repeated rows
     are scanned each, no rows give none, and columns of these two names are replaced. Nothing is shuffled.
     """
-    scanned = with_fields(docs, _findings(text, vocabulary_file, max_chars_per_token, placeholder))
-    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", text))
+    findings = _findings(text, vocabulary_file, max_chars_per_token, placeholder)
+    return with_fields(docs, findings, redacted_text=F.col(text))
 
 
 def _findings(text: str, vocabulary_file: str, max_chars_per_token: float, placeholder: str) -> Column:

@@ -91,6 +91,14 @@ def test_deeply_nested_passages_are_cut_in_one_pass(spark):
     assert (row.n_hit, row.clean_text) == (2, " green ")
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 20])
+def test_the_clean_text_can_be_held_against_another_benchmark(spark, block_bytes):
+    docs = documents(spark, ["a one two b red green c", "plain", None])
+    once = with_contamination(docs, benchmark(spark, [(1, "one two")]))
+    twice = with_contamination(once, benchmark(spark, [(2, "red green")]), text="clean_text", block_bytes=block_bytes)
+    assert [row.clean_text for row in in_order(twice)] == ["a  b  c", "plain", None]
+
+
 def test_a_match_does_not_run_on_into_the_next_document(spark):
     docs = documents(spark, ["one two", "", "three four"]).coalesce(1)
     assert with_contamination(docs, benchmark(spark, [(1, "two three")])).where("n_hit > 0").isEmpty()
