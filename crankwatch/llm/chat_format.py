@@ -35,10 +35,17 @@ def _any_control(template: str) -> str:
     return "|".join(template.format(first=re.escape(each[0]), rest=re.escape(each[1:])) for each in CONTROL_STRINGS)
 
 
-_CONTROL = _any_control("{first}{rest}")
+def _any_of(markers: list[str]) -> str:
+    """A pattern that rules out most places by one look at a character, before it tries each marker."""
+    firsts = re.escape("".join(sorted({marker[0] for marker in markers})))
+    rests = "|".join(f"(?<={re.escape(marker[0])}){re.escape(marker[1:])}" for marker in markers)
+    return f"[{firsts}](?:{rests})"
+
+
+_CONTROL = _any_of(CONTROL_STRINGS)
 _ESCAPE_LEVELS = (None, _any_control("{first}(?={rest})"), _any_control(r"{first}(?=\\*{rest})"))
 _ESCAPING_BACKSLASH = r"\\(?:" + _any_control(r"(?<={first}\\)(?=\\*{rest})") + ")"
-_TURN_START = f"(?={'|'.join(map(re.escape, _OPENINGS))})"
+_TURN_START = f"(?={_any_of(_OPENINGS)})"
 
 _PART_KEY = ["conv_key", "part"]
 
