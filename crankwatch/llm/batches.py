@@ -1,7 +1,7 @@
 """Working on many texts at once inside a task: batches of bounded size, and their words as arrays."""
 
 import gc
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,20 @@ def byte_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return balanced_runs(pc.binary_length(texts).to_numpy(), limit)
 
 
+def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = 4 * BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a task in batches of about ``limit`` bytes of ``text``, whatever the sizes in which they came."""
+    held, size = [], 0
+    for batch in batches:
+        for part in byte_batches(batch["text"], limit // 4):
+            held.append(batch[part])
+            size += held[-1]["text"].nbytes
+            if size >= limit:
+                yield pa.concat_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def release_memory() -> None:
     """Give freed memory back to the system. A worker outlives its task, and would keep its peak for good."""
     gc.collect()
@@ -47,16 +61,16 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a batch of texts: the longest runs of bytes that are not among the ASCII ``separators``.
 
-    ``values`` holds all the words in order, with A-Z in lower case; those of text ``i`` are
+    ``values`` holds all the words in order, with A-Z in lower case if ``fold_case``; those of text ``i`` are
     ``values[first[i]:first[i + 1]]``. ``starts``, ``ends`` and ``text_starts`` are byte positions in ``joined``.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes = WHITESPACE):
+    def __init__(self, texts: pa.Array, separators: bytes = WHITESPACE, *, fold_case: bool = True):
         encoded = texts.cast(pa.large_binary()).to_pylist()
         self.joined = separators[:1].join([b"", *encoded, b""])
         self.text_starts = 1 + offsets_of([len(text) + 1 for text in encoded])
 
-        lowered = self.joined.lower()
+        lowered = self.joined.lower() if fold_case else self.joined
         in_word = np.frombuffer(lowered.translate(bytes(byte not in separators for byte in range(256))), bool)
         edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
         self.starts, self.ends = edges[0::2], edges[1::2]

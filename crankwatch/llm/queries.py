@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from crankwatch.llm.bpe import with_token_ids
 from crankwatch.llm.chat_format import format_conversations, loss_texts, parse_turns
+from crankwatch.llm.collocations import mine_collocations
+from crankwatch.llm.columns import whole_text
 from crankwatch.llm.decontamination import with_contamination
 from crankwatch.llm.jaccard_join import near_duplicate_components
 from crankwatch.llm.quality_classifier import QualityModel, fit_quality_model, with_quality_scores
 from crankwatch.llm.quality_rules import plan_cascade, with_rule_verdicts
 from crankwatch.llm.secret_scan import PATTERN_KINDS, with_secrets
 from crankwatch.llm.sharding import assign_shards
+from crankwatch.llm.substring_dedup import with_repeats_removed
 from crankwatch.llm.tables import read_documents, read_table
 from crankwatch.llm.token_counts import with_token_counts
 from crankwatch.llm.warc import fetch_captures, write_archive
@@ -162,3 +165,17 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_rule_verdicts(docs, plan_cascade(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations, among phrases of two to four words that occur 30 times."""
+    return mine_collocations(read_table(spark, data_dir, "documents"), max_words=4, min_count=30, top=2000)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document lie in 13 consecutive words of an earlier one, and a digest of the others."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept_words = F.trim(F.regexp_replace(whole_text("kept_text"), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return with_repeats_removed(docs, window=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )

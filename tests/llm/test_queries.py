@@ -16,6 +16,14 @@ PER_DOCUMENT = [
     "bpe_round_trip",
     "secret_spans",
     "rule_verdicts",
+    "repeated_passages",
+]
+STATED_IN_SQL = [
+    "benchmark_contamination",
+    "jaccard_components",
+    "warc_round_trip",
+    "phrase_collocations",
+    "repeated_passages",
 ]
 
 
@@ -36,7 +44,7 @@ def test_every_document_gets_one_full_row(spark, folders, alongside, name, data)
 
 
 @pytest.mark.parametrize("data", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", ["benchmark_contamination", "jaccard_components", "warc_round_trip"])
+@pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_query_equals_its_statement(spark, folders, alongside, name, data):
     def check(name, data):
         expected = run_statement(folders[data], getattr(statements, name.upper()))
