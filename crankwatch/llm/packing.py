@@ -25,7 +25,7 @@ def count_buckets(texts: DataFrame) -> int:
 
 
 def buckets_of(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket of each 64-bit hash. It depends on the upper half alone, so the lower tells those of a bucket apart."""
+    """The bucket of each 64-bit hash. The upper half decides it, so the lower tells those of a bucket apart."""
     return (hashes >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
 
 

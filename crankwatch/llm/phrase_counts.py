@@ -77,7 +77,10 @@ def _screen_bits(keys: np.ndarray) -> np.ndarray:
 
 
 class _Pieces(Words):
-    """The words of a chunk of texts. Of each, ``lang`` is its place in ``langs`` and ``runs_on`` whether one follows."""
+    """The words of a chunk of texts.
+
+    For each, ``lang`` is the place of its language in ``langs``, and ``runs_on`` tells whether its piece goes on.
+    """
 
     def __init__(self, chunk: pa.RecordBatch):
         super().__init__(chunk["text"], PIECE_BREAKS + b" \t")

@@ -86,7 +86,8 @@ def test_words_with_a_common_stem_are_divided_into_bounded_blocks(spark):
 def test_runs_of_letters_are_maximal_and_only_ascii_is_lowered(spark):
     docs = documents(spark, ["ÉCOLE Straße×2 œuf x", None, "", "AB " * 200_000 + "End"])
     runs = letter_runs(with_clashing_columns(docs, "word"), min_length=2).groupBy("doc_id", "word").count()
-    assert sorted(runs.collect()) == [(0, "straße×", 1), (0, "uf", 1), (0, "École", 1), (3, "ab", 200_000), (3, "end", 1)]
+    expected = [(0, "straße×", 1), (0, "uf", 1), (0, "École", 1), (3, "ab", 200_000), (3, "end", 1)]
+    assert sorted(runs.collect()) == expected
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS * 5, [prose(20_000, 1)]], ids=["empty", "odd", "long"])
