@@ -35,7 +35,7 @@ def enrich_files(uploads: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataFrame:
             "other_cells": f"if(has_others, to_json(map_from_entries({others})), NULL)",
             "processed_at": "current_timestamp()",
         },
-    ).drop("header", "cells", "line_index", "has_others", *(f"{column}_at" for column in KNOWN_COLUMNS))
+    ).drop("header", "header_size", "cells", "line_index", "has_others", *(f"{column}_at" for column in KNOWN_COLUMNS))
 
 
 def enriched_lines(uploads: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataFrame:

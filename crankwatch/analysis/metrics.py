@@ -29,7 +29,7 @@ def reading_metrics(scored: DataFrame) -> DataFrame:
     metrics = {"health_score": HEALTH_METRIC, **SENSOR_METRICS}
     points = [[repr(name), column, _NO_UNIT] for column, name in metrics.items() if column in scored.columns]
     return scored.selectExpr(
-        "reading_id", "engine_id", "coalesce(ts, received_at) AS ts", stack(points, _POINT_COLUMNS)
+        "reading_id", "engine_id", "coalesce(ts, received_at) AS ts", stack(points, _POINT_COLUMNS), "received_at"
     ).where("metric_value IS NOT NULL")
 
 

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 
 from crankwatch.jobs.loading import load_csv_folder
 from crankwatch.jobs.monitoring import monitor_csv_folder
+from crankwatch.jobs.rescoring import roll_back_settings, roll_out_settings
 from crankwatch.plans.catalog import QUERIES
 from crankwatch.session import build_session
+from crankwatch.sinks.exports import read_export
 from crankwatch.sinks.files import writer
-from crankwatch.sources.folders import list_folder
-from crankwatch.streaming.ingest import process_csv_folder
+from crankwatch.sources.listing import list_folder
+from crankwatch.streaming.folder_watch import process_csv_folder
 
 COMMANDS: dict[str, Callable[..., DataFrame]] = {
     **QUERIES,
@@ -22,6 +24,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "monitor_csv_folder": monitor_csv_folder,
     "process_csv_folder": process_csv_folder,
     "list_folder": list_folder,
+    "read_export": read_export,
+    "roll_out_settings": roll_out_settings,
+    "roll_back_settings": roll_back_settings,
 }
 
 # Storing is what these are for, so they must be told where.
@@ -33,6 +38,7 @@ STORING_COMMANDS = {
     "expire_old_readings",
     "backfill_late_days",
     "upsert_corrected_readings",
+    "rescore_stored_history",
 }
 
 log = logging.getLogger(__name__)
@@ -81,6 +87,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, save, file_format = COMMANDS[settings.pop("command")], settings.pop("save"), settings.pop("save_as")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     if settings.get("output") == "":
+        if settings.get("every"):
+            raise SystemExit("crankwatch: a stream that keeps running needs --output, from which it can resume")
         log.warning("without --output, what the job writes is kept only as long as the shared folder")
     try:
         result = function(build_session(), **settings)

@@ -11,7 +11,7 @@ from crankwatch.settings import ENGINE, RUN
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.lake import PROCESSED_PREFIX, RAW_PREFIX, Lake, date_folders
 from crankwatch.sinks.table import Table
-from crankwatch.sources.folders import list_folder
+from crankwatch.sources.listing import list_folder
 from crankwatch.sources.tables import SCHEMAS, SCORED_FIELDS, clean_sensors
 
 _ARCHIVED_RUN_FIELDS = (
@@ -62,7 +62,10 @@ def day_folder_summary(lake: Lake) -> DataFrame:
 
 
 def monthly_average(lake: Lake, year: int, month: int, view: str = "scored_readings") -> DataFrame:
-    """One month's mean score, asked in SQL of the store, which stays available as ``view``."""
+    """One month's mean score, asked in SQL of the store, which stays available as ``view``.
+
+    The files of other months are neither read nor listed.
+    """
     lake.register(view)
     return lake.spark.sql(
         f"SELECT :year AS lake_year, :month AS lake_month, count(*) AS readings, {mean_score()} AS avg_health_score "

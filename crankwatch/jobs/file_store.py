@@ -1,5 +1,8 @@
 """Keeping every version of every uploaded file in the dated store."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.functions.clock import HOUR, period_index
@@ -46,20 +49,18 @@ class FileStore:
         return days.join(_with_versions(files)).select("upload_id", "engine_id", *_OBJECT, *facts)
 
     def fetch(self, bucket_name: str, stored_key: str, version_no: int | None = None) -> str:
-        """The text of one version, by default the current one. Only the key's day folder is read."""
-        key = quoted(stored_key)
-        versions = self._files().where(
-            f"startswith({key}, day_folder) AND bucket_name = {quoted(bucket_name)} AND stored_key = {key}"
-        )
+        """The text of one version, by default the current one. Only the key's day folder is listed."""
+        day = re.findall(rf"\A{re.escape(self.lake.prefix)}/(year=\d+/month=\d+/day=\d+)/", stored_key)
+        versions = self._files(day).where(f"bucket_name = {quoted(bucket_name)} AND stored_key = {quoted(stored_key)}")
         wanted = "is_current" if version_no is None else f"version_no = {version_no:d}"
         found = _with_versions(versions.drop("file_text")).where(wanted).first()
         if found is None:
             raise FileNotFoundError(f"no such version of {stored_key} in {bucket_name}")
         return versions.where(f"upload_id = {found.upload_id}").first().file_text
 
-    def _files(self) -> DataFrame:
+    def _files(self, days: Iterable[str] | None = None) -> DataFrame:
         name = "substring_index(object_key, '/', -1)"
-        return self.lake.read().selectExpr(
+        return self.lake.read(days).selectExpr(
             *VERSION_ORDER,
             "engine_id",
             "bucket_name",

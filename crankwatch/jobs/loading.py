@@ -12,8 +12,9 @@ from crankwatch.analysis import profiling
 from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, SENSORS, Specs
 from crankwatch.sinks.files import save_output
+from crankwatch.sources.csv_folders import parse_folder
 from crankwatch.sources.tables import check_columns, clean_sensors
-from crankwatch.sources.uploads import IS_CSV, parse_lines, read_upload_folder
+from crankwatch.sources.uploads import IS_CSV, parse_lines
 from crankwatch.staging import Scratch
 
 log = logging.getLogger(__name__)
@@ -31,13 +32,9 @@ def warning_of_nulls(readings: DataFrame) -> Iterator[DataFrame]:
         log.warning("the readings hold null values (%s)", ", ".join(found))
 
 
-def good_lines(uploads: DataFrame, output: str, scratch: Scratch) -> DataFrame:
-    """Parse the uploaded CSV files once, write their bad lines with a reason to ``quarantine``, and return the rest.
-
-    Each has a ``line_id`` that no other line of this load has, and that rises within its file.
-    """
-    parsed = parse_lines(uploads.where(IS_CSV))
-    lines = scratch.stage(parsed.selectExpr("*", "monotonically_increasing_id() AS line_id"))
+def good_lines(parsed: DataFrame, output: str, scratch: Scratch) -> DataFrame:
+    """Store ``parsed`` lines once, write the bad ones with their reason to ``quarantine``, and return the rest."""
+    lines = scratch.stage(parsed)
     bad = lines.where("reason IS NOT NULL").selectExpr("upload_id", "object_key", "line_no", "reason", "line_text")
     save_output(bad.hint("rebalance"), output, "quarantine")
     return lines.where("reason IS NULL")
@@ -46,14 +43,19 @@ def good_lines(uploads: DataFrame, output: str, scratch: Scratch) -> DataFrame:
 def load_uploads(uploads: DataFrame, output: str) -> DataFrame:
     """Load the uploaded CSV files into ``readings``, in time order within each engine, and quarantine bad lines."""
     with Scratch(uploads.sparkSession) as scratch:
-        in_order = good_lines(uploads, output, scratch).orderBy("engine_id", "ts", "upload_id", "line_no")
-        with warning_of_nulls(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS)) as readings:
-            return save_output(readings, output, "readings")
+        return _load(parse_lines(uploads.where(IS_CSV)), output, scratch)
 
 
 def load_csv_folder(spark: SparkSession, path: str, engine_id: str, output: str) -> DataFrame:
-    """Load the CSV files below ``path``, which must exist, into one typed table and quarantine their bad lines."""
-    return load_uploads(read_upload_folder(spark, path, engine_id), output)
+    """Load the CSV files below ``path``, however large, into one typed table and quarantine their bad lines."""
+    with Scratch(spark) as scratch:
+        return _load(parse_folder(spark, path, engine_id, scratch), output, scratch)
+
+
+def _load(parsed: DataFrame, output: str, scratch: Scratch) -> DataFrame:
+    in_order = good_lines(parsed, output, scratch).orderBy("engine_id", "ts", "upload_id", "line_no")
+    with warning_of_nulls(in_order.selectExpr("upload_id", "engine_id", *NULLABLE_COLUMNS)) as readings:
+        return save_output(readings, output, "readings")
 
 
 def inspect_dataset(table: DataFrame, output: str, specs: Specs = DEFAULT_SPECS) -> DataFrame:

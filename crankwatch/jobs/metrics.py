@@ -13,7 +13,8 @@ log = logging.getLogger(__name__)
 
 PUBLISHED_AT = "current_timestamp() AS published_at"
 READING_POINT_FIELDS = (
-    "reading_id bigint, engine_id string, ts timestamp, metric_name string, metric_value double, unit string"
+    "reading_id bigint, engine_id string, ts timestamp, metric_name string, metric_value double, unit string, "
+    "received_at timestamp"
 )
 _SESSION_FIELDS = (
     "engine_id string, run_id bigint, metric_name string, metric_value double, unit string, published_at timestamp"
@@ -23,9 +24,9 @@ _SESSION_FIELDS = (
 def publish_reading_metrics(scored: DataFrame, output: str) -> DataFrame:
     """Put the readings' points into ``reading_metrics``, in place of any published for them before."""
     fields = f"{READING_POINT_FIELDS}, day date"
-    table = Table(scored.sparkSession, f"{output}/reading_metrics", fields, shard_by=ENGINE)
+    table = Table(scored.sparkSession, f"{output}/reading_metrics", fields, shard_by=ENGINE, found_by="received_at")
     table.upsert(reading_metrics(scored).selectExpr("*", f"{utc_date('ts')} AS day"), ["reading_id"])
-    return table.read().drop("day")
+    return table.read().drop("received_at", "day")
 
 
 def publish_session_metrics(scored: DataFrame, output: str) -> DataFrame:

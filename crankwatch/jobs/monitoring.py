@@ -15,10 +15,12 @@ from crankwatch.operators.frames import aggregate, each_sensor
 from crankwatch.operators.lookup import Lookup
 from crankwatch.session import cached, run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, RUN, Specs, Thresholds
+from crankwatch.sinks.exports import save_export
 from crankwatch.sinks.files import save_output
+from crankwatch.sources.csv_folders import parse_folder
 from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import check_columns, clean_sensors
-from crankwatch.sources.uploads import as_readings, has_column, read_upload_folder
+from crankwatch.sources.uploads import IS_CSV, as_readings, has_column, parse_lines
 from crankwatch.staging import Scratch
 
 # A short run's baseline has so few values that z is often exactly 2 or 3. Rounding error must not lose those.
@@ -63,7 +65,7 @@ def run_monitoring(
         return run_together(
             spark,
             lambda: _save_figures(_run_figures(analysed, thresholds, publish_metrics), output, publish_metrics),
-            lambda: save_output(enriched_export(analysed, thresholds), output, "enriched", "csv"),
+            lambda: save_export(enriched_export(analysed, thresholds), output, "enriched"),
             lambda: save_output(untimed.hint("rebalance"), output, "untimed", "csv"),
         )[0]
 
@@ -98,14 +100,8 @@ def monitor_uploads(
     A file is scored on the sensors that its header names; one that is named but holds no value scores 0.
     """
     with Scratch(uploads.sparkSession) as scratch:
-        lines = good_lines(uploads, output, scratch)
-        headers = Lookup(lines.selectExpr("upload_id AS run_id", *each_sensor("<s>_at")).distinct(), ["run_id"])
-
-        def score_by_header(readings: DataFrame, specs: Specs) -> DataFrame:
-            scored = with_health(headers.join(readings), specs, has_column)
-            return scored.selectExpr(*readings.columns, "health_score", "health_status")
-
-        return run_monitoring(as_readings(lines), output, publish_metrics, specs, score=score_by_header)
+        lines = good_lines(parse_lines(uploads.where(IS_CSV)), output, scratch)
+        return _monitor_lines(lines, output, publish_metrics, specs)
 
 
 def monitor_csv_folder(
@@ -114,4 +110,16 @@ def monitor_csv_folder(
     """Run the whole monitoring job on the good lines of the CSV files below ``path``, each file as one run."""
     if Folder(spark, output).lies_within(Folder(spark, path)):
         raise ValueError("the output folder must lie outside the input folder")
-    return monitor_uploads(read_upload_folder(spark, path, engine_id), output, publish_metrics)
+    with Scratch(spark) as scratch:
+        lines = good_lines(parse_folder(spark, path, engine_id, scratch), output, scratch)
+        return _monitor_lines(lines, output, publish_metrics, DEFAULT_SPECS)
+
+
+def _monitor_lines(lines: DataFrame, output: str, publish_metrics: bool, specs: Specs) -> DataFrame:
+    headers = Lookup(lines.selectExpr("upload_id AS run_id", *each_sensor("<s>_at")).distinct(), ["run_id"])
+
+    def score_by_header(readings: DataFrame, specs: Specs) -> DataFrame:
+        scored = with_health(headers.join(readings), specs, has_column)
+        return scored.selectExpr(*readings.columns, "health_score", "health_status")
+
+    return run_monitoring(as_readings(lines), output, publish_metrics, specs, score=score_by_header)

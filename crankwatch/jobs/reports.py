@@ -23,6 +23,7 @@ from crankwatch.operators.frames import aggregate, over
 from crankwatch.operators.lookup import Lookup
 from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs, Thresholds
+from crankwatch.sinks.exports import save_export
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import SENSOR_FIELDS, timed
@@ -69,7 +70,7 @@ def refresh_dashboard(
             )[0]
 
     export = enriched_export(analysed, thresholds)
-    return run_together(spark, save_summaries, lambda: save_output(export, output, "export", "csv"))[0]
+    return run_together(spark, save_summaries, lambda: save_export(export, output, "export"))[0]
 
 
 def _hourly_totals(analysed: DataFrame, thresholds: Thresholds) -> DataFrame:

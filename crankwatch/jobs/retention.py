@@ -40,7 +40,6 @@ class RetainedReadings:
 
     def load(self, readings: DataFrame) -> None:
         """Add the readings with a time that the store has never held, in new files."""
-        self._recover()
         load_no = len(self.loads.names())
         (self.loads / str(load_no)).make()
         dated = timed(readings).selectExpr("*", f"{load_no}L AS load_no", f"{utc_date('ts')} AS day")
@@ -52,19 +51,17 @@ class RetainedReadings:
 
     def expire(self, before: date) -> None:
         """Fold the raw days before that UTC date into the summaries, and drop them. No later day is touched."""
-        self._recover()
-        old_days = [day for day in self.raw.periods() if day < f"{before:%Y-%m-%d}"]
-        filled = self.raw.partitions_of(self.raw.read(self.raw.partitions(old_days)))
-        if not filled:
+        self.raw.recover()
+        due = self.raw.partitions(day for day in self.raw.periods() if day < f"{before:%Y-%m-%d}")
+        if not due:
             return
-        old = self.raw.read(filled)
+        old = self.raw.read(due)
         self.expired.upsert(old, ["reading_id"])
         self.summaries.merge(old, lambda held: _pooled(held.unionByName(_unfolded(old, held)), _SUMMARY_KEY))
-        self.raw.rewrite(filled, lambda stored: stored.limit(0))
+        self.raw.rewrite(due, lambda stored: stored.limit(0))
 
     def statistics(self) -> DataFrame:
         """Per engine and sensor: how its values are held, and their mean, std and range as if none had expired."""
-        self._recover()
         summaries = self.summaries.read()
         parts = summaries.selectExpr("*", "true AS is_expired").unionByName(
             _unfolded(self.raw.read(), summaries).selectExpr("*", "false AS is_expired")
@@ -78,10 +75,6 @@ class RetainedReadings:
         figures = [f"{_VALUES.mean} AS mean_value", f"{_VALUES.std} AS std_value", "min_value", "max_value"]
         return pooled.selectExpr("engine_id", "sensor", *counts, *figures)
 
-    def _recover(self) -> None:
-        for table in (self.raw, self.summaries, self.expired):
-            table.recover()
-
 
 def _unfolded(raw: DataFrame, summaries: DataFrame) -> DataFrame:
     """Summaries, per load, of the raw values that ``summaries`` do not hold yet."""

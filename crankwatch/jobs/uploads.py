@@ -92,7 +92,6 @@ class ProcessedFiles:
 
     def manifest_for(self, objects: DataFrame) -> DataFrame:
         """The part of the manifest in which the given bucket names and object keys would be."""
-        self.manifest.recover()
         if not self.manifest.periods():
             return self.manifest.read([])
         return self.manifest.read(self.manifest.partitions_of(self._addressed(objects)))

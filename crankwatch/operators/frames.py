@@ -21,6 +21,12 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty."""
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+
 def aggregate(rows: DataFrame, keys: Iterable[str], *aggregates: str) -> DataFrame:
     """``groupBy(keys).agg(aggregates)``; keys may be expressions with an alias."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, aggregates))

@@ -13,12 +13,15 @@ from crankwatch.operators.slices import SLICE
 _VANISHED_WEIGHT = 1e-18
 
 
-def _with_earlier(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], how: str, value: str) -> DataFrame:
+def _with_earlier(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], how: str, value: str, backwards: bool = False
+) -> DataFrame:
     """Aggregate ``value`` over the earlier slices, the slice's earlier rows, and the whole key."""
     part = [*keys, SLICE]
+    by_slice, *order = (f"{column} DESC" if backwards else column for column in (SLICE, *order))
     carried = aggregate(sliced, part, f"{how}({value}) AS own").selectExpr(
         *part,
-        f"{how}(own) {over(keys, [SLICE], EARLIER_ROWS)} AS earlier_slices",
+        f"{how}(own) {over(keys, [by_slice], EARLIER_ROWS)} AS earlier_slices",
         f"{how}(own) {over(keys)} AS overall",
     )
     return sliced.join(carried.hint("shuffle_hash"), part).selectExpr(
@@ -43,6 +46,13 @@ def with_earlier_max(sliced: DataFrame, keys: Sequence[str], order: Sequence[str
     )
 
 
+def with_later_min(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``later_min``, the least ``value`` among the key's later rows."""
+    return _with_earlier(sliced, keys, order, "min", value, backwards=True).selectExpr(
+        *sliced.columns, "least(earlier_slices, earlier_rows) AS later_min"
+    )
+
+
 def with_smoothed(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, alpha: float
 ) -> DataFrame:

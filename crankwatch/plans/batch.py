@@ -10,6 +10,7 @@ from crankwatch.functions.health import mean_score
 from crankwatch.jobs import archive, metrics, reports
 from crankwatch.jobs.history import CurrentReadings, ScoredHistory
 from crankwatch.jobs.monitoring import run_monitoring
+from crankwatch.jobs.rescoring import ScoreVersions, status_changes, widened_to_normal
 from crankwatch.jobs.retention import RetainedReadings
 from crankwatch.operators.frames import aggregate
 from crankwatch.plans.inputs import read_scored
@@ -137,6 +138,20 @@ def expire_old_readings(
     return store.statistics()
 
 
+def rescore_stored_history(spark: SparkSession, data_dir: str, output: str = "", new_specs_from: str = "") -> DataFrame:
+    """Store the scored readings, roll new settings out over that store, and show which statuses change.
+
+    The new settings are the ``sensor_specs`` in the folder ``new_specs_from``. By default they are the present ones,
+    with each optimal range widened to the normal range.
+    """
+    specs, store = read_specs(spark, data_dir), ScoreVersions(spark, output or work_folder(spark, "score-versions"))
+    new_specs = read_specs(spark, new_specs_from) if new_specs_from else widened_to_normal(specs)
+    old = store.add_version(specs)
+    store.load(read_readings(spark, data_dir))
+    new = store.roll_out(new_specs)
+    return status_changes(store.read(old), store.read(new))
+
+
 def fill_sensor_dropouts(spark: SparkSession, data_dir: str, output: str = "", max_gap_minutes: int = 30) -> DataFrame:
     """Bridge short sensor dropouts, write the marked ``repaired_readings``, and score them before and after."""
     filled = dropouts.fill_dropouts(read_readings(spark, data_dir), timedelta(minutes=max_gap_minutes))

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run until it has caught up with the table it reads."""
+"""The streaming jobs. Each runs until it has caught up with the table it reads.
+
+Given an interval ``every``, such as ``'10 seconds'``, it keeps following that table until it is stopped.
+"""
 
 from datetime import UTC, datetime, timedelta
 
@@ -13,7 +16,7 @@ from crankwatch.settings import SENSORS
 from crankwatch.sources.tables import read_readings, read_specs, stream_readings, stream_table, timed
 from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts, AnomalyWatch, EngineState
-from crankwatch.streaming.ingest import ReadingIngest, UploadProcessor, UploadReprocessor
+from crankwatch.streaming.ingest import ReadingIngest, UploadAuditor, UploadProcessor, UploadReprocessor
 from crankwatch.streaming.job import has_started
 from crankwatch.streaming.paging import AlarmOutbox, LiveAlarm
 from crankwatch.streaming.statistics import MetricFeed, RunningBaselines, SlidingStats
@@ -21,59 +24,67 @@ from crankwatch.streaming.statistics import MetricFeed, RunningBaselines, Slidin
 LIVE_FROM = datetime(2026, 3, 1, tzinfo=UTC)
 
 
-def stream_ingest_readings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_ingest_readings(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Land the feed of readings in a day-partitioned table, each reading once."""
-    stored = ReadingIngest(spark, output or work_folder(spark, "ingest")).catch_up(stream_readings(spark, data_dir))
+    stored = ReadingIngest(spark, output or work_folder(spark, "ingest")).run(stream_readings(spark, data_dir), every)
     return stored.selectExpr("reading_id", "engine_id", "run_id", "ts", "reading_date", *SENSORS, "fault_injected")
 
 
-def stream_process_uploads(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_process_uploads(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Enrich files as they arrive, and return the manifest of their newest versions."""
     job = UploadProcessor(spark, output or work_folder(spark, "uploads"), read_specs(spark, data_dir))
     figures = ["total_rows", "avg_health_score", "min_health_score", *STATUS_COUNTS.values()]
-    manifest = job.catch_up(stream_table(spark, data_dir, "upload_files"))
+    manifest = job.run(stream_table(spark, data_dir, "upload_files"), every)
     return manifest.selectExpr("bucket_name", "object_key", "upload_id", "outcome", *figures)
 
 
-def stream_reprocess_replaced_files(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_reprocess_replaced_files(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Enrich a file again whenever its key is uploaded again, and log what each new version changed."""
     job = UploadReprocessor(spark, output or work_folder(spark, "reprocessed"), read_specs(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "upload_files"))
+    return job.run(stream_table(spark, data_dir, "upload_files"), every)
+
 
+def stream_failed_uploads(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
+    """Give each upload an outcome as it lands, and keep a ledger of the unreadable ones and of what repaired them."""
+    job = UploadAuditor(spark, output or work_folder(spark, "failed-uploads"), read_specs(spark, data_dir))
+    return job.run(stream_table(spark, data_dir, "upload_files"), every)
 
-def stream_alarm_outbox(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+
+def stream_alarm_outbox(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Issue a prompt and final notice whenever an engine's alarm is raised or clears."""
     job = AlarmOutbox(spark, output or work_folder(spark, "alarm-outbox"), read_specs(spark, data_dir))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_health_alarm(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_health_alarm(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Score the feed and record every change of an engine's alarm state, corrected for late readings."""
     job = HealthAlarm(spark, output or work_folder(spark, "health-alarm"), read_specs(spark, data_dir))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_live_alarm(spark: SparkSession, data_dir: str, output: str = "", wait_minutes: int = 10) -> DataFrame:
+def stream_live_alarm(
+    spark: SparkSession, data_dir: str, output: str = "", every: str = "", wait_minutes: int = 10
+) -> DataFrame:
     """Report each low-health window once, as soon as the wait for its stragglers is over."""
     specs, wait = read_specs(spark, data_dir), timedelta(minutes=wait_minutes)
     job = LiveAlarm(spark, output or work_folder(spark, "live-alarm"), specs, wait)
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_metric_alarm_windows(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_metric_alarm_windows(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Evaluate the alarm on the metric feed, and count the points that came too late for it."""
     job = MetricAlarm(spark, output or work_folder(spark, "metric-alarm"))
-    return job.catch_up(stream_table(spark, data_dir, "metric_points"))
+    return job.run(stream_table(spark, data_dir, "metric_points"), every)
 
 
-def stream_reading_metrics(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_reading_metrics(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Publish the feed as metric points, and return every metric's hourly statistics."""
     job = MetricFeed(spark, output or work_folder(spark, "metric-feed"), read_specs(spark, data_dir))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
 def stream_detect_anomalies(
-    spark: SparkSession, data_dir: str, output: str = "", live_from: datetime = LIVE_FROM
+    spark: SparkSession, data_dir: str, output: str = "", every: str = "", live_from: datetime = LIVE_FROM
 ) -> DataFrame:
     """Fit baselines once on what was received before ``live_from``, and flag anomalies in the feed from then on."""
     output = output or work_folder(spark, "anomaly-watch")
@@ -81,28 +92,28 @@ def stream_detect_anomalies(
         history = timed(read_readings(spark, data_dir)).where(f"received_at < {instant(live_from)}")
         store_baselines(Baselines.fit(history.distinct()), output)
     feed = stream_readings(spark, data_dir).where(f"received_at >= {instant(live_from)}")
-    return AnomalyWatch(spark, output, load_baselines(spark, output)).catch_up(feed)
+    return AnomalyWatch(spark, output, load_baselines(spark, output)).run(feed, every)
 
 
-def stream_engine_state(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_engine_state(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Keep each engine's latest health, and mark the engines that have gone silent."""
     job = EngineState(spark, output or work_folder(spark, "engine-state"), read_specs(spark, data_dir))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_running_baselines(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_running_baselines(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Keep every engine's baselines current from the fault-free readings in the feed."""
     job = RunningBaselines(spark, output or work_folder(spark, "baselines"))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_sliding_sensor_stats(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_sliding_sensor_stats(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Keep one-hour sensor means and spreads for every quarter of an hour."""
     job = SlidingStats(spark, output or work_folder(spark, "sliding-stats"))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)
 
 
-def stream_alert_bursts(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+def stream_alert_bursts(spark: SparkSession, data_dir: str, output: str = "", every: str = "") -> DataFrame:
     """Bundle alerts that come close together into bursts, one ticket each."""
     job = AlertBursts(spark, output or work_folder(spark, "alert-bursts"), read_specs(spark, data_dir))
-    return job.catch_up(stream_readings(spark, data_dir))
+    return job.run(stream_readings(spark, data_dir), every)

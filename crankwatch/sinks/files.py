@@ -28,7 +28,7 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": _CSV_ROWS_PER_FILE,
     },
 }
-_READ_OPTIONS = {
+READ_OPTIONS = {
     "parquet": {},
     # With a null marker that never occurs, an empty cell is still null but a quoted "" stays empty text.
     "csv": {**_CSV_DIALECT, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\0"},
@@ -42,7 +42,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def reader(spark: SparkSession, schema: StructType | str, file_format: str = "parquet") -> DataFrameReader:
     """A reader for what ``writer`` wrote."""
-    return spark.read.format(file_format).schema(schema).options(**_READ_OPTIONS[file_format])
+    return spark.read.format(file_format).schema(schema).options(**READ_OPTIONS[file_format])
 
 
 def writer(rows: DataFrame, file_format: str = "parquet") -> DataFrameWriter:
@@ -74,18 +74,12 @@ def save_output(
     return reader(rows.sparkSession, rows.schema, file_format).load(path).selectExpr(*rows.columns)
 
 
-def replace_partitions(
-    rows: DataFrame,
-    folder: Folder,
-    partition_by: Sequence[str],
-    file_format: str = "parquet",
-    sort_by: Sequence[str] = (),
-    rebalance: bool = True,
-) -> None:
-    """In a claimed folder, replace the partitions that ``rows`` has, and leave all others alone.
-
-    Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-    """
-    arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
-    output = writer(arranged.sortWithinPartitions(*partition_by, *sort_by), file_format).partitionBy(*partition_by)
-    output.save(folder.path, mode="overwrite", partitionOverwriteMode="dynamic")
+def partitioned_writer(
+    rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet", sort_by: Sequence[str] = ()
+) -> DataFrameWriter:
+    """A writer that gathers a small partition into one file and spreads a large one over many tasks."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    if partition_by or sort_by:
+        rows = rows.sortWithinPartitions(*partition_by, *sort_by)
+    return writer(rows, file_format).partitionBy(*partition_by)

@@ -1,16 +1,17 @@
 """The dated store: ``<root>/<prefix>/year=YYYY/month=MM/day=DD/kind=<kind>/load=<name>``."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crankwatch.functions.clock import utc_date
 from crankwatch.functions.text import quoted
-from crankwatch.sinks.files import claim, conform, reader, replace_partitions
+from crankwatch.operators.frames import no_rows
+from crankwatch.sinks.catalog import CatalogTable
+from crankwatch.sinks.files import claim, conform, partitioned_writer, reader
 from crankwatch.sources.folders import Folder
 
 RAW_PREFIX = "engine-data"
@@ -18,6 +19,7 @@ PROCESSED_PREFIX = "processed"
 
 _DATE_FOLDERS = {"year": "yyyy", "month": "MM", "day": "dd"}
 _FOLDERS = (*_DATE_FOLDERS, "kind", "load")
+_DAY_PATH = "concat('year=', year, '/month=', month, '/day=', day)"
 
 
 def date_folders(ts: str) -> list[str]:
@@ -46,25 +48,37 @@ class Lake:
     def write(self, rows: DataFrame, dated_by: str, load: str, sort_by: Sequence[str] = ()) -> None:
         """File ``rows`` by the date of ``dated_by``, in place of what the expression ``load`` named on those days."""
         filed = rows.selectExpr("*", *date_folders(dated_by), f"{quoted(self.kind)} AS kind", f"{load} AS load")
-        replace_partitions(conform(filed, self.schema), claim(self.folder, "lake"), _FOLDERS, self.file_format, sort_by)
+        output = partitioned_writer(conform(filed, self.schema), _FOLDERS, self.file_format, sort_by)
+        output.save(claim(self.folder, "lake").path, mode="overwrite", partitionOverwriteMode="dynamic")
 
     def add(self, rows: DataFrame, dated_by: str, key: str, sort_by: Sequence[str] = ()) -> None:
-        """File, as a new load, the ``rows`` whose ``key`` their day does not hold yet. No stored file changes."""
+        """File, as a new load, the ``rows`` whose ``key`` their day does not hold yet.
+
+        No stored file changes, and no other day is listed.
+        """
         if self.folder.names():
-            day = F.concat_ws("-", *_DATE_FOLDERS)
-            days = [row[0] for row in rows.selectExpr(*date_folders(dated_by)).select(day).distinct().collect()]
-            rows = rows.join(self.read().where(day.isin(days)).select(key), key, "left_anti")
+            days = rows.selectExpr(*date_folders(dated_by)).distinct().selectExpr(_DAY_PATH).collect()
+            rows = rows.join(self.read(day for (day,) in days).select(key), key, "left_anti")
         self.write(rows, dated_by, quoted(f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"), sort_by)
 
-    def read(self) -> DataFrame:
-        """All rows of this kind. A filter on ``year``, ``month`` or ``day`` reads only the matching folders."""
-        stored = reader(self.spark, self.schema, self.file_format).load(self.folder.path)
-        return stored.where(f"kind = {quoted(self.kind)}").drop("kind")
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """All rows of this kind, or those of ``days`` such as ``year=2026/month=03/day=01`` without listing others."""
+        wanted = [self.folder] if days is None else [self.folder / f"{day}/kind={self.kind}" for day in days]
+        paths = [folder.path for folder in wanted if folder.exists()]
+        if not paths:
+            return no_rows(self.spark, self.schema).drop("kind")
+        files = reader(self.spark, self.schema, self.file_format).option("basePath", self.folder.path)
+        return files.load(paths).where(f"kind = {quoted(self.kind)}").drop("kind")
 
     def register(self, view: str) -> None:
-        """Make the store available to SQL under the name ``view``."""
-        self.read().createOrReplaceTempView(view)
+        """Make the loads stored so far available to SQL as ``view``, through a catalog table with a partition for each.
+
+        Registering reads only the names of folders, and a query lists only the files of the dates that it asks for.
+        """
+        table = CatalogTable(self.folder, self.schema, _FOLDERS, self.file_format, self.kind)
+        loads = self.folder.partition_paths([*_DATE_FOLDERS, f"kind={self.kind}", "load"])
+        table.hold(loads).drop("kind").createOrReplaceTempView(view)
 
     def day_folder(self) -> str:
         """An expression for a row's folder relative to the root, from its ``year``, ``month`` and ``day``."""
-        return f"concat({quoted(self.prefix)}, '/year=', year, '/month=', month, '/day=', day)"
+        return f"concat({quoted(self.prefix)}, '/', {_DAY_PATH})"

@@ -1,24 +1,31 @@
 """Updating a plain partitioned folder of files, at a cost that follows the update and not the table."""
 
-import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crankwatch.operators.frames import no_rows
 from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.spans import within_times_of
 from crankwatch.session import cached, run_together
 from crankwatch.settings import table_shards
-from crankwatch.sinks.files import claim, conform, reader, replace_partitions, writer
+from crankwatch.sinks.catalog import CatalogTable
+from crankwatch.sinks.files import claim, conform, partitioned_writer, reader, writer
+from crankwatch.sinks.record import Record
 from crankwatch.sources.folders import Folder
 
 # A partition that has been added to this often is rewritten as one.
 COMPACT_AFTER_WRITES = 16
 
+LOCATIONS = "_locations"
+
 _SHARD = "shard"
-_WRITE_ID = re.compile(r"part-\d+-([0-9a-f-]{36})")
+_PIECE = "piece"
 
 
 def period_of(partition: str) -> str:
@@ -30,10 +37,12 @@ class Table:
 
     With ``shard_by``, each period is divided by a hash of those columns; without ``by_period``, the whole table is.
     The number of shards is fixed when the table is made. A partition is named by its values: ``2026-03-01/5``.
+    ``found_by`` names a time that is never null and that rows with the same key share. Files are sorted by it, so
+    that looking for some keys skips the files and pages of other times.
 
-    Any tool can read it as ordinary Parquet or CSV. An update writes its rows once, under ``_staged``, and only
-    then moves them into place, so a stop at any moment loses no rows: the next update first finishes what was
-    staged. A table has one writer at a time.
+    An update puts its rows in new folders, the pieces, and then switches the locations of all its partitions in one
+    step. So ``read`` and the view of ``register`` give the old rows or the new, wherever it is stopped. Between
+    updates, any tool can read the folder as ordinary Parquet or CSV. A table has one writer at a time.
     """
 
     def __init__(
@@ -46,6 +55,7 @@ class Table:
         *,
         shard_by: Sequence[str] = (),
         by_period: bool = True,
+        found_by: str = "",
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -54,19 +64,24 @@ class Table:
         self.shard_by = shard_by
         self.partition_by = self.columns[-1:] * by_period + [_SHARD] * bool(shard_by)
         self.file_format = file_format
-        self.sort_by = sort_by
+        self.found_by = found_by
+        self.sort_by = [found_by, *sort_by] if found_by else sort_by
+        self._record = Record(self.folder / LOCATIONS)
+        self._views: set[str] = set()
+        self._made_here: set[str] = set()
 
     def periods(self) -> list[str]:
         """The stored values of the first level of folders, in order."""
-        return self._values(self.folder, self.partition_by[0])
+        return sorted(set(map(period_of, self._pieces())))
 
     def partitions(self, periods: Iterable[str] | None = None) -> set[str]:
-        """The stored partitions, or those of some periods without listing the others."""
-        return self._partitions_in(self.folder, periods)
+        """The stored partitions, or those of some periods. Nothing is listed."""
+        wanted = None if periods is None else set(periods)
+        return {partition for partition in self._pieces() if wanted is None or period_of(partition) in wanted}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in."""
-        name = f"concat_ws('/', {', '.join(f'string({column})' for column in self.partition_by)})"
+        name = f"concat_ws('/', array({', '.join(f'string({column})' for column in self.partition_by)}))"
         return {row[0] for row in self._with_shard(rows).selectExpr(name).distinct().collect()}
 
     def same_shards(self, partitions: Iterable[str], periods: Iterable[str]) -> set[str]:
@@ -76,9 +91,29 @@ class Table:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the files of the others."""
-        if partitions is None:
-            return self._load([self.folder.path] if self.periods() else [])
-        return self._load([(self.folder / self._path(partition)).path for partition in self._stored(partitions)])
+        pieces, wanted = self._pieces(), None if partitions is None else set(partitions)
+        paths = self._paths({name: pieces[name] for name in pieces if wanted is None or name in wanted})
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        files = reader(self.spark, self.schema, self.file_format).option("basePath", self.folder.path)
+        rows = files.load([f"{self.folder.path}/{path}" for path in paths]).selectExpr(*self.columns)
+        return rows if self._pieces() == pieces else self.read(wanted)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that could have the key of one of ``rows``: those of their partitions and times."""
+        stored = self.read(self.partitions_of(rows))
+        return stored.where(within_times_of(rows, self.found_by)) if self.found_by else stored
+
+    def register(self, view: str) -> None:
+        """Make the table available to SQL as ``view``, which follows the updates made through this object."""
+        self._views.add(view)
+        self._switch_views()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a numbered batch in new files, unless that batch has been added already."""
+        self.recover()
+        if batch_id > self._record.read().get("batch_id", -1):
+            self.rewrite([], lambda nothing: rows, batch_id=batch_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the stored rows with the same keys. Keys must not change partition.
@@ -86,103 +121,100 @@ class Table:
         Only the partitions that hold one of the keys are rewritten; the others get new files beside their old.
         """
         typed = conform(rows, self.schema)
-        if self._is_new():
-            self._write(typed, self.folder)
+        if not self._pieces():
+            self.replace(typed)
             return
         with cached(typed):
             replaced = Lookup(typed.select(*keys).distinct(), keys)
-            holding = self.partitions_of(replaced.join(self.read(self.partitions_of(typed)), "left_semi"))
+            holding = self.partitions_of(replaced.join(self.read_around(typed), "left_semi"))
             self.rewrite(holding, lambda stored: replaced.join(stored, "left_anti").unionByName(typed))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` falls in as ``combine(their stored rows)``."""
-        self.rewrite(set() if self._is_new() else self.partitions_of(changes), combine)
+        self.rewrite(self.partitions_of(changes) if self._pieces() else [], combine)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all others."""
+        self.rewrite(self.partitions(), lambda stored: rows)
 
-    def rewrite(self, partitions: Iterable[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Iterable[str], combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite ``partitions`` as ``combine(their stored rows)``. Rows that fall in any other are added to it."""
-        if self._is_new():
-            self._write(combine(self.read([])), self.folder)
-            return
-        replaced = self._stored(partitions)
+        claim(self.folder, "pieces")
+        self.recover()
+        if "shards" not in self._record.read():
+            self._record.update(shards=table_shards(self.spark))
+        replaced = self.partitions() & set(partitions)
+        rows = self._with_shard(conform(combine(self.read(replaced)), self.schema))
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
-        self._write(combine(self.read(replaced)), stage / "rows")
-        added_to = self._partitions_in(stage / "rows") - replaced
-        for partition in replaced:
-            (stage / "replaces" / self._path(partition)).make()
-        (stage / "ready").make()
-        self._publish(stage)
-        # The mark goes first, so that a stop during the clean-up cannot leave half a stage that looks whole.
-        (stage / "ready").remove()
-        stage.remove()
-        if fragmented := set(filter(self._is_fragmented, added_to)):
+        try:
+            partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by).save(stage.path)
+            self._publish(stage, replaced, notes)
+        finally:
+            stage.remove()
+        if fragmented := [name for name, pieces in self._pieces().items() if len(pieces) > COMPACT_AFTER_WRITES]:
             self.rewrite(fragmented, lambda stored: stored)
 
     def recover(self) -> None:
-        """Finish an update that was stopped after its rows were staged."""
-        staged = self.folder / "_staged"
-        for name in staged.names():
-            marks = (staged / name).names()
-            if "ready" in marks and "published" not in marks:
-                self._publish(staged / name)
-
-    def _is_new(self) -> bool:
-        self.recover()
-        return not self.periods()
-
-    def _publish(self, stage: Folder) -> None:
-        """Every step can be repeated until the mark that follows it is made."""
-        if not (stage / "emptied").exists():
-            run_together(self.spark, *(partial(self._empty, old) for old in self._partitions_in(stage / "replaces")))
-            (stage / "emptied").make()
-        for path in map(self._path, self._partitions_in(stage / "rows")):
-            (stage / "rows" / path).move_content_to(self.folder / path)
-        (stage / "published").make()
-
-    def _empty(self, partition: str) -> None:
-        nothing = self._load([]).drop(*self.partition_by)
-        writer(nothing, self.file_format).mode("overwrite").save((self.folder / self._path(partition)).path)
-
-    def _is_fragmented(self, partition: str) -> bool:
-        names = " ".join((self.folder / self._path(partition)).names())
-        return len(set(_WRITE_ID.findall(names))) > COMPACT_AFTER_WRITES
-
-    def _write(self, rows: DataFrame, folder: Folder) -> None:
-        (claim(self.folder, "table") / f"_shards/{self._shards()}").make()
-        typed = self._with_shard(conform(rows, self.schema))
-        replace_partitions(typed, folder, self.partition_by, self.file_format, self.sort_by)
-
-    def _shards(self) -> int:
-        recorded = (self.folder / "_shards").names()
-        return int(recorded[0]) if recorded else table_shards(self.spark)
+        """Empty the pieces that an update has replaced, or that it was stopped before switching to."""
+        if unused := set(self._record.read().get("unused", [])):
+            self._switch_views()
+            run_together(self.spark, *(partial(self._empty, path) for path in unused - self._made_here))
+            # Folders that this object made go altogether, from the deepest up.
+            for path in sorted({level for path in unused for level in _levels(path)} & self._made_here, reverse=True):
+                if path in unused or not (self.folder / path).names():
+                    (self.folder / path).remove()
+                    self._made_here.remove(path)
+            self._record.update(unused=[])
+
+    def _publish(self, stage: Folder, replaced: set[str], notes: dict[str, Any]) -> None:
+        pieces, number = self._pieces(), self._record.read()["number"]
+        targets = {path: f"{path}/{_PIECE}={number}".lstrip("/") for path in stage.partition_paths(self.partition_by)}
+        if not targets and not replaced:
+            return
+        self._record.update(unused=list(targets.values()))
+        outdated = self._paths({partition: pieces.pop(partition) for partition in replaced})
+        for path, target in targets.items():
+            self._made_here.update(level for level in _levels(target) if not (self.folder / level).exists())
+            (stage / path).move_to(self.folder / target)
+            pieces.setdefault("/".join(level.partition("=")[2] for level in path.split("/")), []).append(number)
+        self._record.update(pieces=pieces, unused=outdated, **notes)
+        if outdated:
+            self.recover()
+        else:
+            self._switch_views()
+
+    def _switch_views(self) -> None:
+        """A catalog changes one partition at a time, so the views move to a twin while their table is changed."""
+        levels = [*self.partition_by, _PIECE]
+        for twin in ("spare", "main") if self._views else ():
+            fields = ", ".join([self.schema.toDDL(), *(f"{name} int" for name in levels if name not in self.columns)])
+            table = CatalogTable(self.folder, StructType.fromDDL(fields), levels, self.file_format, twin)
+            rows = table.hold(self._paths(self._pieces())).selectExpr(*self.columns)
+            for view in self._views:
+                rows.createOrReplaceTempView(view)
+
+    def _empty(self, path: str) -> None:
+        if (self.folder / path).exists():
+            nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
+            writer(nothing, self.file_format).mode("overwrite").save((self.folder / path).path)
+
+    def _pieces(self) -> dict[str, list[int]]:
+        return self._record.read().get("pieces", {})
+
+    def _paths(self, pieces: dict[str, list[int]]) -> list[str]:
+        return sorted(
+            "/".join([*map("=".join, zip(self.partition_by, partition.split("/"))), f"{_PIECE}={number}"])
+            for partition, numbers in pieces.items()
+            for number in numbers
+        )
 
     def _with_shard(self, rows: DataFrame) -> DataFrame:
         if not self.shard_by:
             return rows
+        shards = self._record.read().get("shards") or table_shards(self.spark)
         keys = ", ".join(f"CAST({key} AS {self.schema[key].dataType.simpleString()})" for key in self.shard_by)
-        return rows.selectExpr("*", f"int(pmod(xxhash64({keys}), {self._shards()})) AS {_SHARD}")
+        return rows.selectExpr("*", f"int(pmod(xxhash64({keys}), {shards})) AS {_SHARD}")
 
-    def _load(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
-            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        files = reader(self.spark, self.schema, self.file_format).option("basePath", self.folder.path)
-        return files.load(sorted(paths)).selectExpr(*self.columns)
-
-    def _path(self, partition: str) -> str:
-        return "/".join(f"{column}={value}" for column, value in zip(self.partition_by, partition.split("/")))
-
-    def _stored(self, partitions: Iterable[str]) -> set[str]:
-        wanted = set(partitions)
-        return wanted & self.partitions(map(period_of, wanted)) if wanted else wanted
-
-    def _partitions_in(self, root: Folder, periods: Iterable[str] | None = None) -> set[str]:
-        found = set(self._values(root, self.partition_by[0]))
-        if periods is not None:
-            found &= set(periods)
-        if len(self.partition_by) == 1:
-            return found
-        return {f"{period}/{shard}" for period in found for shard in self._values(root / self._path(period), _SHARD)}
-
-    @staticmethod
-    def _values(folder: Folder, column: str) -> list[str]:
-        return [name.removeprefix(f"{column}=") for name in folder.names() if name.startswith(f"{column}=")]
+
+def _levels(path: str) -> Iterable[str]:
+    return accumulate(path.split("/"), lambda parent, name: f"{parent}/{name}")

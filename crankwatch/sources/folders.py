@@ -1,11 +1,15 @@
-"""Folders on any file system that Spark can reach, and listings of them."""
+"""Folders on any file system that Spark can reach."""
 
 import copy
+from collections.abc import Sequence
+from contextlib import closing
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
 
-from crankwatch.functions.text import quoted
+# How reading fails for a file that is just being written, or whose writer was stopped.
+_HALF_WRITTEN = ("ChecksumException", "EOFException")
 
 
 class Folder:
@@ -59,15 +63,41 @@ class Folder:
     def size_bytes(self) -> int:
         return self._system.getContentSummary(self._location).getLength()
 
+    def partition_paths(self, levels: Sequence[str]) -> list[str]:
+        """The relative paths of the partition folders with these ``levels``, each a column or ``column=value``.
+
+        The last level is not opened, so no data file is listed.
+        """
+        paths = [""]
+        for level in levels:
+            below = ((path, name) for path in paths for name in (self / path).names())
+            paths = [f"{path}/{name}".lstrip("/") for path, name in below if level in (name, name.partition("=")[0])]
+        return paths
+
+    def read_bytes(self) -> bytes | None:
+        """The content of a small file: ``None`` if there is none, and empty if it is known to be half written."""
+        if not self.exists():
+            return None
+        try:
+            with closing(self._system.open(self._location)) as stream:
+                return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in _HALF_WRITTEN:
+                return b""
+            raise
+
+    def write_bytes(self, content: bytes) -> None:
+        with closing(self._system.create(self._location, True)) as stream:
+            stream.write(content)
+
     def make(self) -> None:
         self._system.mkdirs(self._location)
 
-    def move_content_to(self, target: Self) -> None:
-        """Move the entries one by one, so that a second call finishes an interrupted one."""
-        target.make()
-        for name in self.names():
-            if not self._system.rename((self / name)._location, (target / name)._location):
-                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+    def move_to(self, target: Self) -> None:
+        """Give the folder a new path, which must be free."""
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
         self._system.delete(self._location, True)
@@ -76,23 +106,7 @@ class Folder:
         self._system.deleteOnExit(self._location)
 
 
-def relative_file_path(folder: Folder) -> str:
-    """An expression for the path, below ``folder``, of the file that a row was read from."""
-    path = "url_decode(replace(parse_url(_metadata.file_path, 'PATH'), '+', '%2B'))"
+def relative_file_path(folder: Folder, address: str) -> str:
+    """An expression for the path below ``folder`` of a file whose ``address`` is as in ``_metadata.file_path``."""
+    path = f"url_decode(replace(parse_url({address}, 'PATH'), '+', '%2B'))"
     return f"substring({path}, {len(folder.absolute_path.rstrip('/')) + 2})"
-
-
-def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files below ``path`` in the shape of ``stored_objects``. No content is read."""
-    folder = Folder(spark, path).require()
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder.path)
-        .selectExpr(
-            f"{relative_file_path(folder)} AS object_key",
-            f"{quoted(folder.path)} AS bucket_name",
-            "length AS size_bytes",
-            "modificationTime AS last_modified",
-        )
-    )

@@ -48,13 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """A table as a stream of its files, oldest first. A new file is taken in whatever its date."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A table as a stream of its files. A new file is taken in whatever its date.
+
+    A micro-batch takes all the new files that there are, so neither their number nor their dates can put its rows out
+    of order. ``files_per_batch`` cuts a backlog up, oldest file first; use it only where the order does not matter,
+    or where the files' dates follow their rows' arrival.
+    """
     path = Folder(spark, table_path(data_dir, table)).require().path
     # The file source refuses a path that is a single file, but accepts a pattern that matches one.
     pattern = f"{path[:-1]}[{path[-1]}]"
     # By default Spark silently skips a file that is dated a week before the newest, such as one of a backlog.
-    files = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+    files = spark.readStream.option("maxFileAge", "100000d")
+    if files_per_batch:
+        files = files.option("maxFilesPerTrigger", files_per_batch)
     return files.schema(SCHEMAS[table]).parquet(pattern)
 
 
@@ -73,7 +80,7 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_sensors(read_table(spark, data_dir, "engine_readings"))
 
 
-def stream_readings(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_readings(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The engine readings as a stream, with clean sensor values."""
     return clean_sensors(stream_table(spark, data_dir, "engine_readings", files_per_batch))
 

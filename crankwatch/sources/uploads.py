@@ -5,52 +5,41 @@ file to file. An upload is one row of text, so it is split with array functions
 whole file and expanding it into lines need no shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from crankwatch.functions.text import all_numeric, parse_label, parse_timestamp, quoted
 from crankwatch.settings import SENSORS
-from crankwatch.sources.folders import Folder, relative_file_path
 
 KNOWN_COLUMNS = ("timestamp", *SENSORS, "fault_injected")
 IS_CSV = "endswith(object_key, '.csv')"
 
+_ALL_LINES = r"split(replace(file_text, '\r\n', '\n'), '\n')"
 
-def read_upload_folder(spark: SparkSession, path: str, engine_id: str) -> DataFrame:
-    """The CSV files below ``path`` in the shape of ``upload_files``.
 
-    A file belongs to ``engine_id`` unless it lies in a folder named ``engine_id=<name>``.
-    """
-    folder = Folder(spark, path).require()
-    files = spark.read.text(folder.path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    key = relative_file_path(folder)
-    named_engine = f"nullif(regexp_extract({key}, '(?:^|/)engine_id=([^/]+)/', 1), '')"
-    return files.selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS upload_id",
-        f"coalesce({named_engine}, {quoted(engine_id)}) AS engine_id",
-        f"{quoted(folder.path)} AS bucket_name",
-        f"{key} AS object_key",
-        "_metadata.file_modification_time AS uploaded_at",
-        "value AS file_text",
-    )
+def sender_of(key: str, default: str) -> str:
+    """The engine of a file in a folder: ``default``, unless its key has a level ``engine_id=<name>``."""
+    return f"coalesce(nullif(regexp_extract({key}, '(?:^|/)engine_id=([^/]+)/', 1), ''), {quoted(default)})"
+
+
+def header_layout() -> list[str]:
+    """Of the array ``header``: its ``header_size``, and as ``<column>_at`` the index of each known column, or -1."""
+    places = (f"coalesce(int(array_position(header, '{name}')), 0) - 1 AS {name}_at" for name in KNOWN_COLUMNS)
+    return ["size(header) AS header_size", *places]
 
 
 def split_files(uploads: DataFrame) -> DataFrame:
     """Replace ``file_text`` by ``header`` (null for a blank file) and ``lines``, an array of cell arrays.
 
-    ``<column>_at`` is the index of each known column in the header, or -1.
+    The columns of ``header_layout`` are added too.
     """
     return (
-        uploads.selectExpr(
-            "* EXCEPT (file_text)", r"array_remove(split(replace(file_text, '\r\n', '\n'), '\n'), '') AS texts"
-        )
+        uploads.selectExpr("* EXCEPT (file_text)", f"array_remove({_ALL_LINES}, '') AS texts")
         .selectExpr(
             "* EXCEPT (texts)",
             "split(get(texts, 0), ',') AS header",
             "transform(slice(texts, 2, size(texts)), text -> split(text, ',')) AS lines",
         )
-        .selectExpr(
-            "*", *(f"coalesce(int(array_position(header, '{name}')), 0) - 1 AS {name}_at" for name in KNOWN_COLUMNS)
-        )
+        .selectExpr("*", *header_layout())
     )
 
 
@@ -68,7 +57,7 @@ def cell(column: str) -> str:
 def line_damage() -> str:
     """What makes the line ``cells`` unreadable: ``'surplus_cells'``, ``'bad_number'`` or null."""
     is_numeric = all_numeric(f"get(cells, {sensor}_at)" for sensor in SENSORS)
-    return f"CASE WHEN size(cells) > size(header) THEN 'surplus_cells' WHEN NOT {is_numeric} THEN 'bad_number' END"
+    return f"CASE WHEN size(cells) > header_size THEN 'surplus_cells' WHEN NOT {is_numeric} THEN 'bad_number' END"
 
 
 def line_values() -> list[str]:
@@ -80,24 +69,59 @@ def line_values() -> list[str]:
 def check_files(uploads: DataFrame) -> DataFrame:
     """``split_files`` plus ``error``: why the file as a whole cannot be processed, or null if it can."""
     damage = f"transform(lines, (cells, i) -> concat({line_damage()}, ' in data line ', i + 1))"
-    return split_files(uploads).selectExpr(
-        "*", f"if(header IS NULL, 'blank file', get(array_compact({damage}), 0)) AS error"
+    error = f"if(header IS NULL, coalesce({_read_error(uploads)}, 'blank file'), get(array_compact({damage}), 0))"
+    return split_files(uploads).selectExpr("*", f"{error} AS error")
+
+
+def diagnose_files(uploads: DataFrame) -> DataFrame:
+    """Replace ``file_text`` by why and where each file fails. All three new columns are null for a good one.
+
+    ``reason`` is ``blank``, or the damage of the first bad data line. ``bad_line_no`` is that line's place in the
+    file, counting the header and empty lines, and ``bad_sensor`` its leftmost sensor that holds no number.
+    """
+    places = f"array_compact(transform({_ALL_LINES}, (text, i) -> if(text = '', NULL, i + 1L))) AS places"
+    first_bad = f"int(array_position(transform(lines, cells -> {line_damage()} IS NOT NULL), true)) AS first_bad"
+    offenders = (f"if({all_numeric([f'get(cells, {sensor}_at)'])}, NULL, {sensor}_at)" for sensor in SENSORS)
+    return (
+        split_files(uploads.selectExpr("*", places))
+        .selectExpr("*", first_bad)
+        .selectExpr("*", "get(lines, first_bad - 1) AS cells")
+        .selectExpr("*", f"if(header IS NULL, coalesce({_read_error(uploads)}, 'blank'), {line_damage()}) AS reason")
+        .selectExpr(
+            *uploads.drop("file_text").columns,
+            "reason",
+            "if(first_bad > 0, get(places, first_bad), NULL) AS bad_line_no",
+            f"if(reason = 'bad_number', get(header, least({', '.join(offenders)})), NULL) AS bad_sensor",
+        )
     )
 
 
+def _read_error(uploads: DataFrame) -> str:
+    """A file of a watched folder that could not be read comes without text, and says why in this column."""
+    return "read_error" if "read_error" in uploads.columns else "NULL"
+
+
 def parse_lines(uploads: DataFrame) -> DataFrame:
-    """One row per data line: its typed reading, and a ``reason`` and its ``line_text`` if it cannot be used."""
+    """The data lines of the uploads, as ``parse_cells`` gives them."""
+    lines = split_files(uploads).selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, cells)")
+    numbers = "line_index + 1L AS line_no", "monotonically_increasing_id() AS line_id"
+    return parse_cells(lines.where("cells IS NOT NULL").selectExpr("*", *numbers))
+
+
+def parse_cells(lines: DataFrame) -> DataFrame:
+    """One row per data line: its typed reading, and a ``reason`` and its ``line_text`` if it cannot be used.
+
+    ``line_id`` rises within a file, and no other line has it once the result is stored.
+    """
     return (
-        split_files(uploads)
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (line_index, cells)")
-        .where("cells IS NOT NULL")
-        .selectExpr("*", f"{parse_timestamp('get(cells, timestamp_at)')} AS ts")
+        lines.selectExpr("*", f"{parse_timestamp('get(cells, timestamp_at)')} AS ts")
         .selectExpr(
             "upload_id",
             "engine_id",
             "object_key",
             "uploaded_at",
-            "line_index + 1 AS line_no",
+            "line_no",
+            "line_id",
             "ts",
             *line_values(),
             *(f"{sensor}_at" for sensor in SENSORS),

@@ -30,10 +30,10 @@ class Scratch:
         self._folder.remove()
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Compute ``rows`` once and read them back."""
+        """Compute ``rows`` once and read them back, in the session that this folder was made for."""
         path = f"{self._folder.path}/{next(self._numbers)}"
         rows.write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self._folder.spark.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from crankwatch.session import cached, run_together
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
 from crankwatch.sinks.table import Table, period_of
 from crankwatch.sources.tables import timed
-from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate, sums
+from crankwatch.streaming.job import DELIVERY, ROW_DAY, Journal, StreamJob, accumulate, sums
 
 STRAGGLER_WAIT = 10 * MINUTE
 
@@ -40,9 +40,7 @@ class HealthAlarm(StreamJob):
         self.notifications = Table(spark, f"{output}/notifications", change, shard_by=ENGINE)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_health(timed(stream), self.specs).selectExpr(
-            "reading_id", "engine_id", "ts", f"{SCORE_HUNDREDTHS} AS hundredths", f"{ROW_DAY} AS day"
-        )
+        return with_health(timed(stream), self.specs).selectExpr(*DELIVERY, f"{SCORE_HUNDREDTHS} AS hundredths")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.seen.first_deliveries(batch, batch_id) as fresh:
@@ -112,7 +110,8 @@ class MetricAlarm(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.seen = Journal(spark, f"{output}/seen", "point_id bigint, engine_id string, day date")
+        delivery = "point_id bigint, engine_id string, received_at timestamp, day date"
+        self.seen = Journal(spark, f"{output}/seen", delivery)
         self.set_aside = Journal(
             spark,
             f"{output}/set_aside",

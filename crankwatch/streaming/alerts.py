@@ -14,7 +14,7 @@ from crankwatch.operators.frames import aggregate, filter_computed
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs, Thresholds
 from crankwatch.sinks.table import Table, period_of
 from crankwatch.sources.tables import timed
-from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate
+from crankwatch.streaming.job import DELIVERY, Journal, StreamJob, accumulate
 
 log = logging.getLogger(__name__)
 
@@ -35,10 +35,11 @@ class AnomalyWatch(StreamJob):
             f"{output}/anomalies",
             "reading_id bigint, sensor string, engine_id string, ts timestamp, sensor_value double, zscore double, "
             "severity string, day date",
+            found_by="ts",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed(stream).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
+        return timed(stream).selectExpr(*DELIVERY, *SENSORS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.baselines.is_empty:
@@ -74,7 +75,7 @@ class AlertBursts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         alerts = filter_computed(with_health(timed(stream), self.specs), IS_ALERT)
-        return alerts.selectExpr("reading_id", "engine_id", "ts", "health_score", f"{ROW_DAY} AS day")
+        return alerts.selectExpr(*DELIVERY, "health_score")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.seen.first_deliveries(batch, batch_id) as fresh:
@@ -102,7 +103,6 @@ class AlertBursts(StreamJob):
             pending = pieces.join(done, ["engine_id", "period"], "left_anti").drop("period")
             return _join_close_spans(pending.unionByName(stored.drop("end_day")))
 
-        self.bursts.recover()
         self.bursts.rewrite(self._partitions_near(alerts) if self.bursts.periods() else set(), combine)
 
     def _partitions_near(self, alerts: DataFrame) -> set[str]:

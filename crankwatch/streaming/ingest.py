@@ -2,18 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.analysis.storage import OBJECT_KEY, has_prefix
+from crankwatch.analysis.storage import has_prefix
+from crankwatch.jobs.failures import FailureLedger
 from crankwatch.jobs.revisions import RevisionLog
 from crankwatch.jobs.uploads import ProcessedFiles
-from crankwatch.operators.frames import aggregate, with_columns
-from crankwatch.operators.lookup import Lookup
 from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, Specs
-from crankwatch.sinks.files import claim, reader, writer
 from crankwatch.sinks.lake import RAW_PREFIX
-from crankwatch.sources.folders import Folder, list_folder
-from crankwatch.sources.tables import SCHEMAS, stream_table, table_path, timed
-from crankwatch.sources.uploads import IS_CSV, read_upload_folder
+from crankwatch.sources.tables import SCHEMAS, timed
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob
 
 
@@ -76,31 +72,18 @@ class UploadReprocessor(UploadProcessor):
         return self.revisions.read()
 
 
-def process_csv_folder(spark: SparkSession, path: str, engine_id: str, output: str) -> DataFrame:
-    """Enrich the CSV files below ``path`` that are new or overwritten since the last call; return the manifest."""
-    if Folder(spark, output).lies_within(Folder(spark, path)):
-        raise ValueError("the output folder must lie outside the watched folder")
-    inbox = f"{output}/inbox"
-    _collect_new_versions(spark, path, engine_id, Folder(spark, table_path(inbox, "upload_files")))
-    job = UploadReprocessor(spark, output, input_prefix="")
-    job.catch_up(stream_table(spark, inbox, "upload_files"))
-    return job.store.manifest.read()
-
-
-def _collect_new_versions(spark: SparkSession, path: str, engine_id: str, inbox: Folder) -> None:
-    """Append to ``inbox`` each file whose size or date differs from when it was last seen, as uploaded now.
-
-    Spark's file source reads a path only once, so it could not notice an overwritten file itself.
-    """
-    claim(inbox, "inbox").make()
-    stamps = ["size_bytes", "last_modified"]
-    taken = reader(spark, f"{SCHEMAS['upload_files']}, size_bytes bigint, last_modified timestamp").load(inbox.path)
-    last_seen = aggregate(taken, OBJECT_KEY, *(f"max_by({stamp}, uploaded_at) AS {stamp}" for stamp in stamps))
-    listed = list_folder(spark, path).where(IS_CSV)
-    changed = Lookup(listed.join(last_seen, [*OBJECT_KEY, *stamps], "left_anti"), OBJECT_KEY)
-    if changed.is_empty:
-        return
-    oldest = changed.table.selectExpr("unix_micros(min(last_modified))").first()[0]
-    files = read_upload_folder(spark, path, engine_id).where(f"uploaded_at >= timestamp_micros({oldest}L)")
-    as_of_now = {"upload_id": "xxhash64(upload_id, current_timestamp())", "uploaded_at": "current_timestamp()"}
-    writer(with_columns(changed.join(files), as_of_now)).mode("append").save(inbox.path)
+class UploadAuditor(UploadProcessor):
+    """Also records the outcome of every version of a file, and keeps the ledger of those that failed."""
+
+    def __init__(
+        self, spark: SparkSession, output: str, specs: Specs = DEFAULT_SPECS, input_prefix: str = f"{RAW_PREFIX}/"
+    ):
+        super().__init__(spark, output, specs, input_prefix)
+        self.ledger = FailureLedger(spark, output)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        sized = batch.selectExpr("*", "bigint(octet_length(file_text)) AS size_bytes")
+        run_together(self.spark, lambda: self.store.add(batch), lambda: self.ledger.add(sized))
+
+    def result(self) -> DataFrame:
+        return self.ledger.read()

@@ -1,8 +1,9 @@
 """What the streaming jobs share: starting, counting each row once, and adding to stored totals."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,11 @@ from crankwatch.sources.folders import Folder
 # Copies agree in every column, so they always meet in the same day.
 ROW_DAY = utc_date("coalesce(ts, received_at)")
 
+# What a journal needs to know of a reading.
+DELIVERY = ("reading_id", "engine_id", "ts", "received_at", f"{ROW_DAY} AS day")
+_DELIVERY_FIELDS = "reading_id bigint, engine_id string, received_at timestamp, day date"
+
+_POLL_SECONDS = 0.5
 _CHECKPOINT = "checkpoint"
 _OWNER = "_stream"
 
@@ -36,6 +42,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self.specs = specs
+        self.checkpoint = Folder(spark, output) / _CHECKPOINT
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -54,53 +61,71 @@ class StreamJob(ABC):
         self._claim_output()
         writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.output}/{_CHECKPOINT}").start()
+        return writer.option("checkpointLocation", self.checkpoint.path).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def run(self, stream: DataFrame, every: str = "") -> DataFrame:
+        """``catch_up``, or with an interval such as ``'10 seconds'`` keep going until stopped or interrupted."""
+        if not every:
+            return self.catch_up(stream)
+        query = self.start(stream, every)
+        try:
+            with suppress(KeyboardInterrupt):
+                # An interrupt cannot break cleanly into a wait inside the JVM.
+                while query.isActive:
+                    time.sleep(_POLL_SECONDS)
+                query.awaitTermination()
+        finally:
+            query.stop()
+        return self.result()
+
     def _claim_output(self) -> None:
         """The tables rely on the batch ids of one checkpoint; with any other they would be silently wrong."""
         folder, name = Folder(self.spark, self.output), type(self).__name__
         owners = (folder / _OWNER).names()
         if not owners:
-            (folder / _CHECKPOINT).make()
+            self.checkpoint.make()
             (folder / _OWNER / name).make()
         elif owners != [name]:
             raise FileExistsError(f"{self.output} belongs to the stream {owners[0]}; give {name} its own output")
-        elif not has_started(self.spark, self.output):
+        elif not self.checkpoint.exists():
             raise FileNotFoundError(f"the checkpoint in {self.output} is gone; start again with a new output")
 
 
 class Journal:
-    """A table that each micro-batch adds files to; a replayed batch replaces its own rows.
+    """A table that each micro-batch adds files to, once however often it is replayed.
 
-    The first column of ``schema`` identifies a source row, the last is its day, and one is ``engine_id``. Rows
-    that are checked against the journal need those three and ``ts``; those with the same id are copies.
+    The first column of ``schema`` identifies a source row, the last is its day, and one is ``engine_id``. Rows that
+    are checked against the journal need those three, the time ``found_by`` and ``ts``; those with the same id are
+    copies.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str = "reading_id bigint, engine_id string, day date"):
-        self.table = Table(spark, path, f"batch_id bigint, {schema}", shard_by=ENGINE)
+    def __init__(self, spark: SparkSession, path: str, schema: str = _DELIVERY_FIELDS, found_by: str = "received_at"):
+        self.table = Table(spark, path, f"batch_id bigint, {schema}", shard_by=ENGINE, found_by=found_by)
         self.id_column = self.table.columns[1]
 
     def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The distinct ``rows`` whose id no earlier batch has stored.
 
-        Only ids of their own days and shards are read, and those stay where they are unless the batch is large.
+        Copies share their times, so only ids stored with the times of these rows are read. Those stay where they are
+        unless the batch is large.
         """
         distinct = without_copies(rows, order=["ts", self.id_column])
-        self.table.recover()
         if not self.table.periods():
             return distinct
         key = [self.id_column]
-        earlier = self.table.read(self.table.partitions_of(rows)).where(f"batch_id < {batch_id}").select(*key)
+        earlier = self.table.read_around(rows).where(f"batch_id < {batch_id}").select(*key)
+        if earlier.isEmpty():
+            return distinct
         repeats = Lookup(rows.select(*key).distinct(), key).join(earlier, "left_semi").distinct()
         return Lookup(repeats, key).join(distinct, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(rows.selectExpr("*", f"{batch_id}L AS batch_id"), ["batch_id"])
+        self.table.append(rows.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
 
     @contextmanager
     def first_deliveries(self, rows: DataFrame, batch_id: int) -> Iterator[DataFrame]:

@@ -1,113 +1,118 @@
 """The prompt forms of the alarm, for paging: each window is decided once, soon after its end, and never revised."""
 
+import json
 from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.analysis.alarms import WINDOW_END, WINDOW_KEY, WINDOW_START, alarm_state, is_low
+from crankwatch.analysis.alarms import ALARM_WINDOW, WINDOW_START, alarm_state, is_low
 from crankwatch.analysis.scoring import with_health
-from crankwatch.functions.clock import MINUTE, elapsed, micros, shifted, utc_date
+from crankwatch.functions.clock import DAY, MINUTE, elapsed, micros, shifted, utc_date
 from crankwatch.functions.health import SCORE_HUNDREDTHS, mean_score
-from crankwatch.operators.frames import aggregate, over, small_table
-from crankwatch.session import cached, run_together
-from crankwatch.settings import DEFAULT_SPECS, ENGINE, Specs
-from crankwatch.sinks.files import reader, save_output
+from crankwatch.operators.frames import aggregate
+from crankwatch.session import run_together
+from crankwatch.settings import DEFAULT_SPECS, Specs
 from crankwatch.sources.tables import SCHEMAS, timed
+from crankwatch.staging import Scratch
+from crankwatch.streaming.alarm_state import alarm_changes
 from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob
 
 CLOCK_TOLERANCE = 5 * MINUTE
 
-_WINDOW_FIELDS = (
-    "engine_id string, window_start timestamp, due_at timestamp, readings bigint, hundredths bigint, "
-    "min_health_score double"
-)
-_CLOCK_FIELDS = "micros bigint"
-_BEFORE_ALL_TIME = -(2**62)
+# Spark's watermark starts in 1970 and takes anything earlier as late. So event times are kept 2,000 years ahead.
+_AHEAD = 730_485 * DAY
+
+_MEAN = mean_score("hundredths", "readings")
 
 
 class PromptAlarm(StreamJob):
     """Decides a window once any reading has been received more than ``wait`` after its end.
 
-    Time is told by ``received_at``, so no logger's clock can close another engine's windows. A reading that cannot
-    count goes to ``set_aside`` as ``no_time``, ``clock_ahead`` or ``too_late``. The state is the open windows and
-    the last of each engine in alarm. Batches write it to two folders in turn, so a replay finds what it began with.
+    The watermark follows ``received_at``, so no logger's clock can close another engine's windows. Spark's state store
+    holds the ids and totals of open windows only, and drops them when the watermark reaches their deadline. It moves
+    the watermark between micro-batches, so the batch that decides a window is the one after that reading's.
+
+    A reading that cannot count goes to ``set_aside``, once, as ``no_time``, ``clock_ahead`` or ``too_late``. So does
+    one that was received in time but is delivered, or delivered again, after its window was decided.
     """
 
-    def __init__(self, spark: SparkSession, output: str, specs: Specs, wait: timedelta, notices: Journal):
+    def __init__(self, spark: SparkSession, output: str, specs: Specs, wait: timedelta, notices: str, fields: str):
         super().__init__(spark, output, specs)
         self.wait = micros(wait)
-        self.notices = notices
-        self.seen = Journal(spark, f"{output}/seen")
+        if self.wait % 1000:
+            raise ValueError("the wait must be a whole number of milliseconds")
+        self.notices = Journal(spark, f"{output}/{notices}", f"{fields}, day date", found_by="window_start")
         self.set_aside = Journal(spark, f"{output}/set_aside", f"{SCHEMAS['engine_readings']}, reason string, day date")
 
     @abstractmethod
-    def notices_of(self, decided: DataFrame) -> DataFrame:
-        """What to issue for the windows that a batch decides. Each has ``is_low`` and its engine's ``was_low``."""
+    def windows_to_report(self, counted: DataFrame) -> DataFrame:
+        """From the stream of readings that count, the decided windows that call for a notice.
+
+        A window is named by ``engine_id`` and its event time ``deadline``, and has its ``readings`` and ``hundredths``.
+        """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scored = with_health(stream, self.specs).selectExpr("*", WINDOW_START, f"{ROW_DAY} AS day")
-        return scored.selectExpr("*", f"{shifted(WINDOW_END, self.wait)} AS due_at")
+        """Every row holds either a ``notice`` or a ``reading`` with its ``deadline`` and any ``reason`` to skip it."""
+        to_deadline = ALARM_WINDOW + self.wait + _AHEAD
+        dated = stream.selectExpr("*", WINDOW_START).selectExpr(
+            "*",
+            f"{shifted('window_start', to_deadline)} AS deadline",
+            # Spark closes a window when the watermark equals its deadline, but it is due only when time is past that.
+            f"{shifted('received_at', _AHEAD - 1)} AS clock",
+        )
+        reason = (
+            f"CASE WHEN ts IS NULL THEN 'no_time' WHEN {elapsed('received_at', 'ts')} > {CLOCK_TOLERANCE} "
+            "THEN 'clock_ahead' WHEN clock >= deadline THEN 'too_late' END"
+        )
+        # A filter that names the clock stays behind the watermark, so readings that do not count still tell the time.
+        watched = timed(dated).withWatermark("clock", "0 seconds")
+        counted = (
+            with_health(watched.where(f"{reason} IS NULL"), self.specs)
+            .selectExpr("reading_id", "engine_id", "deadline", "health_score", f"{SCORE_HUNDREDTHS} AS hundredths")
+            .withMetadata("deadline", watched.schema["clock"].metadata)
+            .dropDuplicates(["deadline", "reading_id"])
+        )
+        windows = self.windows_to_report(counted).selectExpr(
+            "* EXCEPT (deadline)", f"{shifted('deadline', -to_deadline)} AS window_start", f"{_MEAN} AS avg_health_score"
+        )
+        readings = dated.selectExpr(f"struct({', '.join(stream.columns)}) AS reading", "deadline", f"{reason} AS reason")
+        return windows.selectExpr("struct(*) AS notice").unionByName(readings, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with self.seen.first_deliveries(batch, batch_id) as fresh:
-            before = _latest(self._state("clock", _CLOCK_FIELDS, batch_id - 1), "micros", _BEFORE_ALL_TIME)
-            now = _latest(timed(fresh), "unix_micros(received_at)", before)
-            checked = fresh.selectExpr(
-                "*",
-                f"CASE WHEN ts IS NULL THEN 'no_time' WHEN {elapsed('received_at', 'ts')} > {CLOCK_TOLERANCE} "
-                f"THEN 'clock_ahead' WHEN received_at > due_at OR {_is_due(before)} THEN 'too_late' END AS reason",
-            )
-            with cached(self._windows(checked.where("reason IS NULL"), batch_id, now)) as windows:
-                decided = windows.where(f"{_is_due(now)} AND NOT {_is_due(before)}")
-                carried = windows.where(f"NOT {_is_due(now)} OR (is_low AND NOT is_superseded)")
-                state = self._state_folder(batch_id)
-                run_together(
-                    self.spark,
-                    lambda: self.notices.append(self.notices_of(decided), batch_id),
-                    lambda: self.set_aside.append(checked.where("reason IS NOT NULL"), batch_id),
-                    lambda: save_output(carried, state, "windows"),
-                    lambda: save_output(small_table(self.spark, [(now,)], _CLOCK_FIELDS), state, "clock"),
-                )
+        is_dropped = f"deadline <= timestamp_millis({self._watermark_of(batch_id - 1)}L)"
+        with Scratch(self.spark) as scratch:
+            # The batch updates the state as it is computed, so it is computed once, and whole.
+            found = scratch.stage(batch.where(f"notice IS NOT NULL OR reason IS NOT NULL OR {is_dropped}"))
+            notices = found.where("notice IS NOT NULL").select("notice.*")
+            skipped = found.where("notice IS NULL").selectExpr("reading.*", "coalesce(reason, 'too_late') AS reason")
+            run_together(self.spark, lambda: self._issue(notices, batch_id), lambda: self._set_aside(skipped, batch_id))
 
     def result(self) -> DataFrame:
         return self.notices.read().drop("day")
 
-    def _windows(self, counted: DataFrame, batch_id: int, now: int) -> DataFrame:
-        """The carried windows, with this batch's readings added."""
-        singles = counted.selectExpr(*WINDOW_KEY, "due_at", "1L", SCORE_HUNDREDTHS, "health_score")
-        totals = aggregate(
-            self._state("windows", _WINDOW_FIELDS, batch_id - 1).union(singles),
-            [*WINDOW_KEY, "due_at"],
-            "sum(readings) AS readings",
-            "sum(hundredths) AS hundredths",
-            "min(min_health_score) AS min_health_score",
-        )
-        mean, in_time = mean_score("hundredths", "readings"), over(ENGINE, ["window_start"])
-        return totals.selectExpr(
-            "*",
-            f"{mean} AS avg_health_score",
-            f"{is_low(mean)} AS is_low",
-            f"lag({is_low(mean)}, 1, false) {in_time} AS was_low",
-            f"lead({_is_due(now)}, 1, false) {in_time} AS is_superseded",
-            f"{utc_date('window_start')} AS day",
-        )
+    def _issue(self, windows: DataFrame, batch_id: int) -> None:
+        if not windows.isEmpty():
+            notices = windows.selectExpr(
+                "*",
+                f"{shifted('window_start', ALARM_WINDOW)} AS window_end",
+                f"{shifted('window_start', ALARM_WINDOW + self.wait)} AS due_at",
+                f"{alarm_state('avg_health_score')} AS new_state",
+                f"{utc_date('window_start')} AS day",
+            )
+            self.notices.append(notices, batch_id)
 
-    def _state_folder(self, batch_id: int) -> str:
-        return f"{self.output}/state/{batch_id % 2}"
+    def _set_aside(self, readings: DataFrame, batch_id: int) -> None:
+        if not readings.isEmpty():
+            unseen = self.set_aside.unseen(readings.selectExpr("*", f"{ROW_DAY} AS day"), batch_id)
+            self.set_aside.append(unseen, batch_id)
 
-    def _state(self, name: str, fields: str, batch_id: int) -> DataFrame:
+    def _watermark_of(self, batch_id: int) -> int:
+        """Up to where a batch decided. Spark silently drops later rows behind that, and logs it with the offsets."""
         if batch_id < 0:
-            return small_table(self.spark, [], fields)
-        return reader(self.spark, fields).load(f"{self._state_folder(batch_id)}/{name}")
-
-
-def _latest(rows: DataFrame, time: str, at_least: int) -> int:
-    return rows.selectExpr(f"greatest(max({time}), {at_least}L)").first()[0]
-
-
-def _is_due(clock: int) -> str:
-    return f"(unix_micros(due_at) < {clock}L)"
+            return 0
+        _, settings, *_ = (self.checkpoint / f"offsets/{batch_id}").read_bytes().splitlines()
+        return json.loads(settings)["batchWatermarkMs"]
 
 
 class AlarmOutbox(PromptAlarm):
@@ -118,12 +123,12 @@ class AlarmOutbox(PromptAlarm):
     ):
         fields = (
             "engine_id string, window_start timestamp, due_at timestamp, new_state string, readings bigint, "
-            "avg_health_score double, day date"
+            "avg_health_score double"
         )
-        super().__init__(spark, output, specs, wait, Journal(spark, f"{output}/outbox", fields))
+        super().__init__(spark, output, specs, wait, "outbox", fields)
 
-    def notices_of(self, decided: DataFrame) -> DataFrame:
-        return decided.where("is_low != was_low").selectExpr("*", f"{alarm_state('avg_health_score')} AS new_state")
+    def windows_to_report(self, counted: DataFrame) -> DataFrame:
+        return alarm_changes(counted)
 
 
 class LiveAlarm(PromptAlarm):
@@ -134,9 +139,10 @@ class LiveAlarm(PromptAlarm):
     ):
         fields = (
             "engine_id string, window_start timestamp, window_end timestamp, readings bigint, "
-            "avg_health_score double, min_health_score double, day date"
+            "avg_health_score double, min_health_score double"
         )
-        super().__init__(spark, output, specs, wait, Journal(spark, f"{output}/low_windows", fields))
+        super().__init__(spark, output, specs, wait, "low_windows", fields)
 
-    def notices_of(self, decided: DataFrame) -> DataFrame:
-        return decided.where("is_low").selectExpr("*", f"{WINDOW_END} AS window_end")
+    def windows_to_report(self, counted: DataFrame) -> DataFrame:
+        totals = "count(*) AS readings", "sum(hundredths) AS hundredths", "min(health_score) AS min_health_score"
+        return aggregate(counted, ["engine_id", "deadline"], *totals).where(is_low(_MEAN))

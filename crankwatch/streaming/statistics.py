@@ -14,7 +14,7 @@ from crankwatch.session import cached
 from crankwatch.settings import DEFAULT_SPECS, ENGINE, SENSORS, Specs
 from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import timed
-from crankwatch.streaming.job import ROW_DAY, Journal, StreamJob, accumulate, sums
+from crankwatch.streaming.job import DELIVERY, Journal, StreamJob, accumulate, sums
 
 _STORED = Moments.named("value")
 _STORED_FIELDS = "value_count bigint, value_mean double, value_variance double, batch_id bigint"
@@ -38,7 +38,7 @@ class RunningBaselines(StreamJob):
         self.baselines = Table(spark, f"{output}/running_baselines", fields, shard_by=ENGINE, by_period=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(IS_NORMAL).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
+        return stream.where(IS_NORMAL).selectExpr(*DELIVERY, *SENSORS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.seen.first_deliveries(batch, batch_id) as fresh:
@@ -67,7 +67,7 @@ class SlidingStats(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return timed(stream).selectExpr("reading_id", "engine_id", "ts", *SENSORS, f"{ROW_DAY} AS day")
+        return timed(stream).selectExpr(*DELIVERY, *SENSORS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with self.seen.first_deliveries(batch, batch_id) as fresh:
@@ -102,9 +102,7 @@ class MetricFeed(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_health(timed(stream), self.specs).selectExpr(
-            "reading_id", "engine_id", "ts", "received_at", "health_score", *SENSOR_METRICS, f"{ROW_DAY} AS day"
-        )
+        return with_health(timed(stream), self.specs).selectExpr(*DELIVERY, "health_score", *SENSOR_METRICS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         merges = {

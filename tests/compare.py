@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.plans.catalog import shared_views
 from crankwatch.sources.tables import SCHEMAS, table_path
@@ -54,6 +54,18 @@ def plan_text(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a plan without shuffles, and count the rows that its scans decode before any filter."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+def files_listed(spark: SparkSession) -> int:
+    """How many files Spark has listed for its scans so far."""
+    return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()
+
+
 def data_files(folder: Path) -> dict[str, int]:
     """The data files below ``folder`` and when each was written."""
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in folder.rglob("part-*")}

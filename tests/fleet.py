@@ -52,7 +52,13 @@ _FIELDS = {
         "ts": _TIME,
         "received_at": _TIME,
     },
-    "engine_logbook": {"entry_id": pa.int64(), "engine_id": pa.string(), "logged_at": _TIME, "hour_meter": pa.int64()},
+    "engine_logbook": {
+        "entry_id": pa.int64(),
+        "engine_id": pa.string(),
+        "logged_at": _TIME,
+        "hour_meter": pa.int64(),
+        **dict.fromkeys(SENSORS, pa.float64()),
+    },
     "overhauls": {
         "overhaul_id": pa.int64(),
         "engine_id": pa.string(),
@@ -295,7 +301,22 @@ def _logbook(rng: random.Random) -> list[dict]:
         }
         for entry_id in range(80)
     ]
-    return entries + entries[:9]
+    return entries + entries[:9] + _entries_with_values(random.Random(8))
+
+
+def _entries_with_values(rng: random.Random) -> list[dict]:
+    entries = [
+        {
+            "entry_id": entry_id,
+            "engine_id": f"MAIN-{rng.choice([3, rng.randrange(12)])}",
+            "logged_at": rng.choice([None, at(-300_000), at(300_000), *(at(step / 2) for step in range(-1, 19))]),
+            "hour_meter": rng.randrange(0, 12_000, 1000) + rng.choice([0, 499, 500, 501]),
+            **noisy_values(rng, rng.uniform(-3, 3)),
+            rng.choice(SENSORS): rng.choice([None, math.nan, math.inf, 100.0]),
+        }
+        for entry_id in range(100, 1600)
+    ]
+    return entries + entries[:200]
 
 
 def _overhauls(rng: random.Random) -> list[dict]:

@@ -151,6 +151,7 @@ def test_a_stopped_expiry_and_repeated_loads_count_each_value_once(table, spark,
         early = [reading(1, rpm=90.0), reading(DAY, rpm=92.0)]
         store.load(frame(spark, early))
         store.expire(expiry)
+        assert not (root / "raw/day=2026-03-01").exists()
         store.load(frame(spark, [*early, reading(2, rpm=94.0)]))
         newer_day = data_files(root / "raw/day=2026-03-02")
         getattr(store, table).rewrite = stop
@@ -163,7 +164,8 @@ def test_a_stopped_expiry_and_repeated_loads_count_each_value_once(table, spark,
         store.expire(expiry)
         store.expire(expiry)
         assert speeds(store) == pytest.approx((1, 3, 1, 93))
-        assert store.raw.read().count() == 1
+        assert store.raw.read().count() == spark.read.parquet(str(root / "raw")).count() == 1
+        assert store.raw.periods() == ["2026-03-02"]
         assert newer_day and data_files(root / "raw/day=2026-03-02") == newer_day
 
     alongside(run)

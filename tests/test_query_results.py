@@ -28,6 +28,8 @@ SPLITTING_QUERIES = [
     "detector_holdout_check",
     "fill_sensor_dropouts",
     "engine_life_survival",
+    "overhaul_effects",
+    "stream_failed_uploads",
 ]
 
 

@@ -1,21 +1,25 @@
 """Tables, the lake and the shared folder: what is rewritten, what survives a stop, and what reads back."""
 
-import shutil
+from itertools import count, groupby
 from types import SimpleNamespace
 
 import pytest
 
 from crankwatch.analysis.scoring import with_health
 from crankwatch.jobs import archive
+from crankwatch.jobs.file_store import FileStore
 from crankwatch.operators.frames import small_table
+from crankwatch.operators.spans import MOST_SPANS, within_times_of
 from crankwatch.session import CHECKPOINT_DIR, shared_folder, work_folder
+from crankwatch.sinks.exports import read_export, save_export
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.table import Table
-from crankwatch.sources.folders import Folder, list_folder
+from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import read_table
-from tests.compare import assert_same_rows, data_files, plan_text
-from tests.fleet import FAULTS, frame, reading
+from tests.compare import assert_same_rows, data_files, files_listed, plan_text
+from tests.fleet import FAULTS, frame, reading, upload
 
+DAY = 24 * 60
 FIELDS = "id int, note string, shard int"
 
 
@@ -70,31 +74,79 @@ def test_a_stop_while_staging_changes_nothing(table):
     assert sorted(table.read().collect()) == before
 
 
-def test_a_stop_between_removing_and_replacing_a_partition_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def stop_at_the_worst_moment(self, stage):
-        shutil.rmtree(tmp_path / "shard=0")
-        raise Stop
+CHANGES = (1, "new", 0), (4, "four", 1), (5, "five", 2)
+OLD_NOTES, NEW_NOTES = ("one", "", None), ("new", "", None, "four", "five")
 
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "_publish", stop_at_the_worst_moment)
-        table.upsert(rows(spark, (1, "new", 0)), ["id"])
-    table.upsert(rows(spark, (5, "five", 0)), ["id"])
-    table.recover()
-    assert sorted(table.read().collect()) == [(1, "new", 0), (2, "", 0), (3, None, 1), (5, "five", 0)]
 
+def notes(stored) -> tuple:
+    return tuple(row.note for row in sorted(stored.collect()))
+
+
+@pytest.mark.parametrize("is_restarted", [False, True])
+def test_readers_see_the_old_rows_or_the_new_at_every_step_of_an_update(spark, table, monkeypatch, is_restarted):
+    def reopened() -> Table:
+        return Table(spark, table.folder.path, FIELDS, table.file_format)
+
+    def watch(owner: type, name: str) -> None:
+        step = getattr(owner, name)
 
-def test_a_stop_while_new_partitions_are_moved_in_loses_nothing(spark, table, monkeypatch):
-    move = Folder.move_content_to
+        def watched(*arguments):
+            outcome = step(*arguments)
+            if name != "sql" or arguments[1].startswith("ALTER"):
+                by_path.append(notes(reopened().read()))
+                by_view.append(notes(spark.table("notes")))
+            return outcome
 
-    def stop_after_the_first(source, target):
-        move(source, target)
-        raise Stop
+        monkeypatch.setattr(owner, name, watched)
 
+    by_path, by_view, writer = [], [], reopened() if is_restarted else table
+    writer.register("notes")
+    steps = {"write_bytes": Folder, "move_to": Folder, "remove": Folder, "_empty": Table, "sql": type(spark)}
+    for name, owner in steps.items():
+        watch(owner, name)
+    writer.upsert(rows(spark, *CHANGES), ["id"])
+    for seen in (by_path, by_view):
+        assert len(seen) >= 10 and [state for state, _ in groupby(seen)] == [OLD_NOTES, NEW_NOTES]
+
+
+@pytest.mark.parametrize("whole_writes, expected", [(0, OLD_NOTES), (1, OLD_NOTES), (2, NEW_NOTES)])
+def test_a_stop_within_any_step_leaves_whole_rows_and_the_next_update_tidies_up(
+    spark, tmp_path, monkeypatch, whole_writes, expected
+):
+    write, writes = Folder.write_bytes, count()
+
+    def stop_halfway(file: Folder, content: bytes) -> None:
+        is_last = next(writes) == whole_writes
+        write(file, content[: len(content) // 2] if is_last else content)
+        if is_last:
+            raise Stop
+
+    Table(spark, str(tmp_path), FIELDS).replace(rows(spark, (1, "one", 0), (2, "", 0), (3, None, 1)))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Folder, "move_content_to", stop_after_the_first)
-        table.upsert(rows(spark, (1, "new", 0), (4, "four", 2), (5, "five", 3)), ["id"])
-    table.recover()
-    assert [row.note for row in sorted(table.read().collect())] == ["new", "", None, "four", "five"]
+        patch.setattr(Folder, "write_bytes", stop_halfway)
+        Table(spark, str(tmp_path), FIELDS).upsert(rows(spark, *CHANGES), ["id"])
+    table = Table(spark, str(tmp_path), FIELDS)
+    assert notes(table.read()) == expected
+    table.append(rows(spark, (6, "six", 0)), batch_id=0)
+    assert notes(table.read()) == notes(spark.read.parquet(str(tmp_path))) == (*expected, "six")
+
+
+def test_an_export_stays_readable_until_its_successor_is_whole(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, f"{tmp_path}/notes")
+    save_export(rows(spark, (1, "one", 0)), str(tmp_path), "notes")
+    with pytest.raises(Exception, match="stopped"):
+        save_export(spark.range(9).where("assert_true(id < 8, 'stopped') IS NULL"), str(tmp_path), "notes")
+    assert read_export(spark, f"{tmp_path}/notes").collect() == [(1, "one", 0)]
+    save_export(spark.range(1), str(tmp_path), "notes")
+    assert read_export(spark, f"{tmp_path}/notes").collect() == [(0,)]
+
+
+def test_times_are_covered_by_a_bounded_number_of_ranges(spark):
+    times = spark.range(20_000).selectExpr("timestamp_seconds((id DIV 200) * 1000000 + id * 61 - 5000000) AS ts")
+    condition = within_times_of(times, "ts")
+    assert condition.count(" OR ") == MOST_SPANS - 1 and times.where(condition).count() == 20_000
+    assert times.where(within_times_of(times.where("false"), "ts")).isEmpty()
 
 
 def test_the_csv_lake_gives_back_every_value_also_after_a_rerun(spark, awkward_dir, tmp_path):
@@ -153,6 +205,25 @@ def test_a_monthly_average_reads_only_that_months_folders(spark, tmp_path):
     assert spark.sql("SELECT day FROM lake_under_test WHERE month = '03'").collect() == [("01",)]
 
 
+def test_a_months_query_lists_no_other_months_files(spark, tmp_path):
+    history = with_health(frame(spark, [reading(day * DAY) for day in range(-20, 3)]))
+    archive.store_scored_readings(history, str(tmp_path / "my lake"))
+    lake = archive.store_scored_readings(history.where("reading_id = 0"), str(tmp_path / "my lake"), load="50% a=b")
+    before = files_listed(spark)
+    assert archive.monthly_average(lake, 2026, 3, view="lake_under_test").first().readings == 4
+    assert files_listed(spark) - before == 4
+
+
+def test_a_load_and_a_fetch_list_only_their_own_days(spark, tmp_path):
+    store = FileStore(spark, str(tmp_path))
+    store.load(frame(spark, [upload(day, f"day {day}", "a.csv", day * DAY) for day in range(20)], "upload_files"))
+    before = files_listed(spark)
+    store.load(frame(spark, [upload(99, "again", "a.csv", 3 * DAY + 1)], "upload_files"))
+    assert files_listed(spark) - before == 1
+    assert store.fetch("harbour", "engine-data/year=2026/month=03/day=04/a.csv", 1) == "day 3"
+    assert files_listed(spark) - before == 1 + 2
+
+
 def test_archiving_adds_runs_and_keeps_those_archived_before(spark, tmp_path):
     first = [reading(1, run_id=1), reading(2, run_id=2), reading(3, run_id=2, **FAULTS)]
     for load in (first, first, [reading(4, engine_id="a", run_id=2)]):
@@ -167,14 +238,6 @@ def test_archiving_adds_runs_and_keeps_those_archived_before(spark, tmp_path):
     assert {row.object_key for row in listing} == set(data_files(tmp_path / "engine-data"))
 
 
-def test_a_listing_gives_plain_relative_keys_and_sizes(spark, tmp_path):
-    folder = tmp_path / "my bucket"
-    (folder / "day=01").mkdir(parents=True)
-    (folder / "day=01/100% a+b é.csv").write_text("12345")
-    listing = list_folder(spark, str(folder))
-    assert listing.select("object_key", "size_bytes").collect() == [("day=01/100% a+b é.csv", 5)]
-
-
 def test_work_folders_lie_in_the_sessions_shared_folder(spark):
     assert work_folder(spark, "job").startswith(spark.conf.get(CHECKPOINT_DIR))
 

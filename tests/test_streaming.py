@@ -6,7 +6,6 @@ import shutil
 import time
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from crankwatch.plans.catalog import QUERIES, expected_sql
@@ -16,9 +15,10 @@ from crankwatch.sources.tables import clean_sensors, stream_readings
 from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
 from crankwatch.streaming.alerts import AlertBursts
 from crankwatch.streaming.ingest import ReadingIngest
-from crankwatch.streaming.paging import AlarmOutbox, LiveAlarm
+from crankwatch.streaming.statistics import MetricFeed
 from tests import fleet
-from tests.compare import assert_same_rows, data_files, run_sql, to_frame
+from tests.compare import assert_same_rows, data_files, rows_scanned, run_sql, to_frame
+from tests.feeds import deliver, forget_last_commit, minutes
 from tests.fleet import FAULTS, START, frame, reading
 
 DAY = 24 * 60
@@ -26,6 +26,7 @@ FEEDS = {
     "stream_health_alarm": "engine_readings",
     "stream_process_uploads": "upload_files",
     "stream_reprocess_replaced_files": "upload_files",
+    "stream_failed_uploads": "upload_files",
     "stream_ingest_readings": "engine_readings",
     "stream_metric_alarm_windows": "metric_points",
     "stream_reading_metrics": "engine_readings",
@@ -37,18 +38,6 @@ FEEDS = {
 }
 
 
-def deliver(data_dir: str, table: str, name: str, rows: list[dict]) -> None:
-    pq.write_table(fleet.arrow_table(table, rows), f"{data_dir}/{table}.parquet/{name}.parquet")
-
-
-def forget_last_commit(output: Path) -> None:
-    """Leave the checkpoint as a stop does that comes after a batch's writes but before its commit."""
-    commits = output / "checkpoint/commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("name", FEEDS)
 def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, sharding_spark, tmp_path, alongside):
     spark = sharding_spark
@@ -66,9 +55,8 @@ def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, sharding_spa
         deliver(data_dir, table, "second", deliveries[1])
         QUERIES[name](spark, data_dir, str(output))
         forget_last_commit(output)
-        deliver(data_dir, table, "third", deliveries[2])
         month_ago = time.time() - 30 * DAY * 60
-        os.utime(f"{data_dir}/{table}.parquet/third.parquet", (month_ago, month_ago))
+        os.utime(deliver(data_dir, table, "third", deliveries[2]), (month_ago, month_ago))
         assert_same_rows(QUERIES[name](spark, data_dir, str(output)), run_sql(data_dir, expected_sql()[name]))
 
     alongside(run)
@@ -89,10 +77,6 @@ def feed(job, batch_id: int, rows: list[dict], table: str = "engine_readings"):
     return to_frame(job.result())
 
 
-def minutes(times) -> list[float]:
-    return list((times - START.replace(tzinfo=None)).dt.total_seconds() / 60)
-
-
 def test_a_late_reading_moves_a_notification_to_a_later_day(spark, tmp_path):
     job = HealthAlarm(spark, str(tmp_path))
     low = [reading(minute, **FAULTS) for minute in (0, 3 * DAY, 3 * DAY + 5)]
@@ -107,7 +91,7 @@ def test_a_late_reading_moves_a_notification_to_a_later_day(spark, tmp_path):
 
 @pytest.mark.parametrize("table", ["windows", "closing_states", "notifications"])
 def test_a_stop_between_the_alarms_tables_is_repaired_by_the_replay(table, spark, tmp_path, alongside):
-    def stop(stage) -> None:
+    def stop(*arguments) -> None:
         raise InterruptedError
 
     def run(table: str) -> None:
@@ -149,35 +133,6 @@ def test_late_and_unusable_points_are_set_aside_with_a_reason(spark, tmp_path):
     assert len(set_aside) + windows.timely_points.sum() == len(scores)
 
 
-def test_the_live_alarm_waits_for_the_watermark_and_never_revises(spark, tmp_path):
-    data_dir = fleet.write_tables(tmp_path / "data", {"engine_readings": [reading(0, **FAULTS), reading(14)]})
-    job = LiveAlarm(spark, str(tmp_path / "output"))
-    query = job.start(stream_readings(spark, data_dir), every="100 milliseconds")
-    try:
-        seen = []
-        for name, rows in {"none": [], "in time": [reading(1), reading(16)], "too late": [reading(2)]}.items():
-            deliver(data_dir, "engine_readings", "_incoming", rows)
-            folder = Path(data_dir, "engine_readings.parquet")
-            (folder / "_incoming.parquet").rename(folder / f"{name}.parquet")
-            query.processAllAvailable()
-            seen.append([row.avg_health_score for row in job.result().collect()])
-    finally:
-        query.stop()
-    assert seen == [[], [51.0], [51.0]]
-
-
-def test_a_clock_that_runs_ahead_closes_no_other_engines_windows(spark, tmp_path):
-    job = LiveAlarm(spark, str(tmp_path))
-    assert feed(job, 0, [reading(900, 120, engine_id="B", received_at=START)]).empty
-    assert len(feed(job, 1, [reading(minute, **FAULTS) for minute in range(55)])) == 8
-    stragglers = [reading(901, 3, received_at=fleet.at(66)), reading(902, 66, ts=None), reading(3, **FAULTS)]
-    for _ in range(2):
-        windows = feed(job, 2, [reading(66, engine_id="B"), *stragglers])
-        assert sorted(minutes(windows.window_start)) == list(range(0, 55, 5))
-    set_aside = job.set_aside.read().select("reading_id", "reason")
-    assert sorted(set_aside.collect()) == [(900, "clock_ahead"), (901, "too_late"), (902, "no_time")]
-
-
 @pytest.mark.parametrize("job_class", [HealthAlarm, AlertBursts])
 def test_a_late_row_rewrites_only_its_own_day_and_shard(job_class, sharding_spark, tmp_path, alongside):
     def run(job_class) -> None:
@@ -187,7 +142,7 @@ def test_a_late_row_rewrites_only_its_own_day_and_shard(job_class, sharding_spar
         feed(job, 0, [reading(n, minute, engine_id=engine, **FAULTS) for n, (engine, minute) in enumerate(history)])
         before = data_files(output)
         feed(job, 1, [reading(100, DAY + 601, **FAULTS)])
-        rewritten = {Path(name).parent for name in before.keys() - data_files(output).keys()}
+        rewritten = {Path(name).parents[1] for name in before.keys() - data_files(output).keys()}
         assert len({folder.name for folder in rewritten}) == 1
         assert {folder.parent.name.partition("day=")[2] for folder in rewritten} - {""} == {"2026-03-02"}
 
@@ -207,14 +162,20 @@ def test_a_journal_is_compacted_and_still_knows_its_batches(spark, tmp_path, mon
     for batch_id in (0, 1, 2, 3, 3):
         stored = feed(job, batch_id, [reading(0), reading(batch_id)])
     assert sorted(stored.reading_id) == [0, 1, 2, 3]
-    assert len(data_files(tmp_path / "readings")) == 2
-
-
-def test_notices_are_issued_batch_by_batch_and_never_change(sharding_spark, awkward_dir, tmp_path):
-    arrivals = sorted(fleet.awkward_tables()["engine_readings"], key=lambda row: row["received_at"])
-    job, issued = AlarmOutbox(sharding_spark, str(tmp_path)), set()
-    size = len(arrivals) // 4 + 1
-    for batch_id in (0, 1, 1, 2, 3):
-        notices = feed(job, batch_id, arrivals[batch_id * size : (batch_id + 1) * size] + arrivals[:20])
-        assert issued <= (issued := set(notices.itertuples(index=False))) and issued
-    assert_same_rows(notices, run_sql(awkward_dir, expected_sql()["stream_alarm_outbox"]))
+    assert len(data_files(tmp_path / "readings")) == 1
+
+
+def test_a_small_batch_reads_only_the_stored_points_of_its_own_times(spark, tmp_path):
+    def readings(numbers: range):
+        ts = f"timestamp_millis({int(START.timestamp())}000L + 500 * id)"
+        columns = ["xxhash64(id) AS reading_id", "'A' AS engine_id", f"{ts} AS ts", f"{ts} AS received_at"]
+        sensors = [f"{value}D AS {sensor}" for sensor, value in fleet.HEALTHY.items()]
+        return job.prepare(spark.range(numbers.start, numbers.stop).selectExpr(*columns, *sensors))
+
+    job = MetricFeed(spark, str(tmp_path))
+    job.process(readings(range(100_000)), 0)
+    new, repeats = readings(range(100_000, 100_200)), readings(range(7, 9)).union(readings(range(60_000, 60_001)))
+    assert rows_scanned(job.points.table.read_around(new)) == 0
+    assert 15 <= rows_scanned(job.points.table.read_around(new.union(repeats))) < 500_000 // 5
+    job.process(new.union(repeats), 1)
+    assert job.points.read().count() == to_frame(job.result()).sample_count.sum() == 5 * 100_200

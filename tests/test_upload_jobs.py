@@ -7,13 +7,14 @@ import time
 import pandas as pd
 import pytest
 
+from crankwatch.jobs.failures import FailureLedger
 from crankwatch.jobs.file_store import FileStore
 from crankwatch.jobs.loading import load_csv_folder, load_uploads
 from crankwatch.jobs.monitoring import monitor_csv_folder, monitor_uploads
 from crankwatch.jobs.revisions import RevisionLog
 from crankwatch.jobs.uploads import ProcessedFiles, process_notices
 from crankwatch.sources.tables import read_table
-from crankwatch.streaming.ingest import process_csv_folder
+from crankwatch.streaming.folder_watch import process_csv_folder
 from tests.compare import data_files, view
 from tests.fleet import HEADER, frame, notice, upload
 
@@ -151,6 +152,22 @@ def test_a_late_version_corrects_the_change_of_its_successor(spark, tmp_path):
     assert sorted(changes.collect()) == [(2, 1, 1, 1), (3, 2, 1, 0)]
 
 
+def test_the_ledger_names_the_first_fault_and_is_corrected_by_late_versions(spark, tmp_path):
+    ledger = FailureLedger(spark, str(tmp_path))
+
+    def entries_after(*files: dict) -> list[tuple]:
+        ledger.add(uploads(spark, *files).selectExpr("*", "octet_length(file_text) AS size_bytes"))
+        return sorted(ledger.read().select("upload_id", "reason", "bad_line_no", "bad_sensor", "repaired_by").collect())
+
+    junk = upload(2, "\r\nvibration_rms,remarks,rpm\r\n2,x,95\n\nlow,x,fast\n1,2,3,4\n", KEY, minute=2)
+    assert entries_after(junk, upload(1, "rpm", KEY, minute=1)) == [(2, "bad_number", 5, "vibration_rms", None)]
+    assert entries_after(upload(9, "rpm", KEY, minute=9)) == [(2, "bad_number", 5, "vibration_rms", 9)]
+    assert entries_after(junk, upload(3, "rpm", KEY, minute=2), upload(4, "rpm\nx,1", KEY, minute=4)) == [
+        (2, "bad_number", 5, "vibration_rms", 3),
+        (4, "surplus_cells", 2, None, 9),
+    ]
+
+
 def test_every_stored_version_can_be_fetched_and_a_repeated_load_changes_nothing(spark, tmp_path):
     store = FileStore(spark, str(tmp_path))
     first, second = upload(2, ' "é" \r\n', KEY, minute=1), upload(1, "", KEY, minute=2)
