@@ -60,12 +60,10 @@ def _exact(count: str) -> str:
 
 
 def _not_absorbed(phrases: DataFrame, percent: int) -> DataFrame:
-    inner = (
-        phrases.where("size(words) > 2")
-        .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS n_words")
-        .selectExpr("*", "explode(sequence(1, size(words) - n_words + 1)) AS start")
-    )
-    longer = aggregate(inner, ["lang", "array_join(slice(words, start, n_words), ' ') AS phrase"], "max(a) AS longer")
+    """Of the phrases that hold another, the commonest is only one word longer. So no others need to be looked at."""
+    shortened = "array(slice(words, 1, size(words) - 1), slice(words, 2, size(words)))"
+    inner = phrases.where("size(words) > 2").selectExpr("lang", "a", f"explode({shortened}) AS part")
+    longer = aggregate(inner, ["lang", "array_join(part, ' ') AS phrase"], "max(a) AS longer")
     is_absorbed = f"100 * {_exact('longer')} >= {percent:d} * {_exact('a')}"
     return phrases.join(longer, _PHRASE, "left").where(f"({is_absorbed}) IS NOT TRUE").drop("longer")
 

@@ -1,14 +1,16 @@
 """Counting the frequent phrases of a corpus with broadcast double-array tries.
 
-Far too many phrases occur once or twice for all to be counted by name. So short fingerprints are counted first,
-which can only overstate a phrase, and a phrase is a candidate only if it and all of its parts reach the least count
-that way (the Apriori rule). No frequent phrase is lost. The candidates go into tries, every position of every text
-walks those at once, and the states that they reach are tallied and added up over all tasks. Those counts are exact.
+Far too many phrases occur once or twice for all to be counted by name. So they are screened by their 64-bit hashes
+first: a phrase is a candidate only if its hash and those of all its parts occur often enough (the Apriori rule). Each
+candidate is spelt out from a few texts that are known to hold it. The candidates go into tries, every position of
+every text walks those at once, and the states that they reach are tallied and added up over all tasks. Those counts
+compare the words themselves, and are exact.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crankwatch.llm.batches import Words, release_memory, text_chunks, window_hashes
+from crankwatch.llm.batches import Words, release_memory, run_starts, text_chunks, window_hashes
 from crankwatch.llm.double_array import DEAD, ROOT, DoubleArrayTrie
 from crankwatch.llm.packing import PACKED_FIELDS, buckets_of, count_buckets, pack, unpack
 from crankwatch.operators.frames import aggregate
@@ -29,10 +31,13 @@ from crankwatch.staging import Scratch
 # No phrase reaches across one of these. Within the pieces between them, blanks and tabs part the words.
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 
-_TALLY = np.dtype([("fingerprint", "u4"), ("count", "u4")])
+# Every text draws one of 256 lots by its content. A phrase is spelt out only by its texts with the lowest lot.
+_TALLY = np.dtype([("hash", "u8"), ("count", "u4"), ("lot", "u1")])
+_TOTAL = np.dtype([("phrase_id", "i8"), ("count", "i8")])
+_TOTALS_PER_BUCKET = 4096
 
-# These let one unknown fingerprint in a thousand pass the screen.
-_SCREEN_BITS_PER_KEY = 32
+# These let one unknown hash in 200 pass the screen.
+_SCREEN_BITS_PER_KEY = 16
 _SCREEN_PROBES = 4
 
 # What a candidate takes in a trie besides its text, and how many shards fill a broadcast. Tries are measured anyhow.
@@ -58,17 +63,18 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, scratch: Scr
 
 
 class _Screen(NamedTuple):
-    """A Bloom filter of the frequent fingerprints of phrases with up to ``max_words`` words."""
+    """A Bloom filter of the frequent hashes of phrases with up to ``max_words`` words, alone and with their lots."""
 
-    n_buckets: int
     max_words: int = 1
     cells: Broadcast | None = None
 
-    def passes(self, hashes: np.ndarray) -> np.ndarray:
-        cells = self.cells.value
-        keys = buckets_of(hashes, self.n_buckets) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF)
-        bits = _screen_bits(keys)
-        return cells.take((keys % np.uint64(len(cells))).view(np.int64)) & bits == bits
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        cells, bits = self.cells.value, _screen_bits(keys)
+        return cells.take(buckets_of(keys, len(cells)).view(np.int64)) & bits == bits
+
+
+def _with_lot(hashes: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    return window_hashes(hashes + lots, 1)
 
 
 def _screen_bits(keys: np.ndarray) -> np.ndarray:
@@ -91,6 +97,11 @@ class _Pieces(Words):
         coded = chunk["lang"].dictionary_encode()
         self.langs, self.lang = coded.dictionary, np.repeat(coded.indices.to_numpy(), self.counts())
 
+    def lots(self) -> np.ndarray:
+        """The lot of each word's text."""
+        texts = (self.joined[start:stop] for start, stop in pairwise(self.text_starts.tolist()))
+        return np.repeat(np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64).astype(np.uint8), self.counts())
+
     def phrases(self, screen: _Screen, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length from 2: the first words and hashes of the phrases of which the screen rules out no part."""
         words, starts = self.hashes(), np.arange(len(self.lang))
@@ -122,48 +133,60 @@ def _find_screen(texts: DataFrame, max_words: int, min_count: int, scratch: Scra
 
     The filter keeps to the broadcast limit. Where that crowds it, more phrases become candidates, never fewer.
     """
-    spark, screen, frequent = texts.sparkSession, _Screen(count_buckets(texts)), []
+    spark, n_buckets, screen, frequent = texts.sparkSession, count_buckets(texts), _Screen(), []
     while screen.max_words < max_words:
         longest = min(max_words, 2 * screen.max_words)
-        frequent.append(scratch.stage(_frequent_fingerprints(texts, screen, longest, min_count)))
+        frequent.append(scratch.stage(_frequent_keys(texts, screen, longest, min_count, n_buckets)))
         keys = reduce(DataFrame.union, frequent)
-        n_cells = min(keys.count() * _SCREEN_BITS_PER_KEY // 64, broadcast_bytes(spark) // 8) | 1
-        filled = aggregate(keys, [f"int(key % {n_cells}) AS cell"], "bit_or(bits) AS bits").toArrow()
-        cells = np.zeros(n_cells, np.int64)
+        n_cells = max(1, min(keys.count() * _SCREEN_BITS_PER_KEY // 64, broadcast_bytes(spark) // 8))
+        cell = f"int(shiftright(shiftrightunsigned(key, 32) * {n_cells}, 32)) AS cell"
+        filled, cells = aggregate(keys, [cell], "bit_or(bits) AS bits").toArrow(), np.zeros(n_cells, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-        screen = _Screen(screen.n_buckets, longest, spark.sparkContext.broadcast(cells.view(np.uint64)))
+        screen = _Screen(longest, spark.sparkContext.broadcast(cells.view(np.uint64)))
     return screen
 
 
-def _frequent_fingerprints(texts: DataFrame, screen: _Screen, max_words: int, min_count: int) -> DataFrame:
-    """The ``key`` and screen ``bits`` of the fingerprints that phrases longer than the screen's have often enough."""
+def _frequent_keys(texts: DataFrame, screen: _Screen, max_words: int, min_count: int, n_buckets: int) -> DataFrame:
+    """What the frequent phrases that are longer than the screen's add to it: each ``key``, with its ``bits``."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _each_chunk(batches):
-            longer = [hashes for size, _, hashes in pieces.phrases(screen, max_words) if size > screen.max_words]
-            hashes, counts = np.unique(np.concatenate(longer), return_counts=True)
-            tallies = np.empty(len(hashes), _TALLY)
-            tallies["fingerprint"], tallies["count"] = hashes.astype(np.uint32), counts
-            yield pack(tallies, buckets_of(hashes, screen.n_buckets))
+            longer = [found for size, *found in pieces.phrases(screen, max_words) if size > screen.max_words]
+            starts, hashes = map(np.concatenate, zip(*longer))
+            tallies = _tallies(hashes, np.ones(len(hashes), np.uint32), pieces.lots()[starts], min_count)
+            yield pack(tallies, buckets_of(tallies["hash"], n_buckets))
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        tallies = unpack(bucket, _TALLY)
-        fingerprints, kinds = np.unique(tallies["fingerprint"], return_inverse=True)
-        frequent = fingerprints[np.bincount(kinds, tallies["count"]) >= min_count]
-        keys = np.uint64(bucket["bucket"][0].as_py() << 32) | frequent
+        parts = unpack(bucket, _TALLY)
+        tallies = _tallies(parts["hash"], parts["count"], parts["lot"], min_count)
+        frequent = tallies[tallies["count"] == min_count]
+        keys = np.concatenate([frequent["hash"], _with_lot(frequent["hash"], frequent["lot"])])
         return pa.table({"key": keys.view(np.int64), "bits": _screen_bits(keys).view(np.int64)})
 
     return texts.mapInArrow(tally, PACKED_FIELDS).groupBy("bucket").applyInArrow(add_up, "key long, bits long")
 
 
+def _tallies(hashes: np.ndarray, counts: np.ndarray, lots: np.ndarray, enough: int) -> np.ndarray:
+    """Each distinct hash with its lowest lot, counted only until it has occurred often ``enough``."""
+    order = np.argsort(hashes)
+    starts = run_starts(hashes[order])
+    tallies = np.empty(len(starts), _TALLY)
+    tallies["hash"] = hashes[order[starts]]
+    tallies["count"] = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), enough)
+    tallies["lot"] = np.minimum.reduceat(lots[order], starts)
+    return tallies
+
+
 def _candidates(texts: DataFrame, screen: _Screen) -> DataFrame:
-    """The distinct phrases that pass the screen, their words and the empty phrase. A task spells each only once."""
+    """The distinct phrases that pass the screen, their words and the empty phrase."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed = dict.fromkeys(range(screen.max_words + 1), np.zeros(0, np.uint64))
         for pieces in _each_chunk(batches):
+            lots = pieces.lots()
             for size, starts, hashes in pieces.phrases(screen, screen.max_words):
-                hashes, firsts = np.unique(hashes, return_index=True)
+                is_chosen = screen.passes(_with_lot(hashes, lots[starts]))
+                starts, (hashes, firsts) = starts[is_chosen], np.unique(hashes[is_chosen], return_index=True)
                 is_new = np.isin(hashes, proposed[size], assume_unique=True, invert=True)
                 proposed[size] = np.concatenate([proposed[size], hashes[is_new]])
                 yield from pieces.spell(starts[firsts[is_new]], size).to_batches()
@@ -240,10 +263,20 @@ def _count_with_tries(texts: DataFrame, broadcasts: Sequence[Broadcast]) -> Data
         for pieces in _each_chunk(batches):
             for shard, total in zip(shards, totals):
                 total += shard.visits(pieces)[shard.accepting]
-        for shard, total in zip(shards, totals):
-            yield pa.record_batch([shard.phrase_ids[total > 0], total[total > 0]], ["phrase_id", "count"])
+        records = np.empty(sum(map(len, totals)), _TOTAL)
+        records["phrase_id"] = np.concatenate([shard.phrase_ids for shard in shards])
+        records["count"] = np.concatenate(totals)
+        seen = np.flatnonzero(records["count"])
+        yield pack(records[seen], seen // _TOTALS_PER_BUCKET)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        records = unpack(bucket, _TOTAL)
+        phrase_ids, kinds = np.unique(records["phrase_id"], return_inverse=True)
+        counts = np.zeros(len(phrase_ids), np.int64)
+        np.add.at(counts, kinds, np.ascontiguousarray(records["count"]))
+        return pa.table({"phrase_id": phrase_ids, "count": counts})
 
-    return aggregate(texts.mapInArrow(count, "phrase_id long, count long"), ["phrase_id"], "sum(count) AS count")
+    return texts.mapInArrow(count, PACKED_FIELDS).groupBy("bucket").applyInArrow(add_up, "phrase_id long, count long")
 
 
 def _count_by_shuffle(texts: DataFrame, screen: _Screen) -> DataFrame:

@@ -114,6 +114,12 @@ def test_tries_keep_to_the_broadcast_limit_and_leave_the_other_candidates_over(s
     assert sorted(held + [row.phrase_id for row in others.collect()]) == list(range(5000))
 
 
+def test_a_phrase_is_found_when_every_task_holds_it_only_once(spark):
+    rows = [("en", f"{number} red wine {number}") for number in range(30)]
+    found = mine_collocations(corpus(spark, rows).repartitionByRange(30, "text")).collect()
+    assert found == [("en", 1, "red wine", 30, 30, 30, 120, 1_000_000)]
+
+
 def test_a_phrase_ends_with_its_piece_and_its_text(spark):
     docs = corpus(spark, [("en", "Red wine. red"), ("en", "wine, red wine"), ("fr", "red wine")]).coalesce(1)
     assert mine_collocations(docs, min_count=2).collect() == [("en", 1, "red wine", 2, 3, 3, 6, 666_666)]
