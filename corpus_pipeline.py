@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate, redact secrets, encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the ``labels`` and ``benchmark``
-tables. All but the last return the columns of ``documents``.
+tables. All but the last return the columns of ``documents``, and drop any others whatever their names. Every stage
+reads texts of any length whole, treats repeated rows each, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,20 @@ from crankwatch.llm.jaccard_join import drop_near_duplicates
 from crankwatch.llm.quality_classifier import with_quality_scores
 from crankwatch.llm.queries import SECRET_VOCABULARY, fit_on_training_fold, with_round_trip_digests
 from crankwatch.llm.secret_scan import with_secrets
-from crankwatch.llm.tables import read_documents, read_table
+from crankwatch.llm.tables import read_table
 from crankwatch.staging import Scratch, stage
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as empty; without labels all stay."""
+    """Drop the documents that the classifier rejects. A null text is judged as empty; without labels all stay.
+
+    Labels that mark only bad documents could teach nothing but to drop them all, and raise ``ValueError``.
+    """
     model = fit_on_training_fold(spark, docs, sf_dir)
+    if model.classes is None and model.prior_log_odds < 0:
+        raise ValueError("the labels mark no document as good, so the classifier cannot tell which to keep")
     return with_quality_scores(docs.select(*COLUMNS), model).where("predicted = 1").select(*COLUMNS)
 
 
@@ -62,7 +68,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, function in cleaning:
