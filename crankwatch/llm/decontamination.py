@@ -1,30 +1,23 @@
 """Finding and removing passages of benchmark items in training text.
 
-The items' normalised words form a generalised suffix automaton. A document's words stream through it, which
+The items' normalised words form generalised suffix automata. A document's words stream through them, which
 gives the longest match ending at each word; a match that is long enough, or covers enough of an item, is a hit.
 """
 
-import math
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial, reduce
+from collections.abc import Iterator, Sequence
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.llm.batches import Words
-from crankwatch.llm.columns import map_texts, unwrapped, whole_text, with_fields
-from crankwatch.llm.screened_lookup import ScreenedLookup
-from crankwatch.llm.suffix_automaton import ROOT, SuffixAutomaton
-from crankwatch.operators.frames import aggregate
-from crankwatch.staging import stage
-
-# Every ASCII character but the letters and digits parts words.
-_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+from crankwatch.llm.benchmark_blocks import SEPARATORS, Block, broadcast_blocks, run_bits
+from crankwatch.llm.columns import map_texts, whole_text, with_fields
 
 _REPORT = pa.struct(
     [
@@ -37,8 +30,6 @@ _REPORT = pa.struct(
 )
 
 Span = tuple[int, int]
-# The findings of one block of items, from a text and optionally the spans and items of earlier blocks.
-Reporter = Callable[..., Column]
 
 
 def with_contamination(
@@ -48,7 +39,8 @@ def with_contamination(
     window: int = 10,
     coverage: float = 1.0,
     text: str = "text",
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 1 << 20,
+    max_benchmark_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Add what each document shares with the ``benchmark`` (``item_id``, ``text``), and its text without that.
 
@@ -60,130 +52,52 @@ def with_contamination(
 
     Null texts have no words, so they neither hit nor are hit, and stay null. Items that repeat an id count as one,
     and one without an id hits but is not listed. Repeated documents are reported each, and texts of any length
-    are read whole. With no items nothing is hit.
+    are read whole. With no items nothing is hit. Words are told apart by 64-bit hashes.
 
-    The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``. One block needs a single
-    pass and no shuffle. Every further block needs a pass more; texts with hits are then shuffled to meet them,
-    and are matched again after each cut.
+    The documents are read once and never shuffled. ``block_bytes`` only bounds the task that builds an automaton, and
+    changes no result. Every worker holds all the automata, in about seven times the bytes of the items. So the
+    benchmark is measured first, and one beyond ``max_benchmark_bytes`` raises ``ValueError``.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("window must be positive and coverage must lie in (0, 1]")
-    blocks = _blocks(benchmark, block_bytes)
-    is_whole = len(blocks) == 1
-
-    def report(block: DataFrame, *inputs: Column) -> Column:
-        items = block.toArrow().to_pydict()
-        make_matcher = partial(_Matcher, items["item_id"], items["text"], window, coverage, is_whole)
-        return map_texts(lambda: make_matcher().report, _REPORT, *inputs)
-
-    if is_whole:
-        return with_fields(docs, report(blocks[0], whole_text(text)), clean_text=F.col(text))
-    return _clean_in_blocks(docs, text, [partial(report, block) for block in blocks])
-
-
-def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text"))
-    size = items.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0]
-    if size <= block_bytes:
-        return [items]
-    count = math.ceil(size / block_bytes)
-    items = stage(items.distinct())
-    return [items.where(f"pmod(xxhash64(item_id, text), {count}) = {block}") for block in range(count)]
-
-
-def _clean_in_blocks(docs: DataFrame, text: str, reporters: Sequence[Reporter]) -> DataFrame:
-    """The documents with their findings. No task knows all items, so the cut texts go round until none has a hit."""
-    rows = _match_blocks(docs.select(F.struct("*").alias("row")), whole_text(f"row.{text}"), reporters)
-    uncut = F.col("found").withField("clean_text", F.col(f"row.{text}")).alias("found")
-    finished, pending = [rows.where("found.n_hit = 0").select("row", uncut)], rows.where("found.n_hit > 0")
-    while not pending.isEmpty():
-        rows = _match_blocks(pending.toDF("row", "earlier"), F.col("earlier.clean_text"), reporters)
-        finished.append(rows.where("found.n_hit = 0").select("row", "earlier"))
-        cut_further = F.col("earlier").withField("clean_text", F.col("found.clean_text"))
-        pending = rows.where("found.n_hit > 0").select("row", cut_further)
-    return unwrapped(reduce(DataFrame.union, finished).select("row", "found.*"))
-
-
-def _match_blocks(rows: DataFrame, text: Column, reporters: Sequence[Reporter]) -> DataFrame:
-    """Add ``found``, the findings of all blocks in ``text``."""
-    *earlier, last = reporters
-    keyed = rows.withColumn("digest", F.sha2(text, 256))
-    hits = stage(_gather_hits(keyed.select("digest", report(text).alias("found")) for report in earlier))
-    candidates, others = ScreenedLookup(hits.select("digest"), ["digest"]).split(keyed)
-    supplied = candidates.join(hits, "digest", "left").unionByName(others, allowMissingColumns=True)
-    return stage(supplied.select(*rows.columns, last(text, F.col("hit_spans"), F.col("item_ids")).alias("found")))
-
-
-def _gather_hits(reports: Iterable[DataFrame]) -> DataFrame:
-    """The hits of several blocks in one row per distinct text. Blocks are matched one after another."""
-    hits = [
-        stage(report.where("found.n_hit > 0").select("digest", "found.hit_spans", "found.item_ids"))
-        for report in reports
-    ]
-    return aggregate(
-        reduce(DataFrame.union, hits).distinct(),
-        ["digest"],
-        "flatten(collect_list(hit_spans)) AS hit_spans",
-        "flatten(collect_list(item_ids)) AS item_ids",
-    )
+    blocks = broadcast_blocks(benchmark, window, coverage, block_bytes, max_benchmark_bytes)
+    report = map_texts(lambda: _Matcher(blocks, window).report, _REPORT, whole_text(text))
+    return with_fields(docs, report, clean_text=F.col(text))
 
 
 class _Matcher:
-    """The automaton of one block of items, with the states of their windows marked.
-
-    ``is_whole`` says that the block is the whole benchmark, so that its cuts can be followed to their end.
-    """
-
-    def __init__(
-        self, item_ids: Sequence[str | None], texts: Sequence[str], window: int, coverage: float, is_whole: bool
-    ):
-        self.window, self.is_whole = window, is_whole
-        words = Words(pa.array(texts, pa.large_string()), _SEPARATORS)
-        coded = words.values.dictionary_encode()
-        tokens = coded.indices.to_pylist()
-        items = [tokens[start:stop] for start, stop in zip(words.first, words.first[1:])]
-        self.vocabulary = coded.dictionary
-        self.automaton = SuffixAutomaton(items)
-
-        self.shortest = window
-        self.windows: dict[int, dict[int, list]] = defaultdict(dict)
-        for item_id, item in zip(item_ids, items):
-            if item:
-                size = min(window, max(1, math.ceil(round(coverage * len(item), 9))))
-                self.shortest = min(self.shortest, size)
-                for state in set(self.automaton.window_states(item, size)):
-                    self.windows[state].setdefault(size, []).append(item_id)
-
-        link, longest = self.automaton.link, self.automaton.longest
-        self.nearest_marked = [ROOT] * len(link)
-        for state in sorted(range(1, len(link)), key=longest.__getitem__):
-            self.nearest_marked[state] = state if state in self.windows else self.nearest_marked[link[state]]
-
-    def report(self, texts: pa.Array, *earlier: pa.Array) -> pa.Array:
-        """The findings for a batch of texts, merged with the spans and items that ``earlier`` blocks found."""
-        words = Words(texts, _SEPARATORS)
-        tokens = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy()
-        spans, windows, items = defaultdict(list), defaultdict(set), defaultdict(set)
-        for row, (earlier_spans, earlier_items) in enumerate(zip(*(column.to_pylist() for column in earlier))):
-            if earlier_spans:
-                spans[row] = [(span["start"], span["end"]) for span in earlier_spans]
-                items[row] = set(earlier_items)
-        for row, offset, run in self._runs_of_known_words(words, tokens):
-            for end, state, size in self._hits(run):
-                spans[row].append((offset + end - size, offset + end))
-                windows[row].add((state, size))
+    def __init__(self, blocks: Sequence[Broadcast], window: int):
+        self.blocks = [Block(*block.value) for block in blocks]
+        self.window = window
+
+    def report(self, texts: pa.Array) -> pa.Array:
+        """The findings for a batch of texts."""
+        words = Words(texts, SEPARATORS)
+        hashes, first = words.hashes(), words.first.tolist()
+        spans, windows = defaultdict(list), defaultdict(lambda: defaultdict(set))
+        for start, end, block, window in self._hits(hashes):
+            row = bisect_left(first, end) - 1
+            if start >= first[row]:
+                spans[row].append((start - first[row], end - first[row]))
+                windows[row][block].add(window)
 
         reports = [(n_words, 0, [], [], None) for n_words in words.counts().tolist()]
         for row, found in spans.items():
             merged = _merge(found)
-            item_ids = items[row].union(*(self.windows[state][size] for state, size in windows[row])) - {None}
             n_hit = sum(end - start for start, end in merged)
-            own_tokens = tokens[words.first[row] : words.first[row + 1]]
-            cuts = self._lasting_cuts(own_tokens, merged) if self.is_whole else merged
+            item_ids = {item for block, own in windows[row].items() for item in self.blocks[block].items_with(own)}
+            cuts = self._lasting_cuts(hashes[first[row] : first[row + 1]], merged)
             reports[row] = (reports[row][0], n_hit, merged, sorted(item_ids), _cut_out(words, row, cuts))
         return pa.array(reports, _REPORT)
 
-    def _lasting_cuts(self, tokens: np.ndarray, spans: list[Span]) -> list[Span]:
+    def _hits(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """The start, end, block and window of every occurrence of a window among hashed words."""
+        bits = {size: run_bits(words, size) for size in {block.run_words for block in self.blocks}}
+        for number, block in enumerate(self.blocks):
+            for end, window in block.hits(words, bits[block.run_words]):
+                yield end - block.size, end, number, window
+
+    def _lasting_cuts(self, words: np.ndarray, spans: list[Span]) -> list[Span]:
         """The spans of a text, widened until cutting them out brings no further window together.
 
         A new window must reach across a new join, so only the words around those are streamed again.
@@ -193,7 +107,7 @@ class _Matcher:
         after: dict[int, int] = {}
 
         def outwards(word: int, neighbours: dict[int, int], step: int) -> Iterator[int]:
-            while 0 <= word < len(tokens):
+            while 0 <= word < len(words):
                 yield word
                 word = neighbours.get(word, word + step)
 
@@ -208,33 +122,10 @@ class _Matcher:
             for left in joins:
                 sides = outwards(left, before, -1), outwards(after[left], after, 1)
                 near = sorted(word for side in sides for word in islice(side, self.window - 1))
-                found += [(near[end - size], near[end - 1] + 1) for end, _, size in self._hits(tokens[near].tolist())]
+                found += [(near[start], near[end - 1] + 1) for start, end, _, _ in self._hits(words[near])]
             spans = _merge(found)
         return _merge(cuts)
 
-    def _runs_of_known_words(self, words: Words, tokens: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
-        """The row, first word number and tokens of each stretch that could hold a window.
-
-        A word that no item has sends the automaton back to its root, so the stretches between are independent.
-        """
-        known = tokens >= 0
-        continues = np.concatenate(([False], known[1:] & known[:-1], [False]))[: len(known) + 1]
-        continues[words.first] = False
-        starts, stops = np.flatnonzero(known & ~continues[:-1]), np.flatnonzero(known & ~continues[1:]) + 1
-        is_long = stops - starts >= self.shortest
-        starts, stops = starts[is_long], stops[is_long]
-        rows = np.searchsorted(words.first, starts, "right") - 1
-        for row, offset, start, stop in zip(rows.tolist(), (starts - words.first[rows]).tolist(), starts, stops):
-            yield row, offset, tokens[start:stop].tolist()
-
-    def _hits(self, tokens: list[int]) -> Iterator[tuple[int, int, int]]:
-        """The end, state and size of every occurrence of a window."""
-        for end, (state, matched) in enumerate(self.automaton.stream(tokens), 1):
-            marked = self.nearest_marked[state] if matched >= self.shortest else ROOT
-            while marked != ROOT:
-                yield from ((end, marked, size) for size in self.windows[marked] if size <= matched)
-                marked = self.nearest_marked[self.automaton.link[marked]]
-
 
 def _merge(spans: list[Span]) -> list[Span]:
     merged: list[Span] = []

@@ -1,55 +1,81 @@
 """A generalised suffix automaton: the smallest automaton that accepts every stretch of a set of sequences."""
 
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from crankwatch.llm.batches import offsets_of
 
 ROOT = 0
 
 
-class SuffixAutomaton:
-    """Holds at most two states per token of the sequences.
+class SuffixAutomaton(NamedTuple):
+    """Flat arrays with at most two states per token of the sequences. Tokens are numbers from 0.
 
     A state stands for stretches that end at the same places. ``longest`` is the length of the longest of them,
-    and ``link`` leads to the state of the longest suffix that ends at more places.
+    and ``link`` leads to the state of the longest suffix that ends at more places. The moves of state ``s`` are
+    the ``labels`` and ``targets`` from ``first_move[s]`` up to the next state's, sorted by label.
     """
 
-    def __init__(self, sequences: Iterable[Sequence[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.longest = [0]
+    longest: np.ndarray
+    link: np.ndarray
+    first_move: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def build(cls, sequences: Iterable[Sequence[int]]) -> Self:
+        growing = _GrowingAutomaton()
         for sequence in sequences:
             state = ROOT
             for token in sequence:
-                state = self._extend(state, token)
+                state = growing.extend(state, token)
+        labels = [label for moves in growing.moves for label in sorted(moves)]
+        targets = [moves[label] for moves in growing.moves for label in sorted(moves)]
+        first_move = offsets_of([len(moves) for moves in growing.moves])
+        return cls(*map(compact, (growing.longest, [ROOT, *growing.link[1:]], first_move, labels, targets)))
 
     def stream(self, tokens: Iterable[int]) -> Iterator[tuple[int, int]]:
         """After each token, the state and length of the longest stretch that ends there and is in some sequence."""
-        moves, link, longest = self.moves, self.link, self.longest
+        longest, link, first_move, labels, targets = map(memoryview, self)
         state = length = 0
         for token in tokens:
-            while state != ROOT and token not in moves[state]:
+            while True:
+                move = bisect_left(labels, token, first_move[state], first_move[state + 1])
+                if move < first_move[state + 1] and labels[move] == token:
+                    state, length = targets[move], length + 1
+                    break
+                if state == ROOT:
+                    break
                 state = link[state]
                 length = longest[state]
-            if token in moves[state]:
-                state, length = moves[state][token], length + 1
             yield state, length
 
-    def window_states(self, sequence: Sequence[int], size: int) -> Iterator[int]:
-        """The state of every stretch of ``size`` tokens in one of the automaton's own sequences."""
-        state = ROOT
-        for seen, token in enumerate(sequence, 1):
-            state = self.moves[state][token]
-            while self.longest[self.link[state]] >= size:
-                state = self.link[state]
-            if seen >= size:
-                yield state
+    def suffix_states(self, size: int) -> np.ndarray:
+        """For every state with stretches of ``size`` tokens or more, the state of their last ``size`` tokens."""
+        states = np.where(self.longest[self.link] >= size, self.link, np.arange(len(self.link)))
+        while (states != states[states]).any():
+            states = states[states]
+        return compact(states)
 
-    def _add_state(self, longest: int, moves: dict[int, int], link: int) -> int:
-        self.longest.append(longest)
-        self.moves.append(moves)
-        self.link.append(link)
-        return len(self.link) - 1
 
-    def _extend(self, last: int, token: int) -> int:
+def compact(numbers: Sequence[int]) -> np.ndarray:
+    """Numbers that are not negative, in the smallest type that holds them."""
+    numbers = np.asarray(numbers, np.int64)
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+class _GrowingAutomaton:
+    """The online construction, which needs a dictionary of moves for every state."""
+
+    def __init__(self) -> None:
+        self.moves: list[dict[int, int]] = [{}]
+        self.link = [-1]
+        self.longest = [0]
+
+    def extend(self, last: int, token: int) -> int:
         if token in self.moves[last]:
             return self._exact_successor(last, token)
         new = self._add_state(self.longest[last] + 1, {}, ROOT)
@@ -60,6 +86,12 @@ class SuffixAutomaton:
             self.link[new] = self._exact_successor(last, token)
         return new
 
+    def _add_state(self, longest: int, moves: dict[int, int], link: int) -> int:
+        self.longest.append(longest)
+        self.moves.append(moves)
+        self.link.append(link)
+        return len(self.link) - 1
+
     def _exact_successor(self, state: int, token: int) -> int:
         """The state whose longest stretch is that of ``state`` and ``token``, split off if it is not there yet."""
         successor = self.moves[state][token]

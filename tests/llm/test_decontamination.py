@@ -12,6 +12,7 @@ from crankwatch.llm.batches import BATCH_BYTES
 from crankwatch.llm.decontamination import with_contamination
 from crankwatch.llm.suffix_automaton import SuffixAutomaton
 from crankwatch.operators.frames import small_table
+from tests.compare import plan_text
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 
@@ -45,7 +46,8 @@ def test_the_automaton_tracks_the_longest_match(sequences, text):
         max(size for size in range(end + 1) if size == 0 or any(text[end - size : end] in each for each in sequences))
         for end in range(1, len(text) + 1)
     ]
-    assert [length for _, length in SuffixAutomaton(sequences).stream(text)] == longest
+    automaton = SuffixAutomaton.build(sequence.encode() for sequence in sequences)
+    assert [length for _, length in automaton.stream(text.encode())] == longest
 
 
 @pytest.mark.parametrize("window, coverage, block_bytes", [(10, 1.0, 1 << 20), (6, 0.5, 1 << 20), (6, 1.0, 600)])
@@ -85,9 +87,18 @@ def test_a_cut_leaves_no_passage_made_of_its_two_sides(spark, block_bytes):
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 10])
+def test_any_number_of_blocks_gives_the_same_text_from_one_scan(spark, block_bytes):
+    items = benchmark(spark, [(1, "one two three"), (2, "red green"), (3, "black white"), (4, "four five six")])
+    docs = documents(spark, ["start one red green two three.\n\nred green end"])
+    checked = with_contamination(docs, items, block_bytes=block_bytes)
+    assert "Exchange" not in plan_text(checked) and "Scan parquet" not in plan_text(checked)
+    assert checked.first().clean_text == "start  end"
+
+
 def test_deeply_nested_passages_are_cut_in_one_pass(spark):
     docs = documents(spark, ["red " * 50_000 + "green " * 50_001])
-    (row,) = with_contamination(docs, benchmark(spark, [(1, "red green")])).collect()
+    (row,) = with_contamination(docs, benchmark(spark, [(1, "red green"), (2, "one two three")])).collect()
     assert (row.n_hit, row.clean_text) == (2, " green ")
 
 
@@ -104,6 +115,11 @@ def test_a_match_does_not_run_on_into_the_next_document(spark):
     assert with_contamination(docs, benchmark(spark, [(1, "two three")])).where("n_hit > 0").isEmpty()
 
 
+def test_a_benchmark_is_measured_before_it_is_sent_to_the_workers(spark):
+    with pytest.raises(ValueError, match="more than 100 bytes"):
+        with_contamination(documents(spark, []), benchmark(spark, [(1, prose(40, 1))]), max_benchmark_bytes=100)
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     rows = in_order(with_contamination(documents(spark, ODD_TEXTS), benchmark(spark, [])))
     assert [(row.n_hit, row.clean_text) for row in rows] == [(0, text) for text in ODD_TEXTS]
