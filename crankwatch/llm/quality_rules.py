@@ -1,9 +1,11 @@
 """Heuristic quality rules in a cascade that stops at a document's first failure. Only built-in functions are used.
 
-Each rule is timed on a sample, which also shows what it rejects. The rule that rejects most of what is left per
-unit of cost goes next. The order decides the work, and which rule is named, but never the verdict.
+Each rule and each measure is timed on a sample, which also shows what the rules reject. The rule that rejects most
+of what is left per unit of cost goes next, and is charged for the measures that no earlier rule has needed. The order
+decides the work, and which rule is named, but never the verdict.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crankwatch.llm.columns import let, unwrapped, whole_text, with_fields
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, filter_computed
 
 WINDOW_WORDS = 8
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+
 _SPACE = r"\x20\x09-\x0D"
 
 # A rule is a condition, on ``text`` and the columns of ``measures``, under which a document is rejected.
@@ -40,7 +44,7 @@ RULES = {
 
 @dataclass(frozen=True)
 class Step:
-    """A rule in the cascade, with its cost per sampled document and the share of them that it rejects."""
+    """A rule in the cascade, with the cost that it adds per sampled document and the share that it rejects."""
 
     name: str
     condition: str
@@ -57,38 +61,68 @@ def plan_cascade(
     """
     rules = {**BASE_RULES, **rules}
     sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
-    clock = "bigint(java_method('java.lang.System', 'nanoTime'))"
-    trials = (
-        f"named_struct('start', {clock}, 'rejects', coalesce({condition}, false), 'stop', {clock})"
-        for condition in rules.values()
-    )
-    measured = with_fields(sample.select(whole_text(text).alias("text")), measures(F.col("text")))
-    timed = measured.selectExpr(f"array({', '.join(trials)}) AS trials")
-    times = ", ".join(f"sum(trials[{place}].stop - trials[{place}].start)" for place in range(len(rules)))
-    outcomes = aggregate(timed, ["trials.rejects AS rejects"], "count(*) AS n", f"array({times}) AS times").collect()
-    return order_rules(rules, outcomes)
+    texts = sample.select(whole_text(text).alias("text"))
+    taken = F.array(*(_timed(measures(F.col("text"), [name])[name]) for name in MEASURES))
+    values = (f"taken[{place}].value AS {name}" for place, name in enumerate(MEASURES))
+    trials = F.array(*(_timed(F.expr(f"coalesce({condition}, false)")) for condition in rules.values()))
+    timed = texts.withColumn("taken", taken).selectExpr("*", *values).withColumn("trials", trials)
+
+    def times(column: str, count: int) -> str:
+        return f"array({', '.join(f'sum({column}[{n}].stop - {column}[{n}].start)' for n in range(count))})"
+
+    totals = f"{times('trials', len(rules))} AS times", f"{times('taken', len(MEASURES))} AS measure_times"
+    outcomes = aggregate(timed, ["trials.value AS rejects"], "count(*) AS n", *totals).collect()
+    measure_times = map(sum, zip(*(outcome.measure_times for outcome in outcomes)))
+    return order_rules(rules, outcomes, dict(zip(MEASURES, measure_times)))
+
 
+def _timed(value: Column) -> Column:
+    start, stop = (F.expr(f"bigint(java_method('java.lang.System', 'nanoTime')) AS {end}") for end in ("start", "stop"))
+    return F.struct(start, value.alias("value"), stop)
 
-def order_rules(rules: Mapping[str, str], outcomes: Sequence[Row]) -> list[Step]:
-    """Order greedily. An outcome is a pattern of ``rejects``, the ``n`` documents that show it and their ``times``."""
+
+def order_rules(
+    rules: Mapping[str, str], outcomes: Sequence[Row], measure_times: Mapping[str, int] | None = None
+) -> list[Step]:
+    """Order greedily. An outcome is a pattern of ``rejects``, the ``n`` documents that show it and their ``times``.
+
+    ``measure_times`` are what each measure took for all those documents.
+    """
+    size = max(1, sum(outcome.n for outcome in outcomes))
+    waiting, unpaid, left, cascade = dict(enumerate(rules.items())), dict(measure_times or {}), outcomes, []
 
     def rejected(place: int, among: Sequence[Row]) -> int:
         return sum(outcome.n for outcome in among if outcome.rejects[place])
 
-    size = max(1, sum(outcome.n for outcome in outcomes))
-    costs = [max(1.0, sum(outcome.times[place] for outcome in outcomes) / size) for place in range(len(rules))]
-    waiting = {
-        place: Step(name, condition, costs[place], rejected(place, outcomes) / size)
-        for place, (name, condition) in enumerate(rules.items())
-    }
-    cascade = []
+    def cost(place: int) -> float:
+        measuring = sum(unpaid.get(name, 0) for name in _measures_in(waiting[place][1]))
+        return max(1.0, (measuring + sum(outcome.times[place] for outcome in outcomes)) / size)
+
     while waiting:
-        best = max(waiting, key=lambda place: (rejected(place, outcomes) / costs[place], -costs[place]))
-        cascade.append(waiting.pop(best))
-        outcomes = [outcome for outcome in outcomes if not outcome.rejects[best]]
+        best = max(waiting, key=lambda place: (rejected(place, left) / cost(place), -cost(place)))
+        cascade.append(Step(*waiting[best], cost(best), rejected(best, outcomes) / size))
+        unpaid.update(dict.fromkeys(_measures_in(waiting.pop(best)[1]), 0))
+        left = [outcome for outcome in left if not outcome.rejects[best]]
     return cascade
 
 
+def _measures_in(condition: str) -> list[str]:
+    return [name for name in MEASURES if re.search(rf"\b{name}\b", condition, re.IGNORECASE)]
+
+
+def drop_rejected(docs: DataFrame, cascade: Sequence[Step], *, text: str = "text") -> DataFrame:
+    """The documents that ``with_rule_verdicts`` would keep, with their columns unchanged.
+
+    A measure is taken only of the documents that reach the first rule which needs it.
+    """
+    rows = docs.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
+    for step in cascade:
+        if missing := [name for name in _measures_in(step.condition) if name not in rows.columns]:
+            rows = with_fields(rows, measures(F.col("text"), missing))
+        rows = filter_computed(rows, f"({step.condition}) IS NOT TRUE")
+    return rows.select("row.*")
+
+
 def with_rule_verdicts(docs: DataFrame, cascade: Sequence[Step], *, text: str = "text") -> DataFrame:
     """Add the columns of ``measures``, ``base_failed``, ``kept`` and ``rejected_by``, the first rule that failed.
 
@@ -109,8 +143,8 @@ def with_rule_verdicts(docs: DataFrame, cascade: Sequence[Step], *, text: str =
     return unwrapped(judged.drop("text"))
 
 
-def measures(text: Column) -> Column:
-    """A struct of the counts that the rules build on.
+def measures(text: Column, names: Sequence[str] = MEASURES) -> Column:
+    """A struct of the counts that the rules build on. Only those in ``names`` are worked out.
 
     ``n_words`` and ``word_chars`` count the words between ASCII white space and their code points; ``n_symbols``
     the characters ``#*$%&|<>``; ``n_lines`` the lines with a word and ``n_dup_lines`` those equal to an earlier one;
@@ -119,39 +153,65 @@ def measures(text: Column) -> Column:
 
     def count(words: Column, lines: Column) -> Column:
         counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _repeat_words)).otherwise(0),
+            "n_words": lambda: F.size(words),
+            "word_chars": lambda: F.length(F.concat_ws("", words)),
+            "n_symbols": lambda: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_lines": lambda: F.size(lines),
+            "n_dup_lines": lambda: F.size(lines) - F.size(F.array_distinct(lines)),
+            "n_repeat_words": lambda: F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in counts.items()))
+        return F.struct(*(counts[name]().cast("long").alias(name) for name in names))
 
-    all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    all_words = all_lines = F.lit(None)
+    if any("word" in name for name in names):
+        all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
+    if any("line" in name for name in names):
+        all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
     return let(all_words, lambda words: let(all_lines, lambda lines: count(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, WINDOW_WORDS), " "))
+def _repeat_words(words: Column) -> Column:
+    """A window is held as its hash, a fraction of its text. Most texts repeat none, which a hash set shows."""
 
+    def covered(starts: Column) -> Column:
+        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
+        return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
 
-def _repeat_words(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Most texts have none, which a hash set shows sooner."""
+    n_windows = F.size(words) - WINDOW_WORDS + 1
+    starts = F.sequence(F.lit(1), n_windows)
+    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    start_mask = F.pow(F.lit(2), F.length(F.bin(n_windows))).cast("long") - 1
+    repeated = let(start_mask, lambda mask: _repeated_starts(words, starts, mask))
+    return F.when(F.size(F.array_distinct(hashes)) < n_windows, let(repeated, covered)).otherwise(0)
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+def _repeated_starts(words: Column, starts: Column, mask: Column) -> Column:
+    """The sorted starts of the windows that occur twice.
 
-    def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda start, place: F.least(start - F.get(starts, place - 1), F.lit(WINDOW_WORDS)))
-        return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)
+    A window's entry is its hash, with its start in the bits of ``mask``, so sorting puts equal windows side by side.
+    Words are compared only where hashes agree. Only if different windows share one is a twin sought further away.
+    """
+
+    def entry_of(start: Column) -> Column:
+        return F.xxhash64(F.slice(words, start, WINDOW_WORDS)).bitwiseOR(mask) - mask + start
+
+    def start_of(entry: Column) -> Column:
+        return entry.bitwiseAND(mask).cast("int")
+
+    def share_hash(one: Column, other: Column) -> Column:
+        return one.bitwiseOR(mask).eqNullSafe(other.bitwiseOR(mask))
+
+    def are_twins(one: Column, other: Column) -> Column:
+        first, second = (F.slice(words, start_of(entry), WINDOW_WORDS) for entry in (one, other))
+        return share_hash(one, other) & (one != other) & (first == second)
+
+    def with_twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            near = {step: F.get(ordered, place + step) for step in (-2, -1, 1, 2)}
+            is_in_crowd = share_hash(entry, near[-2]) | share_hash(entry, near[2])
+            far_twin = is_in_crowd & F.exists(ordered, lambda other: are_twins(entry, other))
+            return are_twins(entry, near[-1]) | are_twins(entry, near[1]) | far_twin
+
+        return F.filter(ordered, has_twin)
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    return F.sort_array(F.transform(let(F.sort_array(F.transform(starts, entry_of)), with_twins), start_of))

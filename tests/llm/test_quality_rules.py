@@ -5,8 +5,18 @@ import re
 from collections import Counter
 
 from pyspark.sql import Row
-
-from crankwatch.llm.quality_rules import BASE_RULES, RULES, Step, order_rules, plan_cascade, with_rule_verdicts
+from pyspark.sql import functions as F
+
+from crankwatch.llm import quality_rules
+from crankwatch.llm.quality_rules import (
+    BASE_RULES,
+    RULES,
+    Step,
+    drop_rejected,
+    order_rules,
+    plan_cascade,
+    with_rule_verdicts,
+)
 from crankwatch.llm.queries import rule_verdicts
 from crankwatch.llm.tables import read_table
 from tests.compare import plan_text
@@ -61,6 +71,7 @@ def test_each_rule_rejects_its_kind_of_junk_in_any_order(spark):
     docs = documents(spark, cases.values())
     for cascade in (AS_LISTED, AS_LISTED[::-1]):
         assert [row.rejected_by for row in in_order(with_rule_verdicts(docs, cascade))] == list(cases)
+        assert drop_rejected(docs, cascade).collect() == [(0, cases[None])]
 
 
 def test_rules_are_ordered_by_what_they_add_per_cost():
@@ -71,10 +82,39 @@ def test_rules_are_ordered_by_what_they_add_per_cost():
     assert [step.name for step in order_rules(rules, outcomes)] == ["broad", "narrow", "slow", "twin", "idle"]
 
 
+def test_a_measure_is_charged_to_the_first_rule_that_needs_it():
+    rules = {"windows": "n_repeat_words > 9", "same_windows": "n_repeat_words = 8", "plain": "false", "dear": "false"}
+    own_costs = [1, 1, 10, 500]
+    outcomes = [Row(rejects=[n == place for n in range(4)], n=1, times=own_costs) for place in range(4)]
+    cascade = order_rules(rules, outcomes, {"n_repeat_words": 4 * 100})
+    expected = [("plain", 10), ("windows", 101), ("same_windows", 1), ("dear", 500)]
+    assert [(step.name, step.nanoseconds) for step in cascade] == expected
+
+
+def test_filtering_builds_no_windows_for_a_text_that_an_earlier_rule_rejects(spark, monkeypatch):
+    def trap(words):
+        return F.when(F.array_contains(words, "spam"), F.raise_error("windows were built")).otherwise(0)
+
+    monkeypatch.setattr(quality_rules, "_repeat_words", trap)
+    docs = with_clashing_columns(documents(spark, ["spam " * 30, prose(30, 1), None]), "n_words").repartition(1)
+    assert drop_rejected(docs, [Step("spam", "contains(text, 'spam')", 1, 1), *AS_LISTED]).collect() == [
+        docs.where("doc_id = 1").first()
+    ]
+
+
+def test_windows_that_share_a_hash_are_told_apart_by_their_words(spark):
+    words = random.Random(2).choices("ab", k=300)
+    windows = [words[start : start + 8] for start in range(293)]
+    # With this mask only two bits of the hash remain.
+    starts = quality_rules._repeated_starts(F.lit(words), F.sequence(F.lit(1), F.lit(293)), F.lit(2**62 - 1))
+    expected = [start for start, window in enumerate(windows, 1) if windows.count(window) > 1]
+    assert spark.range(1).select(starts).first()[0] == expected
+
+
 def test_costs_and_selectivities_are_measured(spark):
     docs = documents(spark, [f"{prose(30, seed)} {'spam' * (seed % 2)}" for seed in range(100)]).repartition(1)
     rules = {
-        "costly": "contains(concat(sha2(repeat(text, 3000), 512), text), 'spam')",
+        "costly": "contains(concat(sha2(repeat(text, 20000), 512), text), 'spam')",
         "cheap": "endswith(text, 'spam')",
     }
     cascade = plan_cascade(docs, rules)
