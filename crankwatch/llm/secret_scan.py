@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankwatch.llm.columns import map_texts, whole_text, with_fields
@@ -42,6 +42,9 @@ _HARMLESS = re.compile(
     re.VERBOSE,
 )
 
+# Letters of one case that are too many for most words. They may be a key, even within a harmless-looking string.
+_LETTER_RUN = re.compile("[a-z]{24,}|[A-Z]{24,}")
+
 _FINDINGS = pa.struct(
     [
         ("secrets", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))),
@@ -55,6 +58,7 @@ def with_secrets(
     vocabulary_file: str,
     *,
     max_chars_per_token: float = 1.9,
+    max_letters_per_token: float = 1.9,
     placeholder: str = "[REDACTED]",
     text: str = "text",
 ) -> DataFrame:
@@ -63,25 +67,24 @@ def with_secrets(
     The kinds are ``assign``, a value of 8 or more characters given to a password, secret, token or API key;
     ``access``, a cloud access key; ``hex``, 32 or more lower-case hex digits; and ``random``, 20 or more key
     characters that are no known digest or identifier, lie in no other secret, and have at most
-    ``max_chars_per_token`` under the ``.tiktoken`` vocabulary. They are ordered by start, ties by kind as listed.
-    Secrets that overlap get one placeholder.
+    ``max_chars_per_token`` under the ``.tiktoken`` vocabulary. A word or identifier is random too if 24 or more of
+    its letters in a row have one case and, put in lower case, at most ``max_letters_per_token``.
+    Secrets are ordered by start, ties by kind as listed. Those that overlap get one placeholder.
 
     Null and empty texts have no secrets and stay as they are. Texts of any length are read whole, repeated rows
     are scanned each, no rows give none, and columns of these two names are replaced. Nothing is shuffled.
     """
-    findings = _findings(text, vocabulary_file, max_chars_per_token, placeholder)
-    return with_fields(docs, findings, redacted_text=F.col(text))
-
-
-def _findings(text: str, vocabulary_file: str, max_chars_per_token: float, placeholder: str) -> Column:
     file = VocabularyFile(vocabulary_file).require(".tiktoken")
-    return map_texts(lambda: _Scanner(file, max_chars_per_token, placeholder).scan, _FINDINGS, whole_text(text))
+    settings = max_chars_per_token, max_letters_per_token, placeholder
+    findings = map_texts(lambda: _Scanner(file, *settings).scan, _FINDINGS, whole_text(text))
+    return with_fields(docs, findings, redacted_text=F.col(text))
 
 
 class _Scanner:
-    def __init__(self, file: VocabularyFile, max_chars_per_token: float, placeholder: str):
+    def __init__(self, file: VocabularyFile, max_chars_per_token: float, max_letters_per_token: float, placeholder: str):
         self.encoding = rank_encoding(file)
         self.max_chars_per_token = max_chars_per_token
+        self.max_letters_per_token = max_letters_per_token
         self.placeholder = placeholder
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -109,12 +112,16 @@ class _Scanner:
         return sorted(secrets, key=lambda secret: secret[1])
 
     def _is_random(self, candidate: str) -> bool:
-        if _HARMLESS.fullmatch(candidate.rstrip("=")):
-            return False
+        if not _HARMLESS.fullmatch(candidate.rstrip("=")):
+            return self._chars_per_token(candidate) <= self.max_chars_per_token
+        # A vocabulary has few tokens for capitals, so a shouted word would look as random as a key.
+        runs = _LETTER_RUN.findall(candidate)
+        return any(self._chars_per_token(run.lower()) <= self.max_letters_per_token for run in runs)
+
+    def _chars_per_token(self, string: str) -> float:
         # Merging takes more than linear time on an unbroken string, so a long one is encoded in pieces.
-        pieces = (candidate[start : start + 4096] for start in range(0, len(candidate), 4096))
-        n_tokens = sum(len(self.encoding.encode_ordinary(piece)) for piece in pieces)
-        return len(candidate) <= self.max_chars_per_token * n_tokens
+        pieces = (string[start : start + 4096] for start in range(0, len(string), 4096))
+        return len(string) / sum(len(self.encoding.encode_ordinary(piece)) for piece in pieces)
 
     def _redact(self, text: str, secrets: list[tuple[str, int, int]]) -> str:
         kept, position = [], 0
