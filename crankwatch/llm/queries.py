@@ -14,7 +14,7 @@ from crankwatch.llm.quality_rules import plan_cascade, with_rule_verdicts
 from crankwatch.llm.secret_scan import PATTERN_KINDS, with_secrets
 from crankwatch.llm.sharding import assign_shards
 from crankwatch.llm.substring_dedup import with_repeats_removed
-from crankwatch.llm.tables import read_documents, read_table
+from crankwatch.llm.tables import read_table, read_texts
 from crankwatch.llm.token_counts import with_token_counts
 from crankwatch.llm.warc import fetch_captures, write_archive
 from crankwatch.operators.frames import aggregate
@@ -31,7 +31,7 @@ IS_HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 def token_counts(spark: SparkSession, data_dir: str, *, limit: int = 512) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more tokens than ``limit``."""
-    counted = with_token_counts(read_documents(spark, data_dir).select("doc_id", "text"), COUNTING_TOKENIZER)
+    counted = with_token_counts(read_texts(spark, data_dir), COUNTING_TOKENIZER)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
@@ -42,14 +42,14 @@ def fit_on_training_fold(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of good quality, the verdict at 0.3, and whether its label was held out."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir)
     scored = with_quality_scores(docs, fit_on_training_fold(spark, docs, data_dir), threshold=0.3)
     return scored.selectExpr("doc_id", f"{IS_HELD_OUT} AS held_out", "score", "predicted")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten consecutive words of a benchmark item, and of which items."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir)
     return with_contamination(docs, read_table(spark, data_dir, "benchmark"), window=10).selectExpr(
         "doc_id",
         "n_words",
@@ -110,7 +110,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 24, la
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies, at a Jaccard similarity of 0.85 on four-word shingles."""
-    return near_duplicate_components(read_documents(spark, data_dir), shingle_words=4, threshold=0.85)
+    return near_duplicate_components(read_texts(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str = "") -> DataFrame:
@@ -139,7 +139,7 @@ def with_round_trip_digests(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
-    return with_round_trip_digests(read_documents(spark, data_dir)).drop("token_ids")
+    return with_round_trip_digests(read_texts(spark, data_dir)).drop("token_ids")
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return with_secrets(read_documents(spark, data_dir).select("doc_id", "text"), SECRET_VOCABULARY).select(
+    return with_secrets(read_texts(spark, data_dir), SECRET_VOCABULARY).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -161,7 +161,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's counts of words, symbols and repetition, and whether it passes all quality rules."""
-    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    docs = read_texts(spark, data_dir)
     return with_rule_verdicts(docs, plan_cascade(docs)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
     )
@@ -174,7 +174,7 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 13 consecutive words of an earlier one, and a digest of the others."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_texts(spark, data_dir)
     kept_words = F.trim(F.regexp_replace(whole_text("kept_text"), r"[\t-\r ]{2,}|[\t-\r]", " "))
     return with_repeats_removed(docs, window=13).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")

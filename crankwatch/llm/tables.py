@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import table_path
 
 SCHEMAS = {
@@ -13,18 +12,12 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
-# A table within these sizes is worth several cores, yet too small for its scan to be split among them.
-_SPREAD_BYTES = range(1 << 20, 24 << 20)
-
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table as it is stored."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents, dealt over the cores if they would otherwise be read by one."""
-    documents = read_table(spark, data_dir, "documents")
-    if Folder(spark, table_path(data_dir, "documents")).size_bytes() in _SPREAD_BYTES:
-        return documents.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return documents
+def read_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and texts of all documents."""
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

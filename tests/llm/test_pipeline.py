@@ -59,3 +59,10 @@ def test_rows_of_nulls_pass_every_stage_when_nothing_speaks_against_them(spark,
         assert len(dict(corpus_pipeline.STAGES)[name](spark, docs, empty_corpus_dir).collect()) == 3
 
     alongside(check)
+
+
+def test_labels_without_a_good_document_are_refused(spark, sample_dir):
+    bad = read_table(spark, sample_dir, "labels").where("quality = 0")
+    docs = read_table(spark, sample_dir, "documents").join(bad, "doc_id", "left_semi")
+    with pytest.raises(ValueError, match="no document as good"):
+        corpus_pipeline.keep_good_quality(spark, docs, sample_dir)

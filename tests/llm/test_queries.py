@@ -1,11 +1,14 @@
 """Every text query on the sample, on awkward rows and on empty tables."""
 
+import hashlib
+
 import pytest
+from tokenizers import Tokenizer
 
 from crankwatch.llm import queries, statements
 from crankwatch.llm.tables import read_table
 from tests.compare import assert_same_rows, plan_text
-from tests.llm.corpus import run_statement
+from tests.llm.corpus import in_order, run_statement, tokenizer_path
 
 PER_DOCUMENT = [
     "token_counts",
@@ -54,8 +57,29 @@ def test_query_equals_its_statement(spark, folders, alongside, name, data):
 
 
 @pytest.mark.parametrize("name", ["token_counts", "quality_scores", "benchmark_contamination", "secret_spans"])
-def test_per_text_queries_read_two_columns_once_and_shuffle_nothing(spark, sample_dir, name):
-    plan = plan_text(getattr(queries, name)(spark, sample_dir))
+def test_per_text_queries_read_two_columns_once_and_shuffle_nothing(spark, larger_sample_dir, name):
+    plan = plan_text(getattr(queries, name)(spark, larger_sample_dir))
     assert "Exchange" not in plan
     assert plan.count(") ArrowEvalPython") == 1
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_the_token_queries_equal_the_tokenizer_library(spark, folders, alongside, data):
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def check(data):
+        texts = [row.text or "" for row in in_order(read_table(spark, folders[data], "documents"))]
+        names = queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER
+        counting, encoding = (Tokenizer.from_file(tokenizer_path(name)) for name in names)
+        lengths = [len(counting.encode(text, add_special_tokens=False)) for text in texts]
+        counted = [row[1:] for row in in_order(queries.token_counts(spark, folders[data]))]
+        assert counted == [(len(text.encode()), length, length > 512) for text, length in zip(texts, lengths)]
+
+        assert [row[1:] for row in in_order(queries.bpe_round_trip(spark, folders[data]))] == [
+            (len(ids), digest(" ".join(map(str, ids))), digest(encoding.decode(ids, skip_special_tokens=False)))
+            for ids in (encoding.encode(text, add_special_tokens=False).ids for text in texts)
+        ]
+
+    alongside(check)
