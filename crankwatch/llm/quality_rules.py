@@ -6,7 +6,7 @@ decides the work, and which rule is named, but never the verdict.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -128,7 +128,7 @@ def with_rule_verdicts(docs: DataFrame, cascade: Sequence[Step], *, text: str =
 
     A null or empty text has no words and so fails. A value exactly on a limit passes. Texts of any length are
     read whole, repeated rows are judged each, no rows give none, and input columns with the names of the new
-    ones are replaced. Nothing is shuffled.
+    ones are replaced. Nothing is shuffled. A task holds one text at a time, in about 150 bytes of heap per word.
     """
     wrapped = docs.select(F.struct("*").alias("row"), whole_text(text).alias("text"))
     first_failure = F.when(F.lit(False), None)
@@ -162,12 +162,18 @@ def measures(text: Column, names: Sequence[str] = MEASURES) -> Column:
         }
         return F.struct(*(counts[name]().cast("long").alias(name) for name in names))
 
-    all_words = all_lines = F.lit(None)
-    if any("word" in name for name in names):
-        all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
-    if any("line" in name for name in names):
-        all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-    return let(all_words, lambda words: let(all_lines, lambda lines: count(words, lines)))
+    def given(value: Column, is_reused: bool, body: Callable[[Column], Column]) -> Column:
+        # Spark holds on to a value of ``let`` until the next row, which is dear for the words of a long text.
+        return let(value, body) if is_reused else body(value)
+
+    all_words = F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0)
+    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
+    reuses_words = "n_repeat_words" in names or {"n_words", "word_chars"} <= set(names)
+    return given(
+        all_words,
+        reuses_words,
+        lambda words: given(all_lines, "n_dup_lines" in names, lambda lines: count(words, lines)),
+    )
 
 
 def _repeat_words(words: Column) -> Column:
