@@ -5,6 +5,7 @@ from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from crankwatch.analysis.alarms import ALARM_WINDOW, WINDOW_START, alarm_state, is_low
 from crankwatch.analysis.scoring import with_health
@@ -23,6 +24,7 @@ CLOCK_TOLERANCE = 5 * MINUTE
 # Spark's watermark starts in 1970 and takes anything earlier as late. So event times are kept 2,000 years ahead.
 _AHEAD = 730_485 * DAY
 
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _MEAN = mean_score("hundredths", "readings")
 
 
@@ -79,6 +81,20 @@ class PromptAlarm(StreamJob):
         readings = dated.selectExpr(f"struct({', '.join(stream.columns)}) AS reading", "deadline", f"{reason} AS reason")
         return windows.selectExpr("struct(*) AS notice").unionByName(readings, allowMissingColumns=True)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state keeps the session's shuffle partitions for good, and every batch visits them all.
+
+        Spark's default is far too many for one machine, so there the stream gets one per core unless a number is set.
+        """
+        options, context = stream.sparkSession.conf, self.spark.sparkContext
+        if options.get(_STATE_PARTITIONS, None) or not context.master.startswith("local"):
+            return super().start(stream, every)
+        options.set(_STATE_PARTITIONS, str(context.defaultParallelism))
+        try:
+            return super().start(stream, every)
+        finally:
+            options.unset(_STATE_PARTITIONS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         is_dropped = f"deadline <= timestamp_millis({self._watermark_of(batch_id - 1)}L)"
         with Scratch(self.spark) as scratch:
