@@ -81,7 +81,9 @@ def with_secrets(
 
 
 class _Scanner:
-    def __init__(self, file: VocabularyFile, max_chars_per_token: float, max_letters_per_token: float, placeholder: str):
+    def __init__(
+        self, file: VocabularyFile, max_chars_per_token: float, max_letters_per_token: float, placeholder: str
+    ):
         self.encoding = rank_encoding(file)
         self.max_chars_per_token = max_chars_per_token
         self.max_letters_per_token = max_letters_per_token
