@@ -76,9 +76,13 @@ class PromptAlarm(StreamJob):
             .dropDuplicates(["deadline", "reading_id"])
         )
         windows = self.windows_to_report(counted).selectExpr(
-            "* EXCEPT (deadline)", f"{shifted('deadline', -to_deadline)} AS window_start", f"{_MEAN} AS avg_health_score"
+            "* EXCEPT (deadline)",
+            f"{shifted('deadline', -to_deadline)} AS window_start",
+            f"{_MEAN} AS avg_health_score",
+        )
+        readings = dated.selectExpr(
+            f"struct({', '.join(stream.columns)}) AS reading", "deadline", f"{reason} AS reason"
         )
-        readings = dated.selectExpr(f"struct({', '.join(stream.columns)}) AS reading", "deadline", f"{reason} AS reason")
         return windows.selectExpr("struct(*) AS notice").unionByName(readings, allowMissingColumns=True)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
