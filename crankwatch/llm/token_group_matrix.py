@@ -5,7 +5,8 @@
 3. A set looks its rarest tokens up in the matrix. Those that a group lacks bound its overlap with every member.
 4. Only where the bound reaches the threshold does the set visit the group's pages, to be compared exactly.
 
-How the sets are grouped decides only the speed. Each pair is sought once, by its smaller set.
+How the sets are grouped decides only the speed. A pair is sought by its smaller set, or by both if they tie.
+The bound cannot rule out a set's own group, so one of many pages is searched in ``subgroups`` instead.
 
 Counts are stored before they are joined back to their rows. Spark splits the partition of a frequent token or a
 crowded group only if no aggregation lies directly below the join.
@@ -19,19 +20,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from crankwatch.operators.frames import aggregate
+from crankwatch.llm.subgroups import divide_groups
+from crankwatch.operators.frames import aggregate, with_columns
 from crankwatch.staging import Scratch
 
 # A page holds about this many tokens, and every set counts as at least a 256th of that.
 PAGE_TOKENS = 1 << 18
 _WEIGHT = f"greatest(size, {PAGE_TOKENS // 256})"
-_VISITING_TOKENS_PER_TASK = 16 * PAGE_TOKENS
+_N_PAGES = f"ceil(sum({_WEIGHT}) / {PAGE_TOKENS})"
+_VISITING_PAGES_PER_TASK = 16
 
 # A set is in a crowd when half its tokens are each in more sets than this.
 _CROWD = 48
 _KEYS_PER_SET = 8
 
 _SET = ["node", "doc_id", "size", "tokens", "probes", "least_hits"]
+_PLACE = ["group_id", "page", "copy"]
+_CONTENT = ["doc_id", "size", "tokens"]
 
 
 def spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -39,11 +44,31 @@ def spanning_links(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Da
 
     ``sets`` has a unique, non-negative ``node``, and ``doc_id``, ``n_shingles`` and ``shingles``.
     """
+    members = group_sets(sets, threshold, scratch)
+    with_leader = members.where("leader_id IS NOT NULL").selectExpr("doc_id AS a", "leader_id AS b")
+    return _compare(page_meetings(members, threshold, scratch), threshold).union(with_leader)
+
+
+def group_sets(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """The sets that may have a partner, each with its ``group_id``, its ``page`` and any ``leader_id``.
+
+    ``is_overfull`` marks the members of a group that has several pages and no leader.
+    """
     ranked = scratch.stage(_rank_tokens(sets, threshold, scratch))
-    members = scratch.stage(_partition(ranked, threshold))
+    members = scratch.stage(_partition(ranked, threshold)).selectExpr("*", "false AS is_overfull")
+    unpaged = members.where("page IS NULL")
+    counted = unpaged.join(scratch.stage(aggregate(unpaged, ["group_id"], f"{_N_PAGES} AS n_pages")), "group_id")
+    paged = with_columns(counted, {"page": "pmod(xxhash64(node), n_pages)", "is_overfull": "n_pages > 1"})
+    return members.where("page IS NOT NULL").unionByName(scratch.stage(paged.drop("n_pages")))
+
+
+def page_meetings(members: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+    """Every set at each copy of a page where it resides or visits. Where it ``seeks``, it meets all the residents."""
     visits = scratch.stage(_qualifying_groups(members, _matrix(members, threshold), threshold))
-    with_leader = members.where("leader_id IS NOT NULL").selectExpr("doc_id AS a", "leader_id AS b")
-    return _open_groups(members, visits, threshold, scratch).union(with_leader)
+    meetings, overfull = _open_groups(members, visits, scratch), members.where("is_overfull")
+    if overfull.isEmpty():
+        return meetings
+    return meetings.union(_open_subgroups(overfull, divide_groups(overfull, threshold, _N_PAGES, scratch)))
 
 
 def _rank_tokens(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
@@ -86,11 +111,12 @@ def _rank_tokens(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> Data
 
 
 def _partition(ranked: DataFrame, threshold: Fraction) -> DataFrame:
-    """Give every set a ``group_id`` and a ``page``.
+    """Give every set a ``group_id``, and a ``page`` where that needs no count of its group.
 
     Sets with the same first key form a group, or several if they would overfill a page. A crowd of near copies
     would still have to compare all its pages with each other. So its most central set is elected leader, and all
     that are similar to the leader form one group of many pages: they are connected, and need not open it.
+    The rest of the crowd form another group, whose pages are left null.
     """
     part, whole = threshold.as_integer_ratio()
 
@@ -110,8 +136,8 @@ def _partition(ranked: DataFrame, threshold: Fraction) -> DataFrame:
         .selectExpr("*", f"{part + whole}L * {overlap} >= {part} * (size + leader.size) AS follows")
         .selectExpr(
             *_SET,
-            f"if(follows, leader.node, {own_group}) AS group_id",
-            f"if(follows, pmod(xxhash64(node), {n_pages('leader.size', 'leader.median')}), 0) AS page",
+            "if(follows, leader.node, xxhash64(key) | shiftleft(1L, 63)) AS group_id",
+            f"if(follows, pmod(xxhash64(node), {n_pages('leader.size', 'leader.median')}), NULL) AS page",
             "if(follows, leader.doc_id, NULL) AS leader_id",
         )
     )
@@ -138,44 +164,58 @@ def _matrix(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _qualifying_groups(members: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``node`` and ``group_id`` whose bound on the overlap reaches the threshold."""
     part, whole = threshold.as_integer_ratio()
-    probes = members.selectExpr(
-        "node", "size", "least_hits", "nvl2(leader_id, group_id, NULL) AS connected", "explode(probes) AS token"
-    )
+    settled = "if(leader_id IS NOT NULL OR is_overfull, group_id, NULL)"
+    probes = members.selectExpr("node", "size", "least_hits", f"{settled} AS settled", "explode(probes) AS token")
     hits = probes.join(matrix, "token").where(
-        f"NOT group_id <=> connected AND only_node != node AND size <= reach AND {part} * smallest <= {whole} * size"
+        f"NOT group_id <=> settled AND only_node != node AND size <= reach AND {part} * smallest <= {whole} * size"
     )
     bounds = aggregate(hits, ["node", "size", "least_hits", "group_id"], "count(*) AS n_hits")
     return bounds.where("n_hits >= least_hits").select("node", "size", "group_id")
 
 
-def _open_groups(members: DataFrame, visits: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
+def _open_groups(members: DataFrame, visits: DataFrame, scratch: Scratch) -> DataFrame:
     """Bring each page together with its visitors. A page that has many is copied, and each copy takes a share."""
-    demand = aggregate(visits, ["group_id"], f"ceil(sum({_WEIGHT}) / {_VISITING_TOKENS_PER_TASK}) AS n_copies")
+    demand = aggregate(visits, ["group_id"], f"ceil({_N_PAGES} / {_VISITING_PAGES_PER_TASK}) AS n_copies")
     pages = scratch.stage(members.select("group_id", "page").distinct().join(demand, "group_id"))
-    content = ["doc_id", "size", "tokens"]
-    place = ["group_id", "page", "copy"]
-
+    copies = "explode(sequence(0, n_copies - 1)) AS copy"
     residents = members.join(pages, ["group_id", "page"]).selectExpr(
-        "group_id", "page", "explode(sequence(0, n_copies - 1)) AS copy", "false AS is_visitor", *content
+        "group_id", "page", copies, "false AS is_visitor", "false AS seeks", *_CONTENT
     )
     visitors = (
         visits.drop("size")
         .join(pages, "group_id")
-        .join(members.select("node", *content), "node")
-        .selectExpr("group_id", "page", "pmod(hash(node), n_copies)", "true", *content)
+        .join(members.select("node", *_CONTENT), "node")
+        .selectExpr("group_id", "page", "pmod(hash(node), n_copies)", "true", "true", *_CONTENT)
+    )
+    return residents.union(visitors)
+
+
+def _open_subgroups(members: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """In each of its subgroups, a set seeks on its own page and visits the later ones."""
+    placed = subgroups.join(members.select("node", *_CONTENT), "node").selectExpr(
+        "*", "pmod(xxhash64(node), n_pages) AS home", f"home div {_VISITING_PAGES_PER_TASK} AS share"
+    )
+    residents = placed.selectExpr("*", "explode(sequence(0, share)) AS copy").selectExpr(
+        "subgroup", "home", "copy", "false", "copy = share", *_CONTENT
     )
+    visitors = placed.where("home + 1 < n_pages").selectExpr(
+        "subgroup", "explode(sequence(home + 1, n_pages - 1))", "share", "true", "true", *_CONTENT
+    )
+    return residents.union(visitors)
+
 
+def _compare(meetings: DataFrame, threshold: Fraction) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
-        for _, rows in groupby(_rows(batches), key=lambda row: row[: len(place)]):
-            links += _page_links((row[len(place) :] for row in rows), threshold)
+        for _, rows in groupby(_rows(batches), key=lambda row: row[: len(_PLACE)]):
+            links += _page_links((row[len(_PLACE) :] for row in rows), threshold)
             if len(links) >= 10_000:
                 yield _link_batch(links)
                 links = []
         yield _link_batch(links)
 
-    meetings = residents.union(visitors).repartition(*place).sortWithinPartitions(*place, "is_visitor")
-    return meetings.mapInArrow(compare, "a long, b long")
+    by_page = meetings.repartition(*_PLACE).sortWithinPartitions(*_PLACE, "is_visitor")
+    return by_page.mapInArrow(compare, "a long, b long")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -189,12 +229,13 @@ def _link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def _page_links(rows: Iterable[tuple], threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """The links from a page's visitors to its residents, who come first, but for those that connect nothing new."""
+    """The links from a page's seekers to its residents, who come first, but for those that connect nothing new."""
     for is_visitor, sets in groupby(rows, key=lambda row: row[0]):
         if not is_visitor:
-            page = _Page(sorted((row[1:] for row in sets), key=lambda row: row[0]), threshold)
-        else:
-            for _, doc_id, size, tokens in sets:
+            sets = list(sets)
+            page = _Page(sorted((row[2:] for row in sets), key=lambda row: row[0]), threshold)
+        for _, seeks, doc_id, size, tokens in sets:
+            if seeks:
                 yield from ((doc_id, partner) for partner in page.connect(doc_id, size, tokens))
 
 

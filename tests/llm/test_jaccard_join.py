@@ -3,14 +3,17 @@
 import random
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crankwatch.llm.components import smallest_reachable
 from crankwatch.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
-from crankwatch.llm.shingles import describe_set
-from crankwatch.llm.token_group_matrix import spanning_links
-from crankwatch.operators.frames import small_table
+from crankwatch.llm.shingles import describe_set, shingle_sets
+from crankwatch.llm.subgroups import divide_groups
+from crankwatch.llm.token_group_matrix import group_sets, page_meetings, spanning_links
+from crankwatch.operators.frames import aggregate, small_table
 from crankwatch.staging import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
@@ -52,6 +55,42 @@ def tangled_corpus() -> list[str | None]:
     return texts
 
 
+def filled_templates(count: int, n_values: int = 8, most_edits: int = 0) -> list[str]:
+    """A text of 200 words whose ten fields are filled at random, and then perhaps edited."""
+    draw = random.Random(2)
+    texts = (
+        " ".join(f"field{at}value{draw.randrange(n_values)}" if at % 20 == 10 else f"word{at}" for at in range(200))
+        for _ in range(count)
+    )
+    return [edited(text, draw.randint(0, most_edits), draw) for text in texts]
+
+
+def similar_pairs(texts: list[str], size: int, threshold: Fraction) -> list[list[int]]:
+    """All similar pairs of some thousand texts, from the product of their incidence matrix with itself."""
+    sets, columns = [set(zip(*(text.split()[at:] for at in range(size)))) for text in texts], {}
+    held = [[columns.setdefault(shingle, len(columns)) for shingle in shingles] for shingles in sets]
+    incidence = np.zeros((len(sets), len(columns)), np.float32)
+    for row, own in zip(incidence, held):
+        row[own] = 1
+    overlaps = (incidence @ incidence.T).astype(int)
+    unions = np.add.outer(overlaps.diagonal(), overlaps.diagonal()) - overlaps
+    return np.argwhere(np.triu(threshold.denominator * overlaps >= threshold.numerator * unions, 1)).tolist()
+
+
+def staged_sets(spark, texts, scratch: Scratch):
+    described = documents(spark, texts).withColumn("set", describe_set(F.col("text"), 4, with_shingles=True))
+    return scratch.stage(described.selectExpr("doc_id AS node", "doc_id", "set.*"))
+
+
+def work_of_join(spark, texts) -> tuple[int, int]:
+    """The sets that are sent to pages, and the pairs that are compared there."""
+    with Scratch(spark) as scratch:
+        members = group_sets(staged_sets(spark, texts, scratch), Fraction(85, 100), scratch)
+        meetings = page_meetings(members, Fraction(85, 100), scratch)
+        counts = ["count(*) AS sent", "count_if(seeks) * count_if(NOT is_visitor) AS pairs"]
+        return tuple(aggregate(meetings, ["group_id", "page", "copy"], *counts).groupBy().sum("sent", "pairs").first())
+
+
 @pytest.mark.parametrize(
     "size, threshold, cramped", [(4, 0.85, False), (5, 0.8, True), (2, 0.4, False), (3, 1.0, False)]
 )
@@ -77,12 +116,43 @@ def test_a_tie_with_the_threshold_links(spark):
 def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark):
     draw = random.Random(1)
     texts = {prose(200, 1), *(edited(prose(200, 1), 2, draw) for _ in range(1500))}
-    described = documents(spark, texts).withColumn("set", describe_set(F.col("text"), 4, with_shingles=True))
     with Scratch(spark) as scratch:
-        sets = scratch.stage(described.selectExpr("doc_id AS node", "doc_id", "set.*"))
+        sets = staged_sets(spark, texts, scratch)
         assert spanning_links(sets, Fraction(85, 100), scratch).where("a != b").count() == len(texts) - 1
 
 
+@pytest.mark.parametrize("size, threshold, n_values, most_edits", [(4, 0.85, 8, 0), (5, 0.8, 10, 0), (4, 0.85, 5, 2)])
+def test_fillings_of_a_template_equal_brute_force(spark, alongside, size, threshold, n_values, most_edits):
+    def check(size, threshold, n_values, most_edits):
+        texts = filled_templates(4500, n_values, most_edits)
+        labels = np.arange(len(texts))
+        for pair in similar_pairs(texts, size, Fraction(str(threshold))):
+            labels[labels == labels[pair].max()] = labels[pair].min()
+        assert 100 < len(set(labels)) < len(texts) - 100
+        rows = in_order(near_duplicate_components(documents(spark, texts), shingle_words=size, threshold=threshold))
+        assert [row.component_id for row in rows] == labels.tolist()
+
+    alongside(check)
+
+
+def test_every_similar_pair_shares_a_subgroup_however_small_the_pages(spark):
+    texts = [*filled_templates(1200, most_edits=1), *filled_templates(1) * 20]
+    sets = [(0, node, len(tokens), tokens.tolist()) for node, tokens in enumerate(shingle_sets(pa.array(texts), 4))]
+    members = small_table(spark, sets, "group_id bigint, node bigint, size bigint, tokens array<bigint>")
+    homes = [set() for _ in texts]
+    with Scratch(spark) as scratch:
+        for row in divide_groups(members, Fraction(85, 100), "ceil(count(*) / 3)", scratch).collect():
+            homes[row.node].add(row.subgroup)
+    assert len(set().union(*homes)) > 1000
+    assert all(homes[one] & homes[other] for one, other in similar_pairs(texts, 4, Fraction(85, 100)))
+
+
+def test_fillings_of_a_template_are_not_compared_pair_by_pair(spark):
+    few, many = (work_of_join(spark, filled_templates(count)) for count in (2000, 16_000))
+    assert all(more < 3**3 * less for less, more in zip(few, many))
+    assert many[1] < 16_000**2 / 8
+
+
 def test_one_document_of_each_group_stays(spark):
     first, second = prose(50, 1), prose(50, 2)
     rows = [(1, first), (1, first), (2, first), (2, second), (3, second), (None, first), (4, ""), (5, None), (6, "x")]
