@@ -1,9 +1,9 @@
 """A two-level index from URLs to the places of their captures in an archive.
 
-Its lines are ``key page_id file offset length``, sorted. They are stored in gzip blocks, and a sparse directory
-holds the first line and byte range of each block. A search is a binary search in the directory, one range read,
-and a binary search in the block. Blocks and directory are divided into parts, one per partition of the sort, so
-no reader needs the whole directory.
+Its lines are ``key page_id type digest file offset length``, sorted. They are stored in gzip blocks, and a sparse
+directory holds the first line and byte range of each block. A search is a binary search in the directory, one range
+read, and a binary search in the block. Blocks and directory are divided into parts, one per partition of the sort,
+so no reader needs the whole directory.
 """
 
 import gzip
@@ -47,6 +47,11 @@ def capture_prefix(url: str | None, page_id: int | str | None) -> str:
     return f"{url_prefix(url)}{'-' if page_id is None else page_id} "
 
 
+def record_prefix(url: str | None, page_id: int | str | None, record_type: str, digest: str) -> str:
+    """All of a line but the place of its record."""
+    return f"{capture_prefix(url, page_id)}{record_type} {digest} "
+
+
 def runs_with_prefix(first_lines: Sequence[str], prefix: str) -> range:
     """Of sorted runs of lines, given by their first lines, those that may hold a line with this prefix."""
     return range(max(0, bisect_left(first_lines, prefix) - 1), bisect_left(first_lines, prefix + _AFTER_EVERY_LINE))
@@ -83,18 +88,18 @@ class CaptureIndex:
         self._directory = lru_cache(64)(self._read_directory)
         self._block = lru_cache(64)(self._read_block)
 
-    def find(self, prefix: str) -> Iterator[tuple[str, int, int]]:
-        """The file, offset and length of every capture whose line begins with ``prefix``."""
+    def find(self, prefix: str) -> Iterator[tuple[str, str, int, int]]:
+        """The record type, file, offset and length of every capture whose line begins with ``prefix``."""
         for part in runs_with_prefix(self.first_lines, prefix):
             yield from self.find_in_part(part, prefix)
 
-    def find_in_part(self, part: int, prefix: str) -> Iterator[tuple[str, int, int]]:
+    def find_in_part(self, part: int, prefix: str) -> Iterator[tuple[str, str, int, int]]:
         first_lines, ranges = self._directory(part)
         for block in runs_with_prefix(first_lines, prefix):
             lines = self._block(part, *ranges[block])
             for line in lines[bisect_left(lines, prefix) : bisect_left(lines, prefix + _AFTER_EVERY_LINE)]:
-                _, _, file, offset, length = line.split(" ")
-                yield file, int(offset), int(length)
+                _, _, record_type, _, file, offset, length = line.split(" ")
+                yield record_type, file, int(offset), int(length)
 
     def _read_directory(self, part: int) -> tuple[list[str], list[tuple[int, int]]]:
         entries = [entry.split("\t") for entry in self.store.read(self.parts[part][2]).decode().splitlines()]

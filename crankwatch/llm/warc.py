@@ -5,21 +5,25 @@ table ``parts``. That is written last and commits the archive: a file that it do
 """
 
 import hashlib
+import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from crankwatch.llm.batches import BATCH_BYTES, byte_batches
 from crankwatch.llm.capture_index import (
     PARTS_SCHEMA,
     CaptureIndex,
     capture_prefix,
+    record_prefix,
     runs_with_prefix,
     url_prefix,
     write_index,
@@ -29,18 +33,12 @@ from crankwatch.llm.screened_lookup import ScreenedLookup
 from crankwatch.llm.warc_records import REVISIT_PROFILE, NewFile, Store, pack_record, target_uri, unpack_record
 from crankwatch.operators.frames import aggregate
 from crankwatch.sources.folders import Folder
-from crankwatch.staging import Scratch
-
-_CAPTURES = pa.schema(
-    [
-        ("page_id", pa.int64()),
-        ("url", pa.string()),
-        ("record_type", pa.string()),
-        ("refers_to", pa.int64()),
-        ("html", pa.string()),
-    ]
-)
-_SEARCHES = pa.schema([("part", pa.int32()), ("prefix", pa.string())])
+from crankwatch.staging import Scratch, stage
+
+_CAPTURES = "page_id long, url string, record_type string, refers_to long, html string"
+_REVISIT = "struct<page_id: long, url: string, record_type: string, refers_to: long, digest: string>"
+_PLACE = ["file", "offset", "length"]
+_ROWS_PER_LOT = 10_000
 
 
 def write_archive(
@@ -58,6 +56,7 @@ def write_archive(
     are revisits of it, which hold no payload. All smaller payloads are responses, as are rows that tie for the
     largest id. Null html is empty, a null or empty URL is ``about:blank``, and a row without an id is stored but
     never revisited. Repeated rows get a record each, no rows give an empty archive, and other columns are ignored.
+    A very long payload is one record all the same: it passes through its task alone, and may overrun ``file_bytes``.
     """
     spark = pages.sparkSession
     folder = Folder(spark, path)
@@ -95,41 +94,112 @@ def fetch_captures(requests: DataFrame, path: str) -> DataFrame:
     Each has ``page_id``, ``url``, ``record_type``, ``refers_to`` and ``html``, all read from its record by a range
     read. A revisit gets the html of its response, found through the index again, and every payload is checked
     against its digest. Repeated requests count once, and unknown ones give no row.
+
+    The index is searched in its own order, and the records are then read in theirs. A response is inflated once
+    for itself and all its revisits, or once per task where they are so many that several tasks share them.
     """
     spark = requests.sparkSession
     folder = Folder(spark, path)
     # One row per partition of the index's sort, whatever the size of the archive.
     parts = sorted(map(tuple, spark.read.schema(PARTS_SCHEMA).parquet((folder / "parts").require().path).collect()))
-    uri, first_lines = folder.uri, [part[0] for part in parts]
     keys, prefix_of = (["page_id"], capture_prefix) if "page_id" in requests.columns else ([], url_prefix)
+    uri = folder.uri
+
+    def prefixes(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((prefix_of(*row),) for row in rows)
+
+    asked = _map_rows(requests.select(whole_text("url").alias("url"), *keys), prefixes, "prefix string")
+    found = stage(_search(asked, uri, parts).drop("prefix"))
+    wanted = found.where("record_type = 'response'").select(*_PLACE, F.lit(None).cast(_REVISIT).alias("revisit"))
+
+    if not (places := found.where("record_type = 'revisit'").select(*_PLACE)).isEmpty():
+        schema = f"prefix string, revisit {_REVISIT}"
+        revisits = stage(_map_rows(_in_ranges(places), lambda rows: _read_revisits(Store(uri), rows), schema))
+        responses = _search(revisits.select("prefix"), uri, parts).groupBy("prefix")
+        firsts = stage(responses.agg(F.min(F.struct(*_PLACE)).alias("place")))
+        wanted = wanted.union(revisits.join(firsts, "prefix", "left").select("place.*", "revisit"))
+    return _map_rows(_in_ranges(wanted), lambda rows: read_captures(Store(uri), rows), _CAPTURES)
+
+
+def read_captures(store: Store, wanted: Iterable[tuple]) -> Iterator[tuple]:
+    """A capture for each row: the file, offset and length of a response, and the revisit that wants it, if any.
+
+    The rows are sorted. They pass in lots of bounded size, however many of them name one response.
+    """
+    last_place = None
+    for lot in batched(wanted, _ROWS_PER_LOT):
+        if orphans := [revisit for file, _, _, revisit in lot if file is None]:
+            raise ValueError(f"the archive lacks the response of the revisit {orphans[0]}")
+        members = store.read_ranges(place for place in dict.fromkeys(row[:3] for row in lot) if place != last_place)
+        for row in lot:
+            place, revisit = row[:3], row[3]
+            if place != last_place:
+                last_place, (headers, payload) = place, unpack_record(next(members))
+                digest = f"sha1:{hashlib.sha1(payload).hexdigest()}"
+            capture = revisit or _capture(headers)
+            if capture["digest"] != digest:
+                raise ValueError(f"the payload at {place} does not match the digest of {capture['url']}")
+            yield capture["page_id"], capture["url"], capture["record_type"], capture["refers_to"], payload
+
+
+def _read_revisits(store: Store, places: Iterable[tuple]) -> Iterator[tuple]:
+    """For each revisit record, what the index line of its response begins with, and its own capture."""
+    for member in store.read_ranges(places):
+        headers, _ = unpack_record(member)
+        capture, url = _capture(headers), headers["WARC-Refers-To-Target-URI"]
+        yield record_prefix(url, capture["refers_to"], "response", capture["digest"]), capture
+
+
+def _capture(headers: dict[str, str]) -> dict:
+    page_id, refers_to = (headers.get(name) for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
+    return {
+        "page_id": page_id and int(page_id),
+        "url": headers["WARC-Target-URI"],
+        "record_type": headers["WARC-Type"],
+        "refers_to": refers_to and int(refers_to),
+        "digest": headers["WARC-Payload-Digest"],
+    }
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            prefixes = map(prefix_of, *batch.to_pydict().values())
-            searches = [(part, prefix) for prefix in prefixes for part in runs_with_prefix(first_lines, prefix)]
-            yield _record_batch(searches, _SEARCHES)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, captures, size = CaptureIndex(Store(uri), parts), [], 0
-        for part, prefix in (search for batch in batches for search in zip(*batch.to_pydict().values())):
-            for place in index.find_in_part(part, prefix):
-                captures.append(_read_capture(index, place))
-                size += len(prefix) + len(captures[-1][-1])
-                if size >= BATCH_BYTES:
-                    yield _record_batch(captures, _CAPTURES)
-                    captures, size = [], 0
-        yield _record_batch(captures, _CAPTURES)
+def _search(prefixes: DataFrame, uri: str, parts: list[tuple]) -> DataFrame:
+    """The ``record_type`` and place of every index line that begins with a ``prefix``, once per distinct prefix."""
+    first_lines = [part[0] for part in parts]
 
-    searches = requests.select(whole_text("url").alias("url"), *keys).mapInArrow(route, from_arrow_schema(_SEARCHES))
-    # In this order, a task reads each directory and block that it needs once. The number of tasks is fixed,
-    # since Spark would judge it by the bytes of the searches and not by those of the records that they fetch.
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = searches.distinct().repartitionByRange(n_tasks, *_SEARCHES.names).sortWithinPartitions(*_SEARCHES.names)
-    return ordered.mapInArrow(read, from_arrow_schema(_CAPTURES))
+    def route(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((part, prefix) for (prefix,) in rows for part in runs_with_prefix(first_lines, prefix))
 
+    def look_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        index = CaptureIndex(Store(uri), parts)
+        return ((prefix, *entry) for part, prefix in rows for entry in index.find_in_part(part, prefix))
 
-def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+    searches = _in_ranges(_map_rows(prefixes, route, "part int, prefix string").distinct())
+    return _map_rows(searches, look_up, "prefix string, record_type string, file string, offset long, length long")
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """Sorted by all columns, so that a task opens each file and reads each block that it needs once.
+
+    The number of tasks is fixed, since Spark would judge it by the bytes of these rows and not of what they fetch.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n_tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
+def _map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], ddl: str) -> DataFrame:
+    """Pass each task's rows through ``function`` as tuples. Its results go back in batches of bounded bytes."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, size = [], 0
+        for result in function(row for batch in batches for row in zip(*batch.to_pydict().values())):
+            results.append(result)
+            size += sum(map(sys.getsizeof, result))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+                results, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(results, row_type))
+
+    return rows.mapInArrow(apply, ddl)
 
 
 def _write_files(store: Store, rows: Iterable[dict], date: str, file_bytes: int) -> Iterator[list[str]]:
@@ -139,7 +209,8 @@ def _write_files(store: Store, rows: Iterable[dict], date: str, file_bytes: int)
         file, entries = None, []
         for number, row in numbered:
             file = file or NewFile(store)
-            entries.append((capture_prefix(row["url"], row["page_id"]), *file.append(_record(row, number, date))))
+            prefix, member = _record(row, number, date)
+            entries.append((prefix, *file.append(member)))
             if file.size >= file_bytes:
                 break
         if not file:
@@ -148,7 +219,8 @@ def _write_files(store: Store, rows: Iterable[dict], date: str, file_bytes: int)
         yield [f"{prefix}{name} {offset} {length}" for prefix, offset, length in entries]
 
 
-def _record(row: dict, number: int, date: str) -> bytes:
+def _record(row: dict, number: int, date: str) -> tuple[str, bytes]:
+    """What a page's index line begins with, and its record."""
     is_revisit = row["original_id"] not in (None, row["page_id"])
     identity = f"{date} {TaskContext.get().partitionId()} {number} {row['page_id']} {row['digest']}"
     headers = {
@@ -166,18 +238,5 @@ def _record(row: dict, number: int, date: str) -> bytes:
             "WARC-Refers-To-Date": date,
             "WARC-Refers-To-Page-ID": row["original_id"],
         }
-    return pack_record(headers, len(row["payload"]), b"" if is_revisit else row["payload"])
-
-
-def _read_capture(index: CaptureIndex, place: tuple[str, int, int]) -> tuple:
-    headers, payload = unpack_record(index.store.read_range(*place))
-    page_id, refers_to = (headers.get(name) for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID"))
-    candidates = [payload]
-    if headers["WARC-Type"] == "revisit":
-        places = index.find(capture_prefix(headers["WARC-Refers-To-Target-URI"], refers_to))
-        candidates = (unpack_record(index.store.read_range(*original))[1] for original in places)
-    for payload in candidates:
-        if headers["WARC-Payload-Digest"] == f"sha1:{hashlib.sha1(payload).hexdigest()}":
-            page_id, refers_to = (number and int(number) for number in (page_id, refers_to))
-            return page_id, headers["WARC-Target-URI"], headers["WARC-Type"], refers_to, payload
-    raise ValueError(f"no payload matches the digest of the record at {place}")
+    prefix = record_prefix(row["url"], row["page_id"], headers["WARC-Type"], headers["WARC-Payload-Digest"])
+    return prefix, pack_record(headers, len(row["payload"]), b"" if is_revisit else row["payload"])

@@ -3,7 +3,7 @@
 import gzip
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from urllib.parse import quote
 
@@ -15,6 +15,10 @@ _BLANK_LINE = b"\r\n\r\n"
 _VISIBLE_ASCII = bytes(range(0x21, 0x7F))
 _OPEN_FILES = 32
 
+# Ranges this close are fetched in one read, as long as that stays within the second size.
+_BRIDGED_BYTES = 32 << 10
+_READ_BYTES = 4 << 20
+
 
 def target_uri(url: str | None) -> str:
     """The URL as a header can hold it, with white space and non-ASCII characters percent-encoded."""
@@ -57,6 +61,26 @@ class Store:
     def read_range(self, name: str, offset: int, length: int) -> bytes:
         return self._open(name).read_at(length, offset)
 
+    def read_ranges(self, ranges: Iterable[tuple[str, int, int]]) -> Iterator[bytes]:
+        """The bytes of each file name, offset and length. Ranges that follow each other closely share a read."""
+        for run in _close_runs(ranges):
+            (name, start, _), (_, last_offset, last_length) = run[0], run[-1]
+            data = self.read_range(name, start, last_offset + last_length - start)
+            yield from (data[offset - start : offset - start + length] for _, offset, length in run)
+
+
+def _close_runs(ranges: Iterable[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
+    run, end = [], 0
+    for name, offset, length in ranges:
+        is_close = run and name == run[0][0] and 0 <= offset - end <= _BRIDGED_BYTES
+        if run and not (is_close and offset + length - run[0][1] <= _READ_BYTES):
+            yield run
+            run = []
+        run.append((name, offset, length))
+        end = offset + length
+    if run:
+        yield run
+
 
 class NewFile:
     """A file that gets its name, taken from its content, only when it is complete.

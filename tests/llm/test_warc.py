@@ -10,9 +10,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from crankwatch.llm import warc
 from crankwatch.llm.capture_index import CaptureIndex, capture_prefix, url_key
 from crankwatch.llm.tables import SCHEMAS
-from crankwatch.llm.warc import fetch_captures, write_archive
+from crankwatch.llm.warc import fetch_captures, read_captures, write_archive
 from crankwatch.llm.warc_records import Store
 from crankwatch.operators.frames import small_table
 from tests.llm.corpus import prose, with_clashing_columns
@@ -93,6 +94,40 @@ def test_a_search_reads_at_most_two_blocks(archive):
         assert store.blocks_read <= 2
 
 
+def test_records_are_read_in_few_ranges_and_a_response_once_for_its_revisits(spark, tmp_path, monkeypatch):
+    reads, records = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class CountingStore(Store):
+        def read_range(self, name, offset, length):
+            reads.add(name.endswith(".warc.gz"))
+            return super().read_range(name, offset, length)
+
+        def read_ranges(self, ranges):
+            for member in super().read_ranges(ranges):
+                records.add(1)
+                yield member
+
+    payload = "string(if(id % 3 = 0, 0, id % 1000))"
+    rows = spark.range(0, 3000, 1, 4).selectExpr("id AS page_id", "md5(string(id)) AS url", f"{payload} AS html")
+    write_archive(rows, str(tmp_path), min_revisit_bytes=1)
+    monkeypatch.setattr(warc, "Store", CountingStore)
+    assert sorted(fetch_captures(rows, str(tmp_path)).select(rows.columns).collect()) == rows.collect()
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert 3000 <= records.value < 3000 + n_tasks
+    assert reads.value <= 2 * (4 + n_tasks)
+
+
+def test_a_revisit_without_its_payload_is_refused(archive):
+    store = Store(archive.as_uri())
+    parts = sorted(tuple(part.values()) for part in pq.read_table(archive / "parts").to_pylist())
+    [(_, *place)] = CaptureIndex(store, parts).find(capture_prefix(PAGES[0][1], 0))
+    revisit = {"url": "http://example.com/", "digest": "sha1:another"}
+    with pytest.raises(ValueError, match="does not match"):
+        list(read_captures(store, [(*place, revisit)]))
+    with pytest.raises(ValueError, match="lacks the response"):
+        list(read_captures(store, [(None, None, None, revisit)]))
+
+
 def test_keys_reverse_the_host_and_ignore_what_does_not_matter():
     assert url_key("https://user@www.Blog.Example.com:443/A?y=1&x=2#top") == "com,example,blog)/a?x=2&y=1"
     assert url_key("example.com:8080") == "com,example:8080)/"
