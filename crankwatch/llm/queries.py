@@ -94,9 +94,9 @@ def chat_digests(turns: DataFrame, **layout) -> DataFrame:
 def hilbert_shards(spark: SparkSession, data_dir: str, *, n_shards: int = 24, law: str = "bytes") -> DataFrame:
     """Every document's shard and slot, along a Hilbert curve over language, source and length.
 
-    ``grown_shard`` is null: these shards are cut afresh when their number changes.
+    Equal texts lie side by side. ``grown_shard`` is null: these shards are cut afresh when their number changes.
     """
-    return assign_shards(read_table(spark, data_dir, "documents"), n_shards, law=law).select(
+    return assign_shards(read_table(spark, data_dir, "documents"), n_shards, law=law, group_copies=True).select(
         "doc_id",
         "size",
         "text_crc32",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankwatch.operators.frames import ROWS_SO_FAR, aggregate, over, small_table
+from crankwatch.operators.lookup import Lookup
 from crankwatch.session import run_together
 from crankwatch.staging import Scratch, stage
 
@@ -31,6 +32,7 @@ def assign_shards(
     *,
     law: str = "bytes",
     bits: int = 6,
+    group_copies: bool = False,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -40,6 +42,9 @@ def assign_shards(
     the mean; under ``rows`` their counts differ by at most one. Rows in one cell are ordered by checksum, which
     keeps equal texts next to each other, then by key. A cell of any size is spread over tasks and shards.
 
+    With ``group_copies``, equal texts all go to the cell of the one with the smallest key. They then form one run,
+    which only the end of a shard can part. The price is that a copy may widen its shard's range of a dimension.
+
     A null text has no bytes and checksum 0, a null dimension takes the lowest level, and a null key sorts first.
     Repeated rows get a slot each. No rows give none, and other columns play no part. No text is shuffled.
     """
@@ -58,7 +63,9 @@ def assign_shards(
         described = scratch.stage(described)
         levels = run_together(docs.sparkSession, *(partial(_level, described, axis, bits, scratch) for axis in axes))
         on_curve = described.withColumn("curve_index", _curve_index(levels, bits)).drop(*axes)
-        ordered = _in_order(on_curve, ["curve_index", "text_crc32", "key", "size", "row_no"], _LAWS[law], stage)
+        if group_copies:
+            on_curve = _with_first_copy(scratch.stage(on_curve), scratch)
+        ordered = _in_order(on_curve, ["curve_index", "text_crc32", "size", "key", "row_no"], _LAWS[law], stage)
 
     middle = f"cast(2 * weight_before + {_LAWS[law]} AS decimal(27))"
     cut = ordered.rows.selectExpr("*", f"int({middle} * {n_shards} div {2 * max(ordered.weight, 1)}) AS shard")
@@ -135,6 +142,14 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spark.read.parquet(f"{path}/schema").schema).parquet(f"{path}/rows")
 
 
+def _with_first_copy(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """Move rows of equal size and checksum to the first one's place on the curve. A false match only moves a row."""
+    content = ["size", "text_crc32"]
+    firsts = aggregate(rows, content, "count(*) AS n", "min(struct(key, curve_index)).curve_index AS first_index")
+    moved = Lookup(scratch.stage(firsts.where("n > 1").drop("n")), content).join(rows, "left")
+    return moved.withColumn("curve_index", F.coalesce("first_index", "curve_index")).select(*rows.columns)
+
+
 @dataclass(frozen=True)
 class _Ordered:
     rows: DataFrame

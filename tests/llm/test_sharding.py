@@ -3,13 +3,15 @@
 import itertools
 import random
 import zlib
+from bisect import bisect_left
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from crankwatch.llm.queries import hilbert_shards
 from crankwatch.llm.sharding import assign_shards, hilbert_index, matching_shards, read_shards, write_shards
-from crankwatch.llm.tables import SCHEMAS
+from crankwatch.llm.tables import SCHEMAS, read_table
 from crankwatch.operators.frames import small_table
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -24,6 +26,31 @@ def corpus_rows() -> list[tuple]:
     return [*rows, *rows[:3], (None, None, None, None, None), (2000, None, "a", None, 0)]
 
 
+def brute_force(rows: list[tuple], n_shards: int, law: str, group_copies: bool) -> Counter:
+    """Each row's id, size, checksum, shard and slot, by sorting one list."""
+    levels = []
+    for values in list(zip(*rows))[2:]:
+        known = sorted(value for value in values if value is not None)
+        levels.append([0 if value is None else 64 * bisect_left(known, value) // len(known) for value in values])
+
+    places, first_cells = [], {}
+    keys = [(row[0] is not None, row[0]) for row in rows]
+    for key, cell, text in sorted(zip(keys, hilbert_index(levels, 6), ((row[1] or "").encode() for row in rows))):
+        places.append((first_cells.setdefault(text, cell) if group_copies else cell, zlib.crc32(text), len(text), key))
+
+    weights = [length + 8 if law == "bytes" else 1 for _, _, length, _ in sorted(places)]
+    assigned, slots = Counter(), Counter()
+    for (_, checksum, length, (_, doc_id)), weight, end in zip(sorted(places), weights, itertools.accumulate(weights)):
+        shard = (2 * end - weight) * n_shards // (2 * sum(weights))
+        assigned[doc_id, length + 8, checksum, shard, slots[shard]] += 1
+        slots[shard] += 1
+    return assigned
+
+
+def placements(assigned) -> Counter:
+    return Counter(map(tuple, assigned.select("doc_id", "size", "text_crc32", "shard", "slot").collect()))
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return with_clashing_columns(small_table(spark, corpus_rows(), SCHEMAS["documents"]), "size", "shard", "slot")
@@ -53,6 +80,24 @@ def test_shards_are_even_runs_of_the_curve(docs, law):
         assert np.abs(sizes - sizes.mean()).max() <= max(row.size for row in rows)
 
 
+@pytest.mark.parametrize("law, group_copies", [("bytes", False), ("bytes", True), ("rows", True)])
+def test_every_place_equals_brute_force(docs, alongside, law, group_copies):
+    def check(law, group_copies):
+        assigned = assign_shards(docs, 7, law=law, group_copies=group_copies)
+        assert placements(assigned) == brute_force(corpus_rows(), 7, law, group_copies)
+
+    alongside(check)
+
+
+def test_the_query_parts_equal_texts_only_where_a_shard_ends(spark, larger_sample_dir):
+    rows = read_table(spark, larger_sample_dir, "documents").collect()
+    found = placements(hilbert_shards(spark, larger_sample_dir))
+    assert found == brute_force(rows, 24, "bytes", group_copies=True)
+    texts = {row.doc_id: row.text or "" for row in rows}
+    in_shard_order = [texts[place[0]] for place in sorted(found, key=lambda place: place[3:])]
+    assert len(list(itertools.groupby(in_shard_order))) == len(set(in_shard_order)) < len(rows)
+
+
 def test_the_layout_does_not_depend_on_partitions(spark, docs):
     other = spark.newSession()
     other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
