@@ -16,27 +16,34 @@ from crankwatch.sources.tables import SCHEMAS, timed
 
 _VALUES = Moments.named("value")
 _RAW_FIELDS = f"{SCHEMAS['engine_readings']}, load_no bigint, day date"
-_EXPIRED_FIELDS = "reading_id bigint, engine_id string, day date"
+_EXPIRED_FIELDS = "id_block bigint, id_bits bigint, engine_id string, day date"
+_EXPIRED_KEY = ["id_block", "engine_id", "day"]
 _SUMMARY_KEY = ["engine_id", "sensor", "hour_start", "day"]
 _SUMMARY_FIELDS = (
     "engine_id string, sensor string, hour_start timestamp, value_count bigint, value_mean double, "
     "value_variance double, min_value double, max_value double, load_no bigint, day date"
 )
 
+# An id is one bit in the bitmap of its block of 64.
+_ID_BLOCK = "shiftright(reading_id, 6) AS id_block"
+_ID_BIT = "shiftleft(1L, int(reading_id & 63))"
+
 
 class RetainedReadings:
     """Recent readings in ``raw`` and older ones in ``hourly_summaries``, both by day.
 
-    Of an expired reading only the id is kept, in ``expired_ids``, so that it counts once if it is loaded again.
+    Of an expired reading only one bit is kept, in ``expired_bitmaps``, so that it counts once if loaded again.
     Loads are numbered, and a summary records the last load that it holds. So a raw value is folded in once, and
     counted once, wherever an expiry was stopped.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        if (Folder(spark, root) / "expired_ids").exists():
+            raise FileExistsError(f"{root} lists its expired readings row by row, a layout that is no longer read")
         self.loads = Folder(spark, root) / "_loads"
         self.raw = Table(spark, f"{root}/raw", _RAW_FIELDS, shard_by=ENGINE)
         self.summaries = Table(spark, f"{root}/hourly_summaries", _SUMMARY_FIELDS, shard_by=ENGINE)
-        self.expired = Table(spark, f"{root}/expired_ids", _EXPIRED_FIELDS, shard_by=ENGINE)
+        self.expired = Table(spark, f"{root}/expired_bitmaps", _EXPIRED_FIELDS, shard_by=ENGINE)
 
     def load(self, readings: DataFrame) -> None:
         """Add the readings with a time that the store has never held, in new files."""
@@ -44,9 +51,11 @@ class RetainedReadings:
         (self.loads / str(load_no)).make()
         dated = timed(readings).selectExpr("*", f"{load_no}L AS load_no", f"{utc_date('ts')} AS day")
         fresh = without_copies(dated)
-        for table in (self.raw, self.expired):
-            if table.periods():
-                fresh = fresh.join(table.read(table.partitions_of(dated)), "reading_id", "left_anti")
+        if self.raw.periods():
+            fresh = fresh.join(self.raw.read_around(dated), "reading_id", "left_anti")
+        if self.expired.periods():
+            marked = fresh.selectExpr("*", _ID_BLOCK).join(self.expired.read_around(dated), _EXPIRED_KEY, "left")
+            fresh = marked.where(f"(coalesce(id_bits, 0) & {_ID_BIT}) = 0")
         self.raw.rewrite([], lambda nothing: fresh)
 
     def expire(self, before: date) -> None:
@@ -56,7 +65,8 @@ class RetainedReadings:
         if not due:
             return
         old = self.raw.read(due)
-        self.expired.upsert(old, ["reading_id"])
+        ids = old.selectExpr(_ID_BLOCK, f"{_ID_BIT} AS id_bits", "engine_id", "day")
+        self.expired.merge(ids, lambda held: aggregate(held.union(ids), _EXPIRED_KEY, "bit_or(id_bits) AS id_bits"))
         self.summaries.merge(old, lambda held: _pooled(held.unionByName(_unfolded(old, held)), _SUMMARY_KEY))
         self.raw.rewrite(due, lambda stored: stored.limit(0))
 

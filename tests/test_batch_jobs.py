@@ -169,3 +169,16 @@ def test_a_stopped_expiry_and_repeated_loads_count_each_value_once(table, spark,
         assert newer_day and data_files(root / "raw/day=2026-03-02") == newer_day
 
     alongside(run)
+
+
+def test_expired_ids_take_a_bit_each_and_still_count_once(spark, tmp_path):
+    def readings(ids: range):
+        return frame(spark, [reading(1) | {"reading_id": reading_id} for reading_id in ids])
+
+    store = RetainedReadings(spark, str(tmp_path))
+    for ids in (range(-128, 128, 3), range(-128, 128)):
+        store.load(readings(ids))
+        store.expire(at(DAY).date())
+    store.load(readings(range(-129, 129)))
+    assert [row.id_bits for row in store.expired.read().collect()] == [-1] * 4
+    assert set(store.statistics().select("raw_values", "expired_values").collect()) == {(2, 256)}
