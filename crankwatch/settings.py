@@ -76,6 +76,7 @@ DEFAULT_THRESHOLDS = Thresholds()
 ROWS_PER_TASK = "spark.crankwatch.rowsPerTask"
 BROADCAST_BYTES = "spark.crankwatch.broadcastBytes"
 TABLE_SHARDS = "spark.crankwatch.tableShards"
+SHARD_BYTES = "spark.crankwatch.shardBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -89,5 +90,10 @@ def broadcast_bytes(spark: SparkSession) -> int:
 
 
 def table_shards(spark: SparkSession) -> int:
-    """Into how many shards a new table divides each period: by default one for every 32 cores of the cluster."""
+    """Into how many shards a new table first divides a period: by default one for every 32 cores of the cluster."""
     return int(spark.conf.get(TABLE_SHARDS, str(max(1, spark.sparkContext.defaultParallelism // 32))))
+
+
+def shard_bytes(spark: SparkSession) -> int:
+    """The mean size of a period's shards beyond which an update divides that period further."""
+    return int(spark.conf.get(SHARD_BYTES, str(128 * 1024 * 1024)))

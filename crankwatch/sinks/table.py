@@ -1,5 +1,6 @@
 """Updating a plain partitioned folder of files, at a cost that follows the update and not the table."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
@@ -13,7 +14,7 @@ from crankwatch.operators.frames import no_rows
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.spans import within_times_of
 from crankwatch.session import cached, run_together
-from crankwatch.settings import table_shards
+from crankwatch.settings import shard_bytes, table_shards
 from crankwatch.sinks.catalog import CatalogTable
 from crankwatch.sinks.files import claim, conform, partitioned_writer, reader, writer
 from crankwatch.sinks.record import Record
@@ -36,7 +37,8 @@ class Table:
     """A folder with one subfolder per period, the value of the last column in ``schema``: a date or a plain word.
 
     With ``shard_by``, each period is divided by a hash of those columns; without ``by_period``, the whole table is.
-    The number of shards is fixed when the table is made. A partition is named by its values: ``2026-03-01/5``.
+    An update that must rewrite part of a period with overgrown shards divides it further on the way, so later ones
+    cost a shard of bounded size. A partition is named by its values, ``2026-03-01/5``, until the next update.
     ``found_by`` names a time that is never null and that rows with the same key share. Files are sorted by it, so
     that looking for some keys skips the files and pages of other times.
 
@@ -85,9 +87,16 @@ class Table:
         return {row[0] for row in self._with_shard(rows).selectExpr(name).distinct().collect()}
 
     def same_shards(self, partitions: Iterable[str], periods: Iterable[str]) -> set[str]:
-        """The stored partitions of ``periods`` that hold the same shards as ``partitions``."""
-        shards = {partition.partition("/")[2] for partition in partitions}
-        return {partition for partition in self.partitions(periods) if partition.partition("/")[2] in shards}
+        """The stored partitions of ``periods`` that can hold the same keys as ``partitions``, however each is divided."""
+        usual, grown = self._shard_counts()
+
+        def share(partition: str) -> tuple[int, int]:
+            period, _, shard = partition.rpartition("/")
+            return int(shard), grown.get(period, usual)
+
+        wanted, stored = set(map(share, partitions)), {name: share(name) for name in self.partitions(periods)}
+        alike = {(i, m) for i, m in set(stored.values()) if any((i - j) % min(m, n) == 0 for j, n in wanted)}
+        return {name for name in stored if stored[name] in alike}
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the files of the others."""
@@ -144,7 +153,12 @@ class Table:
         if "shards" not in self._record.read():
             self._record.update(shards=table_shards(self.spark))
         replaced = self.partitions() & set(partitions)
-        rows = self._with_shard(conform(combine(self.read(replaced)), self.schema))
+        rows = conform(combine(self.read(replaced)), self.schema)
+        if growing := self._overgrown(replaced):
+            others = {name for name in self.partitions() - replaced if name.rpartition("/")[0] in growing}
+            rows, replaced = rows.union(self.read(others)), replaced | others
+            notes["grown"] = self._shard_counts()[1] | growing
+        rows = self._with_shard(rows, growing)
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
         try:
             partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by).save(stage.path)
@@ -208,10 +222,40 @@ class Table:
             for number in numbers
         )
 
-    def _with_shard(self, rows: DataFrame) -> DataFrame:
+    def _shard_counts(self) -> tuple[int, dict[str, int]]:
+        """The usual number of shards, and that of each period which has doubled it once or more."""
+        facts = self._record.read()
+        return facts.get("shards") or table_shards(self.spark), facts.get("grown", {})
+
+    def _overgrown(self, partitions: Iterable[str]) -> dict[str, int]:
+        """New numbers of shards for the periods of those ``partitions`` that have grown too large.
+
+        They follow the period's mean shard, since no division makes the shard of one crowded key smaller.
+        """
+        if not self.shard_by or not partitions:
+            return {}
+        limit, (usual, grown) = shard_bytes(self.spark), self._shard_counts()
+
+        def size(name: str) -> int:
+            values = name.split("/") if name else []
+            return (self.folder / "/".join(map("=".join, zip(self.partition_by, values)))).size()
+
+        growing = {}
+        for period in {name.rpartition("/")[0] for name in partitions if size(name) > limit}:
+            shards = grown.get(period, usual)
+            if (excess := size(period) / (shards * limit)) > 1:
+                growing[period] = shards * 2 ** math.ceil(math.log2(excess))
+        return growing
+
+    def _with_shard(self, rows: DataFrame, growing: dict[str, int] | None = None) -> DataFrame:
         if not self.shard_by:
             return rows
-        shards = self._record.read().get("shards") or table_shards(self.spark)
+        shards, grown = self._shard_counts()
+        grown |= growing or {}
+        period = f"string({self.partition_by[0]})" if len(self.partition_by) > 1 else "''"
+        for count in set(grown.values()):
+            periods = ", ".join(repr(name) for name in grown if grown[name] == count)
+            shards = f"if({period} IN ({periods}), {count}, {shards})"
         keys = ", ".join(f"CAST({key} AS {self.schema[key].dataType.simpleString()})" for key in self.shard_by)
         return rows.selectExpr("*", f"int(pmod(xxhash64({keys}), {shards})) AS {_SHARD}")
 

@@ -60,6 +60,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
     def partition_paths(self, levels: Sequence[str]) -> list[str]:
         """The relative paths of the partition folders with these ``levels``, each a column or ``column=value``.
 

@@ -11,6 +11,7 @@ from crankwatch.jobs.file_store import FileStore
 from crankwatch.operators.frames import small_table
 from crankwatch.operators.spans import MOST_SPANS, within_times_of
 from crankwatch.session import CHECKPOINT_DIR, shared_folder, work_folder
+from crankwatch.settings import SHARD_BYTES
 from crankwatch.sinks.exports import read_export, save_export
 from crankwatch.sinks.files import save_output
 from crankwatch.sinks.table import Table
@@ -61,6 +62,40 @@ def test_a_table_keeps_the_number_of_shards_that_it_was_made_with(spark, shardin
     assert sorted(table.read().collect()) == [(number, "new") for number in range(20)]
 
 
+@pytest.mark.parametrize("by_period", [True, False])
+def test_an_update_divides_a_large_period_so_that_the_next_rewrites_little(spark, tmp_path, by_period):
+    session = spark.newSession()
+    session.conf.set(SHARD_BYTES, "100000")
+
+    def reopened() -> Table:
+        return Table(session, str(tmp_path), "id int, note string, day string", shard_by=["id"], by_period=by_period)
+
+    stored = session.range(20_000).selectExpr("int(id)", "md5(string(id)) AS note", "if(id < 9, 'calm', 'busy') AS day")
+    updated = stored.selectExpr("id", "if(id IN (10, 11), 'new', note) AS note", "day")
+    reopened().replace(stored)
+    reopened().upsert(updated.where("id = 10"), ["id"])
+    divided, before = reopened().partitions(), data_files(tmp_path)
+    assert divided == ({"calm/0", *(f"busy/{n}" for n in range(8))} if by_period else set(map(str, range(8))))
+
+    reopened().upsert(updated.where("id = 11"), ["id"])
+    assert len([name for name in before.keys() - data_files(tmp_path).keys() if "piece=" in str(name)]) == 1
+    assert reopened().partitions() == divided
+    assert reopened().read_around(updated.where("id = 11")).count() < 3000
+    assert_same_rows(reopened().read(), updated)
+    if by_period:
+        assert reopened().same_shards(["busy/5"], ["busy", "calm"]) == {"busy/5", "calm/0"}
+        assert reopened().same_shards(["calm/0"], ["busy", "calm"]) == divided
+
+
+def test_one_crowded_key_does_not_divide_a_table_again_and_again(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SHARD_BYTES, "100000")
+    table = Table(session, str(tmp_path), "id int, note string", shard_by=["id"], by_period=False)
+    for _ in range(4):
+        table.replace(session.range(20_000).selectExpr("7 AS id", "md5(string(id)) AS note"))
+    assert len(table.partitions_of(session.range(1000))) == 8
+
+
 def test_a_rewrite_can_empty_a_partition(table):
     table.rewrite({"0"}, lambda stored: stored.where("id > 2"))
     assert table.read().collect() == [(3, None, 1)]

@@ -10,6 +10,7 @@ import pytest
 
 from crankwatch.plans.catalog import QUERIES, expected_sql
 from crankwatch.plans.live import LIVE_FROM
+from crankwatch.settings import SHARD_BYTES
 from crankwatch.sinks import table as tables
 from crankwatch.sources.tables import clean_sensors, stream_readings
 from crankwatch.streaming.alarms import HealthAlarm, MetricAlarm
@@ -38,18 +39,21 @@ FEEDS = {
 }
 
 
+@pytest.mark.parametrize("shards", ["fixed", "growing"])
 @pytest.mark.parametrize("name", FEEDS)
-def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, sharding_spark, tmp_path, alongside):
-    spark = sharding_spark
-
-    def run(name: str) -> None:
-        table, output = FEEDS[name], tmp_path / name / "output"
+def test_a_disorderly_interrupted_feed_gives_the_batch_answer(name, shards, sharding_spark, tmp_path, alongside):
+    def run(name: str, shards: str) -> None:
+        spark, folder = sharding_spark, tmp_path / name / shards
+        if shards == "growing":
+            spark = spark.newSession()
+            spark.conf.set(SHARD_BYTES, "1500")
+        table, output = FEEDS[name], folder / "output"
         rows, rng = fleet.awkward_tables()[table], random.Random(5)
         deliveries = [[], [], []]
         for row in rows:
             is_history = name == "stream_detect_anomalies" and row["received_at"] < LIVE_FROM
             deliveries[0 if is_history else rng.randrange(3)].append(row)
-        data_dir = fleet.write_tables(tmp_path / name / "data", {table: deliveries[0]})
+        data_dir = fleet.write_tables(folder / "data", {table: deliveries[0]})
 
         QUERIES[name](spark, data_dir, str(output))
         deliver(data_dir, table, "second", deliveries[1])
