@@ -43,7 +43,8 @@ def assign_shards(
     keeps equal texts next to each other, then by key. A cell of any size is spread over tasks and shards.
 
     With ``group_copies``, equal texts all go to the cell of the one with the smallest key. They then form one run,
-    which only the end of a shard can part. The price is that a copy may widen its shard's range of a dimension.
+    which only the end of a shard can part. Groups drawn from several cells would widen the ranges of every shard,
+    so they come after all other rows, on a second lap of the curve.
 
     A null text has no bytes and checksum 0, a null dimension takes the lowest level, and a null key sorts first.
     Repeated rows get a slot each. No rows give none, and other columns play no part. No text is shuffled.
@@ -64,7 +65,7 @@ def assign_shards(
         levels = run_together(docs.sparkSession, *(partial(_level, described, axis, bits, scratch) for axis in axes))
         on_curve = described.withColumn("curve_index", _curve_index(levels, bits)).drop(*axes)
         if group_copies:
-            on_curve = _with_first_copy(scratch.stage(on_curve), scratch)
+            on_curve = _with_first_copy(scratch.stage(on_curve), 2 ** (bits * len(axes)), scratch)
         ordered = _in_order(on_curve, ["curve_index", "text_crc32", "size", "key", "row_no"], _LAWS[law], stage)
 
     middle = f"cast(2 * weight_before + {_LAWS[law]} AS decimal(27))"
@@ -142,10 +143,11 @@ def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(spark.read.parquet(f"{path}/schema").schema).parquet(f"{path}/rows")
 
 
-def _with_first_copy(rows: DataFrame, scratch: Scratch) -> DataFrame:
+def _with_first_copy(rows: DataFrame, n_cells: int, scratch: Scratch) -> DataFrame:
     """Move rows of equal size and checksum to the first one's place on the curve. A false match only moves a row."""
     content = ["size", "text_crc32"]
-    firsts = aggregate(rows, content, "count(*) AS n", "min(struct(key, curve_index)).curve_index AS first_index")
+    index = f"min(struct(key, curve_index)).curve_index + if(min(curve_index) = max(curve_index), 0, {n_cells}L)"
+    firsts = aggregate(rows, content, "count(*) AS n", f"{index} AS first_index")
     moved = Lookup(scratch.stage(firsts.where("n > 1").drop("n")), content).join(rows, "left")
     return moved.withColumn("curve_index", F.coalesce("first_index", "curve_index")).select(*rows.columns)
 

@@ -4,7 +4,7 @@ import itertools
 import random
 import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -33,10 +33,14 @@ def brute_force(rows: list[tuple], n_shards: int, law: str, group_copies: bool)
         known = sorted(value for value in values if value is not None)
         levels.append([0 if value is None else 64 * bisect_left(known, value) // len(known) for value in values])
 
-    places, first_cells = [], {}
     keys = [(row[0] is not None, row[0]) for row in rows]
-    for key, cell, text in sorted(zip(keys, hilbert_index(levels, 6), ((row[1] or "").encode() for row in rows))):
-        places.append((first_cells.setdefault(text, cell) if group_copies else cell, zlib.crc32(text), len(text), key))
+    located = sorted(zip(keys, hilbert_index(levels, 6), ((row[1] or "").encode() for row in rows)))
+    places, cells = [], defaultdict(list)
+    for _, cell, text in located:
+        cells[text].append(cell)
+    for key, cell, text in located:
+        lap_and_cell = (len(set(cells[text])) > 1, cells[text][0]) if group_copies else (False, cell)
+        places.append((lap_and_cell, zlib.crc32(text), len(text), key))
 
     weights = [length + 8 if law == "bytes" else 1 for _, _, length, _ in sorted(places)]
     assigned, slots = Counter(), Counter()
@@ -98,6 +102,12 @@ def test_the_query_parts_equal_texts_only_where_a_shard_ends(spark, larger_sampl
     assert len(list(itertools.groupby(in_shard_order))) == len(set(in_shard_order)) < len(rows)
 
 
+def test_a_source_stays_in_few_shards_when_copies_are_grouped(spark, samples):
+    docs = read_table(spark, str(samples / "sf0.1"), "documents")
+    homes = assign_shards(docs, 24, group_copies=True).join(docs, "doc_id").select("source", "shard").toPandas()
+    assert homes.groupby("source").shard.nunique().mean() < 24 / 2
+
+
 def test_the_layout_does_not_depend_on_partitions(spark, docs):
     other = spark.newSession()
     other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
