@@ -5,6 +5,7 @@ array is laid out byte plane by byte plane: the high bytes of ids, counts and po
 """
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ PACKED_FIELDS = "bucket long, records binary"
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 
+# An ordinary bucket is smaller than this. One with a key that every chunk of the corpus sends may be of any size.
+_PORTION_BYTES = 32 << 20
+
 
 def count_buckets(texts: DataFrame) -> int:
     """How many buckets keep each to the records of a few megabytes of ``text``, and give every task some."""
@@ -41,5 +45,32 @@ def pack(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
 
 def unpack(packed: pa.Table, record: np.dtype) -> np.ndarray:
     """All the records in rows that ``pack`` made."""
-    planes = [np.frombuffer(each, np.uint8).reshape(record.itemsize, -1) for each in packed["records"].to_pylist()]
-    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(record).ravel()
+    return _records(_planes(packed, record), record)
+
+
+def unpack_portions(bucket: Iterable[pa.RecordBatch], record: np.dtype) -> Iterator[np.ndarray]:
+    """The records of a bucket in portions of bounded size, however many chunks have sent it some."""
+    held, size = [], 0
+    for batch in filter(len, bucket):
+        held.append(_planes(batch, record))
+        size += held[-1].nbytes
+        if size >= _PORTION_BYTES:
+            yield _records(_drained(held), record)
+            size = 0
+    if held:
+        yield _records(_drained(held), record)
+
+
+def _planes(packed: pa.Table | pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    arrays = packed["records"].to_pylist()
+    return np.concatenate([np.frombuffer(each, np.uint8).reshape(record.itemsize, -1) for each in arrays], axis=1)
+
+
+def _drained(held: list[np.ndarray]) -> np.ndarray:
+    planes = np.concatenate(held, axis=1)
+    held.clear()
+    return planes
+
+
+def _records(planes: np.ndarray, record: np.dtype) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view(record).ravel()

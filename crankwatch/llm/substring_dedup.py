@@ -11,6 +11,7 @@ extends furthest. Equal extensions meet in one bucket instead, where all but the
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.llm.batches import Words, offsets_of, release_memory, run_starts, text_chunks, window_hashes
 from crankwatch.llm.columns import map_texts, unwrapped, whole_text, with_fields
-from crankwatch.llm.packing import PACKED_FIELDS, buckets_of, count_buckets, pack, unpack
+from crankwatch.llm.packing import PACKED_FIELDS, buckets_of, count_buckets, pack, unpack, unpack_portions
 from crankwatch.llm.screened_lookup import ScreenedLookup
 
 # ``text_tag`` tells different texts with the same id apart. A settled record needs no answer from its bucket.
@@ -28,7 +29,7 @@ _PLACE = np.dtype([("doc_id", "i8"), ("text_tag", "i4"), ("position", "i4")])
 _PROBE = np.dtype([*_PLACE.descr, ("is_settled", "?"), ("fingerprint", "u4")])
 _EXTENSION = np.dtype([*_PLACE.descr, ("is_settled", "?"), ("fingerprint", "V12")])
 
-# A run of words that one chunk of text holds more often than this is extended without asking the index.
+# A run of words that a task meets more often than this is extended without asking the index.
 _CROWD = 8
 
 _REPORT = pa.struct(
@@ -40,8 +41,19 @@ _REPORT = pa.struct(
     ]
 )
 
-# The records of a chunk of texts, each with the hash that chooses its bucket.
-Sender = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+
+class _Search(NamedTuple):
+    """A question about the places in texts, which is answered where their records meet.
+
+    ``send`` gives the records of a chunk of texts, and the hashes that choose their buckets. ``select`` picks the
+    answers among those of a whole bucket. ``thin`` takes a part of one, and gives the answers that are certain
+    already and the few records that must wait for the rest.
+    """
+
+    record: np.dtype
+    send: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
+    select: Callable[[np.ndarray], np.ndarray]
+    thin: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def with_repeats_removed(
@@ -58,7 +70,8 @@ def with_repeats_removed(
     Rows that share an id are each reported, and take nothing from one another. Texts of any length are read whole,
     and an empty table gives an empty result. Windows are compared by fingerprints of at least 96 bits.
 
-    A chunk of texts sends a bucket only a few records for any one passage, however many of its documents hold it.
+    A chunk of texts sends a bucket only a few records for any one passage, however many of its documents hold it,
+    and a bucket keeps only a few of those that all the chunks send.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -74,20 +87,20 @@ def with_repeats_removed(
 
     # Texts that share an id also share their anchors: a superfluous one does no harm, and probes are far smaller so.
     untagged = texts.withColumn("text_tag", F.lit(0))
-    anchors = _find_places(untagged, _PROBE, partial(_probes, block=block), partial(_hits, block=block), n_buckets)
+    probing = _Search(_PROBE, *(partial(step, block=block) for step in (_probes, _hits, _thin_probes)))
+    anchors = _find_places(untagged, probing, n_buckets)
     anchored = ScreenedLookup(anchors.drop("text_tag"), ["doc_id"]).join(texts)
     extend = partial(_extensions, block=block, window=window)
-    repeats = _find_places(anchored, _EXTENSION, extend, _later_equals, n_buckets)
+    repeats = _find_places(anchored, _Search(_EXTENSION, extend, _later_equals, _thin_extensions), n_buckets)
 
     marked = ScreenedLookup(repeats, ["doc_id", "text_tag"]).join(rows, "left")
     report = map_texts(lambda: partial(_cut_repeats, window=window), _REPORT, own_text, F.col("places"))
     return unwrapped(with_fields(marked, report, kept_text=F.col(f"row.{text}")).select("row", *_REPORT.names))
 
 
-def _find_places(
-    texts: DataFrame, record: np.dtype, send: Sender, select: Callable[[np.ndarray], np.ndarray], n_buckets: int
-) -> DataFrame:
-    """Per text, a bitmap ``places`` of the records that ``send`` has settled or ``select`` picks from their bucket."""
+def _find_places(texts: DataFrame, search: _Search, n_buckets: int) -> DataFrame:
+    """Per text, a bitmap ``places`` of the records that are sent as settled or picked from their bucket."""
+    record, send, select, thin = search
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records, hashes in map(send, text_chunks(batches)):
@@ -97,11 +110,18 @@ def _find_places(
             yield pack(records, buckets_of(hashes, n_buckets))
         release_memory()
 
-    def answer(bucket: pa.Table) -> pa.Table:
-        records = unpack(bucket, record)
-        chosen = np.concatenate([records[records["is_settled"]], select(records[~records["is_settled"]])])
-        places = chosen[list(_PLACE.names)].astype(_PLACE)
-        return pa.table(pack(places, buckets_of(_document_hashes(places), n_buckets // 2)))
+    def reply(*chosen: np.ndarray) -> pa.RecordBatch:
+        places = np.concatenate(chosen)[list(_PLACE.names)].astype(_PLACE)
+        return pack(places, buckets_of(_document_hashes(places), n_buckets // 2))
+
+    def answer(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        portions = unpack_portions(bucket, record)
+        held = next(portions)
+        for portion in portions:
+            certain, waiting = thin(held[~held["is_settled"]])
+            yield reply(held[held["is_settled"]], certain)
+            held = np.concatenate([waiting, portion])
+        yield reply(held[held["is_settled"]], select(held[~held["is_settled"]]))
 
     answers = texts.mapInArrow(scatter, PACKED_FIELDS).groupBy("bucket").applyInArrow(answer, PACKED_FIELDS)
     return answers.groupBy("bucket").applyInArrow(_bitmaps, "doc_id long, text_tag int, places binary")
@@ -166,7 +186,7 @@ class _Texts(Words):
 def _probes(chunk: pa.RecordBatch, block: int) -> tuple[np.ndarray, np.ndarray]:
     """A probe for every run of ``block`` words. Those that start at a multiple of it are the blocks as well.
 
-    The probes of a crowd are settled as hits here. Its latest probe and its earliest block speak for it elsewhere.
+    The probes of a crowd are settled as hits here, and only its speakers go to the index.
     """
     texts = _Texts(chunk["text"])
     starts = np.flatnonzero(texts.run_fits(block))
@@ -174,14 +194,24 @@ def _probes(chunk: pa.RecordBatch, block: int) -> tuple[np.ndarray, np.ndarray]:
     probes = texts.records(chunk, starts, _PROBE)
     probes["fingerprint"] = hashes.astype(np.uint32)
 
+    crowds, speakers = _crowds(probes, hashes, block)
+    probes = np.concatenate([probes, probes[speakers]])
+    probes["is_settled"][crowds] = True
+    return probes, np.concatenate([hashes, hashes[speakers]])
+
+
+def _crowds(probes: np.ndarray, hashes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which probes are in a crowd, and which speak for one: its latest probe and its earliest block."""
     ordered = np.sort(hashes)
     crowds = np.flatnonzero(_is_in(hashes, ordered[_CROWD:][ordered[_CROWD:] == ordered[:-_CROWD]]))
     crowds = crowds[np.lexsort((probes["doc_id"][crowds], hashes[crowds]))]
     blocks = crowds[probes["position"][crowds] % block == 0]
-    speakers = np.concatenate([members[run_starts(hashes[members])] for members in (crowds[::-1], blocks)])
-    probes = np.concatenate([probes, probes[speakers]])
-    probes["is_settled"][crowds] = True
-    return probes, np.concatenate([hashes, hashes[speakers]])
+    return crowds, np.concatenate([members[run_starts(hashes[members])] for members in (crowds[::-1], blocks)])
+
+
+def _thin_probes(probes: np.ndarray, block: int) -> tuple[np.ndarray, np.ndarray]:
+    crowds, speakers = _crowds(probes, np.ascontiguousarray(probes["fingerprint"]), block)
+    return probes[crowds], np.concatenate([np.delete(probes, crowds), probes[speakers]])
 
 
 def _hits(probes: np.ndarray, block: int) -> np.ndarray:
@@ -212,6 +242,11 @@ def _later_equals(extensions: np.ndarray) -> np.ndarray:
     return extensions[_has_earlier_equal(extensions)]
 
 
+def _thin_extensions(extensions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_repeat = _has_earlier_equal(extensions)
+    return extensions[is_repeat], extensions[~is_repeat]
+
+
 def _has_earlier_equal(extensions: np.ndarray) -> np.ndarray:
     kinds = _numbered(extensions["fingerprint"])
     return extensions["doc_id"] > _least(extensions["doc_id"], kinds, len(kinds))[kinds]

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from crankwatch.llm import packing
 from crankwatch.llm.tables import SCHEMAS
 from crankwatch.settings import BROADCAST_BYTES
 from crankwatch.sources.tables import table_path
@@ -47,3 +48,12 @@ def odd_corpus_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_corpus_dir(spark, tmp_path_factory) -> str:
     return _write(tmp_path_factory.mktemp("empty_corpus"), {})
+
+
+@pytest.fixture
+def portioning_spark(spark, monkeypatch) -> SparkSession:
+    """A session in which what each chunk sends to a bucket is a portion of its own, as if the bucket were huge."""
+    monkeypatch.setattr(packing, "_PORTION_BYTES", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    return session

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -91,5 +92,22 @@ def test_a_chunk_sends_few_records_for_a_passage_that_all_its_texts_hold():
         assert max(Counter(hashes[~records["is_settled"]].tolist()).values()) <= 8
 
 
+def test_a_bucket_keeps_few_records_for_a_passage_that_all_chunks_send():
+    probes, extensions = (np.zeros(1000, record) for record in (substring_dedup._PROBE, substring_dedup._EXTENSION))
+    probes["doc_id"] = probes["position"] = extensions["doc_id"] = np.arange(1000, 0, -1)
+    certain, waiting = substring_dedup._thin_probes(probes, 7)
+    assert (len(certain), sorted(waiting["doc_id"])) == (1000, [7, 1000])
+    certain, waiting = substring_dedup._thin_extensions(extensions)
+    assert (len(certain), list(waiting["doc_id"])) == (999, [1])
+
+
+def test_removals_are_the_same_when_buckets_are_answered_in_portions(portioning_spark):
+    draw = random.Random(5)
+    texts = [" ".join(draw.choices("abc", [6, 3, 1], k=draw.randint(0, 40))) for _ in range(300)]
+    found = in_order(with_repeats_removed(documents(portioning_spark, texts).repartition(8, "doc_id"), window=9))
+    reports = [(row.n_words, row.n_removed, row.repeats, words_of(row.kept_text)) for row in found]
+    assert reports == brute_force(list(enumerate(texts)), 9)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert with_repeats_removed(documents(spark, [])).collect() == []
