@@ -5,12 +5,15 @@ first: a phrase is a candidate only if its hash and those of all its parts occur
 candidate is spelt out from a few texts that are known to hold it. The candidates go into tries, every position of
 every text walks those at once, and the states that they reach are tallied and added up over all tasks. Those counts
 compare the words themselves, and are exact.
+
+Candidates grow with the corpus and a broadcast may not. So the tries take the commonest first, which are most of the
+occurrences, and only the rare ones that find no room are counted by name.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crankwatch.llm.batches import Words, release_memory, run_starts, text_chunks, window_hashes
 from crankwatch.llm.double_array import DEAD, ROOT, DoubleArrayTrie
-from crankwatch.llm.packing import PACKED_FIELDS, buckets_of, count_buckets, pack, unpack
+from crankwatch.llm.packing import PACKED_FIELDS, buckets_of, count_buckets, pack, unpack_portions
 from crankwatch.operators.frames import aggregate
 from crankwatch.settings import broadcast_bytes
 from crankwatch.staging import Scratch
@@ -33,6 +36,7 @@ PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 
 # Every text draws one of 256 lots by its content. A phrase is spelt out only by its texts with the lowest lot.
 _TALLY = np.dtype([("hash", "u8"), ("count", "u4"), ("lot", "u1")])
+_HIGHEST_TALLY = np.iinfo(_TALLY["count"]).max
 _TOTAL = np.dtype([("phrase_id", "i8"), ("count", "i8")])
 _TOTALS_PER_BUCKET = 4096
 
@@ -43,6 +47,10 @@ _SCREEN_PROBES = 4
 # What a candidate takes in a trie besides its text, and how many shards fill a broadcast. Tries are measured anyhow.
 _CANDIDATE_BYTES = 24
 _SHARDS_PER_BROADCAST = 2
+_TOTAL_BYTES = f"coalesce(sum(octet_length(lang) + octet_length(phrase) + {_CANDIDATE_BYTES}L), 0)"
+
+# Candidates are ranked by their weights only this finely.
+_TIERS_PER_DOUBLING = 2
 
 
 def count_phrases(texts: DataFrame, max_words: int, min_count: int, scratch: Scratch) -> DataFrame:
@@ -51,14 +59,15 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, scratch: Scr
     It lists every phrase of 2 to ``max_words`` words that occurs ``min_count`` times in a language, the single words
     of those, and the empty phrase, which occurs once for every word. Other words may be listed as well.
     """
-    screen = _find_screen(texts, max_words, min_count, scratch)
-    candidates = scratch.stage(_candidates(texts, screen).withColumn("phrase_id", F.monotonically_increasing_id()))
+    screen, tallies = _find_screen(texts, max_words, min_count, scratch)
+    candidates = _candidates(texts, screen, tallies)
+    candidates = scratch.stage(candidates.withColumn("phrase_id", F.monotonically_increasing_id()))
     tries, others = _broadcast_tries(candidates)
     counts = []
     if tries:
-        counts.append(_count_with_tries(texts, tries).join(candidates, "phrase_id").drop("phrase_id"))
+        counts.append(_count_with_tries(texts, tries).join(candidates, "phrase_id").drop("phrase_id", "weight"))
     if others is not None:
-        counts.append(_count_by_shuffle(texts, screen).join(others, ["lang", "phrase"], "left_semi"))
+        counts.append(_count_by_shuffle(texts, screen, tries).join(others, ["lang", "phrase"], "left_semi"))
     return scratch.stage(reduce(DataFrame.unionByName, counts).where(F.col("count") >= min_count))
 
 
@@ -128,10 +137,11 @@ def _each_chunk(batches: Iterable[pa.RecordBatch]) -> Iterator[_Pieces]:
     release_memory()
 
 
-def _find_screen(texts: DataFrame, max_words: int, min_count: int, scratch: Scratch) -> _Screen:
-    """Each pass over the texts doubles the length of the phrases that the screen knows.
+def _find_screen(texts: DataFrame, max_words: int, min_count: int, scratch: Scratch) -> tuple[_Screen, DataFrame]:
+    """The screen, and the ``tally`` of every frequent hash, its ``key``.
 
-    The filter keeps to the broadcast limit. Where that crowds it, more phrases become candidates, never fewer.
+    Each pass over the texts doubles the length of the phrases that the screen knows. The filter keeps to the
+    broadcast limit. Where that crowds it, more phrases pass, never fewer.
     """
     spark, n_buckets, screen, frequent = texts.sparkSession, count_buckets(texts), _Screen(), []
     while screen.max_words < max_words:
@@ -143,42 +153,52 @@ def _find_screen(texts: DataFrame, max_words: int, min_count: int, scratch: Scra
         filled, cells = aggregate(keys, [cell], "bit_or(bits) AS bits").toArrow(), np.zeros(n_cells, np.int64)
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
         screen = _Screen(longest, spark.sparkContext.broadcast(cells.view(np.uint64)))
-    return screen
+    return screen, keys.where("tally > 0").select("key", "tally")
 
 
 def _frequent_keys(texts: DataFrame, screen: _Screen, max_words: int, min_count: int, n_buckets: int) -> DataFrame:
-    """What the frequent phrases that are longer than the screen's add to it: each ``key``, with its ``bits``."""
+    """What the frequent phrases that are longer than the screen's add to it: each ``key``, with its ``bits``.
+
+    A key that is a phrase's own hash has that phrase's ``tally``, and one that stands for its lot has 0.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pieces in _each_chunk(batches):
             longer = [found for size, *found in pieces.phrases(screen, max_words) if size > screen.max_words]
             starts, hashes = map(np.concatenate, zip(*longer))
-            tallies = _tallies(hashes, np.ones(len(hashes), np.uint32), pieces.lots()[starts], min_count)
+            tallies = _tallies(hashes, np.ones(len(hashes), np.uint32), pieces.lots()[starts])
             yield pack(tallies, buckets_of(tallies["hash"], n_buckets))
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        parts = unpack(bucket, _TALLY)
-        tallies = _tallies(parts["hash"], parts["count"], parts["lot"], min_count)
-        frequent = tallies[tallies["count"] == min_count]
+    def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = np.zeros(0, _TALLY)
+        for portion in unpack_portions(bucket, _TALLY):
+            tallies = _tallies(*(np.concatenate([tallies[name], portion[name]]) for name in _TALLY.names))
+        frequent = tallies[tallies["count"] >= min(min_count, _HIGHEST_TALLY)]
         keys = np.concatenate([frequent["hash"], _with_lot(frequent["hash"], frequent["lot"])])
-        return pa.table({"key": keys.view(np.int64), "bits": _screen_bits(keys).view(np.int64)})
+        counts = np.pad(frequent["count"].astype(np.int64), (0, len(frequent)))
+        yield pa.record_batch({"key": keys.view(np.int64), "bits": _screen_bits(keys).view(np.int64), "tally": counts})
 
-    return texts.mapInArrow(tally, PACKED_FIELDS).groupBy("bucket").applyInArrow(add_up, "key long, bits long")
+    buckets = texts.mapInArrow(tally, PACKED_FIELDS).groupBy("bucket")
+    return buckets.applyInArrow(add_up, "key long, bits long, tally long")
 
 
-def _tallies(hashes: np.ndarray, counts: np.ndarray, lots: np.ndarray, enough: int) -> np.ndarray:
-    """Each distinct hash with its lowest lot, counted only until it has occurred often ``enough``."""
+def _tallies(hashes: np.ndarray, counts: np.ndarray, lots: np.ndarray) -> np.ndarray:
+    """Each distinct hash with its lowest lot, counted up to ``_HIGHEST_TALLY``."""
     order = np.argsort(hashes)
     starts = run_starts(hashes[order])
     tallies = np.empty(len(starts), _TALLY)
     tallies["hash"] = hashes[order[starts]]
-    tallies["count"] = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), enough)
+    tallies["count"] = np.minimum(np.add.reduceat(counts[order], starts, dtype=np.int64), _HIGHEST_TALLY)
     tallies["lot"] = np.minimum.reduceat(lots[order], starts)
     return tallies
 
 
-def _candidates(texts: DataFrame, screen: _Screen) -> DataFrame:
-    """The distinct phrases that pass the screen, their words and the empty phrase."""
+def _candidates(texts: DataFrame, screen: _Screen, tallies: DataFrame) -> DataFrame:
+    """The distinct phrases whose hashes are frequent, their words and the empty phrase.
+
+    A phrase's ``weight`` is its tally, and a word has that of its commonest pair. A phrase that only slipped through
+    the screen has no tally, and is left out.
+    """
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         proposed = dict.fromkeys(range(screen.max_words + 1), np.zeros(0, np.uint64))
@@ -189,11 +209,17 @@ def _candidates(texts: DataFrame, screen: _Screen) -> DataFrame:
                 starts, (hashes, firsts) = starts[is_chosen], np.unique(hashes[is_chosen], return_index=True)
                 is_new = np.isin(hashes, proposed[size], assume_unique=True, invert=True)
                 proposed[size] = np.concatenate([proposed[size], hashes[is_new]])
-                yield from pieces.spell(starts[firsts[is_new]], size).to_batches()
+                spelt = pieces.spell(starts[firsts[is_new]], size)
+                yield from spelt.append_column("key", pa.array(hashes[is_new].view(np.int64))).to_batches()
 
     with_words = "if(size(words) = 2, concat(words, array('', phrase)), array(phrase))"
-    phrases = texts.mapInArrow(propose, "lang string, phrase string").selectExpr("*", "split(phrase, ' ') AS words")
-    return phrases.selectExpr("lang", f"explode({with_words}) AS phrase").distinct()
+    phrases = (
+        texts.mapInArrow(propose, "lang string, phrase string, key long")
+        .join(tallies, "key")
+        .selectExpr("*", "split(phrase, ' ') AS words")
+        .selectExpr("lang", f"explode({with_words}) AS phrase", "tally")
+    )
+    return aggregate(phrases, ["lang", "phrase"], "max(tally) AS weight")
 
 
 class _PhraseTrie(NamedTuple):
@@ -222,32 +248,40 @@ class _PhraseTrie(NamedTuple):
 
     def visits(self, pieces: _Pieces) -> np.ndarray:
         """How often each state is reached when a walk sets out from every word."""
+        return sum(np.bincount(states, minlength=len(self.trie.base)) for _, states in self.walk(pieces))
+
+    def accepted(self, pieces: _Pieces) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length from 0, the first words of the phrases that this trie counts."""
+        is_accepting = np.zeros(len(self.trie.base), bool)
+        is_accepting[self.accepting] = True
+        for size, (places, states) in enumerate(self.walk(pieces)):
+            yield size, places[is_accepting[states]] - max(0, size - 1)
+
+    def walk(self, pieces: _Pieces) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The word that each remaining walk is at, and its state: after the language, then after every word."""
         trie = self.trie
         spelt = pa.chunked_array([pieces.langs.cast(pa.large_binary()), pieces.values])
         langs, words = np.split(pc.index_in(spelt, self.alphabet).fill_null(-1).to_numpy(), [len(pieces.langs)])
         states = (trie.advance(np.full(len(langs), ROOT), langs) * (langs >= 0))[pieces.lang]
-        visits = np.bincount(states, minlength=len(trie.base))
+        yield np.arange(len(states)), states
         places = np.flatnonzero((states != DEAD) & (words >= 0))
         states, may_go_on = states[places], pieces.runs_on & (np.roll(words, -1) >= 0)
         while len(places):
             states = trie.advance(states, words[places])
-            visits += np.bincount(states, minlength=len(visits))
+            yield places, states
             goes_on = (states != DEAD) & may_go_on[places]
             places, states = places[goes_on] + 1, states[goes_on]
-        return visits
 
 
 def _broadcast_tries(candidates: DataFrame) -> tuple[list[Broadcast], DataFrame | None]:
     """Tries of as many shards of the candidates as the broadcast limit holds, and the other candidates, if any."""
     spark, tries = candidates.sparkSession, []
     room = limit = broadcast_bytes(spark)
-    total_bytes = f"coalesce(sum(octet_length(lang) + octet_length(phrase) + {_CANDIDATE_BYTES}L), 0)"
-    n_shards = max(1, math.ceil(candidates.selectExpr(total_bytes).first()[0] * _SHARDS_PER_BROADCAST / max(1, limit)))
-    shard_no = f"pmod(xxhash64(lang, phrase), {n_shards}L)"
+    shard_no, n_shards = _shards_by_weight(candidates, max(1, limit // _SHARDS_PER_BROADCAST))
     key = "concat(array(lang), array_remove(split(phrase, ' '), '')) AS key"
     for number in range(n_shards):
         shard = candidates.where(f"{shard_no} = {number}")
-        is_collectable = shard.selectExpr(total_bytes).first()[0] <= limit
+        is_collectable = shard.selectExpr(_TOTAL_BYTES).first()[0] <= limit
         trie = _PhraseTrie.build(shard.selectExpr("phrase_id", key).toArrow()) if is_collectable else None
         if trie is None or trie.nbytes > room:
             return tries, candidates.where(f"{shard_no} >= {number}")
@@ -256,6 +290,22 @@ def _broadcast_tries(candidates: DataFrame) -> tuple[list[Broadcast], DataFrame
     return tries, None
 
 
+def _shards_by_weight(candidates: DataFrame, shard_bytes: int) -> tuple[str, int]:
+    """An expression for a candidate's shard, the heaviest first, and the number of shards.
+
+    Tiers of like weights are laid end to end, and a hash gives each candidate its place in its tier.
+    """
+    tier, sizes = f"int({_TIERS_PER_DOUBLING} * log2(weight))", np.zeros(64 * _TIERS_PER_DOUBLING, np.int64)
+    for number, size in aggregate(candidates, [tier], _TOTAL_BYTES).collect():
+        sizes[number] = size
+
+    def of_tier(values: np.ndarray) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[{tier}]"
+
+    place = f"{of_tier(sizes.sum() - sizes.cumsum())} + pmod(xxhash64(lang, phrase), {of_tier(sizes)})"
+    return f"({place}) DIV {shard_bytes}", max(1, math.ceil(sizes.sum() / shard_bytes))
+
+
 def _count_with_tries(texts: DataFrame, broadcasts: Sequence[Broadcast]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = [_PhraseTrie(*broadcast.value) for broadcast in broadcasts]
@@ -269,25 +319,31 @@ def _count_with_tries(texts: DataFrame, broadcasts: Sequence[Broadcast]) -> Data
         seen = np.flatnonzero(records["count"])
         yield pack(records[seen], seen // _TOTALS_PER_BUCKET)
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        records = unpack(bucket, _TOTAL)
-        phrase_ids, kinds = np.unique(records["phrase_id"], return_inverse=True)
-        counts = np.zeros(len(phrase_ids), np.int64)
-        np.add.at(counts, kinds, np.ascontiguousarray(records["count"]))
-        return pa.table({"phrase_id": phrase_ids, "count": counts})
+    def add_up(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrase_ids = counts = np.zeros(0, np.int64)
+        for portion in unpack_portions(bucket, _TOTAL):
+            phrase_ids, kinds = np.unique(np.concatenate([phrase_ids, portion["phrase_id"]]), return_inverse=True)
+            parts, counts = np.concatenate([counts, portion["count"]]), np.zeros(len(phrase_ids), np.int64)
+            np.add.at(counts, kinds, parts)
+        yield pa.record_batch({"phrase_id": phrase_ids, "count": counts})
 
     return texts.mapInArrow(count, PACKED_FIELDS).groupBy("bucket").applyInArrow(add_up, "phrase_id long, count long")
 
 
-def _count_by_shuffle(texts: DataFrame, screen: _Screen) -> DataFrame:
-    """The same counts without a trie, for candidates beyond the broadcast limit. Each chunk sends a phrase once."""
+def _count_by_shuffle(texts: DataFrame, screen: _Screen, broadcasts: Sequence[Broadcast]) -> DataFrame:
+    """The counts of the words and screened phrases that no trie holds. Each chunk sends a phrase once."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards = [_PhraseTrie(*broadcast.value) for broadcast in broadcasts]
         for pieces in _each_chunk(batches):
+            is_left = np.ones((screen.max_words + 1, len(pieces.lang)), bool)
+            for shard in shards:
+                for size, counted in islice(shard.accepted(pieces), len(is_left)):
+                    is_left[size, counted] = False
             starts = dict.fromkeys((0, 1), np.arange(len(pieces.lang)))
             starts |= {size: found for size, found, _ in pieces.phrases(screen, screen.max_words)}
             for size, found in starts.items():
-                groups = pieces.spell(found, size).group_by(["lang", "phrase"], use_threads=False)
+                groups = pieces.spell(found[is_left[size, found]], size).group_by(["lang", "phrase"], use_threads=False)
                 yield from groups.aggregate([([], "count_all")]).to_batches()
 
     counts = texts.mapInArrow(count, "lang string, phrase string, count_all long")

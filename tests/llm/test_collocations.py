@@ -107,11 +107,43 @@ def test_tries_keep_to_the_broadcast_limit_and_leave_the_other_candidates_over(s
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, "50000")
     candidates = session.range(5000).selectExpr("'en' lang", "concat(id % 70, ' ', id DIV 70) phrase", "id phrase_id")
-    broadcasts, others = phrase_counts._broadcast_tries(candidates)
+    broadcasts, others = phrase_counts._broadcast_tries(candidates.selectExpr("*", "5000 DIV (phrase_id + 1) weight"))
     tries = [phrase_counts._PhraseTrie(*broadcast.value) for broadcast in broadcasts]
     assert 0 < sum(trie.nbytes for trie in tries) <= 50_000
     held = [number for trie in tries for number in trie.phrase_ids.tolist()]
     assert sorted(held + [row.phrase_id for row in others.collect()]) == list(range(5000))
+    assert set(held) > set(range(500))
+
+
+def test_tries_with_room_for_few_candidates_count_most_occurrences_and_those_are_not_shuffled(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, "30000")
+    words = np.random.default_rng(1).zipf(1.3, (6000, 40)) % 3000
+    texts = corpus(session, [("en", " ".join(f"w{word}" for word in text)) for text in words])
+    with Scratch(session) as scratch:
+        screen, tallies = phrase_counts._find_screen(texts, 2, 3, scratch)
+        candidates = phrase_counts._candidates(texts, screen, tallies).selectExpr("*", "xxhash64(phrase) AS phrase_id")
+        tries, others = phrase_counts._broadcast_tries(candidates := scratch.stage(candidates))
+        held = {row.phrase for row in candidates.subtract(others).collect()}
+        shuffled = dict(phrase_counts._count_by_shuffle(texts, screen, tries).select("phrase", "count").collect())
+    pairs = Counter(f"w{first} w{second}" for text in words for first, second in zip(text, text[1:]))
+    frequent = {phrase: count for phrase, count in pairs.items() if count >= 3}
+    in_tries = [count for phrase, count in frequent.items() if phrase in held]
+    assert len(in_tries) < len(frequent) / 8 and sum(in_tries) > sum(frequent.values()) / 2
+    assert held.isdisjoint(shuffled) and all(shuffled[phrase] == frequent[phrase] for phrase in frequent.keys() - held)
+
+
+def test_a_screen_that_lets_everything_pass_adds_no_candidates(cramped_spark):
+    texts = corpus(cramped_spark, [("en", f"a{number % 300} b. once {number}") for number in range(600)])
+    with Scratch(cramped_spark) as scratch:
+        found = phrase_counts._candidates(texts, *phrase_counts._find_screen(texts, 2, 2, scratch)).collect()
+    assert {row.phrase for row in found if " " in row.phrase} == {f"a{number} b" for number in range(300)}
+
+
+def test_counts_are_the_same_when_buckets_are_added_up_in_portions(portioning_spark):
+    rows = [("en", f"{number % 3} red wine {number % 4} {'la ' * number}") for number in range(30)]
+    docs = corpus(portioning_spark, rows).repartition(6, "text")
+    assert sorted(mine_collocations(docs, min_count=8).collect()) == brute_force(rows, min_count=8)
 
 
 def test_a_phrase_is_found_when_every_task_holds_it_only_once(spark):
