@@ -5,8 +5,8 @@
 3. A set looks its rarest tokens up in the matrix. Those that a group lacks bound its overlap with every member.
 4. Only where the bound reaches the threshold does the set visit the group's pages, to be compared exactly.
 
-How the sets are grouped decides only the speed. A pair is sought by its smaller set, or by both if they tie.
-The bound cannot rule out a set's own group, so one of many pages is searched in ``subgroups`` instead.
+How the sets are grouped decides only the speed. A pair is sought by its smaller set, or on a tie from the group with
+the lower id. The bound cannot rule out a set's own group, so one of many pages is searched in ``subgroups`` instead.
 
 Counts are stored before they are joined back to their rows. Spark splits the partition of a frequent token or a
 crowded group only if no aggregation lies directly below the join.
@@ -147,7 +147,8 @@ def _partition(ranked: DataFrame, threshold: Fraction) -> DataFrame:
 def _matrix(members: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per token and group, with bounds on the members that have the token.
 
-    ``reach`` is the size of the largest query that one of them could be a partner to.
+    ``reach`` is the size of the largest query that one of them could be a partner to, and ``untied_reach`` that of
+    the largest which is smaller than its partner.
     """
     part, whole = threshold.as_integer_ratio()
     reach = f"least(size, ({part + whole}L * size(tokens) - {part} * size) div {part})"
@@ -157,6 +158,7 @@ def _matrix(members: DataFrame, threshold: Fraction) -> DataFrame:
         ["token", "group_id"],
         "min(size) AS smallest",
         "max(reach) AS reach",
+        "max(least(reach, size - 1)) AS untied_reach",
         "if(min(node) = max(node), min(node), -1) AS only_node",
     )
 
@@ -164,10 +166,12 @@ def _matrix(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _qualifying_groups(members: DataFrame, matrix: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of ``node`` and ``group_id`` whose bound on the overlap reaches the threshold."""
     part, whole = threshold.as_integer_ratio()
-    settled = "if(leader_id IS NOT NULL OR is_overfull, group_id, NULL)"
-    probes = members.selectExpr("node", "size", "least_hits", f"{settled} AS settled", "explode(probes) AS token")
-    hits = probes.join(matrix, "token").where(
-        f"NOT group_id <=> settled AND only_node != node AND size <= reach AND {part} * smallest <= {whole} * size"
+    own_group = "group_id AS home", "leader_id IS NOT NULL OR is_overfull AS is_settled"
+    hits = (
+        members.selectExpr("node", "size", "least_hits", *own_group, "explode(probes) AS token")
+        .join(matrix, "token")
+        .where("NOT (group_id = home AND is_settled) AND only_node != node")
+        .where(f"size <= if(home <= group_id, reach, untied_reach) AND {part} * smallest <= {whole} * size")
     )
     bounds = aggregate(hits, ["node", "size", "least_hits", "group_id"], "count(*) AS n_hits")
     return bounds.where("n_hits >= least_hits").select("node", "size", "group_id")

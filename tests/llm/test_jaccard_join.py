@@ -113,6 +113,14 @@ def test_a_tie_with_the_threshold_links(spark):
     assert [row[1:] for row in rows] == [(20, 0), (17, 0), (20, 2), (16, 3)]
 
 
+def test_a_pair_in_different_groups_is_sought_once_also_when_their_sizes_tie(spark):
+    texts = [f"{prose(100, 1)} {ending}" for ending in ("one more", "two", "three")]
+    with Scratch(spark) as scratch:
+        members = group_sets(staged_sets(spark, texts, scratch), Fraction(85, 100), scratch)
+        meetings = page_meetings(members.withColumn("group_id", F.col("node")), Fraction(85, 100), scratch)
+        assert sorted(meetings.where("seeks").select("doc_id", "group_id").collect()) == [(1, 0), (1, 2), (2, 0)]
+
+
 def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark):
     draw = random.Random(1)
     texts = {prose(200, 1), *(edited(prose(200, 1), 2, draw) for _ in range(1500))}
