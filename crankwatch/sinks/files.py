@@ -83,3 +83,9 @@ def partitioned_writer(
     if partition_by or sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)
     return writer(rows, file_format).partitionBy(*partition_by)
+
+
+def for_lookups(files: DataFrameWriter, schema: StructType) -> DataFrameWriter:
+    """Write ids and times without a dictionary. It would hold nearly all of them, and be read for any single page."""
+    names = (field.name for field in schema if field.dataType.simpleString() in ("bigint", "timestamp"))
+    return files.options(**{f"parquet.enable.dictionary#{name}": False for name in names})

@@ -16,7 +16,7 @@ from crankwatch.operators.spans import within_times_of
 from crankwatch.session import cached, run_together
 from crankwatch.settings import shard_bytes, table_shards
 from crankwatch.sinks.catalog import CatalogTable
-from crankwatch.sinks.files import claim, conform, partitioned_writer, reader, writer
+from crankwatch.sinks.files import claim, conform, for_lookups, partitioned_writer, reader, writer
 from crankwatch.sinks.record import Record
 from crankwatch.sources.folders import Folder
 
@@ -161,7 +161,8 @@ class Table:
         rows = self._with_shard(rows, growing)
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
         try:
-            partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by).save(stage.path)
+            files = partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by)
+            (for_lookups(files, self.schema) if self.found_by else files).save(stage.path)
             self._publish(stage, replaced, notes)
         finally:
             stage.remove()

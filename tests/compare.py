@@ -61,6 +61,25 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def bytes_read(result: DataFrame) -> int:
+    """Run a plan while no other runs, and count the bytes that it reads from files.
+
+    Hadoop's counters miss vectored reads, so those are turned off meanwhile.
+    """
+    spark, vectored = result.sparkSession, "parquet.hadoop.vectored.io.enabled"
+
+    def so_far() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    spark.conf.set(vectored, "false")
+    try:
+        before = so_far()
+        result.write.format("noop").mode("append").save()
+        return so_far() - before
+    finally:
+        spark.conf.unset(vectored)
+
+
 def files_listed(spark: SparkSession) -> int:
     """How many files Spark has listed for its scans so far."""
     return spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED().getCount()

@@ -18,7 +18,7 @@ from crankwatch.streaming.alerts import AlertBursts
 from crankwatch.streaming.ingest import ReadingIngest
 from crankwatch.streaming.statistics import MetricFeed
 from tests import fleet
-from tests.compare import assert_same_rows, data_files, rows_scanned, run_sql, to_frame
+from tests.compare import assert_same_rows, bytes_read, data_files, rows_scanned, run_sql, to_frame
 from tests.feeds import deliver, forget_last_commit, minutes
 from tests.fleet import FAULTS, START, frame, reading
 
@@ -181,5 +181,10 @@ def test_a_small_batch_reads_only_the_stored_points_of_its_own_times(spark, tmp_
     new, repeats = readings(range(100_000, 100_200)), readings(range(7, 9)).union(readings(range(60_000, 60_001)))
     assert rows_scanned(job.points.table.read_around(new)) == 0
     assert 15 <= rows_scanned(job.points.table.read_around(new.union(repeats))) < 500_000 // 5
+    all_ids, for_new, for_repeats = (
+        bytes_read(stored.select("reading_id"))
+        for stored in (job.points.table.read(), *map(job.points.table.read_around, (new, new.union(repeats))))
+    )
+    assert 0 < for_new < all_ids / 20 and for_repeats < all_ids / 2
     job.process(new.union(repeats), 1)
     assert job.points.read().count() == to_frame(job.result()).sample_count.sum() == 5 * 100_200
