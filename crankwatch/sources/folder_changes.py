@@ -1,13 +1,21 @@
 """A streaming source that notices new, overwritten and emptied files.
 
-Spark's file source takes each path once, and never an empty file. This source's offset is a digest of the names, sizes
-and dates under every prefix. A micro-batch lists, in tasks, the prefixes whose digest differs between its two offsets.
+Spark's file source takes each path once, and never an empty file. This source's offset holds digests of the names,
+sizes and dates under every prefix, one for each lot of about a thousand files. A micro-batch lists, in tasks, the
+prefixes that differ between its two offsets, and gives the files of the lots that differ.
+
+Only the first look of a run lists every prefix. A later one lists the new prefixes, those that changed most recently
+and, in turn, some of the others. So it asks no more of the storage as the folder's history grows.
 """
 
 import hashlib
+import heapq
 import sys
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import accumulate, batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,20 +24,31 @@ from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPart
 from pyspark.sql.types import StructType
 
 from crankwatch.sources.folders import Folder
-from crankwatch.sources.listing import ENTRY_FIELDS, Bucket, entry_batch
+from crankwatch.sources.listing import ENTRY_FIELDS, Bucket, Entry, entry_batch
 
 # This code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PREFIXES_PER_LOOK = 512
+
+_FILES_PER_LOT = 1024
 _PREFIXES_PER_PARTITION = 16
+_LISTING_THREADS = 16
 
 Offset = dict[str, str]
 
 
-def stream_folder_changes(folder: Folder) -> DataFrame:
-    """The entries of all files under a prefix, each time that any of them has changed, whatever its date."""
+def stream_folder_changes(folder: Folder, prefixes_per_look: int = PREFIXES_PER_LOOK) -> DataFrame:
+    """The entries of all files in a lot, each time that any of them has changed, whatever its date.
+
+    A running stream lists the ``prefixes_per_look`` busiest prefixes at every trigger, and as many of the others in
+    turn. So among ``n`` prefixes no change waits longer than ``n / prefixes_per_look`` triggers.
+    """
+    if prefixes_per_look < 1:
+        raise ValueError("prefixes_per_look must be positive")
     folder.spark.dataSource.register(FolderChanges)
-    return folder.spark.readStream.format(FolderChanges.name()).option("uri", folder.require().uri).load()
+    source = folder.spark.readStream.format(FolderChanges.name())
+    return source.options(uri=folder.require().uri, prefixes_per_look=prefixes_per_look).load()
 
 
 class FolderChanges(DataSource):
@@ -41,32 +60,93 @@ class FolderChanges(DataSource):
         return ENTRY_FIELDS
 
     def streamReader(self, schema: StructType) -> DataSourceStreamReader:
-        return FolderChangesReader(self.options["uri"])
+        return FolderChangesReader(self.options["uri"], int(self.options["prefixes_per_look"]))
+
+
+class _Prefix(NamedTuple):
+    """What a listing found. ``changed`` is the last look that found news, and then the date of the newest file."""
+
+    digests: str
+    deeper: list[str]
+    listed: int
+    changed: tuple[int, int]
 
 
 class FolderChangesReader(DataSourceStreamReader):
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, prefixes_per_look: int = PREFIXES_PER_LOOK):
         self.uri = uri
+        self.prefixes_per_look = prefixes_per_look
+        self._known: dict[str, _Prefix] = {}
+        self._look = 0
 
     def initialOffset(self) -> Offset:
         return {}
 
     def latestOffset(self) -> Offset:
-        """Looks at one prefix at a time, and keeps only its digest."""
-        bucket, pending, digests = Bucket(self.uri), [""], {}
-        while pending:
-            prefix = pending.pop()
-            files, deeper = bucket.list_prefix(prefix)
-            pending += deeper
-            if files:
-                digests[prefix] = hashlib.blake2b(repr(files).encode(), digest_size=8).hexdigest()
-        return digests
+        """Goes down the folder level by level. A prefix that is not due is taken to be as it was last seen."""
+        self._look += 1
+        list_again, due, known, level = partial(self._list, Bucket(self.uri)), self._due(), {}, [""]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while level:
+                wanted = [prefix for prefix in level if prefix in due or prefix not in self._known]
+                fresh = dict(zip(wanted, pool.map(list_again, wanted)))
+                known |= {prefix: fresh.get(prefix) or self._known[prefix] for prefix in level}
+                level = [deeper for prefix in level for deeper in known[prefix].deeper]
+        self._known = known
+        return {prefix: found.digests for prefix, found in known.items() if found.digests}
 
     def partitions(self, start: Offset, end: Offset) -> Sequence[InputPartition]:
-        changed = [prefix for prefix, digest in end.items() if start.get(prefix) != digest]
-        return [InputPartition(prefixes) for prefixes in list(batched(changed, _PREFIXES_PER_PARTITION)) or [()]]
+        changed = [
+            (prefix, _changed_lots(start.get(prefix, ""), digests))
+            for prefix, digests in end.items()
+            if start.get(prefix) != digests
+        ]
+        return [InputPartition(some) for some in list(batched(changed, _PREFIXES_PER_PARTITION)) or [()]]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
         bucket = Bucket(self.uri)
-        for prefix in partition.value:
-            yield entry_batch(bucket.list_prefix(prefix)[0])
+        for prefix, has_changed in partition.value:
+            lots = _dealt(bucket.list_prefix(prefix)[0], len(has_changed))
+            yield from (entry_batch(lot) for lot, is_wanted in zip(lots, has_changed) if is_wanted)
+
+    def _due(self) -> set[str]:
+        """The busiest prefixes, those above them, where the next day's will appear, and those listed longest ago."""
+        known = self._known
+        busiest = heapq.nlargest(self.prefixes_per_look, known, key=lambda prefix: known[prefix].changed)
+        due = {above for prefix in busiest for above in _lineage(prefix)}
+        others = (prefix for prefix in known if prefix not in due)
+        return due.union(heapq.nsmallest(self.prefixes_per_look, others, key=lambda prefix: known[prefix].listed))
+
+    def _list(self, bucket: Bucket, prefix: str) -> _Prefix:
+        files, deeper = bucket.list_prefix(prefix)
+        digests, before = _digests(files), self._known.get(prefix)
+        if before and (before.digests, before.deeper) == (digests, deeper):
+            return before._replace(listed=self._look)
+        return _Prefix(digests, deeper, self._look, (self._look, max((date for _, _, date in files), default=0)))
+
+
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=8).hexdigest()
+
+
+def _lineage(prefix: str) -> Iterator[str]:
+    """The prefixes from the folder's top down to this one."""
+    return accumulate((f"{name}/" for name in prefix.split("/")[:-1]), initial="")
+
+
+def _dealt(files: list[Entry], n_lots: int) -> list[list[Entry]]:
+    lots = [[] for _ in range(n_lots)]
+    for entry in files:
+        lots[int(_digest(entry[0]), 16) % n_lots].append(entry)
+    return lots
+
+
+def _digests(files: list[Entry]) -> str:
+    """The lots double in number as a prefix fills up, so its files are seldom dealt anew."""
+    lots = _dealt(files, 1 << (len(files) // _FILES_PER_LOT).bit_length()) if files else []
+    return ",".join(_digest(repr(lot)) for lot in lots)
+
+
+def _changed_lots(before: str, after: str) -> list[bool]:
+    seen = set(before.split(","))
+    return [digest not in seen for digest in after.split(",")]

@@ -13,7 +13,7 @@ from crankwatch.jobs.uploads import ProcessedFiles, key_day
 from crankwatch.session import run_together
 from crankwatch.settings import DEFAULT_SPECS, Specs
 from crankwatch.sinks.table import Table
-from crankwatch.sources.folder_changes import stream_folder_changes
+from crankwatch.sources.folder_changes import PREFIXES_PER_LOOK, stream_folder_changes
 from crankwatch.sources.folders import Folder
 from crankwatch.sources.listing import ENTRY_FIELDS, with_file_texts
 from crankwatch.sources.tables import read_specs
@@ -54,9 +54,9 @@ class FolderWatch(StreamJob):
         self.ledger = FailureLedger(spark, output)
         self.taken = Table(spark, f"{output}/taken", f"{ENTRY_FIELDS}, key_day string", shard_by=["object_key"])
 
-    def changes(self) -> DataFrame:
+    def changes(self, prefixes_per_look: int = PREFIXES_PER_LOOK) -> DataFrame:
         """The stream that this job is started on."""
-        return stream_folder_changes(self.folder)
+        return stream_folder_changes(self.folder, prefixes_per_look)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(IS_CSV).selectExpr("*", f"{key_day('object_key')} AS key_day")
@@ -98,12 +98,14 @@ def process_csv_folder(
     every: str = "",
     specs_from: str = "",
     max_file_bytes: int = MAX_FILE_BYTES,
+    prefixes_per_look: int = PREFIXES_PER_LOOK,
 ) -> DataFrame:
     """Enrich the CSV files below ``path`` that are new or overwritten since the last call; return the manifest.
 
-    With an interval ``every``, such as ``'10 seconds'``, keep watching until stopped. ``specs_from`` is a data folder
-    whose ``sensor_specs`` replace the standard settings.
+    With an interval ``every``, such as ``'10 seconds'``, keep watching until stopped: each time the
+    ``prefixes_per_look`` busiest subfolders, and as many of the others in turn. ``specs_from`` is a data folder whose
+    ``sensor_specs`` replace the standard settings.
     """
     specs = read_specs(spark, specs_from) if specs_from else DEFAULT_SPECS
     watch = FolderWatch(spark, path, engine_id, output, specs, max_file_bytes)
-    return watch.run(watch.changes(), every)
+    return watch.run(watch.changes(prefixes_per_look), every)

@@ -1,6 +1,7 @@
 """Listing, loading and watching plain folders. All files, the damaged ones too, are made up for the tests."""
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from crankwatch.analysis.storage import latest_csv
 from crankwatch.jobs.loading import load_csv_folder, load_uploads
 from crankwatch.settings import BROADCAST_BYTES
-from crankwatch.sources import listing
+from crankwatch.sources import folder_changes, listing
 from crankwatch.sources.csv_folders import parse_folder, read_lines
 from crankwatch.sources.folder_changes import FolderChangesReader
 from crankwatch.sources.folders import Folder
@@ -72,19 +73,69 @@ def test_a_large_file_loads_in_several_tasks_with_the_same_quarantine(spark, tmp
     alongside(check)
 
 
+def micro_batches(source: FolderChangesReader, start: dict | None = None) -> Iterator[list[str]]:
+    """The keys that the source gives at one trigger after another."""
+    start = start or source.initialOffset()
+    while True:
+        end = source.latestOffset()
+        batches = [batch for partition in source.partitions(start, end) for batch in source.read(partition)]
+        yield sorted(key for batch in batches for key in batch["object_key"].to_pylist())
+        start = end
+
+
+def dated_history(folder: Path, months: int) -> list[str]:
+    """A file for each of ten days a month, oldest first."""
+    keys = [f"month={month:02}/day={day}/run.csv" for month in range(months) for day in range(10)]
+    for date, key in enumerate(keys, 1):
+        os.utime(put(folder, key, "rpm"), (date, date))
+    return keys
+
+
 def test_a_batch_of_the_source_lists_only_the_prefixes_that_changed(tmp_path):
     for key in ("a/1.csv", "b/1.csv", "b/2.csv", "b/deeper/1.csv"):
         put(tmp_path, key, "rpm")
-    source = FolderChangesReader(tmp_path.as_uri())
-
-    def keys(start: dict, end: dict) -> list[str]:
-        batches = [batch for partition in source.partitions(start, end) for batch in source.read(partition)]
-        return sorted(key for batch in batches for key in batch["object_key"].to_pylist())
-
-    first = source.latestOffset()
-    assert len(keys(source.initialOffset(), first)) == 4 and keys(first, source.latestOffset()) == []
+    batches = micro_batches(FolderChangesReader(tmp_path.as_uri()))
+    assert len(next(batches)) == 4 and next(batches) == []
     put(tmp_path, "b/1.csv", "")
-    assert keys(first, source.latestOffset()) == ["b/1.csv", "b/2.csv"]
+    assert next(batches) == ["b/1.csv", "b/2.csv"]
+
+
+@pytest.mark.parametrize("months", [5, 50])
+def test_a_look_costs_the_same_over_ten_times_the_history_and_sees_recent_days_at_once(tmp_path, monkeypatch, months):
+    keys, listed, list_prefix = dated_history(tmp_path, months), [], listing.Bucket.list_prefix
+    batches = micro_batches(FolderChangesReader(tmp_path.as_uri(), prefixes_per_look=4))
+    assert next(batches) == keys
+
+    monkeypatch.setattr(listing.Bucket, "list_prefix", lambda *call: listed.append(call) or list_prefix(*call))
+    assert next(batches) == [] and len(listed) == 10
+    for key in (keys[-2], f"month={months - 1:02}/day=next/run.csv", "month=next/day=0/run.csv"):
+        put(tmp_path, key, "")
+        assert next(batches) == [key]
+
+
+def test_every_change_to_old_days_is_seen_once_within_a_turn_and_at_once_after_a_restart(tmp_path):
+    keys = dated_history(tmp_path, 10)
+    stopped_at = FolderChangesReader(tmp_path.as_uri()).latestOffset()
+    batches = micro_batches(FolderChangesReader(tmp_path.as_uri(), prefixes_per_look=8))
+    assert next(batches) == keys
+
+    changed = sorted([*keys[::3], "month=02/day=late/deeper/run.csv"])
+    for key in changed:
+        os.utime(put(tmp_path, key, ""), (1, 1))
+    turn = [next(batches) for _ in range(111 // 8 + 1)]
+    assert sorted(key for batch in turn for key in batch) == changed != turn[0]
+    assert next(micro_batches(FolderChangesReader(tmp_path.as_uri(), prefixes_per_look=8), stopped_at)) == changed
+
+
+def test_a_change_in_a_crowded_prefix_brings_only_its_lot_and_none_is_missed_as_lots_double(tmp_path, monkeypatch):
+    monkeypatch.setattr(folder_changes, "_FILES_PER_LOT", 8)
+    batches, sizes = micro_batches(FolderChangesReader(tmp_path.as_uri())), []
+    for number in range(200):
+        put(tmp_path, f"{number}.csv", "rpm")
+        assert f"{number}.csv" in (batch := next(batches))
+        sizes.append(len(batch))
+    put(tmp_path, "7.csv", "")
+    assert "7.csv" in (batch := next(batches)) and len(batch) < 16 and sum(sizes) < 10 * len(sizes)
 
 
 def test_a_running_watch_takes_in_rewritten_and_emptied_files_and_bad_ones_fail_alone(spark, tmp_path):
