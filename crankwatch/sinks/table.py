@@ -87,7 +87,7 @@ class Table:
         return {row[0] for row in self._with_shard(rows).selectExpr(name).distinct().collect()}
 
     def same_shards(self, partitions: Iterable[str], periods: Iterable[str]) -> set[str]:
-        """The stored partitions of ``periods`` that can hold the same keys as ``partitions``, however each is divided."""
+        """The stored partitions of ``periods`` that can hold the same keys as ``partitions``, however divided."""
         usual, grown = self._shard_counts()
 
         def share(partition: str) -> tuple[int, int]:
