@@ -27,7 +27,7 @@ def byte_batches(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return balanced_runs(pc.binary_length(texts).to_numpy(), limit)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = 4 * BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+def text_chunks(batches: Iterable[pa.RecordBatch], limit: int = 2 * BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of a task in batches of about ``limit`` bytes of ``text``, whatever the sizes in which they came."""
     held, size = [], 0
     for batch in batches:
