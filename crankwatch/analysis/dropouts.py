@@ -5,13 +5,22 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from crankwatch.analysis.scoring import with_health
-from crankwatch.functions.clock import elapsed, micros
-from crankwatch.operators.frames import EARLIER_ROWS, aggregate, each_sensor, over, sensors_in, with_columns
-from crankwatch.operators.slices import SLICE, with_slices
+from crankwatch.functions.clock import DAY, elapsed, micros
+from crankwatch.operators.frames import (
+    EARLIER_ROWS,
+    aggregate,
+    each_sensor,
+    filter_computed,
+    over,
+    sensors_in,
+    with_columns,
+)
+from crankwatch.operators.slices import SLICE, Slices
 from crankwatch.settings import DEFAULT_SPECS, READING_ORDER, RUN, Specs
 from crankwatch.sources.tables import timed
 
 _PART = [*RUN, SLICE]
+_POINT = f"if(<s> IS NULL, NULL, struct({', '.join(READING_ORDER)}, <s> AS value))"
 
 # For the nearest value on each side of a reading: the aggregate that finds it, and the way to walk.
 _SIDES = {"before": ("max", "ASC"), "after": ("min", "DESC")}
@@ -24,24 +33,21 @@ def fill_dropouts(readings: DataFrame, longest_gap: timedelta = timedelta(minute
     walked in slices, each of which learns the nearest values beyond its ends from one summary row per slice.
     """
     sensors = sensors_in(readings)
-    sliced = with_slices(timed(readings), RUN)
-    point = f"if(<s> IS NULL, NULL, struct({', '.join(READING_ORDER)}, <s> AS value))"
-    own, beyond, nearest = [], [], []
-    for side, (closest, direction) in _SIDES.items():
-        across = over(RUN, [f"{SLICE} {direction}"], EARLIER_ROWS)
-        within = over(_PART, [f"{column} {direction}" for column in READING_ORDER], EARLIER_ROWS)
-        own.append(f"{closest}({point}) AS <s>_{side}")
-        beyond.append(f"last(<s>_{side}, true) {across} AS <s>_beyond_{side}")
-        nearest.append(f"coalesce(last({point}, true) {within}, <s>_beyond_{side}) AS <s>_{side}")
-
-    ends = aggregate(sliced, _PART, *each_sensor(*own, sensors=sensors))
-    carried = ends.selectExpr(*_PART, *each_sensor(*beyond, sensors=sensors))
+    slices = Slices(timed(readings).dropna(subset=list(RUN)), RUN)
+    # Both sides are found in the order that drops the copies, so the rows are sorted once, while they are narrow.
+    within = (
+        f"last({_POINT}, true) {over(_PART, READING_ORDER, EARLIER_ROWS)} AS <s>_within_before",
+        f"lead({_POINT}) IGNORE NULLS {over(_PART, READING_ORDER)} AS <s>_within_after",
+    )
+    nearest = [f"coalesce(<s>_within_{side}, <s>_beyond_{side}) AS <s>_{side}" for side in _SIDES]
     gap = elapsed("<s>_before.ts", "<s>_after.ts")
     is_filled = f"<s> IS NULL AND coalesce({gap} <= {micros(longest_gap)}L, false) AS <s>_filled"
     share = f"coalesce(try_divide({elapsed('<s>_before.ts', 'ts')}, {gap}), 0D)"
     bridged = f"if(<s>_filled, <s>_before.value + (<s>_after.value - <s>_before.value) * {share}, <s>)"
     marked = (
-        sliced.join(carried.hint("shuffle_hash"), _PART)
+        slices.distinct()
+        .selectExpr("*", *each_sensor(*within, sensors=sensors))
+        .join(_beyond_ends(slices, sensors, micros(longest_gap)).hint("shuffle_hash"), _PART, "left")
         .selectExpr(*readings.columns, *each_sensor(*nearest, sensors=sensors))
         .selectExpr("*", *each_sensor(is_filled, sensors=sensors))
     )
@@ -49,6 +55,22 @@ def fill_dropouts(readings: DataFrame, longest_gap: timedelta = timedelta(minute
     return filled.selectExpr(*readings.columns, *each_sensor("<s>_filled", sensors=sensors))
 
 
+def _beyond_ends(slices: Slices, sensors: list[str], reach: int) -> DataFrame:
+    """``<sensor>_beyond_<side>`` for the slices that a gap of up to ``reach`` can lead out of.
+
+    A gap that spans midnight lies wholly within ``reach`` of it, so the rest of an uncut day has no say here.
+    """
+    clock = f"pmod(unix_micros(ts), {DAY}L)"
+    near_ends = filter_computed(slices.located, f"is_crowded OR least({clock}, {DAY}L - {clock}) <= {reach}L")
+    own, beyond = [], []
+    for side, (closest, direction) in _SIDES.items():
+        across = over(RUN, [f"{SLICE} {direction}"], EARLIER_ROWS)
+        own.append(f"{closest}({_POINT}) AS <s>_{side}")
+        beyond.append(f"last(<s>_{side}, true) {across} AS <s>_beyond_{side}")
+    ends = aggregate(near_ends, _PART, *each_sensor(*own, sensors=sensors))
+    return ends.selectExpr(*_PART, *each_sensor(*beyond, sensors=sensors))
+
+
 def with_both_scores(filled: DataFrame, specs: Specs = DEFAULT_SPECS) -> DataFrame:
     """Add ``filled_sensors``, the ``original_score`` without the filled values, and the health columns with them."""
     sensors = sensors_in(filled)

@@ -95,6 +95,36 @@ def find_cuts(rows: DataFrame, cell: Sequence[str], order: Sequence[str]) -> Cut
     return Cuts(table, cell, order, last_place // spacing, 2 * most_ties >= spacing, candidates // thinning * widest)
 
 
+class Slices:
+    """One division into slices, as ``with_slices`` makes it, for use both before and after the shuffle.
+
+    ``rows`` are all rows with their ``slice_no``, still where they were read. ``located`` also has ``is_crowded``,
+    which tells whether the row's period was cut further; filter on it only with ``filter_computed``.
+    """
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = READING_ORDER, period: str | None = None
+    ):
+        self._part, self._order = [*keys, SLICE], order
+        self.rows = rows.selectExpr("*", f"coalesce({period or period_index(order[0], DAY)}, 0L) AS {SLICE}")
+        self._cuts = find_cuts(self.rows, self._part, order)
+        if self._cuts is None:
+            self.located = self.rows.selectExpr("*", "false AS is_crowded")
+        else:
+            number = f"{SLICE} * {MAX_CUTS + 1} + piece AS {SLICE}"
+            self.located = self._cuts.locate(self.rows).selectExpr(*rows.columns, number, "is_crowded")
+            self.rows = self.located.drop("is_crowded")
+
+    def distinct(self) -> DataFrame:
+        """The distinct rows, partitioned by slice."""
+        if self._cuts is not None and self._cuts.has_crowded_position:
+            # Copies of one row could swamp a task, so they are combined where they were read.
+            return self.rows.distinct().repartition(*self._part)
+        in_order = over(self._part, self._order)
+        marked = self.rows.selectExpr("*", f"row_number() {in_order} = rank() {in_order} AS is_first_copy")
+        return marked.where("is_first_copy").drop("is_first_copy")
+
+
 def with_slices(
     rows: DataFrame,
     keys: Sequence[str],
@@ -109,19 +139,8 @@ def with_slices(
     falls along it and makes the first, free division; by default it is the day of the first order column.
     One shuffle and one sort serve both to drop copies and for windows over slices.
     """
-    part = [*keys, SLICE]
-    sliced = rows.selectExpr("*", f"coalesce({period or period_index(order[0], DAY)}, 0L) AS {SLICE}")
-    cuts = find_cuts(sliced, part, order)
-    if cuts is not None:
-        sliced = cuts.locate(sliced).selectExpr(*rows.columns, f"{SLICE} * {MAX_CUTS + 1} + piece AS {SLICE}")
-        if has_copies and cuts.has_crowded_position:
-            # Copies of one row could swamp a task, so they are combined where they were read.
-            return sliced.distinct().repartition(*part)
-    if not has_copies:
-        return sliced
-    in_order = over(part, order)
-    marked = sliced.selectExpr("*", f"row_number() {in_order} = rank() {in_order} AS is_first_copy")
-    return marked.where("is_first_copy").drop("is_first_copy")
+    slices = Slices(rows, keys, order, period)
+    return slices.distinct() if has_copies else slices.rows
 
 
 def with_daily_slices(rows: DataFrame, ts: str) -> DataFrame:

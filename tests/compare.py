@@ -61,6 +61,23 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
 
 
+def rows_shuffled(result: DataFrame) -> list[int]:
+    """Run a plan, and count the rows that each of its shuffles writes, the last shuffle first."""
+
+    def below(step) -> list[int]:
+        name = step.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(step.plan())
+        own = [step.metrics().apply("shuffleRecordsWritten").value()] if name == "ShuffleExchangeExec" else []
+        children = step.children()
+        return own + [rows for place in range(children.size()) for rows in below(children.apply(place))]
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def bytes_read(result: DataFrame) -> int:
     """Run a plan while no other runs, and count the bytes that it reads from files.
 
