@@ -5,6 +5,7 @@ the load explains. So each of these symptoms is taken relative to shaft speed an
 over its last hours, and a scorecard weighs the strongest of them now and over the last five minutes.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple, Self
@@ -12,18 +13,19 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.analysis.baselines import IS_NORMAL
-from crankwatch.functions.clock import HOUR, MINUTE, instant, period_index, shifted
-from crankwatch.functions.numeric import double
+from crankwatch.functions.clock import DAY, HOUR, MINUTE, instant, period_index, shifted
+from crankwatch.functions.numeric import double, floor_div
 from crankwatch.functions.zscores import standardized
 from crankwatch.models.faults import static_peak
 from crankwatch.models.logistic import Scorecard, band
 from crankwatch.models.quality import ranking_quality
 from crankwatch.models.regression import LOAD_SENSOR
-from crankwatch.operators.frames import aggregate, each_sensor, over, small_table
+from crankwatch.operators.frames import aggregate, each_sensor, filter_computed, over, small_table
+from crankwatch.operators.gathering import gather
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.slices import without_copies
 from crankwatch.operators.trailing import with_trailing_moments
-from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, Specs
+from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, ENGINE, SENSORS, Specs, rows_per_task
 from crankwatch.sources.tables import timed
 from crankwatch.staging import stage
 
@@ -42,6 +44,9 @@ _EDGES = {
 }
 _CRITICAL = double(DEFAULT_THRESHOLDS.critical)
 _IDENTITY = ("reading_id", "engine_id", "ts")
+_CALM = "if(<s>_critical, NULL, <s>)"
+_ENGINE_DAY = [*ENGINE, "day"]
+_DAY_OF_READING = period_index("ts", DAY)
 
 
 class LoadLine(NamedTuple):
@@ -69,27 +74,79 @@ def warning_cases(readings: DataFrame, lines: list[LoadLine], specs: Specs = DEF
     """The distinct fault-free readings with their features, which look only back, and ``fault_ahead``.
 
     A fault is ahead if at least a quarter of the engine's readings within ``HORIZON`` are labelled as faults.
+
+    An engine's day is shuffled once, with the minutes around it that its windows reach, and all steps work on it
+    there. An engine with a day too crowded for one task is divided anew for each step instead.
     """
-    rows = stage(without_copies(_symptoms(readings, lines, specs)))
+    rows = timed(readings).select(*_IDENTITY, "fault_injected", *SENSORS).where("engine_id IS NOT NULL")
+    days = aggregate(rows, [*ENGINE, _DAY_OF_READING], "count(*) AS size")
+    busy = Lookup(days.where(f"size > {rows_per_task(rows.sparkSession)}").select(*ENGINE).distinct(), ENGINE)
+    if busy.is_empty:
+        return _cases_by_day(rows, lines, specs)
+    by_day = _cases_by_day(busy.join(rows, "left_anti"), lines, specs)
+    return by_day.unionByName(_cases_by_step(busy.join(rows, "left_semi"), lines, specs))
+
+
+def _cases_by_day(readings: DataFrame, lines: list[LoadLine], specs: Specs) -> DataFrame:
+    def days_reaching(first: str, last: str) -> str:
+        ends = floor_div(f"({first} - {HORIZON}L)", DAY), floor_div(f"({last} + {_RECENT}L)", DAY)
+        return f"explode(sequence({', '.join(ends)})) AS day"
+
+    padded = readings.selectExpr("*", days_reaching("unix_micros(ts)", "unix_micros(ts)"))
+    rows = _symptoms(gather(padded, _ENGINE_DAY, sized_on=readings).distinct(), lines, specs)
+    # A plain filter would move below the shuffle, which could then not serve both the levels and the cases.
+    levels = aggregate(
+        _hourly_levels(filter_computed(rows, f"day = {_DAY_OF_READING}")).selectExpr(
+            "*", days_reaching(f"hour * {HOUR}L", f"(hour + 1) * {HOUR}L - 1")
+        ),
+        _ENGINE_DAY,
+        "map_from_entries(collect_list(struct(hour, levels))) AS hours",
+    )
+    levelled = rows.join(levels.hint("shuffle_hash"), _ENGINE_DAY, "left").selectExpr("*", "hours[hour] AS levels")
+    return _cases(levelled, _ENGINE_DAY, padded).where(f"day = {_DAY_OF_READING}").drop("day")
+
+
+def _cases_by_step(readings: DataFrame, lines: list[LoadLine], specs: Specs) -> DataFrame:
+    rows = _symptoms(stage(without_copies(readings)), lines, specs)
+    return _cases(Lookup(_hourly_levels(rows), [*ENGINE, "hour"]).join(rows), ENGINE, rows)
+
+
+def _cases(levelled: DataFrame, keys: Sequence[str], sized_on: DataFrame) -> DataFrame:
+    """The cases among rows of symptoms and their ``levels``. Features become bands as soon as they are known."""
+
+    def banded(feature: str) -> str:
+        return f"{band(feature, _EDGES[feature])} AS {feature}_band"
+
+    identity = ["reading_id", *keys, "ts"]
     calm = each_sensor("<s>_calm", sensors=SYMPTOMS)
-    recent = with_trailing_moments(_against_own_level(rows), ENGINE, [*calm, "critical"], _RECENT, sized_on=rows)
+    now = _against_own_level(levelled).selectExpr(
+        *identity, "fault_injected", "static_peak", banded("symptom_now"), *calm, "critical"
+    )
+    recent = with_trailing_moments(now, keys, [*calm, "critical"], _RECENT, sized_on=sized_on).selectExpr(
+        "*",
+        f"greatest({', '.join(f'{name}_mean' for name in calm)}) AS symptom_recent",
+        "rint(critical_mean * critical_count) / critical_count AS critical_share",
+    )
     features = recent.selectExpr(
-        *_IDENTITY,
+        *identity,
         "fault_injected",
         "if(fault_injected, 1D, 0D) AS fault",
         "static_peak",
-        f"greatest({', '.join(SYMPTOMS)}) AS symptom_now",
-        f"greatest({', '.join(f'{name}_mean' for name in calm)}) AS symptom_recent",
-        "rint(critical_mean * critical_count) / critical_count AS critical_share",
+        "symptom_now_band",
+        banded("symptom_recent"),
+        banded("critical_share"),
     )
     ahead = with_trailing_moments(
-        features, ENGINE, ["fault"], HORIZON + 1, clock="-unix_micros(ts)", include_current=False, sized_on=rows
+        features, keys, ["fault"], HORIZON + 1, clock="-unix_micros(ts)", include_current=False, sized_on=sized_on
     )
     return ahead.where(IS_NORMAL).selectExpr(
-        *_IDENTITY,
+        *identity,
         "coalesce(4 * rint(fault_mean * fault_count) >= fault_count, false) AS fault_ahead",
         "static_peak",
-        *(f"{band(feature, edges)} AS {feature}_band" for feature, edges in _EDGES.items()),
+        "symptom_now_band",
+        "symptom_recent_band",
+        "critical_share_band",
+        banded("static_peak"),
     )
 
 
@@ -105,28 +162,32 @@ def _symptoms(readings: DataFrame, lines: list[LoadLine], specs: Specs) -> DataF
             f"({departure}) / {double(SYMPTOMS[line.sensor] * line.spread)} AS {line.sensor}",
             f"coalesce(abs({z}) >= {_CRITICAL}, false) AS {line.sensor}_critical",
         ]
-    return timed(readings).selectExpr(*_IDENTITY, "fault_injected", f"{static_peak(specs)} AS static_peak", *columns)
+    return readings.selectExpr(
+        f"* EXCEPT ({', '.join(SENSORS)})",
+        f"{period_index('ts', HOUR)} AS hour",
+        f"{static_peak(specs)} AS static_peak",
+        *columns,
+    )
 
 
-def _against_own_level(rows: DataFrame) -> DataFrame:
-    """Each symptom less its mean over the engine's previous hours with readings, critical values aside."""
-    hourly = rows.selectExpr("*", f"{period_index('ts', HOUR)} AS hour")
-    calm = "if(<s>_critical, NULL, <s>)"
+def _hourly_levels(rows: DataFrame) -> DataFrame:
+    """``levels``: each symptom's mean over the engine's previous hours with readings, critical values aside."""
     previous = over(ENGINE, ["hour"], f"ROWS BETWEEN {_LEVEL_HOURS} PRECEDING AND 1 PRECEDING")
-    level = f"coalesce(try_divide(sum(<s>_sum) {previous}, sum(<s>_count) {previous}), 0D) AS <s>_level"
-    levels = aggregate(
-        hourly,
+    level = f"coalesce(try_divide(sum(<s>_sum) {previous}, sum(<s>_count) {previous}), 0D) AS <s>"
+    return aggregate(
+        rows,
         ["engine_id", "hour"],
-        *each_sensor(f"sum({calm}) AS <s>_sum", f"count({calm}) AS <s>_count", sensors=SYMPTOMS),
-    ).selectExpr("engine_id", "hour", *each_sensor(level, sensors=SYMPTOMS))
-    return (
-        Lookup(levels, ["engine_id", "hour"])
-        .join(hourly)
-        .selectExpr(
-            f"* EXCEPT ({', '.join(SYMPTOMS)})",
-            *each_sensor("<s> - <s>_level AS <s>", f"{calm} - <s>_level AS <s>_calm", sensors=SYMPTOMS),
-            f"double({' OR '.join(each_sensor('<s>_critical', sensors=SYMPTOMS))}) AS critical",
-        )
+        *each_sensor(f"sum({_CALM}) AS <s>_sum", f"count({_CALM}) AS <s>_count", sensors=SYMPTOMS),
+    ).selectExpr("engine_id", "hour", f"struct({', '.join(each_sensor(level, sensors=SYMPTOMS))}) AS levels")
+
+
+def _against_own_level(levelled: DataFrame) -> DataFrame:
+    """Add the strongest symptom and each calm one, less their levels, and whether any value is critical."""
+    return levelled.selectExpr(
+        "*",
+        f"greatest({', '.join(each_sensor('<s> - levels.<s>', sensors=SYMPTOMS))}) AS symptom_now",
+        *each_sensor(f"{_CALM} - levels.<s> AS <s>_calm", sensors=SYMPTOMS),
+        f"double({' OR '.join(each_sensor('<s>_critical', sensors=SYMPTOMS))}) AS critical",
     )
 
 
