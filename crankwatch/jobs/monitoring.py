@@ -16,7 +16,7 @@ from crankwatch.operators.lookup import Lookup
 from crankwatch.session import cached, run_together
 from crankwatch.settings import DEFAULT_SPECS, DEFAULT_THRESHOLDS, RUN, Specs, Thresholds
 from crankwatch.sinks.exports import save_export
-from crankwatch.sinks.files import save_output
+from crankwatch.sinks.files import GZIP, save_output
 from crankwatch.sources.csv_folders import parse_folder
 from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import check_columns, clean_sensors
@@ -44,7 +44,7 @@ def run_monitoring(
 ) -> DataFrame:
     """Analyse every run against its own opening, and return one row of results per run.
 
-    Outputs: ``raw`` and ``enriched`` readings as CSV, the ``untimed`` readings that were set aside, the
+    Outputs: ``raw`` and ``enriched`` readings as gzipped CSV, the ``untimed`` readings that were set aside, the
     ``results``, and ``session_metrics`` if ``publish_metrics``; otherwise those of an earlier run are withdrawn.
     A run without a usable baseline, such as one without labels, has ``is_judged`` false: it has no anomalies
     because none could be found. ``score`` adds the health columns.
@@ -54,14 +54,15 @@ def run_monitoring(
     """
     spark = readings.sparkSession
     check_columns(readings, "engine_readings")
-    raw = clean_sensors(save_output(readings, output, "raw", "csv"))
+    raw = clean_sensors(save_output(readings, output, "raw", "csv", options=GZIP))
     thresholds = Thresholds(thresholds.warning - _TIE_TOLERANCE, thresholds.critical - _TIE_TOLERANCE)
 
     with Scratch(spark) as scratch:
         with warning_of_nulls(raw) as watched:
             loaded = scratch.stage(watched.selectExpr("*", "ts IS NOT NULL AS is_timed"), partition_by=["is_timed"])
         timed, untimed = (loaded.where(condition).drop("is_timed") for condition in ("is_timed", "NOT is_timed"))
-        analysed = OpeningBaselines(timed, RUN).with_zscores(score(timed, specs))
+        # Scoring comes last, so that the rows are narrow if there are too many baselines to broadcast.
+        analysed = score(OpeningBaselines(timed, RUN).with_zscores(timed), specs)
         return run_together(
             spark,
             lambda: _save_figures(_run_figures(analysed, thresholds, publish_metrics), output, publish_metrics),

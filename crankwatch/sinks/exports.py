@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crankwatch.sinks.files import GZIP
 from crankwatch.sinks.record import Record
 from crankwatch.sinks.table import LOCATIONS, Table
 from crankwatch.sources.folders import Folder
 
 
 def save_export(rows: DataFrame, folder: str, name: str) -> None:
-    """Write the CSV export ``name`` into ``folder``. The one before stays current until this one is whole."""
+    """Write the export ``name`` into ``folder`` as gzipped CSV. The one before stays current until this one is whole."""
     schema = rows.schema.toNullable().toDDL()
-    table = Table(rows.sparkSession, f"{folder}/{name}", schema, "csv", by_period=False)
+    table = Table(rows.sparkSession, f"{folder}/{name}", schema, "csv", by_period=False, write_options=GZIP)
     table.rewrite(table.partitions(), lambda earlier: rows, schema=schema)
 
 

@@ -1,6 +1,6 @@
 """Writing and reading Parquet and CSV so that every value survives the round trip."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -28,6 +28,8 @@ _WRITE_OPTIONS = {
         "maxRecordsPerFile": _CSV_ROWS_PER_FILE,
     },
 }
+# For CSV as large as a whole table. No file is split anyway, and Spark and most tools unpack it by its name.
+GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 READ_OPTIONS = {
     "parquet": {},
     # With a null marker that never occurs, an empty cell is still null but a quoted "" stays empty text.
@@ -66,11 +68,17 @@ def claim(folder: Folder, layout: str = "output") -> Folder:
 
 
 def save_output(
-    rows: DataFrame, folder: str, name: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write a job's output ``name`` into ``folder``, in place of that of an earlier run, and read it back."""
     path = claim(Folder(rows.sparkSession, folder) / name).path
-    writer(rows, file_format).partitionBy(*partition_by).save(path, mode="overwrite", partitionOverwriteMode="static")
+    files = writer(rows, file_format).options(**(options or {})).partitionBy(*partition_by)
+    files.save(path, mode="overwrite", partitionOverwriteMode="static")
     return reader(rows.sparkSession, rows.schema, file_format).load(path).selectExpr(*rows.columns)
 
 

@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
 from typing import Any
@@ -58,6 +58,7 @@ class Table:
         shard_by: Sequence[str] = (),
         by_period: bool = True,
         found_by: str = "",
+        write_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -66,6 +67,7 @@ class Table:
         self.shard_by = shard_by
         self.partition_by = self.columns[-1:] * by_period + [_SHARD] * bool(shard_by)
         self.file_format = file_format
+        self.write_options = write_options or {}
         self.found_by = found_by
         self.sort_by = [found_by, *sort_by] if found_by else sort_by
         self._record = Record(self.folder / LOCATIONS)
@@ -162,7 +164,7 @@ class Table:
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
         try:
             files = partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by)
-            (for_lookups(files, self.schema) if self.found_by else files).save(stage.path)
+            (for_lookups(files, self.schema) if self.found_by else files).save(stage.path, **self.write_options)
             self._publish(stage, replaced, notes)
         finally:
             stage.remove()

@@ -1,5 +1,7 @@
 """What the batch jobs write, and that running them again doubles nothing."""
 
+import gzip
+
 import pytest
 
 from crankwatch.analysis.scoring import with_health
@@ -36,6 +38,15 @@ def test_the_monitoring_job_writes_its_outputs_and_a_rerun_replaces_them(spark,
     assert spark.read.parquet(f"{tmp_path}/session_metrics").isEmpty()
 
 
+def test_the_monitoring_job_compresses_its_two_full_copies_of_the_readings(spark, sample_dir, tmp_path):
+    run_monitoring(read_readings(spark, sample_dir), str(tmp_path))
+    for name in ("raw", "enriched"):
+        stored = [path.read_bytes() for path in (tmp_path / name).rglob("part-*")]
+        texts = list(map(gzip.decompress, stored))
+        assert all(text.startswith(b"reading_id,engine_id,run_id,ts,") for text in texts)
+        assert 3 * sum(map(len, stored)) < sum(map(len, texts))
+
+
 def test_the_dashboards_outputs_agree(spark, sample_dir, tmp_path):
     headline = reports.refresh_dashboard(read_readings(spark, sample_dir), str(tmp_path))
     totals, lowest = (headline.select("engine_id", name) for name in ("total_readings", "min_health_score"))
