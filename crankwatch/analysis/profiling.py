@@ -69,17 +69,20 @@ def null_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = E
     return _null_rows(aggregate(rows, keys, *_null_figures(columns)), columns, keys)
 
 
-def describe_sensors(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group and sensor: count, mean, std, minimum, exact quartiles and maximum."""
+def describe_sensors(readings: DataFrame, keys: Sequence[str], *, few_groups: bool = False) -> DataFrame:
+    """Per group and sensor: count, mean, std, minimum, exact quartiles and maximum.
+
+    ``few_groups`` spares a shuffle where the groups are a handful however large the fleet is.
+    """
     sensors = sensors_in(readings)
     figures = aggregate(readings, keys, *each_sensor(*_named(_STATISTICS, "<s>_"), sensors=sensors))
-    return _sensor_rows(figures, _quartiles(readings, keys), keys, sensors)
+    return _sensor_rows(figures, _quartiles(readings, keys, few_groups), keys, sensors)
 
 
 def describe_by_label(readings: DataFrame) -> DataFrame:
     """``describe_sensors`` over the whole fleet, for fault, normal and unlabelled readings."""
     group = "CASE fault_injected WHEN true THEN 'fault' WHEN false THEN 'normal' ELSE 'unlabelled' END"
-    return describe_sensors(readings.selectExpr("*", f"{group} AS label_group"), ["label_group"])
+    return describe_sensors(readings.selectExpr("*", f"{group} AS label_group"), ["label_group"], few_groups=True)
 
 
 def inspect_readings(readings: DataFrame, nullable: Sequence[str], specs: Specs = DEFAULT_SPECS) -> Inspection:
@@ -119,7 +122,13 @@ def _null_rows(figures: DataFrame, columns: Sequence[str], keys: Sequence[str])
     return figures.unpivot(list(keys), list(columns), "column_name", "null_count")
 
 
-def _quartiles(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _quartiles(readings: DataFrame, keys: Sequence[str], few_groups: bool = False) -> DataFrame:
+    """Readings lie in order of arrival, so a task that read them would count the values of every group at once.
+
+    They are first brought together by group, a busy one over several tasks, and a task then counts for only a few.
+    """
+    if keys and not few_groups:
+        readings = readings.select(*keys, *sensors_in(readings)).hint("rebalance", *keys)
     return exact_quantiles(sensor_values(readings, keys), [*keys, "sensor"], "value", QUARTILES)
 
 

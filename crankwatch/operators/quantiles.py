@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from crankwatch.functions.numeric import double
 from crankwatch.operators.frames import aggregate, filter_computed, over
+from crankwatch.operators.gathering import gather
 from crankwatch.operators.running import with_position
 from crankwatch.operators.slices import SLICE, with_slices
 from crankwatch.session import materialize
@@ -22,7 +23,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     histogram = materialize(aggregate(rows.where(f"{value} IS NOT NULL"), [*keys, value], "count(*) AS copies"))
     magnitude = f"floor(signum({value}) * log2(1 + abs({value})))"
     sliced = with_slices(histogram, keys, [value], period=magnitude, has_copies=False)
-    ranked = with_position(sliced, keys, [value], "copies")
+    ranked = with_position(gather(sliced, [*keys, SLICE], sized_on=histogram), keys, [value], "copies")
 
     def interpolated(share: float) -> str:
         rank = f"({double(share)} * (total - 1))"
