@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from crankwatch.functions.clock import utc_date
-from crankwatch.operators.frames import aggregate
+from crankwatch.operators.frames import aggregate, over
 from crankwatch.operators.lookup import Lookup
+from crankwatch.operators.slices import find_cuts
 from crankwatch.settings import ENGINE
 from crankwatch.sinks.table import Table
 from crankwatch.sources.tables import SCHEMAS, SCORED_FIELDS, timed
 
 _READING_DATE = f"{utc_date('ts')} AS reading_date"
-_INSTANT = ("ts", "engine_id")
+_INSTANT = ("engine_id", "ts")
+_LATEST = "max(struct(received_at, reading_id))"
+_MARKS = ("coalesce(rivals, 1) AS versions", "coalesce(reading_id = winner, true) AS is_current")
 
 
 class ScoredHistory:
@@ -43,12 +46,32 @@ class CurrentReadings:
         """Insert new instants and update corrected ones. Only their days' shards are rewritten."""
         columns = [name for name in self.table.columns if name not in ("versions", "is_current")]
         incoming = timed(readings).selectExpr("*", _READING_DATE).selectExpr(*columns)
-        self.table.merge(incoming, lambda stored: _mark_current(stored.selectExpr(*columns), incoming))
+        self.table.merge(incoming, lambda stored: self._merged(stored.selectExpr(*columns), incoming), is_gathered=True)
 
     def read(self) -> DataFrame:
         """The current readings, each with the number of ``versions`` that its instant has had."""
         return self.table.read().where("is_current").drop("is_current")
 
+    def _merged(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """Both, marked and gathered for the table. One shuffle serves to drop copies, compare rivals and write."""
+        both = stored.selectExpr("*", "false AS is_new").unionByName(incoming.selectExpr("*", "true AS is_new"))
+        if find_cuts(both, _INSTANT, ["reading_id"]) is not None:
+            # An instant is too crowded for one task, as under a stopped clock, so its rivals are counted in many.
+            return self.table.gather(_mark_current(stored, incoming), [*_INSTANT, "reading_id"], sized_on=both)
+        instant = [*self.table.partition_by, *_INSTANT]
+        is_copy = f"lag(reading_id) {over(instant, ['reading_id', 'is_new', 'received_at DESC'])} = reading_id"
+        return (
+            self.table.gather(both, _INSTANT)
+            .selectExpr("*", f"{is_copy} AS is_copy")
+            .where("is_copy IS NOT TRUE")
+            .selectExpr(
+                "*",
+                f"if(engine_id IS NULL, NULL, count(*) {over(instant)}) AS rivals",
+                f"if(engine_id IS NULL, NULL, {_LATEST} {over(instant)}).reading_id AS winner",
+            )
+            .selectExpr("*", *_MARKS)
+        )
+
 
 def _with_new(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The stored readings and, once each, the incoming ones that are not among them."""
@@ -58,11 +81,6 @@ def _with_new(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def _mark_current(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Few instants have rival readings, so they are found on narrow rows and looked up."""
     versions = stored.unionByName(incoming).selectExpr(*_INSTANT, "received_at", "reading_id").distinct()
-    contested = aggregate(
-        versions, _INSTANT, "count(*) AS rivals", "max(struct(received_at, reading_id)).reading_id AS winner"
-    ).where("rivals > 1")
-    return (
-        Lookup(contested, _INSTANT)
-        .join(_with_new(stored, incoming), "left")
-        .selectExpr("*", "coalesce(rivals, 1) AS versions", "coalesce(reading_id = winner, true) AS is_current")
-    )
+    counted = aggregate(versions, _INSTANT, "count(*) AS rivals", f"{_LATEST}.reading_id AS winner")
+    contested = Lookup(counted.where("rivals > 1"), _INSTANT)
+    return contested.join(_with_new(stored, incoming), "left").selectExpr("*", *_MARKS)

@@ -83,10 +83,17 @@ def save_output(
 
 
 def partitioned_writer(
-    rows: DataFrame, partition_by: Sequence[str], file_format: str = "parquet", sort_by: Sequence[str] = ()
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    sort_by: Sequence[str] = (),
+    is_gathered: bool = False,
 ) -> DataFrameWriter:
-    """A writer that gathers a small partition into one file and spreads a large one over many tasks."""
-    if partition_by:
+    """A writer that gathers a small partition into one file and spreads a large one over many tasks.
+
+    ``is_gathered`` says that the rows lie like that already, so they are written from where they are.
+    """
+    if partition_by and not is_gathered:
         rows = rows.hint("rebalance", *partition_by)
     if partition_by or sort_by:
         rows = rows.sortWithinPartitions(*partition_by, *sort_by)

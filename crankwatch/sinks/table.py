@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crankwatch.operators.frames import no_rows
+from crankwatch.operators.gathering import gather
 from crankwatch.operators.lookup import Lookup
 from crankwatch.operators.spans import within_times_of
 from crankwatch.session import cached, run_together
@@ -140,15 +141,29 @@ class Table:
             holding = self.partitions_of(replaced.join(self.read_around(typed), "left_semi"))
             self.rewrite(holding, lambda stored: replaced.join(stored, "left_anti").unionByName(typed))
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def gather(self, rows: DataFrame, keys: Sequence[str], sized_on: DataFrame | None = None) -> DataFrame:
+        """Shuffle ``rows`` to the tasks that can write them: each gets a range of partitions and ``keys``.
+
+        The result has the ``partition_by`` columns. Steps that group by those and the ``keys`` leave the rows where
+        they are, and so does an update with ``is_gathered``.
+        """
+        return gather(self._with_shard(rows), [*self.partition_by, *keys], in_ranges=True, sized_on=sized_on)
+
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], is_gathered: bool = False) -> None:
         """Rewrite the partitions that ``changes`` falls in as ``combine(their stored rows)``."""
-        self.rewrite(self.partitions_of(changes) if self._pieces() else [], combine)
+        self.rewrite(self.partitions_of(changes) if self._pieces() else [], combine, is_gathered)
 
     def replace(self, rows: DataFrame) -> None:
         """Store ``rows`` in place of all others."""
         self.rewrite(self.partitions(), lambda stored: rows)
 
-    def rewrite(self, partitions: Iterable[str], combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
+    def rewrite(
+        self,
+        partitions: Iterable[str],
+        combine: Callable[[DataFrame], DataFrame],
+        is_gathered: bool = False,
+        **notes: Any,
+    ) -> None:
         """Rewrite ``partitions`` as ``combine(their stored rows)``. Rows that fall in any other are added to it."""
         claim(self.folder, "pieces")
         self.recover()
@@ -160,10 +175,11 @@ class Table:
             others = {name for name in self.partitions() - replaced if name.rpartition("/")[0] in growing}
             rows, replaced = rows.union(self.read(others)), replaced | others
             notes["grown"] = self._shard_counts()[1] | growing
+            is_gathered = False
         rows = self._with_shard(rows, growing)
         stage = self.folder / f"_staged/{uuid.uuid4().hex}"
         try:
-            files = partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by)
+            files = partitioned_writer(rows, self.partition_by, self.file_format, self.sort_by, is_gathered)
             (for_lookups(files, self.schema) if self.found_by else files).save(stage.path, **self.write_options)
             self._publish(stage, replaced, notes)
         finally:

@@ -1,16 +1,18 @@
 """Sessions and data folders that all tests share."""
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from crankwatch.session import CHECKPOINT_DIR, build_session
 from crankwatch.settings import BROADCAST_BYTES, ROWS_PER_TASK, TABLE_SHARDS
 from tests import fleet
+from tests.compare import plan_text
 
 
 @pytest.fixture(scope="session")
@@ -74,6 +76,19 @@ def empty_dir(tmp_path_factory) -> str:
     return fleet.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def shuffles_per_write(monkeypatch) -> list[int]:
+    """The number of shuffles in the plan of everything that is saved during the test."""
+    counts, save = [], DataFrameWriter.save
+
+    def counting(files: DataFrameWriter, *arguments, **options) -> None:
+        counts.append(len(re.findall(r"^\(\d+\) Exchange", plan_text(files._df), re.MULTILINE)))
+        save(files, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", counting)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def case_pool() -> Iterator[tuple[ThreadPoolExecutor, dict[str, Future]]]:
     pool = ThreadPoolExecutor(6)
