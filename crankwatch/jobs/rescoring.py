@@ -17,6 +17,8 @@ from crankwatch.sinks.table import Table
 from crankwatch.sources.folders import Folder
 from crankwatch.sources.tables import SCORED_FIELDS, read_specs, timed
 
+_ARRIVAL = ("received_at", "reading_id")
+
 
 class ScoreVersions:
     """The readings that have a time, each once, scored under every set of settings that has been rolled out.
@@ -76,7 +78,9 @@ class ScoreVersions:
         if version not in settings:
             claim(self.folder, "versions")
             if settings:
-                self._table(version).replace(with_health(self.read(), specs))
+                table = self._table(version)
+                rescored = with_health(table.gather(self.read(), _ARRIVAL), specs)
+                table.rewrite(table.partitions(), lambda unfinished: rescored, is_gathered=True)
             current = self.current if settings else version
             self._record.update(settings=settings | {version: described}, current=current)
         return version
@@ -95,9 +99,12 @@ class ScoreVersions:
 
     @staticmethod
     def _add_new(table: Table, incoming: DataFrame, specs: Specs) -> None:
+        """The readings are shuffled once, unscored; the tasks that write them also drop their copies."""
+        new = incoming
         if table.periods():
-            incoming = incoming.join(table.read_around(incoming).select("reading_id"), "reading_id", "left_anti")
-        table.rewrite([], lambda nothing: with_health(incoming.distinct(), specs))
+            new = incoming.join(table.read_around(incoming).select("reading_id"), "reading_id", "left_anti")
+        distinct = table.gather(new, _ARRIVAL, sized_on=incoming).distinct()
+        table.rewrite([], lambda nothing: with_health(distinct, specs), is_gathered=True)
 
     def _table(self, version: str) -> Table:
         fields = f"{SCORED_FIELDS}, reading_date date"

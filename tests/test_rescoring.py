@@ -44,6 +44,15 @@ def test_readers_move_to_a_new_version_and_back_and_repeats_change_no_file(spark
     assert scores(store) == [100, 97.5] and data_files(tmp_path) == before
 
 
+def test_each_version_is_written_with_one_shuffle(spark, tmp_path, shuffles_per_write):
+    versions = ScoreVersions(spark, str(tmp_path))
+    old = versions.add_version(DEFAULT_SPECS)
+    versions.load(frame(spark, [reading(1), reading(1), reading(DAY)]))
+    new = versions.roll_out(WIDER)
+    assert versions.read(old).count() == versions.read(new).count() == 2
+    assert shuffles_per_write == [1, 1]
+
+
 def test_a_stopped_rollout_shows_nothing_and_can_be_repeated(spark, store, monkeypatch):
     def stop(**changes) -> None:
         raise InterruptedError
