@@ -21,12 +21,14 @@ from crankwatch.functions.clock import HOUR, MINUTE, period_index, period_start
 from crankwatch.functions.numeric import clamp, double
 from crankwatch.functions.zscores import largest_size
 from crankwatch.operators.frames import aggregate, each_sensor, over
+from crankwatch.operators.gathering import gather
 from crankwatch.operators.slices import without_copies
 from crankwatch.session import materialize
 from crankwatch.settings import DEFAULT_THRESHOLDS, SENSORS
 from crankwatch.sources.tables import timed
 from crankwatch.staging import stage
 
+_ENGINE_HOUR = ["hour_start", "engine_id"]
 _SLOT = 5 * MINUTE
 _SLOTS = HOUR // _SLOT
 _GLITCH_Z = 6.0
@@ -44,27 +46,30 @@ _IS_TRAINING = f"faults = 0 AND {_IS_ORDINARY} AND least_movement > {double(_MOV
 def hourly_patterns(readings: DataFrame) -> DataFrame:
     """One row per engine and hour: ``pattern``, readings, faults, greatest z and least movement.
 
-    ``coverage`` is the share of a full hour's pattern that its readings determine.
+    ``coverage`` is the share of a full hour's pattern that its readings determine. The distinct readings are gathered
+    by hour once, as plain values: their sums per minute or slot would be several times as large to shuffle.
     """
     columns = ["reading_id", "engine_id", "ts", "fault_injected", *SENSORS]
     distinct = stage(without_copies(timed(readings).selectExpr(*columns)))
-    zscored = Baselines.fit(distinct, normal="fault_injected IS NOT TRUE").with_zscores(distinct)
+    hourly = distinct.selectExpr("*", f"{period_start('ts', HOUR)} AS hour_start")
+    # Slots and minutes share a shuffle only if they need the same columns, so the faults are counted apart.
+    faults = aggregate(hourly.where("fault_injected"), _ENGINE_HOUR, "count(*) AS faults")
+    values = gather(hourly.select(*_ENGINE_HOUR, "ts", *SENSORS), _ENGINE_HOUR)
+    zscored = Baselines.fit(distinct, normal="fault_injected IS NOT TRUE").with_zscores(values)
     z = clamp("<s>_z", -_GLITCH_Z, _GLITCH_Z)
     slot = f"pmod(unix_micros(ts), {HOUR}L) DIV {_SLOT}"
     slots = aggregate(
         zscored,
-        ["engine_id", f"{period_start('ts', HOUR)} AS hour_start", f"{slot} AS slot"],
+        [*_ENGINE_HOUR, f"{slot} AS slot"],
         "count(*) AS readings",
-        "count_if(fault_injected) AS faults",
         f"max({largest_size(each_sensor('<s>_z'))}) AS peak",
         *each_sensor(f"avg({z}) AS <s>", f"stddev_samp({z}) AS <s>_movement"),
     )
     known_terms = each_sensor("greatest(count(<s>) - 1, 0) + int(count(<s>_movement) > 0)")
     hours = aggregate(
         slots,
-        ["hour_start", "engine_id"],
+        _ENGINE_HOUR,
         "sum(readings) AS readings",
-        "sum(faults) AS faults",
         "max(peak) AS peak_zscore",
         f"map_from_entries(collect_list(struct(slot, struct({', '.join(SENSORS)})))) AS slots",
         *each_sensor("avg(<s>) AS <s>_level", "avg(<s>_movement) AS <s>_movement"),
@@ -74,11 +79,11 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
         f"transform(sequence(0L, {_SLOTS - 1}L), slot -> coalesce(try_element_at(slots, slot).<s> - <s>_level, 0D))",
         f"array(ln({double(_MOVEMENT_FLOOR)} + coalesce(<s>_movement, {double(_USUAL_MOVEMENT)})))",
     )
-    return hours.join(_persistence(zscored), ["hour_start", "engine_id"]).selectExpr(
+    return hours.join(_persistence(zscored), _ENGINE_HOUR).join(faults, _ENGINE_HOUR, "left").selectExpr(
         "engine_id",
         "hour_start",
         "readings",
-        "faults",
+        "coalesce(faults, 0) AS faults",
         "coverage",
         "peak_zscore",
         "persistence",
@@ -89,14 +94,13 @@ def hourly_patterns(readings: DataFrame) -> DataFrame:
 
 def _persistence(zscored: DataFrame) -> DataFrame:
     """Per hour, the greatest serial correlation of a sensor's remainder (von Neumann's), in standard errors."""
-    hour = ["hour_start", "engine_id"]
     minutes = aggregate(
         zscored,
-        [f"{period_start('ts', HOUR)} AS hour_start", "engine_id", f"{period_index('ts', MINUTE)} AS minute"],
+        [*_ENGINE_HOUR, f"{period_index('ts', MINUTE)} AS minute"],
         *each_sensor(f"avg(if(abs(<s>_z) < {double(_SPIKE_Z)}, <s>_z, NULL)) AS <s>"),
     )
     total, count = (" + ".join(each_sensor(term)) for term in ("coalesce(<s>, 0D)", "int(<s> IS NOT NULL)"))
-    in_time = over(hour, ["minute"])
+    in_time = over(_ENGINE_HOUR, ["minute"])
     steps = minutes.selectExpr("*", *each_sensor(f"try_divide({total} - <s>, {count} - 1) AS <s>_rest")).selectExpr(
         "*", *each_sensor(*(f"{name} - lag({name}) {in_time} AS {name}_step" for name in ("<s>", "<s>_rest")))
     )
@@ -107,7 +111,7 @@ def _persistence(zscored: DataFrame) -> DataFrame:
         f"+ pow({slope}, 2) * avg(<s>_rest_step * <s>_rest_step)"
     )
     per_sensor = each_sensor(f"if({variance} > 1e-9, (1 - ({roughness}) / (2 * {variance})) * sqrt(count(<s>)), NULL)")
-    return aggregate(steps, hour, f"greatest(0D, {', '.join(per_sensor)}) AS persistence")
+    return aggregate(steps, _ENGINE_HOUR, f"greatest(0D, {', '.join(per_sensor)}) AS persistence")
 
 
 def fit_patterns(patterns: DataFrame, components: int = _SLOTS - 1) -> PipelineModel | None:
